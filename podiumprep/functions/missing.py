@@ -7,10 +7,15 @@ from pyspark.sql.types import DoubleType, FloatType
 from podiumprep.functions.columns import named
 
 
+def without_nan(name: str) -> Column:
+    """A numeric column as floating-point, with NaN as null."""
+    return F.nanvl(named(name), F.lit(None))
+
+
 def nan_to_null(frame: DataFrame) -> DataFrame:
     """Replace NaN by null in every floating-point column."""
     replaced = {
-        field.name: F.nanvl(named(field.name), F.lit(None))
+        field.name: without_nan(field.name)
         for field in frame.schema
         if isinstance(field.dataType, (DoubleType, FloatType))
     }

@@ -4,7 +4,6 @@ import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from podiumprep.functions.columns import named
 

@@ -1,13 +1,14 @@
 """Filling gaps with constants and with means."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podiumprep.functions.columns import as_rows
-from podiumprep.functions.missing import nan_to_null
+from podiumprep.functions.missing import nan_to_null, without_nan
 from podiumprep.functions.numeric import round_half_even
 from podiumprep.operators.joins import join_lookup
 from podiumprep.operators.sizing import Sized, materialize
@@ -22,9 +23,8 @@ def fill_where(frame: DataFrame, column: str, value: object, condition: Column)
 
 def fill_with_mean(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill each column's gaps with its rounded mean. A column without values keeps its gaps."""
-    frame = nan_to_null(frame)
-    means = frame.agg(*(round_half_even(F.avg(name)).alias(name) for name in columns)).first()
-    return frame.withColumns({name: F.coalesce(name, F.lit(means[name])) for name in columns})
+    means = frame.agg(*(round_half_even(F.avg(without_nan(name))) for name in columns)).first()
+    return _filled(frame, dict(zip(columns, means)))
 
 
 @dataclass(frozen=True)
@@ -51,15 +51,11 @@ class MeanFills:
     @classmethod
     def fit(cls, frame: DataFrame, columns: Sequence[str], parent: str, child: str) -> "MeanFills":
         """Learn the fill values of ``columns``. Only sums and counts per group are shuffled."""
-        groups = (
-            nan_to_null(frame)
-            .groupBy(parent, child)
-            .agg(
-                F.count("*").alias("row_count"),
-                F.col(child).isNotNull().alias("fillable"),
-                *(F.count(name).alias(f"{name}_count") for name in columns),
-                *(F.sum(name).alias(f"{name}_sum") for name in columns),
-            )
+        groups = frame.groupBy(parent, child).agg(
+            F.count("*").alias("row_count"),
+            F.col(child).isNotNull().alias("fillable"),
+            *(F.count(without_nan(name)).alias(f"{name}_count") for name in columns),
+            *(F.sum(without_nan(name)).alias(f"{name}_sum") for name in columns),
         )
         level = (
             F.when(F.grouping(parent) == 1, OVERALL)
@@ -77,9 +73,7 @@ class MeanFills:
         """Fill gaps with the overall mean."""
         overall = self.table.frame.where(F.col("level") == OVERALL).first()
         values = {name: overall[f"{name}_fill"] if overall else None for name in columns}
-        return nan_to_null(frame).withColumns(
-            {name: F.coalesce(name, F.lit(value)) for name, value in values.items()}
-        )
+        return _filled(frame, values)
 
     def fill_groups(
         self,
@@ -97,16 +91,11 @@ class MeanFills:
             levels[PARENT] = [self.parent]
         fillable = F.col(self.child).isNotNull() & (F.lit(True) if where is None else where)
 
-        joined = nan_to_null(frame)
         for level, keys in levels.items():
-            joined = join_lookup(joined, self._values(level, keys, columns), keys)
+            frame = join_lookup(frame, self._values(level, keys, columns), keys)
         candidates = {name: [f"_{level}_{name}" for level in levels] for name in columns}
-        filled = {
-            name: F.coalesce(name, F.when(fillable, F.coalesce(*values)))
-            for name, values in candidates.items()
-        }
-        helpers = [value for values in candidates.values() for value in values]
-        return joined.withColumns(filled).drop(*helpers)
+        values = {name: F.when(fillable, F.coalesce(*means)) for name, means in candidates.items()}
+        return _filled(frame, values).drop(*chain.from_iterable(candidates.values()))
 
     def describe_groups(self, columns: Sequence[str]) -> DataFrame:
         """Per column and group: its rows, its observations, their mean, and what a gap receives."""
@@ -135,6 +124,12 @@ class MeanFills:
         )
 
 
+def _filled(frame: DataFrame, values: Mapping[str, Column | float | None]) -> DataFrame:
+    return frame.withColumns(
+        {name: F.coalesce(without_nan(name), F.lit(value)) for name, value in values.items()}
+    )
+
+
 def _level_aggregates(name: str, level: Column) -> list[Column]:
     """Count, mean and fill value of one column, from the sums and counts of the groups."""
     count, total = F.col(f"{name}_count"), F.col(f"{name}_sum")

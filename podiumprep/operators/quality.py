@@ -11,17 +11,25 @@ from podiumprep.functions.missing import nan_to_null
 from podiumprep.functions.text import is_plain_decimal, parse_as
 
 
-def null_counts(frame: DataFrame) -> DataFrame:
-    """Per column: its position from 1, name and type, the table's rows and the column's gaps."""
-    present = F.array(*(F.count(named(name)) for name in frame.columns))
-    counts = nan_to_null(frame).agg(F.count("*").alias("row_count"), present.alias("present"))
-    index = F.col("pos")
-    return counts.select("row_count", F.posexplode("present")).select(
-        (index + 1).alias("position"),
-        F.lit(frame.columns)[index].alias("column_name"),
-        F.lit([type_name for _, type_name in frame.dtypes])[index].alias("column_type"),
+def null_counts(frame: DataFrame, scopes: Mapping[str, Column | bool] | None = None) -> DataFrame:
+    """Per column: its position from 1, name and type, the table's rows and the column's gaps.
+
+    ``scopes`` names conditions on rows. Each is then counted separately, as ``scope``.
+    """
+
+    def counts(scope: str, included: Column) -> dict[str, object]:
+        gaps = (F.count_if(included & named(name).isNull()) for name in frame.columns)
+        return {"scope": scope, "row_count": F.count_if(included), "gaps": F.array(*gaps)}
+
+    totals = as_rows(counts(name, F.lit(rows)) for name, rows in (scopes or {"": True}).items())
+    per_column = nan_to_null(frame).agg(totals).select("*", F.posexplode("gaps"))
+    return per_column.select(
+        *(["scope"] if scopes else []),
+        (F.col("pos") + 1).alias("position"),
+        F.get(F.lit(frame.columns), "pos").alias("column_name"),
+        F.get(F.lit([type_name for _, type_name in frame.dtypes]), "pos").alias("column_type"),
         "row_count",
-        (F.col("row_count") - F.col("col")).alias("null_count"),
+        F.col("col").alias("null_count"),
     )
 
 
@@ -63,12 +71,6 @@ def category_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return cells.dropna().groupBy("column_name", "category").agg(F.count("*").alias("row_count"))
 
 
-def duplicate_rows(frame: DataFrame) -> DataFrame:
-    """The rows that occur more than once, with their number of ``copies``."""
-    counted = nan_to_null(frame).groupBy(*map(named, frame.columns))
-    return counted.agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
-
-
 def infer_types(text: DataFrame) -> DataFrame:
     """Propose a type for each text column, judging by all its values.
 

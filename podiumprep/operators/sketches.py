@@ -88,7 +88,8 @@ def frequent_values(frame: DataFrame, column: str, min_share: float) -> DataFram
             F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"),
         )
     )
-    merged = parts.agg(
+    # Combining no sketches at all is an error, so the merge is a group that empty input lacks.
+    merged = parts.groupBy(F.lit(ALL)).agg(
         F.sum("total_count").alias("total_count"),
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
     )

@@ -1,13 +1,16 @@
 """Cleaning the entries: filling measures, repairing team labels, encoding sex, dropping repeats."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from podiumprep.operators.dedupe import distinct_rows
 from podiumprep.operators.encode import one_hot
 from podiumprep.operators.impute import MeanFills
 from podiumprep.operators.lookups import lookup_replace
 from podiumprep.operators.ranking import first_per_key
-from podiumprep.operators.sizing import Sized, materialize
+from podiumprep.operators.sizing import Sized, materialize, measure
 from podiumprep.schemas import BODY_MEASURES, MEASURES, NO_MEDAL, SEXES, UNRESOLVED
 
 # How a missing region reads after an export that turned it into text.
@@ -19,6 +22,11 @@ def fit_fills(entries: DataFrame) -> MeanFills:
     return MeanFills.fit(entries, MEASURES, parent="sex", child="sport")
 
 
+def load_fills(stored: DataFrame) -> MeanFills:
+    """The fill values whose table was stored after :func:`fit_fills`."""
+    return MeanFills(measure(stored), parent="sex", child="sport")
+
+
 def fill_body_measures(entries: DataFrame, fills: MeanFills, fall_back: bool = True) -> DataFrame:
     """Fill height and weight by sex and sport, since both depend strongly on the two."""
     return fills.fill_groups(entries, BODY_MEASURES, has_known_sex(), fall_back)
@@ -45,18 +53,24 @@ def label_teams(rows: DataFrame, labels: Sized) -> DataFrame:
     return lookup_replace(rows, "team", labels, "noc", default=UNRESOLVED)
 
 
-def repair_entries(imputed: DataFrame, labels: Sized) -> DataFrame:
-    """Mark entries without a medal, relabel the teams, and encode sex as ``sex_f``, ``sex_m``."""
-    return one_hot(label_teams(imputed.fillna({"medal": NO_MEDAL}), labels), "sex", SEXES)
+def encode_categories(entries: DataFrame) -> DataFrame:
+    """Spell out a missing medal as ``None``, and encode sex as ``sex_f`` and ``sex_m``."""
+    return one_hot(entries.fillna({"medal": NO_MEDAL}), "sex", SEXES)
 
 
-def clean_entries(imputed: DataFrame, labels: Sized) -> DataFrame:
-    """Repair imputed entries, then drop repeats.
+def clean_entries(
+    imputed: DataFrame, labels: Sized, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Encode and relabel imputed entries and drop repeats, keeping ``columns`` or else all.
 
     The order matters: repeats have counted toward the fill values, and rows that differed only in
-    their team label or in a gap now collapse.
+    a gap or in their team label now collapse. The new label follows from the code, so it is added
+    after the shuffle.
     """
-    return repair_entries(imputed, labels).distinct()
+    unlabelled = encode_categories(imputed).withColumn("team", F.lit(UNRESOLVED))
+    needed = None if columns is None else [*columns, "noc"]
+    cleaned = label_teams(distinct_rows(unlabelled, needed), labels)
+    return cleaned if columns is None else cleaned.select(*columns)
 
 
 def has_known_sex() -> Column:

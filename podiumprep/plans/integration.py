@@ -10,6 +10,7 @@ from podiumprep.operators.sizing import Sized
 from podiumprep.schemas import MEDAL_COUNTS
 
 YEARLY_COUNTS = {count: f"team_{count}_per_year" for count in MEDAL_COUNTS}
+ADDED_COLUMNS = ("region_name", *YEARLY_COUNTS.values(), "total_medals_per_year", "bmi")
 
 
 def attach_regions(entries: DataFrame, labels: Sized) -> DataFrame:
@@ -17,15 +18,22 @@ def attach_regions(entries: DataFrame, labels: Sized) -> DataFrame:
     return lookup_replace(entries, "region_name", labels, "noc")
 
 
+def match_medals(entries: DataFrame, tallies: Sized) -> DataFrame:
+    """Add the medal counts of the entry's country and year; ``has_tally`` is null without any."""
+    counts = tallies.reduce(
+        lambda table: table.withColumnsRenamed(YEARLY_COUNTS).withColumn("has_tally", F.lit(True))
+    )
+    return join_lookup(entries, counts, tally_key(tallies))
+
+
 def attach_medals(entries: DataFrame, tallies: Sized) -> DataFrame:
-    """Add the medal counts of the entry's country and year, and drop entries that have none."""
-    renamed = tallies.reduce(lambda table: table.withColumnsRenamed(YEARLY_COUNTS))
-    return join_lookup(entries, renamed, _key_of(tallies), "inner")
+    """Add the medal counts, and drop the entries whose country has none for their year."""
+    return match_medals(entries, tallies).where("has_tally").drop("has_tally")
 
 
 def having_tally(entries: DataFrame, tallies: Sized) -> DataFrame:
     """The entries that :func:`attach_medals` would keep."""
-    return join_lookup(entries, tallies, _key_of(tallies), "semi")
+    return join_lookup(entries, tallies, tally_key(tallies), "semi")
 
 
 def add_features(entries: DataFrame) -> DataFrame:
@@ -43,5 +51,6 @@ def enrich(cleaned: DataFrame, labels: Sized, tallies: Sized) -> DataFrame:
     return add_features(attach_medals(attach_regions(cleaned, labels), tallies))
 
 
-def _key_of(tallies: Sized) -> list[str]:
+def tally_key(tallies: Sized) -> list[str]:
+    """The columns by which these tallies are matched, which may include the season."""
     return [name for name in tallies.frame.columns if name not in MEDAL_COUNTS]

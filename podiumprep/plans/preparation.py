@@ -7,10 +7,10 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podiumprep.functions.missing import nan_to_null
 from podiumprep.operators.impute import MeanFills
 from podiumprep.operators.sizing import Sized, materialize
 from podiumprep.plans import cleaning, integration, tallies
+from podiumprep.schemas import BODY_MEASURES
 from podiumprep.session import concurrently
 from podiumprep.sources.tables import TableFolder
 
@@ -57,7 +57,7 @@ class Preparation:
 
     @cached_property
     def entries(self) -> DataFrame:
-        return nan_to_null(self.tables["athlete_events"])
+        return self.tables["athlete_events"]
 
     @cached_property
     def fills(self) -> MeanFills:
@@ -96,16 +96,31 @@ class Preparation:
 
     @cached_property
     def with_medals(self) -> DataFrame:
-        """Entries without a tally are dropped early, so they are not shuffled for nothing."""
-        imputed, labels, medal_table = self.stages("imputed", "labels", "medal_table")
-        cleaned = cleaning.clean_entries(integration.having_tally(imputed, medal_table), labels)
-        return integration.attach_medals(integration.attach_regions(cleaned, labels), medal_table)
+        return self._integrated(None)
 
     @cached_property
     def features(self) -> DataFrame:
         return integration.add_features(self.with_medals)
 
+    def select_cleaned(self, *columns: str) -> DataFrame:
+        """Some columns of :attr:`cleaned`, at the cost of shuffling only those."""
+        return cleaning.clean_entries(*self.stages("imputed", "labels"), columns)
+
+    def select_features(self, *columns: str) -> DataFrame:
+        """Some columns of :attr:`features`, at the cost of shuffling little more than those."""
+        own = [name for name in columns if name not in integration.ADDED_COLUMNS]
+        return integration.add_features(self._integrated([*own, *BODY_MEASURES])).select(*columns)
+
     def stages(self, *names: str) -> list:
         """Several stages that do not depend on each other, computed side by side."""
         getters = [partial(getattr, self, name) for name in names]
         return concurrently(self.entries.sparkSession, *getters)
+
+    def _integrated(self, columns: list[str] | None) -> DataFrame:
+        """Entries without a tally are dropped first, so that they are not shuffled for nothing."""
+        imputed, labels, medal_table = self.stages("imputed", "labels", "medal_table")
+        if columns is not None:
+            columns = sorted({*columns, *integration.tally_key(medal_table)})
+        tallied = integration.having_tally(imputed, medal_table)
+        cleaned = cleaning.clean_entries(tallied, labels, columns)
+        return integration.attach_medals(integration.attach_regions(cleaned, labels), medal_table)

@@ -14,14 +14,14 @@ from podiumprep.operators.sizing import materialize
 from podiumprep.plans.cleaning import won_medal
 from podiumprep.plans.integration import add_features, attach_medals
 from podiumprep.plans.preparation import Preparation
+from podiumprep.plans.tallies import SEASON_TALLY_KEY
+from podiumprep.schemas import BODY_MEASURES
 from podiumprep.session import checkpoint, concurrently
 
 PLACES = 20
 REPORT_YEAR = 2016
 
-_ASKED_ABOUT = (
-    "athlete_name", "sex_m", "height", "weight", "team", "noc", "games_year", "sport", "medal"
-)
+_ASKED_ABOUT = ("athlete_name", "sex_m", "team", "sport", "medal", *BODY_MEASURES)
 
 
 def teams_in_largest_sport(cleaned: DataFrame, places: int = PLACES) -> DataFrame:
@@ -55,7 +55,7 @@ def answer_all(preparation: Preparation, year: int = REPORT_YEAR, places: int =
     spark = preparation.entries.sparkSession
     cleaned, medal_table = concurrently(
         spark,
-        lambda: checkpoint(preparation.cleaned.select(*_ASKED_ABOUT)),
+        lambda: checkpoint(preparation.select_cleaned(*_ASKED_ABOUT, *SEASON_TALLY_KEY)),
         lambda: preparation.medal_table,
     )
     features = add_features(attach_medals(cleaned, medal_table))

@@ -4,9 +4,9 @@ Any scheduler can call one stage at a time; :meth:`StagedJob.run` does whatever
 """
 
 import logging
-import time
 from collections.abc import Mapping
 from dataclasses import asdict, astuple, dataclass, field
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,7 +65,7 @@ class StagedJob:
                 if not retries_left:
                     raise
                 logger.exception("Stage %s failed; retrying in %s s", stage, self.retry_delay_seconds)
-                time.sleep(self.retry_delay_seconds)
+                sleep(self.retry_delay_seconds)
 
     def finished_stages(self) -> list[str]:
         finished = []

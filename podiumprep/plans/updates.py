@@ -1,16 +1,13 @@
-"""Keeping the stored entries, and the feature table published from them, up to date."""
+"""Keeping the stored entries up to date."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podiumprep.functions.missing import nan_to_null
-from podiumprep.plans.preparation import Preparation
 from podiumprep.schemas import ENTRY_COLUMNS, ENTRY_KEY, UPDATE_VERSION, UPDATES
-from podiumprep.sources.commits import CommitLog
 from podiumprep.sources.keyed_table import KeyedTable
 
 _STORED_COLUMNS = (*UPDATE_VERSION, "withdrawn", *ENTRY_COLUMNS)
-_FEATURES = "features"
 
 
 class EntryStore:
@@ -21,6 +18,7 @@ class EntryStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
         self.table = KeyedTable(spark, folder, ENTRY_KEY, UPDATE_VERSION)
 
     def load(self, entries: DataFrame) -> None:
@@ -29,29 +27,10 @@ class EntryStore:
         rows = nan_to_null(entries).withColumns({**no_version, "withdrawn": F.lit(False)})
         self.table.replace(rows.select(*_STORED_COLUMNS))
 
-    def merge(self, updates: DataFrame, compact: bool = False) -> None:
+    def merge(self, updates: DataFrame) -> None:
         """Insert, replace and withdraw entries. Merging the same updates again changes nothing."""
-        self.table.upsert(nan_to_null(updates).select(*_STORED_COLUMNS), compact)
+        self.table.upsert(nan_to_null(updates).select(*_STORED_COLUMNS))
 
     def entries(self) -> DataFrame:
         """The entries in force."""
         return self.table.read().where(~F.col("withdrawn")).select(*ENTRY_COLUMNS)
-
-
-class PublishedFeatures:
-    """The feature table as published. Readers see the last complete version during a refresh."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.log = CommitLog(spark, folder)
-
-    def publish(self, preparation: Preparation) -> None:
-        """Publish the features of the preparation's entries as a new version."""
-        self.log.commit({_FEATURES: preparation.features})
-
-    def refresh(self, store: EntryStore, updates: DataFrame, preparation: Preparation) -> None:
-        """Merge updates into the stored entries and publish the outcome. Safe to run again."""
-        store.merge(updates)
-        self.publish(preparation.with_entries(store.entries()))
-
-    def read(self) -> DataFrame:
-        return self.log.read(_FEATURES)

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from podiumprep.functions.missing import differs
 from podiumprep.functions.numeric import row_total
 from podiumprep.operators import lookups
-from podiumprep.operators.quality import duplicate_rows, null_counts
+from podiumprep.operators.dedupe import duplicate_rows
+from podiumprep.operators.quality import null_counts
 from podiumprep.operators.sizing import materialize
 from podiumprep.plans import integration, tallies
 from podiumprep.plans.cleaning import label_teams, won_medal
 from podiumprep.plans.preparation import Options, Preparation
 from podiumprep.plans.validation import QUARANTINE, split_entries
 from podiumprep.schemas import MEDAL_COUNTS, MEDALS, SEASONS
-from podiumprep.session import checkpoint, concurrently, scratch_path
+from podiumprep.session import concurrently, scratch_path
 from podiumprep.sources.tables import TableFolder, read_entries
 
 
@@ -34,21 +35,26 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_repair_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and gaps per column at each stage, to confirm what was filled and what remains."""
     preparation = Preparation.from_folder(spark, data_dir)
-    cleaned, medal_table = concurrently(
-        spark, lambda: checkpoint(preparation.cleaned), lambda: preparation.medal_table
-    )
-    stages = {
-        "raw": preparation.entries,
-        "imputed": preparation.imputed,
-        "cleaned": cleaned,
-        "regions": integration.attach_regions(cleaned, preparation.labels),
-        "final": integration.enrich(cleaned, preparation.labels, medal_table),
-    }
-    profiles = (
-        null_counts(frame).select(F.lit(stage).alias("stage"), "column_name", "row_count", "null_count")
-        for stage, frame in stages.items()
+    with_regions, medal_table = preparation.stages("with_regions", "medal_table")
+
+    # The last three stages are columns and rows of one table, so repeats are dropped only once.
+    widest = integration.add_features(integration.match_medals(with_regions, medal_table))
+    profiles = [
+        null_counts(preparation.entries, {"raw": True}),
+        null_counts(preparation.imputed, {"imputed": True}),
+        null_counts(widest, {"cleaned": True, "regions": True, "final": F.col("has_tally")}),
+    ]
+    stage, column = F.col("scope"), F.col("column_name")
+    belongs_to_stage = (
+        F.when(stage == "cleaned", column.isin(preparation.cleaned.columns))
+        .when(stage == "regions", column.isin(with_regions.columns))
+        .otherwise(column != "has_tally")
+    )
+    return (
+        reduce(DataFrame.unionByName, profiles)
+        .where(belongs_to_stage)
+        .select(stage.alias("stage"), column, "row_count", "null_count")
     )
-    return reduce(DataFrame.unionByName, profiles)
 
 
 def unresolved_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +112,11 @@ def team_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per code and year: whether entries and tallies meet, and how much is lost where they do not."""
-    cleaned, medal_table = Preparation.from_folder(spark, data_dir).stages("cleaned", "medal_table")
+    preparation = Preparation.from_folder(spark, data_dir)
     key = list(tallies.TALLY_KEY)
+    cleaned, medal_table = concurrently(
+        spark, lambda: preparation.select_cleaned(*key, "medal"), lambda: preparation.medal_table
+    )
     entered = cleaned.groupBy(*key).agg(
         F.count("*").alias("entry_count"), F.count_if(won_medal()).alias("medal_rows")
     )

@@ -18,12 +18,13 @@ LEAST_BMI_SPREAD = 1e-9
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of the measures and the body mass index in each sport."""
-    return sketches.approx_quartiles(_features_with_sport(spark, data_dir), [*MEASURES, "bmi"], ["sport"])
+    measures = [*MEASURES, "bmi"]
+    return sketches.approx_quartiles(_by_sport(spark, data_dir, *measures), measures, ["sport"])
 
 
 def approx_bmi_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """An approximate density curve of the body mass index in each sport."""
-    indices = _features_with_sport(spark, data_dir).select("sport", F.col("bmi").alias("value"))
+    indices = _by_sport(spark, data_dir, "bmi").withColumnRenamed("bmi", "value")
     distribution = Distribution.of_values(indices, ["sport"])
     return kernel_density(distribution, binned=True, least_spread=LEAST_BMI_SPREAD)
 
@@ -54,5 +55,6 @@ def pair_plot_sample(
     return sample.select("sport", "sample_no", F.col("group_rows").alias("sport_rows"), *plotted)
 
 
-def _features_with_sport(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Preparation.from_folder(spark, data_dir).features.where(F.col("sport").isNotNull())
+def _by_sport(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    features = Preparation.from_folder(spark, data_dir).select_features("sport", *columns)
+    return features.where(F.col("sport").isNotNull())

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from podiumprep.plans.batch_job import run_delivery_job
 from podiumprep.plans.preparation import Options, Preparation
-from podiumprep.plans.updates import EntryStore, PublishedFeatures
-from podiumprep.session import concurrently, scratch_path
+from podiumprep.plans.publishing import PublishedFeatures
+from podiumprep.plans.updates import EntryStore
+from podiumprep.session import scratch_path
 from podiumprep.sources.tables import read_entries, read_table
 
 
@@ -68,9 +69,8 @@ def refresh_published_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final table, published from the entries and then refreshed from the update feed."""
     preparation = Preparation.from_folder(spark, data_dir)
     store = EntryStore(spark, scratch_path(spark, "entries"))
-    published = PublishedFeatures(spark, scratch_path(spark, "published"))
-    concurrently(
-        spark, lambda: store.load(preparation.entries), lambda: published.publish(preparation)
-    )
-    published.refresh(store, read_table(spark, data_dir, "entry_updates"), preparation)
+    store.load(preparation.entries)
+    published = PublishedFeatures(scratch_path(spark, "published"), store, preparation)
+    published.publish()
+    published.refresh(read_table(spark, data_dir, "entry_updates"))
     return published.read()

@@ -32,7 +32,8 @@ def medal_rate_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of entries with a medal by age, height and weight band, per sport and sex."""
     entries = (
         Preparation.from_folder(spark, data_dir)
-        .cleaned.select("sport", decoded_sex(), won_medal().alias("won"), *MEASURES)
+        .select_cleaned("sport", "sex_f", "sex_m", "medal", *MEASURES)
+        .select("sport", decoded_sex(), won_medal().alias("won"), *MEASURES)
         .dropna(subset=["sport", "sex"])
     )
     band = band_start(F.col("value"), BAND_WIDTH).alias("band_start")
@@ -49,7 +50,8 @@ def physique_by_sport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sport's mean height and weight, also relative to all athletes of the same sex."""
     sums = materialize(
         Preparation.from_folder(spark, data_dir)
-        .cleaned.groupBy(decoded_sex(), "sport")
+        .select_cleaned("sport", "sex_f", "sex_m", *BODY_MEASURES)
+        .groupBy(decoded_sex(), "sport")
         .agg(
             F.count("*").alias("entry_count"),
             *(F.sum(name).alias(f"{name}_sum") for name in BODY_MEASURES),
@@ -83,9 +85,11 @@ def participation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     games = ["season", "games_year"]
     dated = F.col("season").isin(*SEASONS) & F.col("games_year").isNotNull()
 
-    fields = preparation.cleaned.where(dated).groupBy(*games, "team", "sport")
     sizes = (
-        fields.agg(F.count("*").alias("entries"), F.sum("sex_f").alias("women"))
+        preparation.select_cleaned(*games, "team", "sport", "sex_f")
+        .where(dated)
+        .groupBy(*games, "team", "sport")
+        .agg(F.count("*").alias("entries"), F.sum("sex_f").alias("women"))
         .groupBy(*games)
         .agg(
             F.sum("entries").alias("entry_count"),

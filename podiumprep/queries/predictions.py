@@ -26,19 +26,23 @@ def impute_weight_learned(spark: SparkSession, data_dir: str, year: int = REPORT
 
 def medal_probability(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Each entry's chance of a medal in the held-out year, beside whether it ``won`` one."""
-    cleaned = Preparation.from_folder(spark, data_dir).cleaned
-    shown = ("athlete_id", "event_name", "sport", "team", "sex_f", "sex_m", *MEASURES)
-    entries = cleaned.where(F.col("games_year") == year).select(*shown, won_medal().alias("won"))
-    return predict_medal_chance(cleaned.where(F.col("games_year") < year), entries)
+    preparation = Preparation.from_folder(spark, data_dir)
+    attributes = ("sport", "team", "sex_f", "sex_m", *MEASURES)
+    history = preparation.select_cleaned("games_year", "medal", *attributes)
+    entries = preparation.cleaned.where(F.col("games_year") == year).select(
+        "athlete_id", "event_name", *attributes, won_medal().alias("won")
+    )
+    return predict_medal_chance(history.where(F.col("games_year") < year), entries)
 
 
 def team_medal_forecast(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Each team's expected and actual medals at the summer games of the held-out year."""
-    cleaned = Preparation.from_folder(spark, data_dir).cleaned
+    preparation = Preparation.from_folder(spark, data_dir)
+    cleaned = preparation.select_cleaned("season", "games_year", "team", "medal")
     return forecast_team_medals(cleaned.where(F.col("season") == SUMMER), year)
 
 
 def physique_clusters(spark: SparkSession, data_dir: str, types: int = BODY_TYPES) -> DataFrame:
     """The body type of every combination of age, height and weight among the cleaned entries."""
-    clusters = cluster_points(Preparation.from_folder(spark, data_dir).cleaned, MEASURES, types)
-    return clusters.withColumnRenamed("row_count", "entry_count")
+    measures = Preparation.from_folder(spark, data_dir).select_cleaned(*MEASURES)
+    return cluster_points(measures, MEASURES, types).withColumnRenamed("row_count", "entry_count")

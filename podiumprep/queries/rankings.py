@@ -22,27 +22,32 @@ def exploration_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_teams_in_largest_sport(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teams with most medals in the sport with most participants."""
-    return questions.teams_in_largest_sport(Preparation.from_folder(spark, data_dir).cleaned)
+    cleaned = _cleaned(spark, data_dir, "sport", "athlete_name", "team", "medal")
+    return questions.teams_in_largest_sport(cleaned)
 
 
 def top_sports_by_bmi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sports with the highest mean body mass index."""
-    return questions.sports_by_bmi(Preparation.from_folder(spark, data_dir).features)
+    features = Preparation.from_folder(spark, data_dir).select_features("sport", "bmi")
+    return questions.sports_by_bmi(features)
 
 
 def top_athletes_in_largest_sport(spark: SparkSession, data_dir: str) -> DataFrame:
     """The athlete names with most medals in the sport with most participants."""
-    return questions.athletes_in_largest_sport(Preparation.from_folder(spark, data_dir).cleaned)
+    cleaned = _cleaned(spark, data_dir, "sport", "athlete_name", "medal")
+    return questions.athletes_in_largest_sport(cleaned)
 
 
 def top_teams_in_year(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The teams with most entries that carry a medal total in one year."""
-    return questions.teams_in_year(Preparation.from_folder(spark, data_dir).features, year)
+    preparation = Preparation.from_folder(spark, data_dir)
+    features = preparation.select_features("games_year", "team", "total_medals_per_year")
+    return questions.teams_in_year(features, year)
 
 
 def top_teams_by_male_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teams with most male entries."""
-    return questions.teams_by_male_entries(Preparation.from_folder(spark, data_dir).cleaned)
+    return questions.teams_by_male_entries(_cleaned(spark, data_dir, "sex_m", "team"))
 
 
 def top_teams_by_medals_each_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +70,8 @@ def top_teams_by_medals_each_year(spark: SparkSession, data_dir: str) -> DataFra
 def top_teams_by_distinct_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each sex, the teams that sent most people."""
     teams = (
-        Preparation.from_folder(spark, data_dir)
-        .cleaned.groupBy(decoded_sex(), "team")
+        _cleaned(spark, data_dir, "sex_f", "sex_m", "team", "athlete_id")
+        .groupBy(decoded_sex(), "team")
         .agg(F.count_distinct("athlete_id").alias("athlete_count"), F.count("*").alias("entry_count"))
         .dropna(subset=["sex", "team"])
     )
@@ -76,7 +81,7 @@ def top_teams_by_distinct_athletes(spark: SparkSession, data_dir: str) -> DataFr
 def top_athletes_per_sport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sport's most decorated athletes, by id, so that namesakes stay apart."""
     athletes = (
-        _medal_entries(spark, data_dir)
+        _medal_entries(spark, data_dir, "athlete_id", "athlete_name")
         .groupBy("sport", "athlete_id")
         .agg(F.min("athlete_name").alias("athlete_name"), F.count("*").alias("medal_count"))
     )
@@ -86,7 +91,7 @@ def top_athletes_per_sport(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_teams_per_sport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sport's teams with most medals, counting a squad's medal once."""
     medals = (
-        _medal_entries(spark, data_dir)
+        _medal_entries(spark, data_dir, "team", "games", "event_name", "noc")
         .where(F.col("team").isNotNull())
         .groupBy("sport", "team", "games", "event_name", "noc", "medal")
         .agg(F.count("*").alias("members"))
@@ -97,8 +102,12 @@ def top_teams_per_sport(spark: SparkSession, data_dir: str) -> DataFrame:
     return _leaders(teams, "sport", "team", "medal_count")
 
 
-def _medal_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned = Preparation.from_folder(spark, data_dir).cleaned
+def _cleaned(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return Preparation.from_folder(spark, data_dir).select_cleaned(*columns)
+
+
+def _medal_entries(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    cleaned = _cleaned(spark, data_dir, "sport", "medal", *columns)
     return cleaned.where(won_medal() & F.col("sport").isNotNull())
 
 

@@ -11,14 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording each expression's call site takes a dozen calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job here compiles about as many classes as the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session in UTC. Whatever is not given here comes from ``spark-submit``."""
-    builder = SparkSession.builder.appName("podiumprep").config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    )
+    """Return a session; the rest of its setup comes from ``spark-submit``. Any other works too."""
+    builder = SparkSession.builder.appName("podiumprep")
+    builder = builder.config(map={**_SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

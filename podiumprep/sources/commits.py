@@ -59,7 +59,7 @@ class CommitLog:
         return commit
 
     def get(self, number: int) -> Commit:
-        return Commit(**json.loads(self._record(number).read_text()))
+        return Commit(**json.loads(self._record(number).read_bytes()))
 
     def latest(self) -> Commit | None:
         name = (self.folder / _RECORDS).last_name("*.json")

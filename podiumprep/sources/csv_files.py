@@ -5,21 +5,20 @@ defaults differ on all three points.
 """
 
 from collections.abc import Mapping
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from podiumprep.functions.missing import nan_to_null
-from podiumprep.sources.storage import require_replaceable
+from podiumprep.sources.large_csv import oversized_files, read_records
+from podiumprep.sources.storage import Location, require_replaceable
 
 NULL_TOKEN = "NA"
 
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_csv(
@@ -28,43 +27,41 @@ def read_csv(
     schema: StructType | None = None,
     null_token: str = NULL_TOKEN,
     aliases: Mapping[str, str] | None = None,
-    line_breaks: bool = True,
 ) -> DataFrame:
-    """Read a file or folder with any line ending, with or without a byte order mark.
+    """Read a file or folder with LF, CRLF or CR endings, with or without a byte order mark.
 
-    Empty fields, ``null_token`` and NaN become null. Columns of ``schema`` are found by their
+    Empty fields, ``null_token`` and NaN become null. The columns of ``schema`` are found by their
     header, in any order and case, or through ``aliases`` from lower-case headers to names. Further
-    columns are kept as text. A missing column or a malformed record is an error. Without a schema,
-    types are inferred in an extra pass.
+    columns are kept as text. A missing column or a malformed record is an error. Inside a field,
+    the file's own line ending reads as LF.
 
-    Files whose fields may hold ``line_breaks`` cannot be split, so each is read by one task.
+    Each file is read by one task, except those so large that they would hold up the job. Without
+    a schema no file is split, and types are inferred in an extra pass.
     """
-    reader = spark.read.options(
-        **_DIALECT,
-        nullValue=null_token,
-        emptyValue=null_token,
-        multiLine=line_breaks,
-        mode="FAILFAST",
-        enforceSchema=False,
-    )
+    options = {**_DIALECT, "nullValue": null_token, "emptyValue": null_token, "mode": "FAILFAST"}
+
+    def read(paths: str | list[str], **more: object) -> DataFrame:
+        reader = spark.read.options(**options, header=True, multiLine=True, enforceSchema=False)
+        return reader.csv(paths, **more)
+
     if schema is None:
-        return nan_to_null(reader.csv(path, inferSchema=True))
+        return nan_to_null(read(path, inferSchema=True))
 
-    declared = {name.lower(): name for name in schema.names}
-    headers = reader.csv(path).columns
-    found = {header.lower() for header in headers}
-    for alias, name in (aliases or {}).items():
-        if name in schema.names and name.lower() not in found:
-            declared[alias] = name
-    names = [declared.get(header.lower(), header) for header in headers]
+    untyped = read(path)
+    names = _column_names(untyped.columns, schema, aliases or {})
     if absent := [name for name in schema.names if name not in names]:
         raise ValueError(f"{path} lacks the columns {absent}")
+    types = [schema[name].dataType if name in schema.names else StringType() for name in names]
+    typed = StructType(list(map(StructField, untyped.columns, types)))
 
-    types = {field.name: field.dataType for field in schema}
-    as_stored = StructType(
-        [StructField(header, types.get(name, StringType())) for header, name in zip(headers, names)]
-    )
-    return nan_to_null(reader.schema(as_stored).csv(path).toDF(*names))
+    split = {}
+    for file in oversized_files(spark, path):
+        if read(file).columns == typed.names and (records := read_records(spark, file)) is not None:
+            parsed = F.from_csv("record", typed.toDDL(), options).alias("fields")
+            split[file] = records.select(parsed).select("fields.*")
+    unsplit = [path] if not split else sorted(_input_files(untyped) - set(split))
+    parts = [read(unsplit, schema=typed), *split.values()]
+    return nan_to_null(reduce(DataFrame.union, parts).toDF(*names))
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
@@ -73,9 +70,22 @@ def write_csv(frame: DataFrame, path: str) -> None:
     An earlier export at ``path`` is replaced. A folder with any other content is refused.
     """
     require_replaceable(frame.sparkSession, path)
-    nan_to_null(frame).write.options(**_DIALECT).csv(path, mode="overwrite")
+    nan_to_null(frame).write.options(**_DIALECT).csv(path, header=True, mode="overwrite")
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what :func:`write_csv` wrote. Only empty fields are gaps; ``NA`` stays text."""
-    return spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST").schema(schema).csv(path)
+    reader = spark.read.options(**_DIALECT, header=True, multiLine=True, mode="FAILFAST")
+    return reader.csv(path, schema)
+
+
+def _column_names(headers: list[str], schema: StructType, aliases: Mapping[str, str]) -> list[str]:
+    """The declared name of each header that has one. An alias yields to the name itself."""
+    declared = {name.lower(): name for name in schema.names}
+    unmatched = declared.keys() - {header.lower() for header in headers}
+    declared |= {alias: name for alias, name in aliases.items() if name.lower() in unmatched}
+    return [declared.get(header.lower(), header) for header in headers]
+
+
+def _input_files(frame: DataFrame) -> set[str]:
+    return {str(Location(frame.sparkSession, unquote(uri))) for uri in frame.inputFiles()}

@@ -1,9 +1,11 @@
 """Delivered CSV files of mixed dialects, held as one ``csv_text`` per ``file_id``.
 
-A record never spans lines here, so a broken line cannot harm its neighbours. Spark's CSV parser
-repairs unclosed quotes silently, which is why fields are matched by a pattern instead.
+A record never spans lines here, and a broken line must not harm its neighbours. Fields are
+therefore matched by a pattern: ``from_csv`` repairs unclosed quotes silently, and after a stray
+U+FFFF it mixes text of one line into the next.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,10 +16,9 @@ from podiumprep.functions.text import parse_as
 from podiumprep.sources.csv_files import NULL_TOKEN
 
 WRONG_SHAPE, WRONG_NUMBER = "shape", "number"
+LARGE_FILE_BYTES = 4 * 1024 * 1024
 
-_LINE_END = r"\r\n|\n|\r"
-# A quoted or a plain field with its comma. \G lets a match begin only where the last one ended.
-_FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
+_LINE_END = r"[\r\n]"
 _LINE_COLUMNS = ("file_id", "raw_line", "reason")
 
 
@@ -38,23 +39,18 @@ def split_lines(
     ``reason`` is ``shape`` if a quoted field does not end at a comma or at the end of the line, or
     if the number of fields is wrong. Fields that are empty or a null token, quoted or not, are null.
     """
-    line = F.col("raw_line")
-    lines = files.select(
-        "file_id", F.posexplode(F.split("csv_text", _LINE_END)).alias("line_index", "raw_line")
-    ).where((F.col("line_index") > 0) & (line != ""))
-
-    # Generating the column keeps Spark from copying the pattern match into every later filter.
-    matches = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
-    matched = lines.withColumn("fields", F.explode(F.array(matches)))
-
-    fields = F.col("fields")
-    covers_line = F.octet_length(F.concat_ws(",", fields)) == F.octet_length(line)
-    well_formed = covers_line & (F.size(fields) == len(names))
-    return matched.select(
+    # A line break is appended as one more field. Matching reaches it only if no quote is misplaced.
+    padded = F.concat("raw_line", F.lit(",\n,"))
+    matches = F.regexp_extract_all(padded, F.lit(_field_pattern(null_tokens)))
+    fields = F.when(F.get("matches", len(names)) == "\n", F.col("matches"))
+
+    # Exploding a single element keeps Spark from copying the matching into every later filter.
+    lines = _lines(files).withColumn("matches", matches)
+    return lines.withColumn("fields", F.explode(F.array(fields))).select(
         "file_id",
-        line,
-        F.when(~well_formed, WRONG_SHAPE).alias("reason"),
-        *(_field_text(F.get(fields, at), null_tokens).alias(name) for at, name in enumerate(names)),
+        "raw_line",
+        F.when(F.col("fields").isNull(), WRONG_SHAPE).alias("reason"),
+        *(_unquoted(F.get("fields", index)).alias(name) for index, name in enumerate(names)),
     )
 
 
@@ -85,11 +81,24 @@ def broken_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("reason").isNotNull()).select(*_LINE_COLUMNS)
 
 
-def _field_text(field: Column, null_tokens: Sequence[str]) -> Column:
-    gaps = [spelling for token in ("", *null_tokens) for spelling in (token, f'"{token}"')]
-    inside_quotes = F.substring(field, 2, F.length(field) - 2)
-    return (
-        F.when(field.isin(gaps), None)
-        .when(field.startswith('"'), F.replace(inside_quotes, F.lit('""'), F.lit('"')))
-        .otherwise(field)
-    )
+def _lines(files: DataFrame) -> DataFrame:
+    """The lines of ordinary files stay where they were read. Those of large ones are shared out."""
+
+    def lines_of(chosen: Column) -> DataFrame:
+        numbered = F.posexplode(F.split("csv_text", _LINE_END)).alias("index", "raw_line")
+        lines = files.where(chosen).select("file_id", numbered)
+        return lines.where((F.col("index") > 0) & (F.col("raw_line") != ""))
+
+    is_large = F.octet_length("csv_text") > LARGE_FILE_BYTES
+    return lines_of(~is_large).unionByName(lines_of(is_large).repartition("file_id", "index"))
+
+
+def _field_pattern(null_tokens: Sequence[str]) -> str:
+    """Matches a field and its comma right after the last match, capturing it unless it is a token."""
+    token = "|".join(map(re.escape, ["", *null_tokens]))
+    return rf'\G(?:{token}|"(?:{token})"|("(?:[^"]++|"")*+"|(?!")[^,]*+)),'
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).when(field != "", field)

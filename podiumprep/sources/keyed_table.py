@@ -42,32 +42,39 @@ class KeyedTable:
         """Make ``rows`` the table's whole content."""
         self.log.commit({_ROWS: rows}, builds_on=[])
 
-    def upsert(self, changes: DataFrame, compact: bool = False) -> None:
-        """Apply changes; ones that are repeated or older than what is stored have no effect.
-
-        With ``compact`` the result is written as a new snapshot, which is the fastest to read.
-        """
+    def upsert(self, changes: DataFrame) -> None:
+        """Apply changes; ones that are repeated or older than what is stored have no effect."""
         live = self._live_commits()
-        if not live:
-            self.replace(self._latest_versions(changes))
-            return
-        snapshot, *pending = live
-        compact = compact or sum(map(self._size, pending)) > self._size(snapshot)
-        if pending and (compact or len(pending) >= self.max_pending):
-            changes = self.log.read(_ROWS, *pending).unionByName(changes)
-            live = [snapshot]
-        if compact:
-            self.replace(self._applied(self.log.read(_ROWS, snapshot), changes))
+        snapshot, pending = live[:1], live[1:]
+        outweighed = self._size(pending) > self._size(snapshot)
+        if outweighed or len(pending) >= self.max_pending:
+            changes, live = self.log.read(_ROWS, *pending).unionByName(changes), snapshot
+        if outweighed:
+            self.replace(self._applied(self.log.read(_ROWS, *snapshot), changes))
         else:
             builds_on = [commit.number for commit in live]
             self.log.commit({_ROWS: self._latest_versions(changes)}, builds_on=builds_on)
 
+    def compact(self) -> None:
+        """Write the pending changes into a new snapshot, which is the fastest to read."""
+        if self.pending() is not None:
+            self.replace(self.read())
+
     def read(self) -> DataFrame:
         """The table's current rows."""
         snapshot, *pending = self._live_commits() or [self.log.require_latest()]
         rows = self.log.read(_ROWS, snapshot)
         return self._applied(rows, self.log.read(_ROWS, *pending)) if pending else rows
 
+    def snapshot_name(self) -> str:
+        """An id that stays the same for as long as :meth:`pending` only grows."""
+        return self._live_commits()[0].name
+
+    def pending(self) -> DataFrame | None:
+        """The changes since the last snapshot, if there are any."""
+        pending = self._live_commits()[1:]
+        return self.log.read(_ROWS, *pending) if pending else None
+
     def lookup(self, wanted: DataFrame) -> DataFrame | None:
         """The stored versions of the keys in ``wanted``; ``None`` before the first write."""
         live = self._live_commits()
@@ -96,5 +103,6 @@ class KeyedTable:
         latest = self.log.latest()
         return [*map(self.log.get, latest.notes["builds_on"]), latest] if latest else []
 
-    def _size(self, commit: Commit) -> int:
-        return Location(self.log.spark, self.log.path(_ROWS, commit)).size()
+    def _size(self, commits: list[Commit]) -> int:
+        paths = (self.log.path(_ROWS, commit) for commit in commits)
+        return sum(Location(self.log.spark, path).size() for path in paths)

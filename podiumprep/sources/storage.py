@@ -45,10 +45,10 @@ class Location:
         matches = self._files.globStatus((self / pattern)._path)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def read_text(self) -> str:
+    def read_bytes(self, limit: int = 2**30) -> bytes:
         stream = self._files.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readNBytes(limit))
         finally:
             stream.close()
 

@@ -9,9 +9,13 @@ from podiumprep.functions.missing import nan_to_null
 from podiumprep.schemas import TABLES
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with its declared columns, and with NaN as null."""
-    return nan_to_null(spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet"))
+    return nan_to_null(spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name)))
 
 
 def read_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from podiumprep.operators.impute import MeanFills
-from podiumprep.operators.sizing import measure
-from podiumprep.plans.cleaning import impute_measures, repair_entries
+from podiumprep.plans.cleaning import encode_categories, impute_measures, label_teams, load_fills
 from podiumprep.plans.integration import enrich
 from podiumprep.plans.preparation import Preparation
 from podiumprep.plans.updates import EntryStore
@@ -45,14 +44,13 @@ class EnrichedUpdates(AppendingJob):
         )
         updates = stream.where(~F.col("withdrawn")).select("update_id", *ENTRY_COLUMNS)
         imputed = impute_measures(updates.dropDuplicates(["update_id"]), fills)
-        return enrich(repair_entries(imputed, labels), labels, medal_table)
+        return enrich(label_teams(encode_categories(imputed), labels), labels, medal_table)
 
     def stored_fills(self) -> MeanFills:
         log = CommitLog(self.spark, self.folder)
         if log.latest() is None:
-            fills = self.history.fills
-            log.commit({"fills": fills.table.frame}, parent=fills.parent, child=fills.child)
-        return MeanFills(measure(log.read("fills")), **log.require_latest().notes)
+            log.commit({"fills": self.history.fills.table.frame})
+        return load_fills(log.read("fills"))
 
 
 class CurrentEntries(StreamJob):

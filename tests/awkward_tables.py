@@ -11,8 +11,8 @@ from tests.support import tally
 
 NAMES = [
     "Ana Vel", "ANA VEL", "Ana Vel ", " Bo", 'Cy "Q" Dee', "Dee, Jr", "back\\slash", "end\\",
-    '\\"', '"', '""', "two\nlines", "bare\rreturn", "both\r\nends", "Zoë", "Zoë",
-    "\U0002001eﾏ", "￮", "#hash", "None", "nan", "NA", "", " ", None,
+    '\\"', '"', '""', "two\nlines", "bare\rreturn", "both\r\nends", "Zoë", "Zoe\u0308",
+    "\U0002001eﾏ", "\uffee", "#hash", "None", "nan", "NA", "", " ", None,
 ]
 CODES = ["AAA", "AAB", "AAZ", "BBB", "CCC", "DDD", "EEE", "FFF", "ZZZ", "aaa", "AAA ", "None", None]
 SPORTS = ["Running", "Running", "running", "Ice.Dance", "Ice Dance", "Row`ing", "Unmeasured", None]
@@ -156,5 +156,5 @@ def _delivery(draw, file_id, records):
         csv.writer(text, quoting=quoting, lineterminator="").writerow(fields)
         lines.insert(draw.randint(1, len(lines)), text.getvalue())
     ending = ["\n", "\r\n", "\r"][file_id % 3]
-    text = draw.choice(["", "﻿"]) + ending.join(lines) + draw.choice(["", ending])
+    text = draw.choice(["", "\ufeff"]) + ending.join(lines) + draw.choice(["", ending])
     return (file_id, f"desk/{file_id}.csv", text)

@@ -2,14 +2,20 @@
 
 import math
 from contextlib import contextmanager
+from datetime import UTC, datetime, timedelta
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from podiumprep.schemas import TABLES
+from podiumprep.sources.storage import Location
+
+on_all_tables = pytest.mark.parametrize("data", ["small", "awkward", "empty"])
 
 PLAIN_ENTRY = {
     "athlete_id": 1,
@@ -35,6 +41,13 @@ def entry(**changes):
     return {**PLAIN_ENTRY, **changes}
 
 
+def update(update_id, minute=0, delay=timedelta(), withdrawn=False, **changes):
+    """A message of the feed, recorded some minutes after the first midnight of 2017."""
+    recorded = datetime(2017, 1, 1, tzinfo=UTC) + timedelta(minutes=minute)
+    times = {"recorded_at": recorded, "received_at": recorded + delay}
+    return entry(update_id=update_id, withdrawn=withdrawn, **times, **changes)
+
+
 def tally(year, name, code, gold=1, silver=1, bronze=1, city="Port"):
     return (year, "Hostland", city, name, code, gold, silver, bronze)
 
@@ -62,6 +75,27 @@ def write_tables(folder, **rows):
     return str(folder)
 
 
+def stored_rows(data_dir):
+    """The rows of every input table as dicts, by table name."""
+    return {name: pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in TABLES}
+
+
+@contextmanager
+def failing_commits(under="", times=math.inf):
+    """Lets commits whose path contains ``under`` write their data, and then fail."""
+    create_text = Location.create_text
+
+    def create_or_fail(location, text):
+        nonlocal times
+        if under in str(location) and times > 0:
+            times -= 1
+            raise OSError("the job was stopped")
+        create_text(location, text)
+
+    with patch.object(Location, "create_text", create_or_fail):
+        yield
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name, None) for name in values}
@@ -79,9 +113,8 @@ def ordered(rows):
 
     def key(row):
         exact = [repr(value) for value in row if not isinstance(value, float)]
-        return exact, [f"{value + 0.0:.7g}" for value in row if isinstance(value, float)], [
-            value is None for value in row
-        ]
+        coarse = [f"{value + 0.0:.7g}" for value in row if isinstance(value, float)]
+        return exact, coarse, [value is None for value in row]
 
     return sorted(map(tuple, rows), key=key)
 
