@@ -126,7 +126,9 @@ def queries(_: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    csv_inputs, tables, options, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    csv_inputs, tables, options, result = (
+        argparse.ArgumentParser(add_help=False) for _ in range(4)
+    )
     for field in fields(CsvInputs):
         csv_inputs.add_argument(_flag(field.name), required=True, metavar="CSV")
     for name in ("label_overrides", "code_overrides"):
@@ -167,7 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     command = add(stream, tables, result)
     command.add_argument("job", choices=STREAM_JOBS)
     command.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
-    command.add_argument("--work-dir", required=True, help="folder of the job's tables and progress")
+    command.add_argument("--work-dir", required=True, help="folder of its tables and progress")
     command.add_argument("--every", help="keep running, with a batch every e.g. '1 minute'")
 
     add(query, tables, result).add_argument("name", choices=all_queries(), metavar="NAME")

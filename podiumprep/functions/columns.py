@@ -28,3 +28,8 @@ def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
         for record in records
     ]
     return F.inline(F.array(*structs))
+
+
+def computed_once(value: Column) -> Column:
+    """The value as a generated column, which Spark cannot copy into every filter that uses it."""
+    return F.explode(F.array(value))

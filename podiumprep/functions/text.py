@@ -1,6 +1,7 @@
 """Strict number parsing and forgiving name comparison."""
 
 import unicodedata
+from collections.abc import Iterable
 from functools import cache
 
 from pyspark.sql import Column
@@ -30,6 +31,12 @@ def parse_as(text: Column, data_type: DataType) -> Column:
     return text.try_cast(data_type)
 
 
+def respelt(text: Column, words: Iterable[str]) -> Column:
+    """The word that the text equals but for case and outer spaces; else the text unchanged."""
+    folded = F.lower(F.trim(text))
+    return F.coalesce(*(F.when(folded == word.lower(), word) for word in words), text)
+
+
 def fold_name(name: Column) -> Column:
     """A key under which spellings of a name agree; null if the name has no letter or digit.
 

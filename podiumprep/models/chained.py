@@ -55,7 +55,7 @@ def impute_chained(entries: DataFrame, fills: MeanFills, iterations: int = ITERA
     """The entries that lack height or weight and have fill values for both, completed.
 
     Each iteration fits, per sex, height on the current weights and then weight on the current
-    heights, over the rows where the predicted measure was given, and resets its gaps from that line.
+    heights. A fit uses the rows where its measure was given, and resets that measure's gaps.
     """
     rows = _with_deviations(nan_to_null(entries), fills)
     patterns = _pattern_moments(rows)
@@ -80,7 +80,7 @@ def impute_chained(entries: DataFrame, fills: MeanFills, iterations: int = ITERA
 
 
 def _with_deviations(entries: DataFrame, fills: MeanFills) -> DataFrame:
-    """Put the fill value in place of each measure, and keep the given value and their difference."""
+    """Replace each measure by its fill value, and keep the given value and their difference."""
     blanked = entries.withColumns(
         {f"_given_{name}": F.col(name) for name in BODY_MEASURES}
         | {name: F.lit(None).cast("double") for name in BODY_MEASURES}
@@ -94,7 +94,8 @@ def _with_deviations(entries: DataFrame, fills: MeanFills) -> DataFrame:
 def _pattern_moments(rows: DataFrame) -> dict[str, dict[str, Row]]:
     """The moments of the deviations by sex and by what is ``missing``: eight rows at most."""
     deviations = {name: F.col(f"_{name}_deviation") for name in BODY_MEASURES}
-    missing = F.concat_ws("+", *(F.when(value.isNull(), name) for name, value in deviations.items()))
+    gaps = (F.when(value.isNull(), name) for name, value in deviations.items())
+    missing = F.concat_ws("+", *gaps)
     moments = rows.groupBy("sex", missing.alias("missing")).agg(
         F.count("*").alias("rows"),
         F.covar_pop(*deviations.values()).alias("covariance"),
@@ -122,7 +123,7 @@ def _iterate(patterns: dict[str, Row], iterations: int) -> _Chain:
 
 
 def _training_points(patterns: dict[str, Row], target: str, stand_in: _Line) -> list[_Points]:
-    """The rows that give ``target``: complete ones, and ones whose predictor is ``stand_in`` of it."""
+    """The rows that give ``target``. Where they lack the predictor, ``stand_in`` supplies it."""
     predictor = _PREDICTOR[target]
     points = []
     if complete := patterns.get(""):

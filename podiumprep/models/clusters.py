@@ -37,7 +37,8 @@ def cluster_points(frame: DataFrame, columns: Sequence[str], k: int, seed: int =
         tol=_TOLERANCE,
         seed=seed,
     )
-    return _without_empty_clusters(learner.fit(scaled).transform(scaled).drop("features"), columns, k)
+    assigned = learner.fit(scaled).transform(scaled).drop("features")
+    return _without_empty_clusters(assigned, columns, k)
 
 
 def _standardised(points: DataFrame, columns: Sequence[str]) -> list[Column]:
@@ -52,7 +53,7 @@ def _standardised(points: DataFrame, columns: Sequence[str]) -> list[Column]:
 
 
 def _without_empty_clusters(assigned: DataFrame, columns: Sequence[str], k: int) -> DataFrame:
-    """Give each cluster that k-means left empty one of the lightest points that others can spare."""
+    """Give each cluster that k-means left empty a light point that another cluster can spare."""
     point = F.array(*(F.col(name).cast("double") for name in columns))
     anchors = dict(assigned.groupBy("cluster_no").agg(F.min(point)).collect())
     empty = sorted(set(range(k)) - set(anchors))

@@ -27,7 +27,7 @@ class ShrunkMeans:
         prior_weight: float,
         weight: Column | None = None,
     ) -> "ShrunkMeans":
-        """Average ``values`` as if each group had ``prior_weight`` more rows at the overall mean."""
+        """Average ``values`` as if each group had ``prior_weight`` more, average, rows."""
         weight = F.lit(1.0) if weight is None else weight
         sums = materialize(
             frame.groupBy(*keys).agg(
@@ -38,9 +38,8 @@ class ShrunkMeans:
                 ),
             )
         )
-        overall = sums.frame.agg(
-            *(F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_weight")).alias(name) for name in values)
-        ).first()
+        pooled = [F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_weight")) for name in values]
+        overall = dict(zip(values, sums.frame.agg(*pooled).first()))
         shrunk = [
             (
                 (F.col(f"{name}_sum") + prior_weight * F.lit(overall[name]))
@@ -48,7 +47,7 @@ class ShrunkMeans:
             ).alias(name)
             for name in values
         ]
-        return cls(sums.reduce(lambda table: table.select(*keys, *shrunk)), keys, overall.asDict())
+        return cls(sums.reduce(lambda table: table.select(*keys, *shrunk)), keys, overall)
 
     def attach(self, frame: DataFrame) -> DataFrame:
         """Add one column per fitted value: the mean of the row's group, else the overall mean."""

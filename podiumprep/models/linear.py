@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 
 def feature_vector(terms: Sequence[Column]) -> Column:
-    """The ``features`` column of the terms. A missing term counts as 0, so terms should be centred."""
+    """The terms as a ``features`` column. A gap counts as 0, so terms should be centred."""
     return array_to_vector(F.array(*map(_or_zero, terms))).alias("features")
 
 

@@ -87,9 +87,9 @@ def forecast_team_medals(cleaned: DataFrame, year: int) -> DataFrame:
         PRIOR_ENTRIES,
         weight=F.col("entry_count") * recency,
     )
-    return rates.attach(games.where(F.col("games_year") == year)).select(
-        "team", "entry_count", "medal_rows", (F.col("entry_count") * F.col("rate")).alias("forecast")
-    )
+    teams = rates.attach(games.where(F.col("games_year") == year))
+    forecast = (F.col("entry_count") * F.col("rate")).alias("forecast")
+    return teams.select("team", "entry_count", "medal_rows", forecast)
 
 
 def _log_odds(rate: Column) -> Column:

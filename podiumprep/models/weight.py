@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from podiumprep.functions.missing import nan_to_null
 from podiumprep.models.group_means import ShrunkMeans
 from podiumprep.models.linear import feature_vector, linear_score
+from podiumprep.session import checkpoint
 
 _PRIOR_ENTRIES = 2
 _RIDGE = 1e-6
@@ -17,22 +18,28 @@ def predict_weight(training: DataFrame, entries: DataFrame) -> DataFrame:
 
     The prediction is the usual weight for the sex and sport, corrected by a regression on how far
     height and age are from what is usual there. A missing or impossible height corrects nothing.
+    Entries that agree in all four attributes are trained on as one weighted example.
     """
-    training = nan_to_null(training).dropna(subset="weight")
+    cells = checkpoint(
+        nan_to_null(training)
+        .dropna(subset="weight")
+        .groupBy("sex", "sport", "height", "age")
+        .agg(F.avg("weight").alias("weight"), F.count("*").alias("entries"))
+    )
     height = F.when(F.col("height") > 0, F.col("height"))
     usual = ShrunkMeans.fit(
-        training,
+        cells,
         ["sex", "sport"],
         {"_usual_weight": F.col("weight"), "_usual_height": height, "_usual_age": F.col("age")},
         _PRIOR_ENTRIES,
+        weight=F.col("entries"),
     )
     prediction = F.col("_usual_weight")
     if usual.overall["_usual_weight"] is not None:
         terms = [height - F.col("_usual_height"), F.col("age") - F.col("_usual_age")]
-        examples = usual.attach(training).select(
-            feature_vector(terms), (F.col("weight") - F.col("_usual_weight")).alias("label")
-        )
-        model = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
-        prediction += linear_score(model, terms)
+        surplus = (F.col("weight") - F.col("_usual_weight")).alias("label")
+        examples = usual.attach(cells).select(feature_vector(terms), surplus, "entries")
+        learner = LinearRegression(weightCol="entries", solver="normal", regParam=_RIDGE)
+        prediction += linear_score(learner.fit(examples), terms)
     predicted = usual.attach(nan_to_null(entries)).withColumn("predicted_weight", prediction)
     return predicted.drop(*usual.overall)

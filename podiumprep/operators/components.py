@@ -16,7 +16,7 @@ from podiumprep.operators.sizing import Sized, materialize
 def label_components(nodes: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
     """Add the least node of each node's component. ``links`` has two columns of non-null nodes."""
     ends = [F.col(column) for column in links.columns]
-    edges = _distinct_edges(links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")))
+    edges = _distinct_edges(links.select(F.greatest(*ends), F.least(*ends)).toDF("high", "low"))
     while not _forms_stars(edges.frame):
         edges = _small_star(_large_star(edges))
     centres = edges.reduce(lambda stars: stars.toDF(node, name))

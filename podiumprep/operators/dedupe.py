@@ -1,4 +1,4 @@
-"""Finding and dropping repeated rows. Copies collapse before the shuffle, however many there are."""
+"""Finding and dropping repeated rows. Any number of copies collapses before the shuffle."""
 
 from collections.abc import Sequence
 
@@ -15,6 +15,25 @@ def duplicate_rows(frame: DataFrame) -> DataFrame:
     return counted.agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
 
 
+def conflicting_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The complete keys whose rows disagree, with ``row_count`` and the ``differing_columns``."""
+
+    def name_if_differing(name: str) -> Column:
+        value = _hash([name], seed=1)
+        return F.when(F.min(value) != F.max(value), name)
+
+    differing = map(name_if_differing, sorted(set(frame.columns) - set(keys)))
+    return (
+        nan_to_null(frame)
+        .dropna(subset=list(keys))
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("row_count"), F.concat_ws(",", *differing).alias("differing_columns")
+        )
+        .where(F.col("differing_columns") != "")
+    )
+
+
 def distinct_rows(frame: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Drop repeats of whole rows, then keep ``columns``, or all, in the table's order.
 

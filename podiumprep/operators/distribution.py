@@ -22,7 +22,7 @@ WHISKER_REACH = 1.5
 
 
 def stack_measures(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and column: ``keep``, the column's name as ``measure``, its ``value``."""
+    """One row per input row and column: ``keep``, the column's name as ``measure``, ``value``."""
     values = [named(name).cast("double").alias(name) for name in columns]
     return nan_to_null(frame).unpivot(list(keep), values, "measure", "value")
 
@@ -52,7 +52,8 @@ class Distribution:
 
     def domain(self) -> DataFrame:
         """Each group's distinct values with their ``position`` from 1, ascending, the gap last."""
-        numbered = running_total(self.counts, self.groups, ascending(["value"]), F.lit(1), "position")
+        order = ascending(["value"])
+        numbered = running_total(self.counts, self.groups, order, F.lit(1), "position")
         return numbered.select(*self.groups, "position", "value")
 
     def extent(self) -> Sized:
@@ -78,7 +79,7 @@ class Distribution:
         cubes = F.sum(frequency * deviation * deviation * deviation)
         return self._extend(
             summary or self.extent(),
-            self.counts.frame,
+            self.counts,
             std_dev=F.when(n > 1, F.sqrt(squares / (n - 1))),
             skew=F.when(varies, F.try_divide(cubes / n, F.pow(squares / n, 1.5))),
         )
@@ -89,7 +90,7 @@ class Distribution:
             self.counts, self.groups, ascending(["value"]), F.col("frequency"), "_reached"
         )
         quartiles = {name: _quantile(share) for name, share in QUARTILES.items()}
-        return self._extend(self.extent(), ranked, **quartiles)
+        return self._extend(self.extent(), Sized(ranked, self.counts.small), **quartiles)
 
     def fences(self) -> Sized:
         """:meth:`quartiles` with ``fence_low`` and ``fence_high``, outside which lie outliers."""
@@ -105,7 +106,7 @@ class Distribution:
         inside = value.between(F.col("fence_low"), F.col("fence_high"))
         return self._extend(
             self.fences(),
-            self.counts.frame,
+            self.counts,
             whisker_low=F.min(F.when(inside, value)),
             whisker_high=F.max(F.when(inside, value)),
             outlier_count=_frequency_where(~inside),
@@ -116,14 +117,13 @@ class Distribution:
         values = self.counts.frame.where(F.col("value").isNotNull())
         return join_lookup(values, summary, self.groups, "inner", match_nulls=True)
 
-    def _extend(self, summary: Sized, values: DataFrame, **aggregates: Column) -> Sized:
+    def _extend(self, summary: Sized, values: Sized, **aggregates: Column) -> Sized:
         """Add aggregates over each group's ``values`` that may use what the summary holds."""
-        extended = (
-            join_lookup(values, summary, self.groups, match_nulls=True)
+        return values.reduce(
+            lambda rows: join_lookup(rows, summary, self.groups, match_nulls=True)
             .groupBy(*summary.frame.columns)
             .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
         )
-        return self.counts.reduce(lambda _: extended)
 
 
 def _frequency_where(condition: Column) -> Column:

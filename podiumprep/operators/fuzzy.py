@@ -32,9 +32,12 @@ def nearest_match(texts: DataFrame, candidates: DataFrame, max_distance: int) ->
     ).withColumn("distance", F.levenshtein("_text", "_candidate", max_distance))
 
     is_match = F.col("suggestion").isNotNull() & (F.col("distance") >= 0)
+    is_first_probe = (F.col("_surplus") == 0) & (F.col("_piece") == 0)
     nearest = F.min(F.when(is_match, F.struct("distance", "suggestion")))
-    return compared.groupBy(text).agg(
-        nearest["suggestion"].alias("suggestion"), nearest["distance"].alias("distance")
+    return (
+        compared.where(is_match | is_first_probe)
+        .groupBy(text)
+        .agg(nearest["suggestion"].alias("suggestion"), nearest["distance"].alias("distance"))
     )
 
 

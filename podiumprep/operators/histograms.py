@@ -19,10 +19,9 @@ def histogram(distribution: Distribution, bins: int | Column | None = None) -> D
     groups = distribution.groups
     low, high, count = F.col("low"), F.col("high"), F.col("_bins")
     wanted = F.greatest(_sturges(), _freedman_diaconis()) if bins is None else F.lit(bins)
+    chosen = F.when(high > low, wanted).otherwise(1).cast("int").alias("_bins")
     layout = distribution.quartiles().reduce(
-        lambda summary: summary.where(F.col("n") > 0).select(
-            *groups, "n", low, high, F.when(high > low, wanted).otherwise(1).cast("int").alias("_bins")
-        )
+        lambda summary: summary.where(F.col("n") > 0).select(*groups, "n", low, high, chosen)
     )
 
     empty = layout.frame.withColumns({"frequency": F.lit(0)}).withColumn(

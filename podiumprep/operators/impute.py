@@ -1,4 +1,4 @@
-"""Filling gaps with constants and with means."""
+"""Filling gaps with constants, means and medians."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from podiumprep.functions.columns import as_rows
 from podiumprep.functions.missing import nan_to_null, without_nan
 from podiumprep.functions.numeric import round_half_even
+from podiumprep.operators.distribution import Distribution
 from podiumprep.operators.joins import join_lookup
 from podiumprep.operators.sizing import Sized, materialize
 
@@ -27,6 +28,22 @@ def fill_with_mean(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _filled(frame, dict(zip(columns, means)))
 
 
+def fill_with_group_median(
+    frame: DataFrame, columns: Sequence[str], by: Sequence[str]
+) -> DataFrame:
+    """Fill gaps with the exact median of the row's group, which outliers do not move."""
+    medians = {name: f"_median_{name}" for name in columns}
+    per_measure = Distribution.of(frame, columns, by).quartiles()
+    per_group = per_measure.reduce(
+        lambda table: table.groupBy(*by)
+        .pivot("measure", list(columns))
+        .max("median")
+        .withColumnsRenamed(medians)
+    )
+    values = {name: F.col(median) for name, median in medians.items()}
+    return _filled(join_lookup(frame, per_group, by), values).drop(*medians.values())
+
+
 @dataclass(frozen=True)
 class MeanFills:
     """Rounded means to fill gaps with, learned at three levels in one pass over the data.

@@ -1,6 +1,7 @@
-"""Joins of a large table with a lookup that stay balanced when one key holds most rows."""
+"""Combining tables, in ways that stay balanced when one key holds most rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,6 +62,12 @@ def combine_first(rows: DataFrame, patch: DataFrame, keys: Sequence[str]) -> Dat
     return patched.unionByName(unmatched, allowMissingColumns=True)
 
 
+def union_labelled(name: str, frames: Mapping[str | int, DataFrame]) -> DataFrame:
+    """Stack tables by column name, with a first column ``name`` that tells each row's origin."""
+    labelled = (frame.select(F.lit(label).alias(name), "*") for label, frame in frames.items())
+    return reduce(DataFrame.unionByName, labelled)
+
+
 def _equi_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, match_nulls: bool
 ) -> DataFrame:

@@ -62,7 +62,7 @@ def override_by_key(
 
 
 def unresolved_keys(frame: DataFrame, lookup: DataFrame, key: str, value: str) -> DataFrame:
-    """The non-null keys that get no value: ``row_count``, and whether they are ``listed`` at all."""
+    """The non-null keys that get no value, their ``row_count``, and whether they are ``listed``."""
     used = frame.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("row_count"))
     listed = lookup.select(key, F.col(value).alias(_VALUE), F.lit(True).alias(_LISTED))
     return (

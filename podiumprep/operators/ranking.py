@@ -16,9 +16,9 @@ _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def top_k(frame: DataFrame, order: Sequence[Column], k: int, name: str = "place") -> DataFrame:
-    """The first ``k`` rows in ``order``, numbered from 1. The window sees those rows only."""
-    leaders = frame.orderBy(*order).limit(k)
-    return leaders.select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")
+    """The first ``k`` rows in ``order``, numbered from 1. Each task sends only its own ``k``."""
+    leaders = frame.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+    return leaders.select((F.monotonically_increasing_id() + 1).cast("int").alias(name), "*")
 
 
 def top_k_per_group(
@@ -40,6 +40,8 @@ def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Column]
 
 def greatest_rows(frame: DataFrame, column: str, groups: Sequence[str] = ()) -> DataFrame:
     """The rows that hold the greatest value of ``column`` in their group, ties included."""
+    if not groups:
+        return frame.where(named(column).eqNullSafe(frame.agg(F.max(named(column))).scalar()))
     window = Window.partitionBy(*map(named, groups)).orderBy(*descending([column]))
     return frame.withColumn("_rank", F.rank().over(window)).where("_rank = 1").drop("_rank")
 

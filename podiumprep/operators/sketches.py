@@ -1,4 +1,4 @@
-"""Approximate summaries whose memory and shuffle do not grow with the data, and samples."""
+"""Approximate summaries that shuffle sketches of a fixed size instead of values, and samples."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from podiumprep.functions.columns import as_rows, ascending, named
 from podiumprep.functions.missing import nan_to_null
 from podiumprep.operators.distribution import QUARTILES
+from podiumprep.operators.joins import join_lookup
 from podiumprep.operators.ranking import top_k_per_group
 from podiumprep.operators.sizing import materialize
 
 ALL = "all"
 
-# 2^15 registers give a standard error of 0.6%.
-_HLL_REGISTER_BITS = 15
+# 2^14 registers give a standard error of 0.8%.
+_HLL_REGISTER_BITS = 14
 # Sketches are merged by this many tasks before the last task merges their results.
 _MERGE_TASKS = 256
 
@@ -106,11 +107,18 @@ def sample_per_group(
 ) -> DataFrame:
     """Draw ``size`` rows per group without replacement, each row being equally likely.
 
-    Rows are ranked by a hash of their unique ``row_id``, so reruns and retried tasks draw the
-    same rows. ``sample_no`` numbers them, and ``group_rows`` is the size of the whole group. Rows
-    with a missing group key are not drawn.
+    A hash of the unique ``row_id`` gives each row a ticket between 0 and 1 and the lowest win, so
+    reruns and retried tasks draw the same rows. ``sample_no`` numbers them, and ``group_rows`` is
+    the size of the whole group.
     """
-    tickets = frame.withColumn("_ticket", F.xxhash64(F.lit(seed), row_id))
-    drawn = top_k_per_group(tickets, groups, ascending(["_ticket", row_id]), size, "sample_no")
-    sizes = frame.groupBy(*groups).agg(F.count("*").alias("group_rows"))
-    return drawn.drop("_ticket").join(sizes, list(groups))
+    sizes = materialize(frame.groupBy(*groups).agg(F.count("*").alias("group_rows")))
+    ticket = F.xxhash64(F.lit(seed), row_id) / 2.0**64 + 0.5
+
+    # Only low tickets need sorting. The odds that fewer than ``size`` pass are below 1e-40.
+    contenders = (
+        join_lookup(frame, sizes, groups, match_nulls=True)
+        .withColumn("_ticket", ticket)
+        .where(F.col("_ticket") * F.col("group_rows") <= 4 * size + 100)
+    )
+    order = ascending(["_ticket", row_id])
+    return top_k_per_group(contenders, groups, order, size, "sample_no").drop("_ticket")

@@ -22,7 +22,12 @@ _NAMED_CODES = {
     "winter_medals": ("country_code", "country_name"),
     "code_overrides": ("country_code", "country_name"),
 }
-_LABELS = {"athlete_events": "team", "summer_medals": "country_name", "winter_medals": "country_name"}
+# The tables with labels that ought to be a region's name, and the column.
+_LABELS = {
+    "athlete_events": "team",
+    "summer_medals": "country_name",
+    "winter_medals": "country_name",
+}
 
 
 def suggest_regions(tables: Mapping[str, DataFrame], max_edits: int = MAX_EDITS) -> DataFrame:

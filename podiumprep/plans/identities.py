@@ -45,11 +45,15 @@ _BLOCKS = (
 def resolve_people(entries: DataFrame) -> DataFrame:
     """One row per ``athlete_id`` with its ``person_id``, the least id of the same person.
 
-    ``athlete_name`` is the id's least spelling. ``entry_count`` and ``medal_rows`` count its rows.
+    For review, ``earlier_id`` tells whose career the id continues, if any, and ``confidence`` how
+    likely that is. ``athlete_name``, ``entry_count`` and ``medal_rows`` describe the id's own rows.
     """
     careers = checkpoint(summarize_careers(entries))
-    people = label_components(careers, "athlete_id", link_careers(careers), "person_id")
-    return people.select("athlete_id", "person_id", "athlete_name", "entry_count", "medal_rows")
+    links = materialize(link_careers(careers).withColumnRenamed("later_id", "athlete_id"))
+    pairs = links.frame.select("athlete_id", "earlier_id")
+    people = label_components(careers, "athlete_id", pairs, "person_id")
+    shown = ("athlete_id", "person_id", "athlete_name", "entry_count", "medal_rows")
+    return join_lookup(people.select(*shown), links, ["athlete_id"])
 
 
 def summarize_careers(entries: DataFrame) -> DataFrame:
@@ -67,7 +71,7 @@ def summarize_careers(entries: DataFrame) -> DataFrame:
         nan_to_null(entries)
         .groupBy("athlete_id")
         .agg(
-            F.min("athlete_name").alias("athlete_name"),
+            F.max(F.trim("athlete_name")).alias("athlete_name"),
             F.count("*").alias("entry_count"),
             F.count_if(won_medal()).alias("medal_rows"),
             F.min("games_year").alias("first_year"),
@@ -79,13 +83,14 @@ def summarize_careers(entries: DataFrame) -> DataFrame:
 
 
 def link_careers(careers: DataFrame) -> DataFrame:
-    """Pairs of ``earlier_id`` and ``later_id``. An id continues, and is continued by, one at most."""
+    """Links from ``earlier_id`` to ``later_id``. Each id has at most one in either direction."""
     shared_names, chance_rates = concurrently(
         careers.sparkSession,
         lambda: materialize(_shared_names(careers)),
         lambda: _chance_rates(careers),
     )
-    namesakes = join_lookup(careers.dropna(subset="first_year"), shared_names, ["name_key"], "inner")
+    dated = careers.where(F.col("first_year").isNotNull())
+    namesakes = join_lookup(dated, shared_names, ["name_key"], "inner")
     pause = F.col("later.first_year").cast("long") - F.col("earlier.last_year")
     links = (
         _successive_careers(namesakes)
@@ -99,19 +104,20 @@ def link_careers(careers: DataFrame) -> DataFrame:
     )
     for own, other in (("later_id", "earlier_id"), ("earlier_id", "later_id")):
         links = first_per_key(links, [own], [F.desc("odds"), F.asc(other)])
-    return links.drop("odds")
+    return links.withColumn("confidence", F.col("odds") / (1 + F.col("odds"))).drop("odds")
 
 
 def _shared_names(careers: DataFrame) -> DataFrame:
-    bearers = careers.dropna(subset="name_key").groupBy("name_key").agg(F.count("*").alias("bearers"))
-    return bearers.where(F.col("bearers") > 1)
+    names = careers.dropna(subset="name_key").groupBy("name_key")
+    return names.agg(F.count("*").alias("bearers")).where(F.col("bearers") > 1)
 
 
 def _chance_rates(careers: DataFrame) -> dict[str, float]:
     """For each trait, how often two different ids agree in it, smoothed to stay inside (0, 1)."""
     count = F.col("row_count").cast("double")
     rate = (F.sum(count * (count - 1)) + 1) / (F.sum(count) * (F.sum(count) - 1) + 2)
-    return dict(category_counts(careers, [*TRAIT_ERROR_RATES]).groupBy("column_name").agg(rate).collect())
+    traits = category_counts(careers, list(TRAIT_ERROR_RATES)).groupBy("column_name")
+    return dict(traits.agg(rate).collect())
 
 
 def _successive_careers(namesakes: DataFrame) -> DataFrame:
@@ -137,5 +143,6 @@ def _odds_of_same_person(chance_rates: dict[str, float]) -> Column:
     for trait, chance in sorted(chance_rates.items()):
         error = TRAIT_ERROR_RATES[trait]
         agree = F.col(f"earlier.{trait}") == F.col(f"later.{trait}")
-        odds *= F.when(agree, (1 - error) / chance).when(~agree, error / (1 - chance)).otherwise(1.0)
+        evidence = F.when(agree, (1 - error) / chance).when(~agree, error / (1 - chance))
+        odds *= evidence.otherwise(1.0)
     return odds

@@ -1,4 +1,4 @@
-"""Joining regions and tallies to cleaned entries, and deriving features. All work on streams too."""
+"""Joining regions and tallies to cleaned entries and deriving features, in batch or on streams."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from podiumprep.schemas import MEDAL_COUNTS
 
 YEARLY_COUNTS = {count: f"team_{count}_per_year" for count in MEDAL_COUNTS}
 ADDED_COLUMNS = ("region_name", *YEARLY_COUNTS.values(), "total_medals_per_year", "bmi")
+MATCHED = "_has_tally"
 
 
 def attach_regions(entries: DataFrame, labels: Sized) -> DataFrame:
@@ -19,16 +20,16 @@ def attach_regions(entries: DataFrame, labels: Sized) -> DataFrame:
 
 
 def match_medals(entries: DataFrame, tallies: Sized) -> DataFrame:
-    """Add the medal counts of the entry's country and year; ``has_tally`` is null without any."""
+    """Add the medal counts of the entry's country and year, and the flag ``MATCHED`` if found."""
     counts = tallies.reduce(
-        lambda table: table.withColumnsRenamed(YEARLY_COUNTS).withColumn("has_tally", F.lit(True))
+        lambda table: table.withColumnsRenamed(YEARLY_COUNTS).withColumn(MATCHED, F.lit(True))
     )
     return join_lookup(entries, counts, tally_key(tallies))
 
 
 def attach_medals(entries: DataFrame, tallies: Sized) -> DataFrame:
     """Add the medal counts, and drop the entries whose country has none for their year."""
-    return match_medals(entries, tallies).where("has_tally").drop("has_tally")
+    return match_medals(entries, tallies).where(MATCHED).drop(MATCHED)
 
 
 def having_tally(entries: DataFrame, tallies: Sized) -> DataFrame:

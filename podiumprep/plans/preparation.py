@@ -38,7 +38,7 @@ class Preparation:
     """The stages of preparing one set of tables, named as in :data:`podiumprep.schemas.TABLES`.
 
     A stage touches only the tables it needs. The fill values, labels and tallies are computed once,
-    on first use. The stages on entries stay lazy: one scan and one shuffle, that of dropping repeats.
+    on first use. The stages on entries stay lazy, and shuffle only to drop repeats.
     """
 
     def __init__(self, tables: Mapping[str, DataFrame], options: Options = Options()):

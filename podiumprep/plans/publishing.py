@@ -52,7 +52,7 @@ class PublishedFeatures:
         return kept.unionByName(rows)
 
     def _patch(self) -> bool:
-        """Store all that differs from the last full version, if a patch can do; say whether it did."""
+        """Store what differs from the last full version. Returns false if a patch will not do."""
         latest, pending = self.log.latest(), self.store.table.pending()
         if latest is None or pending is None:
             return False
@@ -65,7 +65,8 @@ class PublishedFeatures:
         if full.notes["basis"] != self._basis(current):
             return False
 
-        refilled = _refilled(current.entries, load_fills(self.log.read("fills", full)), current.fills)
+        published_fills = load_fills(self.log.read("fills", full))
+        refilled = _refilled(current.entries, published_fills, current.fills)
         stale = materialize(updated.frame.union(refilled).distinct())
         if stale.small:
             cleaned = clean_entries(join_lookup(imputed, stale, ["athlete_id"], "semi"), labels)

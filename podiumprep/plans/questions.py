@@ -3,12 +3,10 @@
 They count entries, not people: a squad's medal counts once per member, and namesakes are merged.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podiumprep.operators.joins import join_lookup
+from podiumprep.operators.joins import join_lookup, union_labelled
 from podiumprep.operators.ranking import greatest_rows, top_k
 from podiumprep.operators.sizing import materialize
 from podiumprep.plans.cleaning import won_medal
@@ -50,7 +48,9 @@ def teams_by_male_entries(cleaned: DataFrame, places: int = PLACES) -> DataFrame
     return rank_by(cleaned.where(F.col("sex_m") == 1), "team", F.count("*"), "entry_count", places)
 
 
-def answer_all(preparation: Preparation, year: int = REPORT_YEAR, places: int = PLACES) -> DataFrame:
+def answer_all(
+    preparation: Preparation, year: int = REPORT_YEAR, places: int = PLACES
+) -> DataFrame:
     """All five answers as ``question``, ``place``, ``label`` and ``score``, cleaning only once."""
     spark = preparation.entries.sparkSession
     cleaned, medal_table = concurrently(
@@ -67,13 +67,8 @@ def answer_all(preparation: Preparation, year: int = REPORT_YEAR, places: int =
         lambda: teams_in_year(features, year, places),
         lambda: teams_by_male_entries(cleaned, places),
     )
-    sections = [
-        answer.toDF("place", "label", "score").select(
-            F.lit(number).alias("question"), "place", "label", F.col("score").cast("double")
-        )
-        for number, answer in enumerate(answers, start=1)
-    ]
-    return reduce(DataFrame.unionByName, sections)
+    sections = (answer.toDF("place", "label", "score") for answer in answers)
+    return union_labelled("question", dict(enumerate(sections, start=1)))
 
 
 def rank_by(rows: DataFrame, label: str, score: Column, name: str, places: int) -> DataFrame:
@@ -92,8 +87,8 @@ def _medal_leaders_in_largest_sport(cleaned: DataFrame, label: str, places: int)
         .groupBy("sport", F.when(won_medal(), F.col(label)).alias("winner"))
         .agg(F.count("athlete_name").alias("named"), F.count("*").alias("entries"))
     )
-    largest = counts.reduce(
-        lambda table: greatest_rows(table.groupBy("sport").agg(F.sum("named").alias("size")), "size")
-    )
-    winners = join_lookup(counts.frame, largest, ["sport"], "semi").withColumnRenamed("winner", label)
-    return rank_by(winners, label, F.sum("entries"), "medal_count", places)
+    sizes = counts.reduce(lambda table: table.groupBy("sport").agg(F.sum("named").alias("size")))
+    largest = sizes.reduce(lambda table: greatest_rows(table, "size"))
+    winners = join_lookup(counts.frame, largest, ["sport"], "semi")
+    ranking = rank_by(winners, "winner", F.sum("entries"), "medal_count", places)
+    return ranking.withColumnRenamed("winner", label)

@@ -64,7 +64,7 @@ class StagedJob:
             except Exception:
                 if not retries_left:
                     raise
-                logger.exception("Stage %s failed; retrying in %s s", stage, self.retry_delay_seconds)
+                logger.exception("Stage %s failed and will be retried", stage)
                 sleep(self.retry_delay_seconds)
 
     def finished_stages(self) -> list[str]:
@@ -94,7 +94,8 @@ class StagedJob:
         position = STAGES.index(stage)
         if position == 0:
             require_replaceable(self.spark, self.output, [*astuple(self.inputs), self.work_dir])
-            self._log(stage).commit(extract(self.spark, self.inputs), "json", source=self._settings())
+            tables = extract(self.spark, self.inputs)
+            self._log(stage).commit(tables, file_format="json", source=self._settings())
             return
         previous = STAGES[position - 1]
         source = self._log(previous).require_latest().name

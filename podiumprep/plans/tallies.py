@@ -33,8 +33,10 @@ def count_participation(entries: DataFrame) -> DataFrame:
     return materialize(counts.agg(F.count("*").alias("entry_count"))).frame
 
 
-def prefer_used_codes(tallies: DataFrame, regions: DataFrame, participation: DataFrame) -> DataFrame:
-    """Fill each missing code with the one of its region's codes that most entries used that year."""
+def prefer_used_codes(
+    tallies: DataFrame, regions: DataFrame, participation: DataFrame
+) -> DataFrame:
+    """Fill each missing code with that code of its region which most entries used that year."""
     best = (
         tallies.where(F.col("country_code").isNull())
         .select(*_NAMED_YEAR)

@@ -29,7 +29,7 @@ def check_entries(entries: DataFrame, labels: Sized) -> DataFrame:
 
 
 def split_entries(entries: DataFrame, labels: Sized, folder: str) -> CommitLog:
-    """Store the tables ``accepted`` and ``quarantine`` together, and return the log to read them."""
+    """Store the tables ``accepted`` and ``quarantine`` together, and return their log."""
     checked = check_entries(entries, labels)
     passed = F.col("failed_rules") == ""
     log = CommitLog(entries.sparkSession, folder)

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from podiumprep.functions.missing import differs
 from podiumprep.functions.numeric import row_total
 from podiumprep.operators import lookups
-from podiumprep.operators.dedupe import duplicate_rows
+from podiumprep.operators.dedupe import conflicting_keys, duplicate_rows
+from podiumprep.operators.joins import union_labelled
 from podiumprep.operators.quality import null_counts
 from podiumprep.operators.sizing import materialize
 from podiumprep.plans import integration, tallies
 from podiumprep.plans.cleaning import label_teams, won_medal
 from podiumprep.plans.preparation import Options, Preparation
 from podiumprep.plans.validation import QUARANTINE, split_entries
-from podiumprep.schemas import MEDAL_COUNTS, MEDALS, SEASONS
+from podiumprep.schemas import ENTRY_KEY, MEDAL_COUNTS, MEDALS, SEASONS
 from podiumprep.session import concurrently, scratch_path
 from podiumprep.sources.tables import TableFolder, read_entries
 
@@ -23,8 +24,8 @@ from podiumprep.sources.tables import TableFolder, read_entries
 def validate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores accepted and failing entries apart, and returns the failing ones with their rules."""
     preparation = Preparation.from_folder(spark, data_dir)
-    stored = split_entries(preparation.entries, preparation.labels, scratch_path(spark, "validated"))
-    return stored.read(QUARANTINE)
+    folder = scratch_path(spark, "validated")
+    return split_entries(preparation.entries, preparation.labels, folder).read(QUARANTINE)
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +33,12 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_rows(read_entries(spark, data_dir))
 
 
+def conflicting_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The starts recorded in several ways, which may survive cleaning more than once."""
+    conflicts = conflicting_keys(read_entries(spark, data_dir), ENTRY_KEY)
+    return conflicts.withColumnRenamed("row_count", "entry_count")
+
+
 def profile_repair_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and gaps per column at each stage, to confirm what was filled and what remains."""
     preparation = Preparation.from_folder(spark, data_dir)
@@ -39,16 +46,17 @@ def profile_repair_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # The last three stages are columns and rows of one table, so repeats are dropped only once.
     widest = integration.add_features(integration.match_medals(with_regions, medal_table))
+    matched = F.col(integration.MATCHED)
     profiles = [
         null_counts(preparation.entries, {"raw": True}),
         null_counts(preparation.imputed, {"imputed": True}),
-        null_counts(widest, {"cleaned": True, "regions": True, "final": F.col("has_tally")}),
+        null_counts(widest, {"cleaned": True, "regions": True, "final": matched}),
     ]
     stage, column = F.col("scope"), F.col("column_name")
     belongs_to_stage = (
         F.when(stage == "cleaned", column.isin(preparation.cleaned.columns))
         .when(stage == "regions", column.isin(with_regions.columns))
-        .otherwise(column != "has_tally")
+        .otherwise(column != integration.MATCHED)
     )
     return (
         reduce(DataFrame.unionByName, profiles)
@@ -60,7 +68,8 @@ def profile_repair_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
 def unresolved_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries' codes that get no region, why, and whether an override repairs them."""
     tables = TableFolder(spark, data_dir)
-    codes = lookups.unresolved_keys(tables["athlete_events"], tables["noc_regions"], "noc", "region_name")
+    entries, regions = tables["athlete_events"], tables["noc_regions"]
+    codes = lookups.unresolved_keys(entries, regions, "noc", "region_name")
     overridden = tables["label_overrides"].select("noc", F.lit(True).alias("overridden"))
     return codes.join(overridden, "noc", "left").select(
         "noc",
@@ -88,11 +97,8 @@ def key_difference(spark: SparkSession, data_dir: str) -> DataFrame:
         "tallies_not_lookup": (medal_table.frame, lookup),
         "final_not_lookup": (integration.having_tally(entries, medal_table), lookup),
     }
-    differences = (
-        lookups.key_difference(first, second, "noc").select(F.lit(name).alias("comparison"), "noc")
-        for name, (first, second) in comparisons.items()
-    )
-    return reduce(DataFrame.unionByName, differences)
+    differences = {name: lookups.key_difference(*pair, "noc") for name, pair in comparisons.items()}
+    return union_labelled("comparison", differences)
 
 
 def team_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,17 +107,20 @@ def team_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     used = (
         preparation.entries.dropna(subset=["noc", "team"])
         .groupBy("noc", F.col("team").alias("raw_team"))
-        .agg(F.count("*").alias("entry_count"), F.count_distinct("athlete_id").alias("athlete_count"))
+        .agg(
+            F.count("*").alias("entry_count"), F.count_distinct("athlete_id").alias("athlete_count")
+        )
     )
     return (
         label_teams(used, preparation.labels)
         .where(differs(F.col("team"), F.col("raw_team")))
-        .select("noc", "raw_team", F.col("team").alias("clean_team"), "entry_count", "athlete_count")
+        .withColumnRenamed("team", "clean_team")
+        .select("noc", "raw_team", "clean_team", "entry_count", "athlete_count")
     )
 
 
 def join_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per code and year: whether entries and tallies meet, and how much is lost where they do not."""
+    """Per code and year: whether entries and tallies meet, and what is lost where they do not."""
     preparation = Preparation.from_folder(spark, data_dir)
     key = list(tallies.TALLY_KEY)
     cleaned, medal_table = concurrently(
@@ -172,7 +181,8 @@ def tally_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*key)
         .agg(F.count("*").alias("entry_medals"))
     )
-    published = preparation.medal_table.frame.select(*key, row_total(*MEDAL_COUNTS).alias("tally_medals"))
+    total = row_total(*MEDAL_COUNTS).alias("tally_medals")
+    published = preparation.medal_table.frame.select(*key, total)
     return (
         found.join(published, key, "full")
         .fillna(0, "entry_medals")

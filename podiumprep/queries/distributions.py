@@ -10,7 +10,7 @@ from podiumprep.functions.columns import as_rows
 from podiumprep.functions.numeric import round_half_even
 from podiumprep.operators import density, histograms, pairwise
 from podiumprep.operators.distribution import QUARTILES, Distribution, stack_measures
-from podiumprep.operators.joins import join_lookup
+from podiumprep.operators.joins import join_lookup, union_labelled
 from podiumprep.plans.cleaning import fit_fills, has_known_sex, impute_measures
 from podiumprep.plans.preparation import Preparation
 from podiumprep.schemas import BODY_MEASURES, MEASURES
@@ -97,11 +97,11 @@ def outlier_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson's correlation per stage and pair of numeric columns."""
     preparation = Preparation.from_folder(spark, data_dir)
-    raw, imputed = (
-        pairwise.correlation_matrix(entries, NUMERIC_COLUMNS).select(F.lit(stage).alias("stage"), "*")
-        for stage, entries in (("raw", preparation.entries), ("imputed", preparation.imputed))
-    )
-    return raw.unionByName(imputed)
+    matrices = {
+        "raw": pairwise.correlation_matrix(preparation.entries, NUMERIC_COLUMNS),
+        "imputed": pairwise.correlation_matrix(preparation.imputed, NUMERIC_COLUMNS),
+    }
+    return union_labelled("stage", matrices)
 
 
 def pair_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,8 @@ def _before_and_after(spark: SparkSession, data_dir: str) -> Distribution:
     )
     changes = both.select(
         as_rows(
-            {"measure": name, "raw": F.col(f"raw_{name}"), "imputed": F.col(name)} for name in MEASURES
+            {"measure": name, "raw": F.col(f"raw_{name}"), "imputed": F.col(name)}
+            for name in MEASURES
         )
     )
     placeholders = spark.range(1, numPartitions=1).select(

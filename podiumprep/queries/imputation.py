@@ -7,7 +7,8 @@ from podiumprep.functions.columns import as_rows
 from podiumprep.models import chained
 from podiumprep.operators import impute, joins
 from podiumprep.plans.cleaning import fill_body_measures, fit_fills, has_known_sex
-from podiumprep.schemas import BODY_MEASURES, ENTRY_KEY, NO_MEDAL, WINTER
+from podiumprep.plans.recovery import fill_from_own_entries
+from podiumprep.schemas import BODY_MEASURES, ENTRY_KEY, MEASURES, NO_MEDAL, WINTER
 from podiumprep.sources.tables import read_entries, read_table
 
 MALE_WINTER_HEIGHT = 180
@@ -42,6 +43,16 @@ def impute_hierarchical(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_body_measures(entries, fit_fills(entries))
 
 
+def impute_group_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries with all measures filled by the median for the sex and sport."""
+    return impute.fill_with_group_median(read_entries(spark, data_dir), MEASURES, ["sex", "sport"])
+
+
+def impute_from_own_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries with the gaps filled that the same athlete's other entries can fill."""
+    return fill_from_own_entries(read_entries(spark, data_dir))
+
+
 def impute_chained(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that lacked height or weight, with fills that suit their other measure."""
     entries = read_entries(spark, data_dir)
@@ -89,7 +100,11 @@ def imputation_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         "athlete_id", *(F.col(name).alias(f"true_{name}") for name in BODY_MEASURES)
     )
     errors = as_rows(
-        {"measure": name, "gaps": F.col(f"{name}_gaps"), "error": F.col(name) - F.col(f"true_{name}")}
+        {
+            "measure": name,
+            "gaps": F.col(f"{name}_gaps"),
+            "error": F.col(name) - F.col(f"true_{name}"),
+        }
         for name in BODY_MEASURES
     )
     count, error = F.col("gaps"), F.col("error")

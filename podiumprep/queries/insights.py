@@ -75,7 +75,10 @@ def physique_by_sport(spark: SparkSession, data_dir: str) -> DataFrame:
         "sport",
         "entry_count",
         *(mean(name).alias(f"mean_{name}") for name in BODY_MEASURES),
-        *(F.try_divide(mean(name), f"usual_{name}").alias(f"{name}_ratio") for name in BODY_MEASURES),
+        *(
+            F.try_divide(mean(name), f"usual_{name}").alias(f"{name}_ratio")
+            for name in BODY_MEASURES
+        ),
     )
 
 
@@ -99,7 +102,7 @@ def participation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
 
-    # Cleaning removes nobody, so three raw columns tell who appeared. An athlete has one row a year.
+    # Cleaning removes nobody, so the raw entries tell who appeared. A window holds one row a year.
     debut = F.min("games_year").over(Window.partitionBy("season", "athlete_id"))
     people = (
         preparation.entries.where(dated)

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from podiumprep.functions.numeric import row_total
 from podiumprep.operators.joins import join_lookup
-from podiumprep.operators.ranking import top_k_per_group
+from podiumprep.operators.ranking import top_k, top_k_per_group
 from podiumprep.plans import questions
 from podiumprep.plans.cleaning import decoded_sex, label_teams, won_medal
+from podiumprep.plans.identities import resolve_people
 from podiumprep.plans.preparation import Options, Preparation
 from podiumprep.plans.questions import PLACES, REPORT_YEAR
 from podiumprep.plans.tallies import TALLY_KEY
-from podiumprep.schemas import MEDAL_COUNTS
+from podiumprep.schemas import ENTRY_KEY, MEDAL_COUNTS
+from podiumprep.sources.tables import read_entries
 
 
 def exploration_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +74,9 @@ def top_teams_by_distinct_athletes(spark: SparkSession, data_dir: str) -> DataFr
     teams = (
         _cleaned(spark, data_dir, "sex_f", "sex_m", "team", "athlete_id")
         .groupBy(decoded_sex(), "team")
-        .agg(F.count_distinct("athlete_id").alias("athlete_count"), F.count("*").alias("entry_count"))
+        .agg(
+            F.count_distinct("athlete_id").alias("athlete_count"), F.count("*").alias("entry_count")
+        )
         .dropna(subset=["sex", "team"])
     )
     return _leaders(teams, "sex", "team", "athlete_count")
@@ -102,6 +106,18 @@ def top_teams_per_sport(spark: SparkSession, data_dir: str) -> DataFrame:
     return _leaders(teams, "sport", "team", "medal_count")
 
 
+def top_people_by_medals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people with most medals, adding up all their ids and counting each event once."""
+    entries = read_entries(spark, data_dir)
+    medals = entries.where(won_medal()).select(*ENTRY_KEY).distinct().groupBy("athlete_id").count()
+    people = (
+        medals.join(resolve_people(entries), "athlete_id")
+        .groupBy("person_id")
+        .agg(F.max("athlete_name").alias("athlete_name"), F.sum("count").alias("medal_count"))
+    )
+    return top_k(people, [F.desc("medal_count"), F.asc("person_id")], PLACES)
+
+
 def _cleaned(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return Preparation.from_folder(spark, data_dir).select_cleaned(*columns)
 

@@ -8,6 +8,7 @@ from podiumprep.functions.columns import named
 from podiumprep.operators import encode, lookups
 from podiumprep.operators.joins import join_lookup
 from podiumprep.operators.sizing import Sized, materialize
+from podiumprep.plans import recovery
 from podiumprep.schemas import ENTRY_KEY, MEASURES, SEXES, UNRESOLVED
 from podiumprep.session import scratch_path
 from podiumprep.sources.tables import read_entries, read_table
@@ -18,6 +19,11 @@ def replace_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_entries(spark, data_dir).replace("nan", None, subset="team")
 
 
+def standardize_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries with the case and padding of their categories and codes corrected."""
+    return recovery.standardize_spellings(read_entries(spark, data_dir))
+
+
 def override_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries with the hand-kept team label forced on the codes that have one."""
     overrides = read_table(spark, data_dir, "label_overrides")
@@ -39,7 +45,7 @@ def override_unresolved(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest code of each raw team label, and whether the pair survives inverting the lookup."""
+    """The latest code of each raw team label, and whether the pair survives inverting."""
     lookup = _latest_codes(read_entries(spark, data_dir))
     inverse = lookup.reduce(
         lambda table: lookups.invert_lookup(table, "team", "noc").toDF("noc", "inverse_team")

@@ -9,6 +9,7 @@ WITH cells AS (
     FROM cells LEFT JOIN staged_entries USING (stage)
 )
 SELECT stage, x_column, y_column, count(x + y) AS pair_count,
-       if(min(x + 0 * y) < max(x + 0 * y) AND min(y + 0 * x) < max(y + 0 * x), corr(x, y), NULL) AS r
+       CASE WHEN count(DISTINCT x) FILTER (y IS NOT NULL) > 1
+             AND count(DISTINCT y) FILTER (x IS NOT NULL) > 1 THEN corr(x, y) END AS r
 FROM points
 GROUP BY stage, x_column, y_column

@@ -4,5 +4,6 @@ WITH recovered AS (
                                'None') AS country_code)
     FROM summer_medals
 )
-SELECT r.* REPLACE (coalesce(nullif(r.country_code, 'None'), o.country_code, 'None') AS country_code)
+SELECT r.* REPLACE (
+    coalesce(nullif(r.country_code, 'None'), o.country_code, 'None') AS country_code)
 FROM recovered r LEFT JOIN code_overrides o ON o.country_name = r.country_name

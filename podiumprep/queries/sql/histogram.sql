@@ -16,4 +16,5 @@ WITH present AS (
 )
 SELECT sex, measure, bin, low + bin * span / k AS lo, low + (bin + 1) * span / k AS hi,
        coalesce(entry_count, 0) AS entry_count
-FROM (SELECT *, unnest(range(k))::INT AS bin FROM layouts) LEFT JOIN counts USING (sex, measure, bin)
+FROM (SELECT *, unnest(range(k))::INT AS bin FROM layouts)
+LEFT JOIN counts USING (sex, measure, bin)

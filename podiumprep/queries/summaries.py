@@ -1,7 +1,5 @@
 """Counts, means and domains of the raw tables."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +7,11 @@ from podiumprep.functions import numeric
 from podiumprep.functions.columns import as_rows
 from podiumprep.operators import quality
 from podiumprep.operators.distribution import Distribution
+from podiumprep.operators.joins import union_labelled
 from podiumprep.operators.ranking import greatest_rows
 from podiumprep.plans.questions import PLACES, rank_by
 from podiumprep.schemas import MEASURES, MEDAL_COUNTS, MEDALS, NO_MEDAL, SEXES
-from podiumprep.sources.tables import read_entries, read_table
+from podiumprep.sources.tables import TableFolder, read_entries
 
 INPUT_TABLES = ("athlete_events", "noc_regions", "summer_medals", "winter_medals")
 CATEGORY_COLUMNS = ("sex", "season", "medal", "noc", "team")
@@ -20,11 +19,9 @@ CATEGORY_COLUMNS = ("sex", "season", "medal", "noc", "team")
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type and the number of gaps of every column of the four inputs."""
-    profiles = (
-        quality.null_counts(read_table(spark, data_dir, name)).select(F.lit(name).alias("dataset"), "*")
-        for name in INPUT_TABLES
-    )
-    return reduce(DataFrame.unionByName, profiles)
+    tables = TableFolder(spark, data_dir)
+    profiles = {name: quality.null_counts(tables[name]) for name in INPUT_TABLES}
+    return union_labelled("dataset", profiles)
 
 
 def count_distinct(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Lets Spark drop this session's checkpoints once nothing uses them, which long streams need.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording each expression's call site takes a dozen calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One job here compiles about as many classes as the default cache holds.

@@ -49,7 +49,8 @@ class CommitLog:
         latest = self.latest()
         number = latest.number + 1 if latest else 1
         schemas = {table: frame.schema.jsonValue() for table, frame in tables.items()}
-        commit = Commit(number, f"{number:010d}-{uuid.uuid4().hex[:12]}", file_format, schemas, notes)
+        name = f"{number:010d}-{uuid.uuid4().hex[:12]}"
+        commit = Commit(number, name, file_format, schemas, notes)
         writes = [
             partial(frame.write.save, self.path(table, commit), file_format)
             for table, frame in tables.items()

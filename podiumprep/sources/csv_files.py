@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from podiumprep.functions.columns import named
 from podiumprep.functions.missing import nan_to_null
 from podiumprep.sources.large_csv import oversized_files, read_records
 from podiumprep.sources.storage import Location, require_replaceable
@@ -32,7 +33,7 @@ def read_csv(
 
     Empty fields, ``null_token`` and NaN become null. The columns of ``schema`` are found by their
     header, in any order and case, or through ``aliases`` from lower-case headers to names. Further
-    columns are kept as text. A missing column or a malformed record is an error. Inside a field,
+    columns follow as text. A missing column or a malformed record is an error. Inside a field,
     the file's own line ending reads as LF.
 
     Each file is read by one task, except those so large that they would hold up the job. Without
@@ -61,7 +62,8 @@ def read_csv(
             split[file] = records.select(parsed).select("fields.*")
     unsplit = [path] if not split else sorted(_input_files(untyped) - set(split))
     parts = [read(unsplit, schema=typed), *split.values()]
-    return nan_to_null(reduce(DataFrame.union, parts).toDF(*names))
+    in_order = dict.fromkeys([*schema.names, *names])
+    return nan_to_null(reduce(DataFrame.union, parts).toDF(*names).select(*map(named, in_order)))
 
 
 def write_csv(frame: DataFrame, path: str) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from podiumprep.functions.columns import computed_once, named
 from podiumprep.functions.text import parse_as
 from podiumprep.sources.csv_files import NULL_TOKEN
 
@@ -37,21 +38,19 @@ def split_lines(
     """One row per non-empty line after the header: ``raw_line``, ``reason`` and the text fields.
 
     ``reason`` is ``shape`` if a quoted field does not end at a comma or at the end of the line, or
-    if the number of fields is wrong. Fields that are empty or a null token, quoted or not, are null.
+    if the number of fields is wrong. Empty fields and null tokens, quoted or not, are null.
     """
     # A line break is appended as one more field. Matching reaches it only if no quote is misplaced.
     padded = F.concat("raw_line", F.lit(",\n,"))
     matches = F.regexp_extract_all(padded, F.lit(_field_pattern(null_tokens)))
     fields = F.when(F.get("matches", len(names)) == "\n", F.col("matches"))
-
-    # Exploding a single element keeps Spark from copying the matching into every later filter.
-    lines = _lines(files).withColumn("matches", matches)
-    return lines.withColumn("fields", F.explode(F.array(fields))).select(
+    lines = _lines(files).withColumn("matches", matches).withColumn("fields", computed_once(fields))
+    return lines.select(
         "file_id",
         "raw_line",
         F.when(F.col("fields").isNull(), WRONG_SHAPE).alias("reason"),
-        *(_unquoted(F.get("fields", index)).alias(name) for index, name in enumerate(names)),
-    )
+        *(F.get("fields", index).alias(name) for index, name in enumerate(names)),
+    ).withColumns({name: _unquoted(named(name)) for name in names})
 
 
 def parse_lines(
@@ -59,16 +58,17 @@ def parse_lines(
 ) -> DataFrame:
     """:func:`split_lines` with typed fields, and the reason ``number`` where one does not parse."""
     typed = {
-        field.name: parse_as(F.col(field.name), field.dataType)
+        field.name: parse_as(named(field.name), field.dataType)
         for field in schema
         if not isinstance(field.dataType, StringType)
     }
     faults = [
-        F.when(F.col(name).isNotNull() & value.isNull(), WRONG_NUMBER)
+        F.when(named(name).isNotNull() & value.isNull(), WRONG_NUMBER)
         for name, value in typed.items()
     ]
     lines = split_lines(files, schema.names, null_tokens)
-    return lines.withColumns({**typed, "reason": F.coalesce("reason", *faults)})
+    reason = computed_once(F.coalesce("reason", *faults))
+    return lines.withColumn("reason", reason).withColumns(typed)
 
 
 def valid_records(lines: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def _lines(files: DataFrame) -> DataFrame:
 
 
 def _field_pattern(null_tokens: Sequence[str]) -> str:
-    """Matches a field and its comma right after the last match, capturing it unless it is a token."""
+    """Matches the next field and its comma, and captures the field unless it stands for a gap."""
     token = "|".join(map(re.escape, ["", *null_tokens]))
     return rf'\G(?:{token}|"(?:{token})"|("(?:[^"]++|"")*+"|(?!")[^,]*+)),'
 

@@ -27,7 +27,7 @@ _STRICT_RECORD = rf"\A(?=[^\x00\uffff]*+\z){_STRICT_FIELD}(?:,{_STRICT_FIELD})*+
 
 
 def oversized_files(spark: SparkSession, path: str) -> list[str]:
-    """The large ``.csv`` files that exceed one core's share of the data, so fewer than the cores."""
+    """The large ``.csv`` files that hold more than one core's share of the data; always few."""
     least_bytes = int(spark.conf.get(LARGE_FILE_SETTING, str(DEFAULT_LARGE_FILE_BYTES)))
     files = spark.read.load(path, "binaryFile").select("path", "length").coalesce(1)
     total_bytes = files.agg(F.sum("length")).first()[0] or 0

@@ -54,7 +54,7 @@ class EnrichedUpdates(AppendingJob):
 
 
 class CurrentEntries(StreamJob):
-    """Upserts each batch into a table of every entry's latest version. Withdrawals stay, flagged."""
+    """Upserts each batch into a table of every entry's latest version, withdrawn or not."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

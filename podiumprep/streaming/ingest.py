@@ -1,11 +1,10 @@
 """Ingesting CSV files as they are delivered."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from podiumprep.operators.joins import union_labelled
 from podiumprep.schemas import DELIVERIES, ENTRIES
 from podiumprep.sources.commits import CommitLog
 from podiumprep.sources.deliveries import broken_lines, parse_lines, valid_records
@@ -45,12 +44,9 @@ class FileIngest(StreamJob):
 
     def result(self) -> DataFrame:
         """The ``valid_count`` and ``rejected_count`` of every file received."""
-        rows = (
-            table.select("file_id", F.lit(name).alias("origin"))
-            for name, table in self.tables().items()
-        )
+        file_ids = {name: table.select("file_id") for name, table in self.tables().items()}
         return (
-            reduce(DataFrame.unionByName, rows)
+            union_labelled("origin", file_ids)
             .groupBy("file_id")
             .agg(
                 F.count_if(F.col("origin") == "entries").alias("valid_count"),

@@ -37,7 +37,7 @@ class MedalLeaders(StreamJob):
         return self.standings.read("ranking")
 
     def apply_batch(self, updates: DataFrame, batch_id: int) -> None:
-        """Totals are committed before versions, so a replay never adjusts them twice or not at all."""
+        """Totals are committed before versions, so each batch adjusts them exactly once."""
         medals = F.when(won_medal() & ~F.col("withdrawn"), 1).otherwise(0).alias("medals")
         arrived = updates.select(*ENTRY_KEY, *UPDATE_VERSION, "noc", medals)
         if not self.standings.has_batch(batch_id):

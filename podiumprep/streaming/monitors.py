@@ -1,4 +1,4 @@
-"""Running summaries of the update feed. Each message counts once, however late or often it comes."""
+"""Running summaries of the update feed. A message counts once, however late or often it comes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,5 +52,8 @@ class DailyQuality(SummarizingJob):
             )
             .dropDuplicates(["update_id"])
             .groupBy("recorded_day")
-            .agg(F.count("*").alias("update_count"), *(F.count_if(name).alias(name) for name in faults))
+            .agg(
+                F.count("*").alias("update_count"),
+                *(F.count_if(name).alias(name) for name in faults),
+            )
         )

@@ -1,4 +1,4 @@
-"""Small input tables crowded with ties, gaps and hostile text. All of it is made up for the tests."""
+"""Small input tables crowded with ties, gaps and hostile text, all made up for the tests."""
 
 import csv
 import io
@@ -151,7 +151,8 @@ def _delivery(draw, file_id, records):
     lines = [",".join(ENTRY_COLUMNS), *draw.sample(BROKEN_LINES, 5)]
     for _ in range(records):
         text = io.StringIO()
-        fields = [["NA", ""][file_id % 2] if value is None else value for value in _entry(draw).values()]
+        gap = ["NA", ""][file_id % 2]
+        fields = [gap if value is None else value for value in _entry(draw).values()]
         quoting = draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL, csv.QUOTE_NONNUMERIC])
         csv.writer(text, quoting=quoting, lineterminator="").writerow(fields)
         lines.insert(draw.randint(1, len(lines)), text.getvalue())

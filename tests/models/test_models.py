@@ -102,7 +102,8 @@ def test_body_types_are_compact_and_settled(spark, data_dirs):
     ids=len,
 )
 def test_no_cluster_is_left_empty(spark, values):
-    points = frame(spark, [(value, 0.1) for value in [*values, *values, None]], "x double, y double")
+    rows = [(value, 0.1) for value in [*values, *values, None]]
+    points = frame(spark, rows, "x double, y double")
     clusters = [row.cluster_no for row in cluster_points(points, ["x", "y"], 6).collect()]
     assert len(clusters) == len(values)
     assert set(clusters) == set(range(min(6, len(values))))
@@ -112,7 +113,8 @@ def test_no_cluster_is_left_empty(spark, values):
 def test_chained_imputation_equals_regressing_on_the_rows(spark, data_dirs, data):
     groups = imputation.group_fill_values(spark, data_dirs[data]).collect()
     fills = {(row.sex, row.sport, row.measure): row.fill_value for row in groups}
-    entries = read_entries(spark, data_dirs[data]).select(*ENTRY_KEY, "sex", "sport", *BODY_MEASURES)
+    shown = [*ENTRY_KEY, "sex", "sport", *BODY_MEASURES]
+    entries = read_entries(spark, data_dirs[data]).select(shown)
 
     expected = []
     for sex in "FM":

@@ -38,7 +38,8 @@ def filled_step_by_step(rows):
     for width in (2, 1):
         before, rows = rows, []
         for row in before:
-            peers = [peer[2] for peer in before if peer[:width] == row[:width] and peer[2] is not None]
+            group = [peer for peer in before if peer[:width] == row[:width]]
+            peers = [height for _, _, height in group if height is not None]
             fillable = row[2] is None and None not in row[:2] and peers
             rows.append((*row[:2], float(round(fmean(peers)))) if fillable else row)
     return rows

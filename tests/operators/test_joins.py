@@ -23,7 +23,8 @@ MATCHED = [(1, "hot", "H")] * 20 + [(2, "cold", "C")]
 def test_join_types_keep_every_copy_and_the_column_order(
     spark, at_any_size, how, match_nulls, expected
 ):
-    rows, lookup = frame(spark, ROWS, "n int, key string"), frame(spark, LOOKUP, "key string, v string")
+    rows = frame(spark, ROWS, "n int, key string")
+    lookup = frame(spark, LOOKUP, "key string, v string")
     assert_rows(join_lookup(rows, lookup, ["key"], how, match_nulls), expected)
 
 

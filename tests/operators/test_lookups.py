@@ -14,7 +14,8 @@ def lookup(spark):
 
 @pytest.fixture
 def rows(spark):
-    return frame(spark, [("a", "old"), ("a", None), ("b", "old"), ("c", None), (None, "old")], PAIRS)
+    pairs = [("a", "old"), ("a", None), ("b", "old"), ("c", None), (None, "old")]
+    return frame(spark, pairs, PAIRS)
 
 
 def test_replacing_uses_the_default_only_for_unlisted_keys(rows, lookup):
@@ -39,7 +40,7 @@ def test_unresolved_keys_tell_absent_from_empty(rows, lookup):
 
 
 def test_the_last_row_wins_a_lookup_and_the_greatest_key_its_inverse(spark):
-    history = [("A", "x", 2000), ("A", "y", 2000), ("A", "z", None), ("B", "y", 1990), (None, "q", 1)]
+    history = [("A", "x", 20), ("A", "y", 20), ("A", "z", None), ("B", "y", 10), (None, "q", 1)]
     table = frame(spark, history, f"{PAIRS}, year int")
     lookup = lookups.build_lookup(table, "key", "label", ["year"], count_as="labels")
     assert_rows(lookup, [("A", "y", 3), ("B", "y", 1)])

@@ -30,7 +30,9 @@ def test_no_match_within_the_distance_is_missed(spark, max_distance):
     candidates = [word() for _ in range(25)]
     texts = {"", *(mutated(draw.choice(candidates)) for _ in range(600))}
     found = nearest_match(
-        column_of(spark, [*texts, *texts, None]), column_of(spark, [*candidates, None]), max_distance
+        column_of(spark, [*texts, *texts, None]),
+        column_of(spark, [*candidates, None]),
+        max_distance,
     )
     assert_rows(found, [(text, *nearest(text, candidates, max_distance)) for text in texts])
 

@@ -41,6 +41,8 @@ def test_first_and_greatest_rows_of_each_group(spark):
     table = frame(spark, [("a", None), ("a", 1), ("a", 2), ("a", 2), (None, None)], SCORES)
     assert_rows(first_per_key(table, ["name"], ascending(["score"])), [("a", 1), (None, None)])
     assert_rows(greatest_rows(table, "score", ["name"]), [("a", 2), ("a", 2), (None, None)])
+    assert_rows(greatest_rows(table, "score"), [("a", 2), ("a", 2)])
+    assert "Window" not in physical_plan(greatest_rows(table, "score"))
 
 
 def test_groups_are_cut_down_before_the_shuffle(spark):
@@ -48,7 +50,7 @@ def test_groups_are_cut_down_before_the_shuffle(spark):
     for leaders in (
         first_per_key(table, ["parity"], [F.asc("id")]),
         top_k_per_group(table, ["parity"], [F.asc("id")], 20),
-        greatest_rows(table, "id"),
+        greatest_rows(table, "id", ["parity"]),
     ):
         before_shuffle = physical_plan(leaders).partition("Exchange")[2]
         assert "WindowGroupLimit" in before_shuffle

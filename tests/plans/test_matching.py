@@ -6,11 +6,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from podiumprep.plans.identities import resolve_people
-from podiumprep.queries import matching
+from podiumprep.queries import matching, rankings
 from podiumprep.schemas import ENTRIES
 from podiumprep.sources.tables import read_entries
 from tests.brute_force import components, nearest
-from tests.support import assert_rows, entry, frame, on_all_tables, stored_rows
+from tests.support import assert_rows, entry, frame, on_all_tables, stored_rows, write_tables
 
 
 @on_all_tables
@@ -26,7 +26,8 @@ def test_suggestions_equal_comparing_every_label_with_every_region(spark, data_d
 @on_all_tables
 def test_code_groups_equal_following_every_link(spark, data_dirs, data):
     rows = stored_rows(data_dirs[data])
-    pairs = [(row["noc"], row["region_name"]) for row in rows["noc_regions"] + rows["label_overrides"]]
+    listed = rows["noc_regions"] + rows["label_overrides"]
+    pairs = [(row["noc"], row["region_name"]) for row in listed]
     for table in ("summer_medals", "winter_medals", "code_overrides"):
         pairs += [(row["country_code"], row["country_name"]) for row in rows[table]]
     used = Counter(row["noc"] for row in rows["athlete_events"])
@@ -51,7 +52,7 @@ def test_second_ids_are_joined_and_namesakes_stay_apart(spark, data_dirs):
         return entry(athlete_id=athlete_id, athlete_name=name, games_year=year, age=age, **changes)
 
     people = {
-        -19: [start(-19, "Zoë Vel", 2000), start(-18, "ZOE VEL ", 2004), start(-17, "Zoe Vel", 2008)],
+        -19: [start(-19, "Zoë Ek", 2000), start(-18, "ZOE EK ", 2004), start(-17, "Zoe Ek", 2008)],
         -16: [start(-16, "Bo Moved", 2000), start(-15, "Bo Moved", 2004, noc="BBB")],
         -14: [start(-14, "Cy Typo", 2000), start(-14, "Cy Tpyo", 2004), start(-14, None, 2008)],
         -13: [start(-13, "Di Rival", 2000)],
@@ -91,3 +92,16 @@ def test_every_entry_belongs_to_exactly_one_person(spark, data_dirs, data):
     entries = Counter(row["athlete_id"] for row in stored_rows(data_dirs[data])["athlete_events"])
     consistent = people.where(F.col("person_id") <= F.col("athlete_id"))
     assert_rows(consistent.select("athlete_id", "entry_count"), list(entries.items()))
+
+
+def test_ranking_people_adds_up_second_ids_and_counts_an_event_once(spark, data_dirs, tmp_path):
+    wins = [
+        entry(athlete_id=athlete_id, games_year=year, age=year - 1980.0, event_name=f"Race {race}")
+        for athlete_id, year in ((-2, 2000), (-1, 2004))
+        for race in range(30)
+    ]
+    champion = [win | {"medal": "Gold"} for win in wins + wins[:5]]
+    others = stored_rows(data_dirs["small"])["athlete_events"]
+    folder = write_tables(tmp_path, athlete_events=others + champion)
+    ranking = rankings.top_people_by_medals(spark, folder)
+    assert_rows(ranking.where("place = 1"), [(1, -2, "Ana Vel", 60)])

@@ -7,11 +7,17 @@ from podiumprep.plans.preparation import Options, Preparation
 from podiumprep.plans.validation import ACCEPTED, QUARANTINE, split_entries
 from tests.support import assert_rows, entry, tables, tally
 
-REGIONS = [("AAA", "Aland", None), ("AAZ", "Aland", None), ("NNN", None, None), ("TTT", "nan", None)]
+REGIONS = [
+    ("AAA", "Aland", None),
+    ("AAZ", "Aland", None),
+    ("NNN", None, None),
+    ("TTT", "nan", None),
+]
 
 
 def prepared(spark, entries, options=Options(), **others):
-    return Preparation(tables(spark, athlete_events=entries, noc_regions=REGIONS, **others), options)
+    inputs = tables(spark, athlete_events=entries, noc_regions=REGIONS, **others)
+    return Preparation(inputs, options)
 
 
 def test_teams_and_regions_follow_the_code(spark):
@@ -52,12 +58,13 @@ def test_a_winter_entry_gets_the_summer_tally_unless_seasons_are_matched(spark):
 
 
 def test_a_missing_code_becomes_the_greatest_unless_participation_is_preferred(spark):
-    summer = [tally(2016, "Aland", None), tally(2016, "Free State", None), tally(2016, "Lost", None)]
+    summer = [tally(2016, name, None) for name in ("Aland", "Free State", "Lost")]
     others = {"summer_medals": summer, "code_overrides": [("Free State", "FFF"), ("Aland", "XXX")]}
     by_default = prepared(spark, [entry()], **others)
     assert_rows(by_default.summer_tallies.select("country_code"), [("AAZ",), ("FFF",), ("None",)])
     assert by_default.features.isEmpty()
-    assert prepared(spark, [entry()], Options(prefer_used_codes=True), **others).features.count() == 1
+    corrected = prepared(spark, [entry()], Options(prefer_used_codes=True), **others)
+    assert corrected.features.count() == 1
 
 
 def test_the_yearly_ranking_counts_entries_not_medals(spark):
@@ -72,7 +79,8 @@ def test_sports_tied_for_most_named_entries_are_pooled(spark):
         for sport, name, size in (("A", "Ana", 2), ("B", "Ana", 2), ("C", "Bo", 1), ("D", None, 5))
         for number in range(size)
     ]
-    assert_rows(questions.athletes_in_largest_sport(prepared(spark, entries).cleaned), [(1, "Ana", 4)])
+    ranking = questions.athletes_in_largest_sport(prepared(spark, entries).cleaned)
+    assert_rows(ranking, [(1, "Ana", 4)])
 
 
 def test_every_entry_is_either_accepted_or_quarantined(spark, tmp_path):

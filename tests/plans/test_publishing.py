@@ -5,7 +5,16 @@ from podiumprep.plans.preparation import Preparation
 from podiumprep.plans.publishing import PublishedFeatures
 from podiumprep.plans.updates import EntryStore
 from podiumprep.schemas import ENTRIES, UPDATES
-from tests.support import assert_rows, entry, failing_commits, frame, settings, tables, tally, update
+from tests.support import (
+    assert_rows,
+    entry,
+    failing_commits,
+    frame,
+    settings,
+    tables,
+    tally,
+    update,
+)
 
 ENTERED = [
     entry(athlete_id=1, height=160.0),

@@ -7,14 +7,17 @@ _TALLY_HEADER = "Year,Host_country,Host_city,Country_Name,Country_Code,Gold,Silv
 FILES = {
     "athlete_events": (
         "ID,Name,Sex,Age,Height,Weight,Team,NOC,Games,Year,Season,City,Sport,Event,Medal,Bib.No\n"
-        '1,"Ana ""A"", \nVel ",F,20,200,80,US-1,USA,2016 Summer,2016,Summer,Port,Run,100m,Gold,007\n'
+        '1,"Ana ""A"", \n'
+        'Vel ",F,20,200,80,US-1,USA,2016 Summer,2016,Summer,Port,Run,100m,Gold,007\n'
         "2,Bo\\,F,NA,NA,NA,Club,SGP,2014 Winter,2014,Winter,Vale,Ski,Slalom,NA,NA\n"
         "2,Bo\\,F,NA,NA,NA,Club II,SGP,2014 Winter,2014,Winter,Vale,Ski,Slalom,NA,NA\n"
         "3,Cy,M,25,180,70,US-1,USA,1900 Summer,1900,Summer,Port,Run,100m,NA,9\n"
     ),
     "noc_regions": "NOC,region,notes\rTUV,NA,Tuvalu\rUSA,USA,",
     "summer_medals": f"{_TALLY_HEADER}\n2016,Hostland,Port,United States,,3,2,1\n",
-    "winter_medals": f"\N{BYTE ORDER MARK}{_TALLY_HEADER}\r\n2014,Hostland,Vale,Singapore,SGP,0,1,0\r\n",
+    "winter_medals": (
+        f"\N{BYTE ORDER MARK}{_TALLY_HEADER}\r\n2014,Hostland,Vale,Singapore,SGP,0,1,0\r\n"
+    ),
 }
 
 FEATURES = [

@@ -41,16 +41,18 @@ def every_file_is_large(spark):
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"], ids=["LF", "CRLF", "CR"])
 def test_dialects_and_null_tokens(spark, tmp_path, ending):
-    lines = ["\ufeffid,name,height", '1,"A, ""B""\nC\\",NA', "2, None ,", "", '3,"",NaN', '4,"NA",1.5']
+    header = "\N{BYTE ORDER MARK}id,name,height"
+    lines = [header, '1,"A, ""B""\nC\\",NA', "2, None ,", "", '3,"",NaN', '4,"NA",1.5']
     table = read_csv(spark, saved(tmp_path / "in.csv", ending.join(lines)), SCHEMA)
-    assert_rows(table, [(1, 'A, "B"\nC\\', None), (2, " None ", None), (3, None, None), (4, None, 1.5)])
+    expected = [(1, 'A, "B"\nC\\', None), (2, " None ", None), (3, None, None), (4, None, 1.5)]
+    assert_rows(table, expected)
 
 
-def test_columns_are_found_by_header_or_alias_and_others_stay_text(spark, tmp_path):
+def test_columns_are_found_by_header_or_alias_and_others_follow_as_text(spark, tmp_path):
     path = saved(tmp_path / "in.csv", "Height,bib.no,Athlete,ID\n170,007,Ana,1\n")
     table = read_csv(spark, path, SCHEMA, aliases={"athlete": "name", "bib.no": "id"})
-    assert table.columns == ["height", "bib.no", "name", "id"]
-    assert_rows(table, [(170.0, "007", "Ana", 1)])
+    assert table.columns == ["id", "name", "height", "bib.no"]
+    assert_rows(table, [(1, "Ana", 170.0, "007")])
 
 
 def test_types_are_inferred_without_a_schema(spark, tmp_path):
@@ -122,7 +124,8 @@ def test_a_large_file_with_stray_quotes_is_read_in_one_piece(spark, tmp_path, ev
 
 def test_json_keeps_types_gaps_and_text(spark, tmp_path):
     rows = [*hostile_rows(300), (1, "", None), (2, "NaN", None), (None, None, None)]
-    stored = write_json_checked(frame(spark, [*rows, (3, "7", math.nan)], SCHEMA), str(tmp_path / "out"))
+    table = frame(spark, [*rows, (3, "7", math.nan)], SCHEMA)
+    stored = write_json_checked(table, str(tmp_path / "out"))
     assert_rows(stored, [*rows, (3, "7", None)])
 
 

@@ -41,13 +41,15 @@ def test_random_lines_split_as_they_would_character_by_character(spark):
     for line in record_lines(text):
         fields = split_fields(line) or []
         values = [None if value in ("", "NA") else value for value in fields]
-        expected.append((0, line, None, *values) if len(fields) == 3 else (0, line, "shape", *[None] * 3))
+        outcome = [None, *values] if len(fields) == 3 else ["shape", None, None, None]
+        expected.append((0, line, *outcome))
     assert_rows(deliveries.split_lines(files(spark, text), SCHEMA.names), expected)
 
 
 def test_the_lines_of_a_large_file_are_shared_among_tasks(spark, monkeypatch, nothing_is_small):
     monkeypatch.setattr(deliveries, "LARGE_FILE_BYTES", 100)
-    lines = deliveries.parse_lines(files(spark, "header\n" + "1,A,2\n" * 1000, "header\n2,B,3"), SCHEMA)
+    delivered = files(spark, "header\n" + "1,A,2\n" * 1000, "header\n2,B,3")
+    lines = deliveries.parse_lines(delivered, SCHEMA)
     loads = [size for _, size in lines.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 1001
     assert max(loads) < 400
@@ -59,7 +61,8 @@ def test_further_null_tokens_apply_to_text_and_to_numbers(spark, data_dirs):
     assert strict.replace("nan", None).exceptAll(lenient).isEmpty()
     assert lenient.count() > strict.count()
 
-    lines = deliveries.parse_lines(files(spark, 'header\n?,"-",NA\n1,None,-'), SCHEMA, ["NA", "?", "-"])
+    delivered = files(spark, 'header\n?,"-",NA\n1,None,-')
+    lines = deliveries.parse_lines(delivered, SCHEMA, ["NA", "?", "-"])
     assert_rows(deliveries.valid_records(lines), [(0, None, None, None), (0, 1, "None", None)])
 
 

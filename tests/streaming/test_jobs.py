@@ -1,7 +1,8 @@
-"""Each job gets late and repeated messages, a restart, and a batch that is replayed after a crash."""
+"""Each job gets late and repeated messages, a restart, and a batch replayed after a crash."""
 
 import math
 from datetime import date, timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -55,8 +56,9 @@ def test_copies_are_dropped_however_late_and_under_whatever_id(spark, feed):
     first = [update(1, age=0.0, height=None), update(2, athlete_id=2, withdrawn=True)]
     years_later = [update(3, minute=10**6, athlete_id=3)]
     copies = [update(4, age=-0.0, height=math.nan), *years_later, update(5, athlete_id=5)]
-    result = feed.run_with_crash(lambda folder: DistinctEntries(spark, folder), [first, years_later], [copies])
+    result = feed.run_with_crash(partial(DistinctEntries, spark), [first, years_later], [copies])
     assert_rows(result.select("athlete_id", "height"), [(1, None), (3, 170.0), (5, 170.0)])
+    assert any((feed.folder / "progress" / "state").rglob("*.changelog")), "state is not in RocksDB"
 
 
 def test_enriching_keeps_the_fill_values_of_its_first_start(spark, feed):
@@ -68,31 +70,36 @@ def test_enriching_keeps_the_fill_values_of_its_first_start(spark, feed):
     histories = iter([history(160.0), history(100.0)])
     before = [update(1, height=math.nan), update(2, withdrawn=True), update(3, noc="BBB")]
     after = [before[0], update(4, height=None), update(5, height=None, sport="New")]
-    result = feed.run_with_crash(lambda folder: EnrichedUpdates(spark, folder, next(histories)), [before], [after])
+    result = feed.run_with_crash(
+        lambda folder: EnrichedUpdates(spark, folder, next(histories)), [before], [after]
+    )
     expected = [(1, 160.0, 3), (4, 160.0, 3), (5, 170.0, 3)]
     assert_rows(result.select("update_id", "height", "total_medals_per_year"), expected)
 
 
 def test_an_older_version_never_replaces_a_newer_one(spark, feed):
-    before = [[update(5, minute=9), update(6, athlete_id=2)], [update(7, athlete_id=2, withdrawn=True)]]
+    withdrawal = update(7, athlete_id=2, withdrawn=True)
+    before = [[update(5, minute=9), update(6, athlete_id=2)], [withdrawal]]
     after = [[update(8, minute=1), update(6, athlete_id=2), update(9, athlete_id=3)]]
-    result = feed.run_with_crash(lambda folder: CurrentEntries(spark, folder), before, after)
+    result = feed.run_with_crash(partial(CurrentEntries, spark), before, after)
     assert_rows(result.select("update_id", "withdrawn"), [(5, False), (7, True), (9, False)])
 
 
 def test_means_count_each_message_once(spark, feed):
     before = [update(1, height=160.0), update(2, height=math.nan), update(3, withdrawn=True)]
     after = [before[0], update(4, height=171.0), update(5, sex="m"), update(6, sport=None)]
-    result = feed.run_with_crash(lambda folder: GroupMeans(spark, folder), [before], [after])
+    result = feed.run_with_crash(partial(GroupMeans, spark), [before], [after])
     assert_rows(result, [("F", "Running", 3, 2, 3, 165.5, 60.0)])
 
 
 def test_daily_quality_counts_late_messages_on_the_day_they_were_recorded(spark, feed):
     regions = tables(spark, noc_regions=REGIONS)["noc_regions"]
-    before = [update(1, delay=timedelta(hours=1), age=math.nan), update(2, withdrawn=True, noc=None)]
+    just_in_time = update(1, delay=timedelta(hours=1), age=math.nan)
+    before = [just_in_time, update(2, withdrawn=True, noc=None)]
     after = [before[0], update(3, minute=-1, delay=timedelta(days=9), noc="aaa")]
-    result = feed.run_with_crash(lambda folder: DailyQuality(spark, folder, regions), [before], [after])
-    assert_rows(result, [(date(2017, 1, 1), 2, 1, 0, 0, 1, 0), (date(2016, 12, 31), 1, 0, 0, 0, 1, 1)])
+    result = feed.run_with_crash(partial(DailyQuality, spark, regions=regions), [before], [after])
+    expected = [(date(2017, 1, 1), 2, 1, 0, 0, 1, 0), (date(2016, 12, 31), 1, 0, 0, 0, 1, 1)]
+    assert_rows(result, expected)
 
 
 WINS = [update(number, athlete_id=number, medal="Gold") for number in (1, 2, 3, 4)]
@@ -106,7 +113,8 @@ LEADERS = [(1, "Aland", 2), (2, "Borduria", 1)]
 
 
 def test_the_ranking_follows_corrections_and_withdrawals(spark, feed, labels):
-    result = feed.run_with_crash(lambda folder: MedalLeaders(spark, folder, labels), [WINS, CORRECTIONS], [WINS])
+    new_job = partial(MedalLeaders, spark, labels=labels)
+    result = feed.run_with_crash(new_job, [WINS, CORRECTIONS], [WINS])
     assert_rows(result, LEADERS)
 
 
@@ -122,7 +130,7 @@ def test_every_delivered_line_is_stored_once(spark, feed):
     header, line = ",".join(ENTRY_COLUMNS), "1,Ana,F,20,NA,60,T,AAA,G,2016,Summer,C,S,E,NA"
     text = f'{header}\r{line}\r{line}\r2,"a made-up line, cut off'
     before, after = [[(1, "a.csv", text)], [(2, "b.csv", header)]], [[(3, "a.csv", text)]]
-    result = feed.run_with_crash(lambda folder: FileIngest(spark, folder), before, after)
+    result = feed.run_with_crash(partial(FileIngest, spark), before, after)
     assert_rows(result, [(1, 2, 1), (2, 0, 0), (3, 2, 1)])
 
 

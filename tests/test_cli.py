@@ -66,13 +66,15 @@ def test_validating_reports_both_tables(data_dir, tmp_path, capsys):
 
 def test_a_folder_of_deliveries(spark, data_dir, tmp_path):
     (files := tmp_path / "files").mkdir()
-    (files / "a.csv").write_text("header\n1,Ana,F,20,170,60,T,USA,G,2016,Summer,C,S,E,NA\n2,short\n")
-    run("deliveries", data_dir=data_dir, files=files, output=tmp_path / "a", quarantine=tmp_path / "b")
+    (files / "a.csv").write_text("header\n1,Ana,F,20,170,60,T,USA,G,2016,Summer,C,S,E,NA\n2,short")
+    folders = {"output": tmp_path / "a", "quarantine": tmp_path / "b"}
+    run("deliveries", data_dir=data_dir, files=files, **folders)
     assert [spark.read.csv(str(tmp_path / name), header=True).count() for name in "ab"] == [1, 1]
 
 
 def test_publishing_with_a_feed(spark, data_dir, inbox, tmp_path):
-    run("publish", data_dir=data_dir, work_dir=tmp_path / "work", updates=inbox, output=tmp_path / "out")
+    folders = {"work_dir": tmp_path / "work", "output": tmp_path / "out"}
+    run("publish", data_dir=data_dir, updates=inbox, **folders)
     assert_rows(spark.read.parquet(str(tmp_path / "out")).select("athlete_id"), [(1,), (2,), (9,)])
 
 

@@ -41,7 +41,8 @@ def test_quartiles_are_within_a_thousandth_in_rank(spark, data_dirs, data):
 def test_bmi_curves_are_within_a_hundredth_of_their_peak(spark, data_dirs, data):
     values = values_by_sport(spark, data_dirs[data], ["bmi"])
     curves = estimates.approx_bmi_density(spark, data_dirs[data]).toPandas().sort_values("point")
-    assert set(curves.sport) == {sport for (sport, _), bmis in values.items() if np.ptp(bmis) >= 1e-9}
+    varied = {sport for (sport, _), bmis in values.items() if np.ptp(bmis) >= 1e-9}
+    assert set(curves.sport) == varied
     for sport, curve in curves.groupby("sport"):
         grid, density = density_curve(values[sport, "bmi"])
         assert curve.x.to_numpy() == pytest.approx(grid)
@@ -67,7 +68,8 @@ def test_all_frequent_names_and_no_rare_ones_are_reported(spark, data_dirs, data
     names = read_entries(spark, data_dirs[data]).select("athlete_name").dropna().collect()
     exact = Counter(name for (name,) in names)
     found = estimates.approx_frequent_names(spark, data_dirs[data]).collect()
-    assert {name for name in exact if exact[name] >= 0.001 * len(names)} <= {row[0] for row in found}
+    frequent = {name for name in exact if exact[name] >= 0.001 * len(names)}
+    assert frequent <= {row.athlete_name for row in found}
     for name, estimate, total in found:
         assert total == len(names)
         assert abs(estimate - exact[name]) <= 0.0005 * total <= exact[name]
@@ -77,7 +79,7 @@ def test_frequent_values_survive_far_more_values_than_the_sketch_tracks(spark):
     number = F.col("id")
     value = F.when(number % 3 == 0, -1).when(number % 99 == 1, -2).when(number % 300 == 2, -3)
     values = spark.range(300_000, numPartitions=16).select(value.otherwise(number).alias("value"))
-    found = {row.value: row.estimated_count for row in frequent_values(values, "value", 0.01).collect()}
+    found = dict(frequent_values(values, "value", 0.01).drop("total_count").collect())
     assert found == pytest.approx({-1: 100_000, -2: 3031}, abs=600)
 
 
@@ -85,7 +87,8 @@ def test_frequent_values_survive_far_more_values_than_the_sketch_tracks(spark):
 def test_the_sample_is_representative_and_repeatable(spark, data_dirs, data):
     sample = estimates.pair_plot_sample(spark, data_dirs[data])
     shown = ["sport", *sample.columns[3:]]
-    eligible = read_entries(spark, data_dirs[data]).dropna(subset=["sport", *MEASURES]).select(shown)
+    entries = read_entries(spark, data_dirs[data])
+    eligible = entries.dropna(subset=["sport", *MEASURES]).select(shown)
     assert sample.select(shown).exceptAll(eligible).isEmpty()
 
     drawn = sample.toPandas()
@@ -102,7 +105,7 @@ def test_the_sample_is_representative_and_repeatable(spark, data_dirs, data):
 
 
 def test_copies_of_a_row_are_drawn_as_often_as_their_number_says(spark):
-    rows = spark.range(30_000).select("id", F.lit("all").alias("group"), (F.col("id") < 10_000).alias("copy"))
+    rows = spark.range(30_000).withColumns({"group": F.lit("all"), "copy": F.col("id") < 10_000})
     assert 250 < sample_per_group(rows, ["group"], 900, "id").where("copy").count() < 350
 
 

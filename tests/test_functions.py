@@ -69,7 +69,8 @@ def test_only_plainly_written_numbers_parse(spark, x):
     decimals = evaluate(spark, parse_as(x, DoubleType()), ["-1.50", "007", *rejected], "string")
     assert decimals == [-1.5, 7] + [None] * len(rejected)
     integers = ["2147483647", "2147483648", "1.0"]
-    assert evaluate(spark, parse_as(x, IntegerType()), integers, "string") == [2**31 - 1, None, None]
+    parsed = evaluate(spark, parse_as(x, IntegerType()), integers, "string")
+    assert parsed == [2**31 - 1, None, None]
 
 
 def test_spellings_of_a_name_fold_to_one_key(spark, x):
