@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from podiumprep.functions.columns import named
 from podiumprep.functions.missing import nan_to_null
 from podiumprep.operators.sizing import Sized, measure
-from podiumprep.session import checkpoint
+from podiumprep.session import checkpoint, int_setting
 
 ROWS_PER_SALT_SETTING = "spark.podiumprep.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 500_000
@@ -17,6 +17,7 @@ DEFAULT_ROWS_PER_SALT = 500_000
 # Only the heaviest keys are salted. Any other holds under 1/10,000 of the rows and joins as usual.
 _MAX_SALTED_KEYS = 10_000
 _MAX_SALTS = 10_000
+_SAMPLED_ROWS_PER_SALT = 100
 _JOIN_TYPES = ("left", "inner", "semi", "anti")
 
 
@@ -31,7 +32,7 @@ def join_lookup(
 
     A lookup measured as small is broadcast, so ``rows`` is not shuffled. A larger one is joined
     by shuffle, with heavy keys spread over several tasks. With ``match_nulls`` a missing key
-    matches a missing key.
+    matches a missing key. A lookup that is costly to compute should come from ``materialize``.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}")
@@ -104,12 +105,16 @@ def _salted_join(
 
 
 def _heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with more rows than one task should take, and into how many parts to split them."""
-    setting = rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, None)
-    rows_per_salt = int(setting or DEFAULT_ROWS_PER_SALT)
-    salts = F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(_MAX_SALTS)).cast("int")
+    """The keys with more rows than one task should take, and into how many parts to split them.
+
+    Their sizes are estimated from a sample. That only decides which task joins a row.
+    """
+    rows_per_salt = int_setting(rows.sparkSession, ROWS_PER_SALT_SETTING, DEFAULT_ROWS_PER_SALT)
+    sampled_per_salt = min(rows_per_salt, _SAMPLED_ROWS_PER_SALT)
+    salts = F.least(F.ceil(F.count("*") / sampled_per_salt), F.lit(_MAX_SALTS)).cast("int")
     return (
-        rows.groupBy(*map(named, keys))
+        rows.sample(fraction=sampled_per_salt / rows_per_salt, seed=0)
+        .groupBy(*map(named, keys))
         .agg(salts.alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from podiumprep.functions.columns import named
-from podiumprep.session import checkpoint
+from podiumprep.session import checkpoint, int_setting
 
 MAX_SMALL_BYTES_SETTING = "spark.podiumprep.maxSmallTableBytes"
 DEFAULT_MAX_SMALL_BYTES = 32 * 1024 * 1024
@@ -36,8 +36,7 @@ class Sized:
 
 def measure(frame: DataFrame) -> Sized:
     """Size up a stored table, reading no more rows than a small table could have."""
-    setting = frame.sparkSession.conf.get(MAX_SMALL_BYTES_SETTING, None)
-    max_bytes = DEFAULT_MAX_SMALL_BYTES if setting is None else int(setting)
+    max_bytes = int_setting(frame.sparkSession, MAX_SMALL_BYTES_SETTING, DEFAULT_MAX_SMALL_BYTES)
     fixed_bytes = _WORD_BYTES * (len(frame.columns) + 1)
     row_bytes = sum(map(_variable_bytes, frame.schema), F.lit(fixed_bytes).cast("long"))
     probe = frame.select(row_bytes.alias("bytes")).coalesce(1).limit(max_bytes // fixed_bytes + 1)

@@ -32,6 +32,10 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def int_setting(spark: SparkSession, name: str, default: int) -> int:
+    return int(spark.conf.get(name, str(default)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -14,7 +14,7 @@ from podiumprep.functions.columns import ascending
 from podiumprep.operators.joins import join_lookup
 from podiumprep.operators.ordering import running_total
 from podiumprep.operators.sizing import materialize
-from podiumprep.session import checkpoint
+from podiumprep.session import checkpoint, int_setting
 from podiumprep.sources.storage import Location
 
 LARGE_FILE_SETTING = "spark.podiumprep.largeCsvBytes"
@@ -28,7 +28,7 @@ _STRICT_RECORD = rf"\A(?=[^\x00\uffff]*+\z){_STRICT_FIELD}(?:,{_STRICT_FIELD})*+
 
 def oversized_files(spark: SparkSession, path: str) -> list[str]:
     """The large ``.csv`` files that hold more than one core's share of the data; always few."""
-    least_bytes = int(spark.conf.get(LARGE_FILE_SETTING, str(DEFAULT_LARGE_FILE_BYTES)))
+    least_bytes = int_setting(spark, LARGE_FILE_SETTING, DEFAULT_LARGE_FILE_BYTES)
     files = spark.read.load(path, "binaryFile").select("path", "length").coalesce(1)
     total_bytes = files.agg(F.sum("length")).first()[0] or 0
     if total_bytes <= least_bytes:
