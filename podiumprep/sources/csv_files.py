@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -40,30 +40,17 @@ def read_csv(
     a schema no file is split, and types are inferred in an extra pass.
     """
     options = {**_DIALECT, "nullValue": null_token, "emptyValue": null_token, "mode": "FAILFAST"}
-
-    def read(paths: str | list[str], **more: object) -> DataFrame:
-        reader = spark.read.options(**options, header=True, multiLine=True, enforceSchema=False)
-        return reader.csv(paths, **more)
-
     if schema is None:
-        return nan_to_null(read(path, inferSchema=True))
+        return nan_to_null(_reader(spark, options).csv(path, inferSchema=True))
 
-    untyped = read(path)
-    names = _column_names(untyped.columns, schema, aliases or {})
+    headers = _reader(spark, options).csv(path).columns
+    names = _column_names(headers, schema, aliases or {})
     if absent := [name for name in schema.names if name not in names]:
         raise ValueError(f"{path} lacks the columns {absent}")
     types = [schema[name].dataType if name in schema.names else StringType() for name in names]
-    typed = StructType(list(map(StructField, untyped.columns, types)))
-
-    split = {}
-    for file in oversized_files(spark, path):
-        if read(file).columns == typed.names and (records := read_records(spark, file)) is not None:
-            parsed = F.from_csv("record", typed.toDDL(), options).alias("fields")
-            split[file] = records.select(parsed).select("fields.*")
-    unsplit = [path] if not split else sorted(_input_files(untyped) - set(split))
-    parts = [read(unsplit, schema=typed), *split.values()]
-    in_order = dict.fromkeys([*schema.names, *names])
-    return nan_to_null(reduce(DataFrame.union, parts).toDF(*names).select(*map(named, in_order)))
+    rows = _read_balanced(spark, path, StructType(list(map(StructField, headers, types))), options)
+    declared_first = dict.fromkeys([*schema.names, *names])
+    return nan_to_null(rows.toDF(*names).select(*map(named, declared_first)))
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
@@ -77,8 +64,30 @@ def write_csv(frame: DataFrame, path: str) -> None:
 
 def read_exported_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what :func:`write_csv` wrote. Only empty fields are gaps; ``NA`` stays text."""
-    reader = spark.read.options(**_DIALECT, header=True, multiLine=True, mode="FAILFAST")
-    return reader.csv(path, schema)
+    return _reader(spark, _DIALECT).csv(path, schema, mode="FAILFAST")
+
+
+def _reader(spark: SparkSession, options: Mapping[str, str]) -> DataFrameReader:
+    """A reader that allows line breaks in fields and checks the header of every file."""
+    return spark.read.options(**options, header=True, multiLine=True, enforceSchema=False)
+
+
+def _read_balanced(
+    spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str]
+) -> DataFrame:
+    """Read oversized files on many tasks where that is possible, and the others on one each."""
+    split = {}
+    for file in oversized_files(spark, path):
+        header_agrees = _reader(spark, options).csv(file).columns == schema.names
+        if header_agrees and (records := read_records(spark, file)) is not None:
+            parsed = F.from_csv("record", schema.toDDL(), options).alias("fields")
+            split[file] = records.select(parsed).select("fields.*")
+
+    unsplit = _reader(spark, options).csv(path, schema)
+    if split:
+        files = {str(Location(spark, unquote(uri))) for uri in unsplit.inputFiles()}
+        unsplit = _reader(spark, options).csv(sorted(files - set(split)), schema)
+    return reduce(DataFrame.union, split.values(), unsplit)
 
 
 def _column_names(headers: list[str], schema: StructType, aliases: Mapping[str, str]) -> list[str]:
@@ -87,7 +96,3 @@ def _column_names(headers: list[str], schema: StructType, aliases: Mapping[str,
     unmatched = declared.keys() - {header.lower() for header in headers}
     declared |= {alias: name for alias, name in aliases.items() if name.lower() in unmatched}
     return [declared.get(header.lower(), header) for header in headers]
-
-
-def _input_files(frame: DataFrame) -> set[str]:
-    return {str(Location(frame.sparkSession, unquote(uri))) for uri in frame.inputFiles()}

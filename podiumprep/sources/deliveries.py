@@ -19,6 +19,7 @@ from podiumprep.sources.csv_files import NULL_TOKEN
 WRONG_SHAPE, WRONG_NUMBER = "shape", "number"
 LARGE_FILE_BYTES = 4 * 1024 * 1024
 
+# CRLF splits twice, which leaves an empty line that is skipped like any other.
 _LINE_END = r"[\r\n]"
 _LINE_COLUMNS = ("file_id", "raw_line", "reason")
 

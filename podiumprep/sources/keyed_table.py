@@ -21,8 +21,10 @@ class KeyedTable:
     An upsert writes only its own rows, beside the last snapshot, and readers apply them. Once
     such pending changes outweigh the snapshot, the next upsert writes a new one. The total work
     thus stays proportional to the changes, not to their number times the table's size.
+    Reading shuffles the snapshot only if the changed keys are too many to broadcast.
 
-    Rows loaded without a version may repeat a key or lack one. Any change to a key replaces them.
+    A change must have a complete key and version. Rows loaded without a version may repeat a key
+    or lack one, and any change to their key replaces them.
     """
 
     def __init__(

@@ -18,8 +18,10 @@ from podiumprep.session import checkpoint, int_setting
 from podiumprep.sources.storage import Location
 
 LARGE_FILE_SETTING = "spark.podiumprep.largeCsvBytes"
-DEFAULT_LARGE_FILE_BYTES = 1024**3
 
+# Splitting a file takes about this many times the work of reading it in one piece.
+_SPLIT_COST = 8
+_LEAST_LARGE_BYTES = 1024**3
 _HEADER_BYTES = 64 * 1024
 _STRICT_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 # Strictly quoted fields, without the two characters that ``from_csv`` takes for an end of input.
@@ -27,14 +29,14 @@ _STRICT_RECORD = rf"\A(?=[^\x00\uffff]*+\z){_STRICT_FIELD}(?:,{_STRICT_FIELD})*+
 
 
 def oversized_files(spark: SparkSession, path: str) -> list[str]:
-    """The large ``.csv`` files that hold more than one core's share of the data; always few."""
-    least_bytes = int_setting(spark, LARGE_FILE_SETTING, DEFAULT_LARGE_FILE_BYTES)
+    """The ``.csv`` files that one task would read more slowly than all cores could split them.
+
+    Such a file holds several times one core's share of the data, so there are only a few.
+    """
     files = spark.read.load(path, "binaryFile").select("path", "length").coalesce(1)
-    total_bytes = files.agg(F.sum("length")).first()[0] or 0
-    if total_bytes <= least_bytes:
-        return []
-    share = max(least_bytes, total_bytes // spark.sparkContext.defaultParallelism)
-    oversized = files.where(F.col("path").endswith(".csv") & (F.col("length") > share))
+    share = (files.agg(F.sum("length")).first()[0] or 0) // spark.sparkContext.defaultParallelism
+    limit = int_setting(spark, LARGE_FILE_SETTING, max(_LEAST_LARGE_BYTES, _SPLIT_COST * share))
+    oversized = files.where(F.col("path").endswith(".csv") & (F.col("length") > limit))
     return [file.path for file in oversized.collect()]
 
 

@@ -100,3 +100,12 @@ def test_stages_run_in_order_and_reopen_when_their_source_changes(job):
     assert replace(job, options=Options(match_seasons=True)).finished_stages() == []
     job.run_stage("extract")
     assert job.finished_stages() == ["extract"]
+
+
+@pytest.mark.parametrize("record", ["4,Made Up", "4,Made Up" + ",1" * 15])
+def test_a_record_of_the_wrong_length_fails_the_job_before_it_writes(spark, inputs, job, record):
+    with open(inputs.athlete_events, "a") as file:
+        file.write(record)
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        run_batch_job(spark, inputs, job.output)
+    assert not Path(job.output).exists()
