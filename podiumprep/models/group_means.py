@@ -25,10 +25,9 @@ class ShrunkMeans:
         keys: Sequence[str],
         values: Mapping[str, Column],
         prior_weight: float,
-        weight: Column | None = None,
+        weight: Column,
     ) -> "ShrunkMeans":
-        """Average ``values`` as if each group had ``prior_weight`` more, average, rows."""
-        weight = F.lit(1.0) if weight is None else weight
+        """Take weighted means, adding ``prior_weight`` at the overall mean to every group."""
         sums = materialize(
             frame.groupBy(*keys).agg(
                 *(F.sum(value * weight).alias(f"{name}_sum") for name, value in values.items()),

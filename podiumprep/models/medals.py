@@ -1,11 +1,14 @@
 """Predicting medals: the chance of one entry, and the haul of a team."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from podiumprep.functions.columns import named
 from podiumprep.functions.numeric import band_start
 from podiumprep.models.group_means import ShrunkMeans
 from podiumprep.models.linear import feature_vector, linear_score
@@ -21,51 +24,54 @@ HALF_LIFE_YEARS = 32
 
 _BAND_WIDTH = 10
 _LEAST_RATE = 1e-6
+_RIDGE = 1e-4
+_TOLERANCE = 1e-5
 
 
-def predict_medal_chance(history: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add the ``probability`` of a medal to cleaned ``entries``; null only without any history.
+@dataclass(frozen=True)
+class MedalChanceModel:
+    """A logistic regression for the chance that a cleaned entry wins a medal.
 
-    A logistic regression weighs the medal rates of the team and the sport, sex, and how far age,
-    height and weight are from what is usual in the sport. It iterates over counts of similar
-    entries, whose number levels off as the history grows.
+    It weighs the medal rates of the team and the sport, sex, and how far age, height and weight are
+    from what is usual in the sport. Those rates and means are its ``baselines``.
     """
-    cells = checkpoint(
-        history.groupBy(
-            "team",
-            "sport",
-            "sex_f",
-            "sex_m",
-            won_medal().cast("double").alias("label"),
-            *(band_start(F.col(name), _BAND_WIDTH).alias(f"{name}_band") for name in MEASURES),
-        ).agg(F.count("*").alias("entries"), *(F.avg(name).alias(name) for name in MEASURES))
-    )
-    if cells.isEmpty():
-        return entries.withColumn("probability", F.lit(None).cast("double"))
-
-    fit = partial(ShrunkMeans.fit, cells, prior_weight=PRIOR_ENTRIES, weight=F.col("entries"))
-    usual_measures = {f"_usual_{name}": F.col(name) for name in MEASURES}
-    by_team, by_sport, by_field = concurrently(
-        cells.sparkSession,
-        lambda: fit(["team"], {"_team_rate": F.col("label")}),
-        lambda: fit(["sport"], {"_sport_rate": F.col("label")}),
-        lambda: fit(["sport", "sex_f", "sex_m"], usual_measures),
-    )
 
-    def described(rows: DataFrame) -> DataFrame:
-        return by_team.attach(by_sport.attach(by_field.attach(rows)))
-
-    terms = [
-        _log_odds(F.col("_team_rate")),
-        _log_odds(F.col("_sport_rate")),
-        F.col("sex_f"),
-        *(measure - F.col(usual) for usual, measure in usual_measures.items()),
-    ]
-    learner = LogisticRegression(weightCol="entries", family="binomial", regParam=1e-4, tol=1e-5)
-    model = learner.fit(described(cells).select(feature_vector(terms), "label", "entries"))
-    probability = 1 / (1 + F.exp(-linear_score(model, terms)))
-    scored = described(entries).withColumn("probability", probability)
-    return scored.drop("_team_rate", "_sport_rate", *usual_measures)
+    baselines: Sequence[ShrunkMeans]
+    log_odds: Column
+
+    @classmethod
+    def fit(cls, cleaned: DataFrame) -> "MedalChanceModel":
+        """Learn from counts of similar entries, whose number levels off as the history grows."""
+        cells = checkpoint(_similar_entries(cleaned))
+        if cells.isEmpty():
+            return cls(baselines=[], log_odds=F.lit(None).cast("double"))
+
+        fit = partial(ShrunkMeans.fit, cells, prior_weight=PRIOR_ENTRIES, weight=F.col("entries"))
+        measures = {f"_usual_{name}": F.col(name) for name in MEASURES}
+        baselines = concurrently(
+            cells.sparkSession,
+            lambda: fit(["team"], {"_team_rate": F.col("label")}),
+            lambda: fit(["sport"], {"_sport_rate": F.col("label")}),
+            lambda: fit(["sport", "sex_f", "sex_m"], measures),
+        )
+        terms = [
+            _log_odds(F.col("_team_rate")),
+            _log_odds(F.col("_sport_rate")),
+            F.col("sex_f"),
+            *(measure - F.col(usual) for usual, measure in measures.items()),
+        ]
+        examples = _attached(baselines, cells).select(feature_vector(terms), "label", "entries")
+        learner = LogisticRegression(
+            weightCol="entries", family="binomial", regParam=_RIDGE, tol=_TOLERANCE
+        )
+        return cls(baselines, linear_score(learner.fit(examples), terms))
+
+    def predict(self, cleaned: DataFrame) -> DataFrame:
+        """Add ``probability``, which is null only if there was nothing to learn from."""
+        probability = 1 / (1 + F.exp(-self.log_odds))
+        return _attached(self.baselines, cleaned).select(
+            *map(named, cleaned.columns), probability.alias("probability")
+        )
 
 
 def forecast_team_medals(cleaned: DataFrame, year: int) -> DataFrame:
@@ -92,5 +98,20 @@ def forecast_team_medals(cleaned: DataFrame, year: int) -> DataFrame:
     return teams.select("team", "entry_count", "medal_rows", forecast)
 
 
+def _similar_entries(cleaned: DataFrame) -> DataFrame:
+    """The number and mean measures of the entries that agree in all but the measures' details."""
+    outcome = won_medal().cast("double").alias("label")
+    bands = [band_start(F.col(name), _BAND_WIDTH).alias(f"{name}_band") for name in MEASURES]
+    return cleaned.groupBy("team", "sport", "sex_f", "sex_m", outcome, *bands).agg(
+        F.count("*").alias("entries"), *(F.avg(name).alias(name) for name in MEASURES)
+    )
+
+
+def _attached(baselines: Sequence[ShrunkMeans], rows: DataFrame) -> DataFrame:
+    for baseline in baselines:
+        rows = baseline.attach(rows)
+    return rows
+
+
 def _log_odds(rate: Column) -> Column:
     return F.log((rate + _LEAST_RATE) / (1 - rate + _LEAST_RATE))

@@ -1,7 +1,9 @@
 """Predicting an athlete's weight from sex, sport, height and age."""
 
+from dataclasses import dataclass
+
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podiumprep.functions.missing import nan_to_null
@@ -13,33 +15,43 @@ _PRIOR_ENTRIES = 2
 _RIDGE = 1e-6
 
 
-def predict_weight(training: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add ``predicted_weight`` to ``entries``; null only if ``training`` has no weight at all.
+@dataclass(frozen=True)
+class WeightModel:
+    """The ``usual`` weight for the sex and sport, plus a ``correction`` for height and age.
 
-    The prediction is the usual weight for the sex and sport, corrected by a regression on how far
-    height and age are from what is usual there. A missing or impossible height corrects nothing.
-    Entries that agree in all four attributes are trained on as one weighted example.
+    The correction is a regression on how far those two are from what is usual in the group. A
+    missing or impossible value corrects nothing.
     """
-    cells = checkpoint(
-        nan_to_null(training)
-        .dropna(subset="weight")
-        .groupBy("sex", "sport", "height", "age")
-        .agg(F.avg("weight").alias("weight"), F.count("*").alias("entries"))
-    )
-    height = F.when(F.col("height") > 0, F.col("height"))
-    usual = ShrunkMeans.fit(
-        cells,
-        ["sex", "sport"],
-        {"_usual_weight": F.col("weight"), "_usual_height": height, "_usual_age": F.col("age")},
-        _PRIOR_ENTRIES,
-        weight=F.col("entries"),
-    )
-    prediction = F.col("_usual_weight")
-    if usual.overall["_usual_weight"] is not None:
-        terms = [height - F.col("_usual_height"), F.col("age") - F.col("_usual_age")]
-        surplus = (F.col("weight") - F.col("_usual_weight")).alias("label")
+
+    usual: ShrunkMeans
+    correction: Column
+
+    @classmethod
+    def fit(cls, entries: DataFrame) -> "WeightModel":
+        """Learn from the entries with a weight. Those with equal attributes form one example."""
+        cells = checkpoint(
+            nan_to_null(entries)
+            .dropna(subset="weight")
+            .groupBy("sex", "sport", "height", "age")
+            .agg(F.avg("weight").alias("weight"), F.count("*").alias("entries"))
+        )
+        weight, age = F.col("weight"), F.col("age")
+        height = F.when(F.col("height") > 0, F.col("height"))
+        measures = {"_usual_weight": weight, "_usual_height": height, "_usual_age": age}
+        usual = ShrunkMeans.fit(cells, ["sex", "sport"], measures, _PRIOR_ENTRIES, F.col("entries"))
+        if usual.overall["_usual_weight"] is None:
+            return cls(usual, correction=F.lit(0.0))
+
+        terms = [height - F.col("_usual_height"), age - F.col("_usual_age")]
+        surplus = (weight - F.col("_usual_weight")).alias("label")
         examples = usual.attach(cells).select(feature_vector(terms), surplus, "entries")
         learner = LinearRegression(weightCol="entries", solver="normal", regParam=_RIDGE)
-        prediction += linear_score(learner.fit(examples), terms)
-    predicted = usual.attach(nan_to_null(entries)).withColumn("predicted_weight", prediction)
-    return predicted.drop(*usual.overall)
+        return cls(usual, correction=linear_score(learner.fit(examples), terms))
+
+    def predict(self, entries: DataFrame) -> DataFrame:
+        """Add ``predicted_weight``, which is null only if there was nothing to learn from."""
+        return (
+            self.usual.attach(nan_to_null(entries))
+            .withColumn("predicted_weight", F.col("_usual_weight") + self.correction)
+            .drop(*self.usual.overall)
+        )

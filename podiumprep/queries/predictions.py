@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podiumprep.models.clusters import cluster_points
-from podiumprep.models.medals import forecast_team_medals, predict_medal_chance
-from podiumprep.models.weight import predict_weight
+from podiumprep.models.medals import MedalChanceModel, forecast_team_medals
+from podiumprep.models.weight import WeightModel
 from podiumprep.plans.cleaning import won_medal
 from podiumprep.plans.preparation import Preparation
 from podiumprep.plans.questions import REPORT_YEAR
@@ -20,8 +20,8 @@ def impute_weight_learned(spark: SparkSession, data_dir: str, year: int = REPORT
     entries = read_entries(spark, data_dir).select(
         "athlete_id", "games_year", "event_name", "noc", "sex", "sport", *MEASURES
     )
-    wanted = F.col("weight").isNull() | (F.col("games_year") == year)
-    return predict_weight(entries.where(F.col("games_year") < year), entries.where(wanted))
+    model = WeightModel.fit(entries.where(F.col("games_year") < year))
+    return model.predict(entries.where(F.col("weight").isNull() | (F.col("games_year") == year)))
 
 
 def medal_probability(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
@@ -32,7 +32,7 @@ def medal_probability(spark: SparkSession, data_dir: str, year: int = REPORT_YEA
     entries = preparation.cleaned.where(F.col("games_year") == year).select(
         "athlete_id", "event_name", *attributes, won_medal().alias("won")
     )
-    return predict_medal_chance(history.where(F.col("games_year") < year), entries)
+    return MedalChanceModel.fit(history.where(F.col("games_year") < year)).predict(entries)
 
 
 def team_medal_forecast(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
