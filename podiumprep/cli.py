@@ -33,14 +33,15 @@ WRITERS: dict[str, Callable[[DataFrame, str], None]] = {
     "json": write_json,
 }
 
-STREAM_JOBS: dict[str, Callable[[SparkSession, str, Preparation], StreamJob]] = {
-    "ingest": lambda spark, folder, _: FileIngest(spark, folder),
-    "dedupe": lambda spark, folder, _: DistinctEntries(spark, folder),
-    "upsert": lambda spark, folder, _: CurrentEntries(spark, folder),
-    "means": lambda spark, folder, _: GroupMeans(spark, folder),
-    "enrich": EnrichedUpdates,
-    "quality": lambda spark, folder, data: DailyQuality(spark, folder, data.tables["noc_regions"]),
-    "leaders": lambda spark, folder, data: MedalLeaders(spark, folder, data.labels),
+# Each streaming job, and for some the static input that it takes from the folder of tables.
+STREAM_JOBS: dict[str, tuple[type[StreamJob], Callable[[Preparation], object] | None]] = {
+    "ingest": (FileIngest, None),
+    "dedupe": (DistinctEntries, None),
+    "upsert": (CurrentEntries, None),
+    "means": (GroupMeans, None),
+    "enrich": (EnrichedUpdates, lambda data: data),
+    "quality": (DailyQuality, lambda data: data.tables["noc_regions"]),
+    "leaders": (MedalLeaders, lambda data: data.labels),
 }
 
 
@@ -106,10 +107,17 @@ def publish(arguments: argparse.Namespace) -> None:
 
 
 def stream(arguments: argparse.Namespace) -> None:
-    """Run a streaming job on the Parquet files that arrive in a folder."""
+    """Run a streaming job on the files that arrive in a folder."""
+    job_type, static_input = STREAM_JOBS[arguments.job]
+    if static_input and not arguments.data_dir:
+        raise SystemExit(f"{arguments.job} needs --data-dir")
     spark = build_session()
-    job = STREAM_JOBS[arguments.job](spark, arguments.work_dir, _preparation(spark, arguments))
-    arrivals = read_inbox(spark, arguments.inbox, job.input_schema)
+    inputs = [static_input(_preparation(spark, arguments))] if static_input else []
+    job = job_type(spark, arguments.work_dir, *inputs)
+    if job_type is FileIngest:
+        arrivals = read_delivery_folder(spark, arguments.inbox, as_stream=True)
+    else:
+        arrivals = read_inbox(spark, arguments.inbox, UPDATES)
     job.start(arrivals, arguments.every).awaitTermination()
     _deliver(job.result(), arguments)
 
@@ -166,9 +174,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--work-dir", required=True, help="folder of the stored tables")
     command.add_argument("--updates", help="Parquet file or folder with the update feed")
 
-    command = add(stream, tables, result)
+    command = add(stream, result)
     command.add_argument("job", choices=STREAM_JOBS)
-    command.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
+    command.add_argument("--inbox", required=True, help="CSV files to ingest, or Parquet updates")
+    command.add_argument("--data-dir", help="folder of tables, for enrich, quality and leaders")
     command.add_argument("--work-dir", required=True, help="folder of its tables and progress")
     command.add_argument("--every", help="keep running, with a batch every e.g. '1 minute'")
 

@@ -1 +1,5 @@
-"""``DataFrame`` operators for cleaning, joining and profiling. None assumes a particular schema."""
+"""``DataFrame`` operators for cleaning, joining and profiling. None assumes a particular schema.
+
+Their helper columns start with an underscore. Columns to group by must not be named like a column
+of the operator's result.
+"""

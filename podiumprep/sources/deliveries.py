@@ -24,9 +24,10 @@ _LINE_END = r"[\r\n]"
 _LINE_COLUMNS = ("file_id", "raw_line", "reason")
 
 
-def read_delivery_folder(spark: SparkSession, path: str) -> DataFrame:
+def read_delivery_folder(spark: SparkSession, path: str, as_stream: bool = False) -> DataFrame:
     """Read every file below a folder as one delivery, identified by a hash of its path."""
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    reader = spark.readStream if as_stream else spark.read
+    files = reader.text(path, wholetext=True, recursiveFileLookup=True)
     name = F.col("_metadata.file_path")
     return files.select(
         F.xxhash64(name).alias("file_id"), name.alias("file_name"), F.col("value").alias("csv_text")

@@ -33,6 +33,13 @@ def inbox(tmp_path):
     return folder
 
 
+@pytest.fixture
+def files(tmp_path):
+    (folder := tmp_path / "files").mkdir()
+    (folder / "a.csv").write_text("header\n1,Ana,F,20,170,60,T,USA,G,2016,Summer,C,S,E,NA\n2,short")
+    return folder
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     run("queries")
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
@@ -64,9 +71,7 @@ def test_validating_reports_both_tables(data_dir, tmp_path, capsys):
     assert accepted.startswith("accepted: 4 rows") and quarantine.startswith("quarantine: 0 rows")
 
 
-def test_a_folder_of_deliveries(spark, data_dir, tmp_path):
-    (files := tmp_path / "files").mkdir()
-    (files / "a.csv").write_text("header\n1,Ana,F,20,170,60,T,USA,G,2016,Summer,C,S,E,NA\n2,short")
+def test_a_folder_of_deliveries(spark, data_dir, files, tmp_path):
     folders = {"output": tmp_path / "a", "quarantine": tmp_path / "b"}
     run("deliveries", data_dir=data_dir, files=files, **folders)
     assert [spark.read.csv(str(tmp_path / name), header=True).count() for name in "ab"] == [1, 1]
@@ -82,3 +87,17 @@ def test_a_streaming_job(spark, data_dir, inbox, tmp_path):
     folders = {"work_dir": tmp_path / "work", "output": tmp_path / "out"}
     run("stream", "leaders", data_dir=data_dir, inbox=inbox, **folders)
     assert_rows(spark.read.parquet(str(tmp_path / "out")), [(1, "USA", 1)])
+
+
+def test_ingesting_csv_files_picks_up_only_the_new_ones(spark, files, tmp_path):
+    run("stream", "ingest", inbox=files, work_dir=tmp_path / "work")
+    (files / "b.csv").write_text("header")
+    run("stream", "ingest", inbox=files, work_dir=tmp_path / "work", output=tmp_path / "out")
+    assert_rows(spark.read.parquet(str(tmp_path / "out")).drop("file_id"), [(1, 1), (0, 0)])
+
+
+def test_options_that_need_another_one_say_so(inputs, tmp_path):
+    with pytest.raises(SystemExit, match="--data-dir"):
+        run("stream", "leaders", inbox=tmp_path, work_dir=tmp_path)
+    with pytest.raises(SystemExit, match="--work-dir"):
+        run("etl", stage="clean", output=tmp_path, **inputs)
