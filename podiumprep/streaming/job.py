@@ -1,8 +1,6 @@
 """What all streaming jobs share: a folder, saved progress, and the way they are started."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,10 +8,12 @@ from pyspark.sql.types import StructType
 
 from podiumprep.functions.missing import nan_to_null
 from podiumprep.schemas import UPDATES
+from podiumprep.session import temporary_settings
 from podiumprep.sources.commits import CommitLog
 from podiumprep.sources.storage import Location
 
 # Copies may arrive any time apart, so state never expires and has to live on disk, not the heap.
+# These apply where the session has no setting of its own.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -50,16 +50,25 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has produced so far, which before the first batch is no rows."""
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Run a batch every ``interval``, such as ``1 minute``; without one, until caught up."""
+    def start(
+        self, stream: DataFrame, interval: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Run a batch every ``interval``, such as ``1 minute``; without one, until caught up.
+
+        ``partitions`` replaces the session's number of shuffle partitions. Each keeps a state store
+        that every batch must visit, and the first start fixes their number for good.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(nan_to_null(stream)).trigger(**trigger)
-        with _default_settings(self.spark, _STATE_ON_DISK):
+        wanted = {name: self.spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+        if partitions:
+            wanted["spark.sql.shuffle.partitions"] = str(partitions)
+        with temporary_settings(self.spark, wanted):
             return writer.start(checkpointLocation=f"{self.folder}/progress")
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> None:
         """Process all that has arrived, then stop."""
-        query = self.start(stream)
+        query = self.start(stream, partitions=partitions)
         try:
             query.awaitTermination()
         finally:
@@ -106,16 +115,3 @@ class SummarizingJob(StreamJob):
     def _publish(self, summary: DataFrame, batch_id: int) -> None:
         """A replayed batch is published again, because computing it is what saves its state."""
         CommitLog(self.spark, self.folder).commit({"summary": summary}, batch_id=batch_id)
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has not made, for as long as the block lasts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

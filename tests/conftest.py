@@ -5,9 +5,9 @@ import pytest
 
 from podiumprep.operators.joins import ROWS_PER_SALT_SETTING
 from podiumprep.operators.sizing import MAX_SMALL_BYTES_SETTING
-from podiumprep.session import build_session
+from podiumprep.session import build_session, temporary_settings
 from tests import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -46,7 +46,7 @@ def nothing_is_small(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
     }
-    with settings(spark, forced):
+    with temporary_settings(spark, forced):
         yield
 
 

@@ -6,7 +6,8 @@ from podiumprep.functions.columns import ascending
 from podiumprep.operators.ordering import number_rows, running_total
 from podiumprep.operators.ranking import first_per_key, greatest_rows, top_k, top_k_per_group
 from podiumprep.operators.sizing import materialize
-from tests.support import assert_rows, frame, physical_plan, settings
+from podiumprep.session import temporary_settings
+from tests.support import assert_rows, frame, physical_plan
 
 SCORES = "name string, score int"
 
@@ -58,6 +59,6 @@ def test_groups_are_cut_down_before_the_shuffle(spark):
 
 def test_more_leaders_than_spark_would_limit_early_are_still_right(spark):
     table = spark.range(100).withColumn("parity", F.col("id") % 2)
-    with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "1"}):
+    with temporary_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "1"}):
         leaders = top_k_per_group(table, ["parity"], [F.desc("id")], 2)
         assert_rows(leaders, [(0, 1, 98), (0, 2, 96), (1, 1, 99), (1, 2, 97)])

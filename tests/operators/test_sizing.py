@@ -1,11 +1,11 @@
 from pyspark.sql import functions as F
 
 from podiumprep.operators.sizing import MAX_SMALL_BYTES_SETTING, materialize, measure
-from tests.support import settings
+from podiumprep.session import temporary_settings
 
 
 def test_a_table_is_large_by_its_rows_or_by_their_width(spark):
-    with settings(spark, {MAX_SMALL_BYTES_SETTING: "1600"}):
+    with temporary_settings(spark, {MAX_SMALL_BYTES_SETTING: "1600"}):
         assert measure(spark.range(100)).small
         assert not measure(spark.range(101)).small
         assert not measure(spark.range(1).select(F.lit("x" * 2000).alias("text"))).small
@@ -17,7 +17,7 @@ def test_measuring_stops_as_soon_as_a_table_is_too_large(spark):
 
 
 def test_a_reduction_of_a_large_table_is_measured_again(spark):
-    with settings(spark, {MAX_SMALL_BYTES_SETTING: "1600"}):
+    with temporary_settings(spark, {MAX_SMALL_BYTES_SETTING: "1600"}):
         large = materialize(spark.range(1000))
         assert not large.small
         assert large.reduce(lambda table: table.where("id < 10")).small

@@ -5,12 +5,12 @@ from podiumprep.plans.preparation import Preparation
 from podiumprep.plans.publishing import PublishedFeatures
 from podiumprep.plans.updates import EntryStore
 from podiumprep.schemas import ENTRIES, UPDATES
+from podiumprep.session import temporary_settings
 from tests.support import (
     assert_rows,
     entry,
     failing_commits,
     frame,
-    settings,
     tables,
     tally,
     update,
@@ -81,7 +81,7 @@ def test_changed_lookups_reach_the_athletes_that_no_update_touches(spark, publis
 
 
 def test_a_feed_too_large_for_a_patch_is_published_in_full(spark, published):
-    with settings(spark, {MAX_SMALL_BYTES_SETTING: "16"}):
+    with temporary_settings(spark, {MAX_SMALL_BYTES_SETTING: "16"}):
         published.refresh(frame(spark, FEED, UPDATES))
     assert "replaced" not in published.log.latest().schemas
     assert_rows(heights(published), REFRESHED)

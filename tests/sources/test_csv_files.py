@@ -6,10 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql.types import StructType
 
+from podiumprep.session import temporary_settings
 from podiumprep.sources.csv_files import read_csv, read_exported_csv, write_csv
 from podiumprep.sources.json_files import read_json, write_json_checked
 from podiumprep.sources.large_csv import LARGE_FILE_SETTING, oversized_files, read_records
-from tests.support import assert_rows, frame, settings
+from tests.support import assert_rows, frame
 
 SCHEMA = StructType().add("id", "long").add("name", "string").add("height", "double")
 
@@ -35,7 +36,8 @@ def saved_rows(path, rows, ending):
 
 @pytest.fixture
 def every_file_is_large(spark):
-    with settings(spark, {LARGE_FILE_SETTING: "100", "spark.sql.files.maxPartitionBytes": "500"}):
+    sizes = {LARGE_FILE_SETTING: "100", "spark.sql.files.maxPartitionBytes": "500"}
+    with temporary_settings(spark, sizes):
         yield
 
 

@@ -31,7 +31,8 @@ class Feed:
         for rows in batches:
             path = self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet"
             pq.write_table(arrow_table(rows, job.input_schema), path)
-        job.catch_up(read_inbox(job.spark, str(self.inbox), job.input_schema, files_per_batch=1))
+        arrivals = read_inbox(job.spark, str(self.inbox), job.input_schema, files_per_batch=1)
+        job.catch_up(arrivals, partitions=3)
         return job.result()
 
     def run_with_crash(self, new_job, before, after):
@@ -58,7 +59,8 @@ def test_copies_are_dropped_however_late_and_under_whatever_id(spark, feed):
     copies = [update(4, age=-0.0, height=math.nan), *years_later, update(5, athlete_id=5)]
     result = feed.run_with_crash(partial(DistinctEntries, spark), [first, years_later], [copies])
     assert_rows(result.select("athlete_id", "height"), [(1, None), (3, 170.0), (5, 170.0)])
-    assert any((feed.folder / "progress" / "state").rglob("*.changelog")), "state is not in RocksDB"
+    rocksdb_logs = (feed.folder / "progress" / "state").rglob("*.changelog")
+    assert {log.parent.name for log in rocksdb_logs} == {"0", "1", "2"}
 
 
 def test_enriching_keeps_the_fill_values_of_its_first_start(spark, feed):

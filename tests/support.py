@@ -96,18 +96,6 @@ def failing_commits(under="", times=math.inf):
         yield
 
 
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def ordered(rows):
     """Rows as sorted tuples; floats count last and coarsely, so that noise cannot reorder them."""
 

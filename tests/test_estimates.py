@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from podiumprep.operators.sketches import frequent_values, sample_per_group
 from podiumprep.queries import estimates, etl, selection
 from podiumprep.schemas import MEASURES
+from podiumprep.session import temporary_settings
 from podiumprep.sources.tables import read_entries
 from tests.brute_force import density_curve
-from tests.support import assert_rows, settings
+from tests.support import assert_rows
 
 on_larger_tables = pytest.mark.parametrize("data", ["medium", "awkward", "empty"])
 
@@ -100,7 +101,7 @@ def test_the_sample_is_representative_and_repeatable(spark, data_dirs, data):
             assert abs(of_sport[name].mean() - rows[name].mean()) <= rows[name].std(ddof=0) / 2
 
     first = sample.toArrow()
-    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         assert_rows(estimates.pair_plot_sample(spark, data_dirs[data]), first)
 
 

@@ -8,7 +8,8 @@ from pyspark.sql.types import DoubleType, IntegerType
 from podiumprep.functions import numeric
 from podiumprep.functions.missing import differs, nan_to_null
 from podiumprep.functions.text import fold_name, parse_as
-from tests.support import frame, settings
+from podiumprep.session import temporary_settings
+from tests.support import frame
 
 
 @pytest.fixture
@@ -47,7 +48,7 @@ def test_bands_start_below_negative_values_too(spark, x):
 
 def test_utc_day_ignores_the_session_time_zone(spark, x):
     moments = [datetime(2017, 1, 1, 23, 59, 59, 999999, UTC), datetime(2017, 1, 2, tzinfo=UTC)]
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+    with temporary_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         days = evaluate(spark, numeric.utc_day(x), moments, "timestamp")
     assert days == [date(2017, 1, 1), date(2017, 1, 2)]
 

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from podiumprep.queries.catalog import all_queries
-from tests.support import physical_plan, settings
+from podiumprep.session import temporary_settings
+from tests.support import physical_plan
 
 QUERIES = all_queries()
 
@@ -20,7 +21,7 @@ def plan_of(spark, data_dirs):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.maxMetadataStringLength": "999",
     }
-    with settings(spark, wanted):
+    with temporary_settings(spark, wanted):
         yield lambda name: physical_plan(QUERIES[name](spark, data_dirs["small"]))
 
 
