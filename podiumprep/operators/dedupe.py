@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podiumprep.functions.columns import named
+from podiumprep.functions.hashing import fingerprint, hash_of
 from podiumprep.functions.missing import nan_to_null
 
 
@@ -19,7 +20,7 @@ def conflicting_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The complete keys whose rows disagree, with ``row_count`` and the ``differing_columns``."""
 
     def name_if_differing(name: str) -> Column:
-        value = _hash([name], seed=1)
+        value = hash_of([name])
         return F.when(F.min(value) != F.max(value), name)
 
     differing = map(name_if_differing, sorted(set(frame.columns) - set(keys)))
@@ -37,17 +38,10 @@ def conflicting_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
 def distinct_rows(frame: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Drop repeats of whole rows, then keep ``columns``, or all, in the table's order.
 
-    The other columns only tell rows apart, so a 128-bit fingerprint is shuffled in their place.
-    Among a trillion rows, the odds that any two are confused by it are about one in 10^15.
+    The other columns only tell rows apart, so their fingerprint is shuffled in their place.
     """
     others = [] if columns is None else [name for name in frame.columns if name not in columns]
     if not others:
         return frame.distinct()
-    halves = {f"_fingerprint_{seed}": _hash(others, seed) for seed in (1, 2)}
-    return frame.withColumns(halves).drop(*others).distinct().drop(*halves)
-
-
-def _hash(names: Sequence[str], seed: int) -> Column:
-    """Spark's hashes skip nulls, so flags keep a value from passing for its neighbour's."""
-    values = [named(name) for name in names]
-    return F.xxhash64(F.lit(seed), *values, *(value.isNull() for value in values))
+    stand_in = fingerprint(others)
+    return frame.withColumns(stand_in).drop(*others).distinct().drop(*stand_in)

@@ -1,6 +1,7 @@
 """Gaussian kernel density curves with Scott's bandwidth."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,38 +39,23 @@ def kernel_density(
     grids = distribution.moments().reduce(
         lambda summary: summary.where(varies).select(*groups, *_grid(points))
     )
-    grid_columns = grids.frame.columns
-    value, frequency, bandwidth = F.col("value"), F.col("frequency"), F.col("_bandwidth")
-    start, step = F.col("_start"), F.col("_step")
 
     centres = distribution.values_with(grids)
+    if binned:
+        centres = _merged(centres, grids.frame.columns)
     if distribution.counts.small:
         # One task holds the whole frequency table, and the next step multiplies its work.
-        centres = centres.repartition(centres.sparkSession.sparkContext.defaultParallelism, *groups)
-    if binned:
-        cell = F.floor((value - start) / bandwidth * _BINS_PER_BANDWIDTH)
-        centres = centres.groupBy(*grid_columns, cell.alias("_cell")).agg(
-            (start + F.sum((value - start) * frequency) / F.sum(frequency)).alias("value"),
-            F.sum(frequency).alias("frequency"),
-        )
-
-    reach = bandwidth * (_BINNED_REACH if binned else _EXACT_REACH)
-    first = F.greatest(F.floor((value - reach - start) / step), F.lit(0)).cast("int")
-    last = F.least(F.ceil((value + reach - start) / step), F.lit(points - 1)).cast("int")
-    x = start + F.col("point") * step
-    distance = (x - value) / bandwidth
-    masses = (
-        centres.withColumn("point", F.explode(F.sequence(first, last)))
-        .groupBy(*groups, "point")
-        .agg(F.sum(frequency * F.exp(-0.5 * distance * distance)).alias("_mass"))
-    )
+        centres = centres.repartition(centres.sparkSession.sparkContext.defaultParallelism, "value")
+    masses = _kernel_sums(centres, groups, points, _BINNED_REACH if binned else _EXACT_REACH)
 
+    # Adding the full grid keeps the points that no kernel reaches.
     grid = grids.frame.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-    scale = F.col("n") * bandwidth * math.sqrt(2 * math.pi)
+    scale = F.col("n") * F.col("_bandwidth") * math.sqrt(2 * math.pi)
+    density = F.zeroifnull(F.sum("_mass")) / F.max(scale)
     return (
         grid.unionByName(masses, allowMissingColumns=True)
         .groupBy(*groups, "point")
-        .agg(F.max(x).alias("x"), (F.zeroifnull(F.sum("_mass")) / F.max(scale)).alias("density"))
+        .agg(F.max(_position()).alias("x"), density.alias("density"))
     )
 
 
@@ -83,3 +69,29 @@ def _grid(points: int) -> list[Column]:
         start.alias("_start"),
         ((end - start) / (points - 1)).alias("_step"),
     ]
+
+
+def _position() -> Column:
+    return F.col("_start") + F.col("point") * F.col("_step")
+
+
+def _merged(centres: DataFrame, grid_columns: Sequence[str]) -> DataFrame:
+    offset, frequency = F.col("value") - F.col("_start"), F.col("frequency")
+    cell = F.floor(offset / F.col("_bandwidth") * _BINS_PER_BANDWIDTH)
+    return centres.groupBy(*grid_columns, cell.alias("_cell")).agg(
+        (F.col("_start") + F.sum(offset * frequency) / F.sum(frequency)).alias("value"),
+        F.sum(frequency).alias("frequency"),
+    )
+
+
+def _kernel_sums(centres: DataFrame, groups: Sequence[str], points: int, reach: int) -> DataFrame:
+    """The unscaled ``_mass`` at each grid point that lies within ``reach`` of a centre."""
+    offset, radius = F.col("value") - F.col("_start"), reach * F.col("_bandwidth")
+    first = F.greatest(F.floor((offset - radius) / F.col("_step")), F.lit(0)).cast("int")
+    last = F.least(F.ceil((offset + radius) / F.col("_step")), F.lit(points - 1)).cast("int")
+    distance = (_position() - F.col("value")) / F.col("_bandwidth")
+    return (
+        centres.withColumn("point", F.explode(F.sequence(first, last)))
+        .groupBy(*groups, "point")
+        .agg(F.sum(F.col("frequency") * F.exp(-0.5 * distance * distance)).alias("_mass"))
+    )

@@ -49,6 +49,7 @@ class Preparation:
     def from_folder(
         cls, spark: SparkSession, data_dir: str, options: Options = Options()
     ) -> "Preparation":
+        """Prepare the Parquet tables in a folder."""
         return cls(TableFolder(spark, data_dir), options)
 
     def with_entries(self, entries: DataFrame) -> "Preparation":
@@ -57,14 +58,17 @@ class Preparation:
 
     @cached_property
     def entries(self) -> DataFrame:
+        """The raw entries."""
         return self.tables["athlete_events"]
 
     @cached_property
     def fills(self) -> MeanFills:
+        """The fill values for age, height and weight."""
         return cleaning.fit_fills(self.entries)
 
     @cached_property
     def labels(self) -> Sized:
+        """The team and region of every known code."""
         return cleaning.country_labels(self.tables["noc_regions"], self.tables["label_overrides"])
 
     @cached_property
@@ -79,27 +83,33 @@ class Preparation:
 
     @cached_property
     def medal_table(self) -> Sized:
+        """One tally per code and year, and per season if seasons are matched."""
         winter, by_season = self.tables["winter_medals"], self.options.match_seasons
         return materialize(tallies.combine_tallies(self.summer_tallies, winter, by_season))
 
     @cached_property
     def imputed(self) -> DataFrame:
+        """The entries with their measures filled, repeats included."""
         return cleaning.impute_measures(self.entries, self.fills)
 
     @cached_property
     def cleaned(self) -> DataFrame:
+        """The imputed entries with categories encoded, teams relabelled and repeats dropped."""
         return cleaning.clean_entries(*self.stages("imputed", "labels"))
 
     @cached_property
     def with_regions(self) -> DataFrame:
+        """The cleaned entries with their region."""
         return integration.attach_regions(self.cleaned, self.labels)
 
     @cached_property
     def with_medals(self) -> DataFrame:
+        """Those of them that have a tally, with its medal counts."""
         return self._integrated(None)
 
     @cached_property
     def features(self) -> DataFrame:
+        """The final table, which adds the medal total and the body mass index."""
         return integration.add_features(self.with_medals)
 
     def select_cleaned(self, *columns: str) -> DataFrame:

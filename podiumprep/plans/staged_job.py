@@ -68,6 +68,7 @@ class StagedJob:
                 sleep(self.retry_delay_seconds)
 
     def finished_stages(self) -> list[str]:
+        """The stages, from the first on, whose stored output is complete and current."""
         finished = []
         source = self._settings()
         for stage in STAGES:

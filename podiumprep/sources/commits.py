@@ -63,10 +63,12 @@ class CommitLog:
         return Commit(**json.loads(self._record(number).read_bytes()))
 
     def latest(self) -> Commit | None:
+        """The last commit, or ``None`` before the first."""
         name = (self.folder / _RECORDS).last_name("*.json")
         return self.get(int(name.removesuffix(".json"))) if name else None
 
     def history(self) -> list[Commit]:
+        """All commits, oldest first."""
         latest = self.latest()
         return [self.get(number) for number in range(1, latest.number + 1)] if latest else []
 

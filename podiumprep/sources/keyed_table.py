@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podiumprep.functions.columns import descending
+from podiumprep.functions.hashing import fingerprint
 from podiumprep.operators.joins import join_lookup
 from podiumprep.operators.ranking import first_per_key
-from podiumprep.operators.sizing import materialize
+from podiumprep.operators.sizing import Sized, materialize
 from podiumprep.sources.commits import Commit, CommitLog
 from podiumprep.sources.storage import Location
 
@@ -82,8 +83,7 @@ class KeyedTable:
         live = self._live_commits()
         if not live:
             return None
-        keys = materialize(wanted.select(*self.keys).distinct())
-        return join_lookup(self.log.read(_ROWS, *live), keys, self.keys, "semi")
+        return self._filtered(self.log.read(_ROWS, *live), self._key_set(wanted), "semi")
 
     def superseded_paths(self) -> list[str]:
         """Data folders that the current content does not need, for a retention job to expire."""
@@ -92,12 +92,21 @@ class KeyedTable:
 
     def _applied(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         """Only the rows of changed keys are ranked; the others pass through."""
-        changed = materialize(changes.select(*self.keys).distinct())
+        changed = self._key_set(changes)
         versioned = rows.where(F.col(self.version[0]).isNotNull())
-        contested = join_lookup(versioned, changed, self.keys, "semi").unionByName(changes)
-        untouched = join_lookup(rows, changed, self.keys, "anti")
+        contested = self._filtered(versioned, changed, "semi").unionByName(changes)
+        untouched = self._filtered(rows, changed, "anti")
         return untouched.unionByName(self._latest_versions(contested))
 
+    def _key_set(self, rows: DataFrame) -> Sized:
+        """The distinct keys as fingerprints, of which a broadcast holds several times as many."""
+        keys = fingerprint(self.keys)
+        return materialize(rows.withColumns(keys).select(*keys).distinct())
+
+    def _filtered(self, rows: DataFrame, key_set: Sized, how: str) -> DataFrame:
+        keys = fingerprint(self.keys)
+        return join_lookup(rows.withColumns(keys), key_set, list(keys), how).drop(*keys)
+
     def _latest_versions(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.keys, descending(self.version))
 
