@@ -24,12 +24,10 @@ def histogram(distribution: Distribution, bins: int | Column | None = None) -> D
         lambda summary: summary.where(F.col("n") > 0).select(*groups, "n", low, high, chosen)
     )
 
-    empty = layout.frame.withColumns({"frequency": F.lit(0)}).withColumn(
-        "bin", F.explode(F.sequence(F.lit(0), count - 1))
-    )
-    filled = distribution.values_with(layout).withColumn(
-        "bin", bin_index(F.col("value"), low, high, count)
-    )
+    every_bin = F.explode(F.sequence(F.lit(0), count - 1))
+    own_bin = bin_index(F.col("value"), low, high, count)
+    empty = layout.frame.withColumns({"bin": every_bin, "frequency": F.lit(0)})
+    filled = distribution.values_with(layout).withColumn("bin", own_bin)
     lo = low + F.col("bin") * (high - low) / count
     hi = low + (F.col("bin") + 1) * (high - low) / count
     return (

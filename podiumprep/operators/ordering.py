@@ -1,9 +1,10 @@
 """Row numbers and running totals over an order that no single task could hold.
 
-The rows are cut into consecutive ranges, or *slices*. Each slice counts on its own, and a table
-with one row per slice tells it where to start.
+The rows are cut into consecutive ranges, or *slices*. Each slice counts on its own, starting from
+the total of the slices before it.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,14 +19,16 @@ from podiumprep.session import checkpoint
 def number_rows(frame: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Sort all rows and number them from 1 without gaps. Ties come in no particular order."""
     rows = _sorted_slices(frame, order)
-    slices = rows.groupBy("_slice").agg(
-        F.count("*").alias("_size"), F.min("_serial").alias("_first_serial")
-    )
-    starts = materialize(slices.withColumn("_before", _total_before_slice([])))
-    position = F.col("_before") + F.col("_serial") - F.col("_first_serial") + 1
-    return join_lookup(rows, starts, ["_slice"]).select(
-        position.alias(name), *map(named, frame.columns)
-    )
+    slices = rows.groupBy("_slice").agg(F.count("*"), F.min("_serial")).collect()
+
+    # What to add to a serial to get the position: one number per shuffle partition.
+    shifts, next_position = {}, 1
+    for index, size, first_serial in sorted(slices):
+        shifts[index] = next_position - first_serial
+        next_position += size
+    by_slice = [shifts.get(index) for index in range(max(shifts, default=0) + 1)]
+    shift = F.get(F.from_json(F.lit(json.dumps(by_slice)), "array<bigint>"), "_slice")
+    return rows.select((F.col("_serial") + shift).alias(name), *map(named, frame.columns))
 
 
 def running_total(
@@ -43,7 +46,8 @@ def running_total(
     keys = [*groups, "_slice"]
     rows = _sorted_slices(table.frame, [*ascending(groups), *order])
     slices = rows.groupBy(*keys).agg(F.sum(amount).alias("_size"))
-    starts = materialize(slices.select(*keys, _total_before_slice(groups).alias("_before")))
+    before = F.sum("_size").over(Window.partitionBy(*groups).orderBy("_slice")) - F.col("_size")
+    starts = materialize(slices.select(*keys, before.alias("_before")))
     return join_lookup(rows, starts, keys, match_nulls=True).select(
         *map(named, table.frame.columns), (F.col("_before") + total_within(*keys)).alias(name)
     )
@@ -62,8 +66,3 @@ def _sorted_slices(frame: DataFrame, order: Sequence[Column]) -> DataFrame:
         .drop("_origin")
         .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-
-
-def _total_before_slice(groups: Sequence[str]) -> Column:
-    earlier = Window.partitionBy(*groups).orderBy("_slice")
-    return F.sum("_size").over(earlier) - F.col("_size")

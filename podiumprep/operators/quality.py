@@ -33,6 +33,19 @@ def null_counts(frame: DataFrame, scopes: Mapping[str, Column | bool] | None = N
     )
 
 
+def control_totals(frame: DataFrame) -> DataFrame:
+    """One row with the table's rows, gaps and characters of text, to compare across a hand-off."""
+    zero = F.lit(0).cast("long")
+    gaps = sum((named(name).isNull().cast("int") for name in frame.columns), zero)
+    texts = (name for name, type_name in frame.dtypes if type_name == "string")
+    characters = sum((F.zeroifnull(F.length(named(name))) for name in texts), zero)
+    return nan_to_null(frame).agg(
+        F.count("*").alias("row_count"),
+        F.zeroifnull(F.sum(gaps)).alias("null_cells"),
+        F.zeroifnull(F.sum(characters)).alias("text_length"),
+    )
+
+
 def distinct_counts(frame: DataFrame) -> DataFrame:
     """Per column: the exact number of distinct values, without and with the gap as a value.
 

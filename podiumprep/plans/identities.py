@@ -3,9 +3,12 @@
 One id is taken to be one person, however the name is spelt, and equal names alone prove nothing.
 Two ids are linked if the later career continues the earlier one under the same name, and their
 traits agree more than chance would explain among that many namesakes. The weighing follows
-Fellegi and Sunter, "A Theory for Record Linkage" (1969).
+Fellegi and Sunter, "A Theory for Record Linkage" (1969). Across ids, names may differ in case,
+accents, punctuation and spacing, but not in their letters.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,15 +26,25 @@ from podiumprep.session import checkpoint, concurrently
 MAX_CAREER_BREAK_YEARS = 12
 # The odds, before any evidence, that an id is somebody's second one.
 SECOND_ID_ODDS = 0.005
-# How often a trait is recorded differently for the same person.
-TRAIT_ERROR_RATES = {
-    "sex": 0.001,
-    "birth_year": 0.001,
-    "sport": 0.005,
-    "noc": 0.02,
-    "height": 0.005,
-    "weight": 0.02,
+
+
+class Trait(NamedTuple):
+    """How often one person's records differ in a trait, and how often strangers usually agree."""
+
+    error_rate: float
+    usual_chance: float
+
+
+TRAITS = {
+    "sex": Trait(0.001, 0.55),
+    "birth_year": Trait(0.001, 0.02),
+    "sport": Trait(0.005, 0.06),
+    "noc": Trait(0.02, 0.03),
+    "height": Trait(0.005, 0.03),
+    "weight": Trait(0.02, 0.03),
 }
+# The usual chance counts as this many pairs of ids, so it matters only in very small tables.
+_PRIOR_PAIRS = 1000
 
 # Namesakes are compared within each of these blocks, so no single differing trait hides a match.
 # The last and narrowest block keeps the bearers of very common names out of each other's way.
@@ -113,11 +126,17 @@ def _shared_names(careers: DataFrame) -> DataFrame:
 
 
 def _chance_rates(careers: DataFrame) -> dict[str, float]:
-    """For each trait, how often two different ids agree in it, smoothed to stay inside (0, 1)."""
-    count = F.col("row_count").cast("double")
-    rate = (F.sum(count * (count - 1)) + 1) / (F.sum(count) * (F.sum(count) - 1) + 2)
-    traits = category_counts(careers, list(TRAIT_ERROR_RATES)).groupBy("column_name")
-    return dict(traits.agg(rate).collect())
+    """For each trait that has values, how often two different ids agree in it."""
+    ids = F.col("row_count").cast("double")
+    pairs = (
+        category_counts(careers, list(TRAITS))
+        .groupBy("column_name")
+        .agg(F.sum(ids * (ids - 1)), F.sum(ids) * (F.sum(ids) - 1))
+    )
+    return {
+        name: (agreeing + _PRIOR_PAIRS * TRAITS[name].usual_chance) / (total + _PRIOR_PAIRS)
+        for name, agreeing, total in pairs.collect()
+    }
 
 
 def _successive_careers(namesakes: DataFrame) -> DataFrame:
@@ -126,7 +145,7 @@ def _successive_careers(namesakes: DataFrame) -> DataFrame:
     Careers that begin in the same year cannot be told apart by that block and are left to the
     others. Hence a window holds one row per year, however many people share a name.
     """
-    career = F.struct("athlete_id", "bearers", "first_year", "last_year", *TRAIT_ERROR_RATES)
+    career = F.struct("athlete_id", "bearers", "first_year", "last_year", *TRAITS)
     blocks = F.array(*(F.xxhash64(F.lit(number), *block) for number, block in enumerate(_BLOCKS)))
     debuts = (
         namesakes.withColumn("block", F.explode(blocks))
@@ -141,8 +160,8 @@ def _successive_careers(namesakes: DataFrame) -> DataFrame:
 def _odds_of_same_person(chance_rates: dict[str, float]) -> Column:
     odds = SECOND_ID_ODDS / (F.col("later.bearers") - 1)
     for trait, chance in sorted(chance_rates.items()):
-        error = TRAIT_ERROR_RATES[trait]
+        error = TRAITS[trait].error_rate
         agree = F.col(f"earlier.{trait}") == F.col(f"later.{trait}")
-        evidence = F.when(agree, (1 - error) / chance).when(~agree, error / (1 - chance))
-        odds *= evidence.otherwise(1.0)
+        support, doubt = (1 - error) / chance, error / max(1 - chance, error)
+        odds *= F.when(agree, support).when(~agree, doubt).otherwise(1.0)
     return odds

@@ -10,6 +10,8 @@ from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 
+from podiumprep.operators.joins import union_labelled
+from podiumprep.operators.quality import control_totals
 from podiumprep.operators.sizing import materialize
 from podiumprep.plans import integration
 from podiumprep.plans.batch_job import CsvInputs, extract
@@ -85,6 +87,11 @@ class StagedJob:
         commit = log.require_latest()
         return {table: log.read(table, commit) for table in commit.schemas}
 
+    def control_totals(self, stage: str) -> DataFrame:
+        """The rows, gaps and characters in each ``dataset`` that a stage handed on."""
+        totals = {name: control_totals(table) for name, table in self.stored(stage).items()}
+        return union_labelled("dataset", totals)
+
     def result(self) -> DataFrame:
         """The loaded data set, read back."""
         if self.finished_stages() != list(STAGES):

@@ -74,6 +74,12 @@ def test_a_restart_skips_finished_stages_and_needs_only_what_they_stored(job, in
     assert_rows(restarted.result(), FEATURES)
 
 
+def test_control_totals_describe_what_was_extracted(job):
+    job.run_stage("extract")
+    lookups = job.control_totals("extract").where("dataset IN ('noc_regions', 'summer_medals')")
+    assert_rows(lookups, [("noc_regions", 2, 2, 15), ("summer_medals", 1, 1, 25)])
+
+
 def test_a_stop_in_any_stage_loses_and_doubles_nothing(job):
     job = replace(job, retries=0)
     for position, stage in enumerate(STAGES):

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -46,10 +47,14 @@ def test_code_groups_equal_following_every_link(spark, data_dirs, data):
     assert_rows(matching.country_code_groups(spark, data_dirs[data]), expected)
 
 
-def test_second_ids_are_joined_and_namesakes_stay_apart(spark, data_dirs):
+@pytest.mark.parametrize("others", ["small", "empty"])
+def test_second_ids_are_joined_and_namesakes_stay_apart(spark, data_dirs, others):
     def start(athlete_id, name, year, born=1980, **changes):
-        age = float(year - born)
-        return entry(athlete_id=athlete_id, athlete_name=name, games_year=year, age=age, **changes)
+        """Namesakes share all traits unless told otherwise, and differ from everybody else."""
+        kind = ord((name or "?")[0]) % 12
+        traits = {"sport": f"Sport {kind}", "height": 160.0 + kind, "weight": 55.0 + kind}
+        traits |= {"games_year": year, "age": float(year - born + kind), **changes}
+        return entry(athlete_id=athlete_id, athlete_name=name, **traits)
 
     people = {
         -19: [start(-19, "Zoë Ek", 2000), start(-18, "ZOE EK ", 2004), start(-17, "Zoe Ek", 2008)],
@@ -65,7 +70,7 @@ def test_second_ids_are_joined_and_namesakes_stay_apart(spark, data_dirs):
         -6: [start(-6, None, 2004)],
     }
     planted = frame(spark, [row for rows in people.values() for row in rows], ENTRIES)
-    resolved = resolve_people(read_entries(spark, data_dirs["small"]).unionByName(planted))
+    resolved = resolve_people(read_entries(spark, data_dirs[others]).unionByName(planted))
     expected = {(row["athlete_id"], person) for person, rows in people.items() for row in rows}
     assert_rows(resolved.where("athlete_id < 0").select("athlete_id", "person_id"), list(expected))
 

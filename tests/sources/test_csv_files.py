@@ -1,3 +1,5 @@
+"""CSV and JSON files. Their content, malformed or not, is made up for the tests."""
+
 import csv
 import math
 import random

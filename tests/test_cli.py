@@ -1,3 +1,5 @@
+"""Every command, run on a few entries and broken lines that are made up for the tests."""
+
 import pyarrow.parquet as pq
 import pytest
 
