@@ -98,7 +98,14 @@ def test_body_types_are_compact_and_settled(spark, data_dirs):
 
 @pytest.mark.parametrize(
     "values",
-    [[], [1.0], [1.0, 2.0, 3.0], [0.0, 1e-3, 1.0, 1e3, 1e6, 1e9], [*map(float, range(7)), 1e9]],
+    [
+        [],
+        [1.0],
+        [1.0, 2.0, 3.0],
+        [0.0, 1e-3, 1.0, 1e3, 1e6, 1e9],
+        [0.0, 1e-30, 2e-30, 3e-30, 1.0, 2.0, 3.0],
+        [*map(float, range(7)), 1e9],
+    ],
     ids=len,
 )
 def test_no_cluster_is_left_empty(spark, values):

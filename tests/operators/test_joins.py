@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from podiumprep.operators.joins import combine_first, join_lookup
-from tests.support import assert_rows, frame, physical_plan
+from tests.support import assert_rows, equal_rows, frame, physical_plan
 
 ROWS = [(1, "hot")] * 20 + [(2, "cold"), (3, "absent")] + [(4, None)] * 8
 LOOKUP = [("hot", "H"), ("cold", "C"), (None, "N"), ("unused", "U")]
@@ -35,8 +35,9 @@ def test_a_small_lookup_spares_the_rows_a_shuffle(spark):
 
 
 def test_copies_of_one_row_are_spread_over_the_tasks_of_a_shuffle_join(spark, nothing_is_small):
-    rows = spark.range(6400, numPartitions=32).select((F.col("id") * 0).alias("id"))
+    rows = equal_rows(spark, 6400, "id")
     joined = join_lookup(rows, spark.range(50).withColumn("v", F.col("id") + 1), ["id"])
+    assert "SortMergeJoin" in physical_plan(joined)
     loads = joined.groupBy(F.spark_partition_id()).agg(F.sum("v")).collect()
     assert sum(load for _, load in loads) == 6400
     assert max(load for _, load in loads) < 3200

@@ -6,7 +6,7 @@ import pytest
 
 from podiumprep.operators.components import label_components
 from podiumprep.operators.fuzzy import nearest_match
-from tests.brute_force import components, nearest
+from tests.brute_force import components, edit_distance, nearest
 from tests.support import assert_rows, frame
 
 
@@ -37,6 +37,20 @@ def test_no_match_within_the_distance_is_missed(spark, max_distance):
     assert_rows(found, [(text, *nearest(text, candidates, max_distance)) for text in texts])
 
 
+def test_every_placement_of_three_edits_is_found(spark):
+    candidate = "abcdefghi"
+    texts = {candidate}
+    for _ in range(3):
+        texts |= {
+            text[:at] + inserted + text[at + removed :]
+            for text in texts
+            for at in range(len(text) + 1)
+            for inserted, removed in (("z", 0), ("", 1), ("z", 1))
+        }
+    found = nearest_match(column_of(spark, texts), column_of(spark, [candidate]), 3)
+    assert_rows(found, [(text, candidate, edit_distance(text, candidate)) for text in texts])
+
+
 def labelled(spark, nodes, links):
     edges = frame(spark, links, "a int, b int")
     return label_components(column_of(spark, nodes, "node int"), "node", edges, "least")

@@ -7,7 +7,7 @@ from podiumprep.operators.ordering import number_rows, running_total
 from podiumprep.operators.ranking import first_per_key, greatest_rows, top_k, top_k_per_group
 from podiumprep.operators.sizing import materialize
 from podiumprep.session import temporary_settings
-from tests.support import assert_rows, frame, physical_plan
+from tests.support import assert_rows, equal_rows, frame, physical_plan
 
 SCORES = "name string, score int"
 
@@ -20,9 +20,9 @@ def test_rows_are_numbered_without_gaps_and_with_missing_values_last(spark, at_a
 
 
 def test_a_value_that_fills_the_table_is_still_sorted_by_several_tasks(spark, nothing_is_small):
-    same_year = spark.range(4000, numPartitions=16).select((F.col("id") * 0).alias("year"))
+    same_year = equal_rows(spark, 4000, "year")
     slices = number_rows(same_year, ascending(["year"])).groupBy(F.spark_partition_id()).count()
-    assert max(size for _, size in slices.collect()) < 4000
+    assert max(size for _, size in slices.collect()) < 2000
 
 
 def test_running_totals_restart_in_each_group_and_carry_across_slices(spark, at_any_size):

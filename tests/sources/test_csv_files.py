@@ -133,6 +133,15 @@ def test_json_keeps_types_gaps_and_text(spark, tmp_path):
     assert_rows(stored, [*rows, (3, "7", None)])
 
 
+def test_json_that_lost_a_value_is_an_error(spark, tmp_path, monkeypatch):
+    def lossy_write(table, path):
+        table.drop("height").write.json(path)
+
+    monkeypatch.setattr("podiumprep.sources.json_files.write_json", lossy_write)
+    with pytest.raises(RuntimeError, match="height"):
+        write_json_checked(frame(spark, hostile_rows(3), SCHEMA), str(tmp_path / "out"))
+
+
 def test_malformed_json_is_an_error(spark, tmp_path):
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         read_json(spark, saved(tmp_path / "in.json", '{"id": 1, "name'), SCHEMA).collect()

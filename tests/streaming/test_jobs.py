@@ -1,6 +1,7 @@
 """Each job gets late and repeated messages, a restart, and a batch replayed after a crash."""
 
 import math
+import os
 from datetime import date, timedelta
 from functools import partial
 
@@ -28,9 +29,11 @@ class Feed:
         self.inbox.mkdir()
 
     def run(self, job, *batches):
+        """Deliver one file per batch, dated a second apart so that they are read in order."""
         for rows in batches:
             path = self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet"
             pq.write_table(arrow_table(rows, job.input_schema), path)
+            os.utime(path, (int(path.stem),) * 2)
         arrivals = read_inbox(job.spark, str(self.inbox), job.input_schema, files_per_batch=1)
         job.catch_up(arrivals, partitions=3)
         return job.result()
@@ -131,7 +134,7 @@ def test_a_crash_between_totals_and_versions_counts_nothing_twice(spark, feed, l
 def test_every_delivered_line_is_stored_once(spark, feed):
     header, line = ",".join(ENTRY_COLUMNS), "1,Ana,F,20,NA,60,T,AAA,G,2016,Summer,C,S,E,NA"
     text = f'{header}\r{line}\r{line}\r2,"a made-up line, cut off'
-    before, after = [[(1, "a.csv", text)], [(2, "b.csv", header)]], [[(3, "a.csv", text)]]
+    before, after = [[(2, "b.csv", header)], [(1, "a.csv", text)]], [[(3, "a.csv", text)]]
     result = feed.run_with_crash(partial(FileIngest, spark), before, after)
     assert_rows(result, [(1, 2, 1), (2, 0, 0), (3, 2, 1)])
 

@@ -63,6 +63,11 @@ def frame(spark, rows, schema):
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def equal_rows(spark, count, name):
+    """Zeros in many partitions, computed so that Spark cannot fold them into a constant."""
+    return spark.range(count, numPartitions=32).selectExpr(f"id DIV {count} AS {name}")
+
+
 def tables(spark, **rows):
     """All input tables as DataFrames, empty unless rows are given."""
     return {name: frame(spark, rows.get(name, []), schema) for name, schema in TABLES.items()}
