@@ -9,12 +9,24 @@ from pyspark.sql import functions as F
 SQUARE_CENTIMETRES_PER_SQUARE_METRE = 10_000
 SECONDS_PER_DAY = 86_400
 
+_RELIABLE_DECIMALS = 9
+
 
 def round_half_even(value: Column) -> Column:
     """The nearest whole number, halves going to the even one: 170.5 gives 170."""
     return F.rint(value)
 
 
+def denoised(mean: Column) -> Column:
+    """A mean without its last digits, which vary with the order of summing and must not decide."""
+    return F.round(mean, _RELIABLE_DECIMALS)
+
+
+def round_mean(mean: Column) -> Column:
+    """:func:`round_half_even` for a mean, giving the same result however the rows were split."""
+    return round_half_even(denoised(mean))
+
+
 def row_total(*names: str) -> Column:
     """The sum of several columns, null if any of them is."""
     return reduce(add, map(F.col, names))

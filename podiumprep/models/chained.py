@@ -19,6 +19,8 @@ from podiumprep.schemas import BODY_MEASURES, SEXES
 
 ITERATIONS = 10
 
+# Predictors that are closer than this differ only by floating-point error.
+_LEAST_SPREAD = 1e-9
 _PREDICTOR = {"height": "weight", "weight": "height"}
 
 
@@ -148,7 +150,8 @@ def _training_points(patterns: dict[str, Row], target: str, stand_in: _Line) ->
 
 def _fit(parts: list[_Points]) -> _Line | None:
     """The least-squares line through all parts, or ``None`` if the predictor does not vary."""
-    if len({extreme for part in parts for extreme in part.extremes_x}) < 2:
+    extremes = [extreme for part in parts for extreme in part.extremes_x]
+    if not extremes or max(extremes) - min(extremes) < _LEAST_SPREAD:
         return None
     count = sum(part.count for part in parts)
     mean_x = sum(part.count * part.mean_x for part in parts) / count
@@ -158,4 +161,4 @@ def _fit(parts: list[_Points]) -> _Line | None:
         part.count * (part.covariance + (part.mean_x - mean_x) * (part.mean_y - mean_y))
         for part in parts
     )
-    return _Line(mean_y - joint / spread * mean_x, joint / spread) if spread else None
+    return _Line(mean_y - joint / spread * mean_x, joint / spread)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from podiumprep.functions.columns import as_rows
 from podiumprep.functions.missing import nan_to_null, without_nan
-from podiumprep.functions.numeric import round_half_even
+from podiumprep.functions.numeric import round_mean
 from podiumprep.operators.distribution import Distribution
 from podiumprep.operators.joins import join_lookup
 from podiumprep.operators.sizing import Sized, materialize
@@ -24,7 +24,7 @@ def fill_where(frame: DataFrame, column: str, value: object, condition: Column)
 
 def fill_with_mean(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill each column's gaps with its rounded mean. A column without values keeps its gaps."""
-    means = frame.agg(*(round_half_even(F.avg(without_nan(name))) for name in columns)).first()
+    means = frame.agg(*(round_mean(F.avg(without_nan(name))) for name in columns)).first()
     return _filled(frame, dict(zip(columns, means)))
 
 
@@ -153,10 +153,10 @@ def _level_aggregates(name: str, level: Column) -> list[Column]:
     mean = F.try_divide(F.sum(total), F.sum(count))
 
     filled_gaps = F.when(F.col("fillable") & (count > 0), F.col("row_count") - count).otherwise(0)
-    filled_total = total + filled_gaps * round_half_even(F.try_divide(total, count))
+    filled_total = total + filled_gaps * round_mean(F.try_divide(total, count))
     mean_after_filling = F.try_divide(F.sum(filled_total), F.sum(count + filled_gaps))
 
-    fill = round_half_even(F.when(level == PARENT, mean_after_filling).otherwise(mean))
+    fill = round_mean(F.when(level == PARENT, mean_after_filling).otherwise(mean))
     return [
         F.sum(count).alias(f"{name}_count"),
         mean.alias(f"{name}_mean"),

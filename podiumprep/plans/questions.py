@@ -6,6 +6,7 @@ They count entries, not people: a squad's medal counts once per member, and name
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from podiumprep.functions.numeric import denoised
 from podiumprep.operators.joins import join_lookup, union_labelled
 from podiumprep.operators.ranking import greatest_rows, top_k
 from podiumprep.operators.sizing import materialize
@@ -74,7 +75,7 @@ def answer_all(
 def rank_by(rows: DataFrame, label: str, score: Column, name: str, places: int) -> DataFrame:
     """The non-null labels with the highest aggregate score; ties go to the lesser label."""
     scores = rows.groupBy(label).agg(score.alias(name)).dropna()
-    return top_k(scores, [F.desc(name), F.asc(label)], places)
+    return top_k(scores, [denoised(F.col(name)).desc(), F.asc(label)], places)
 
 
 def _medal_leaders_in_largest_sport(cleaned: DataFrame, label: str, places: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podiumprep.functions.missing import nan_to_null
-from podiumprep.functions.numeric import round_half_even
+from podiumprep.functions.numeric import round_mean
 from podiumprep.functions.text import respelt
 from podiumprep.operators.joins import join_lookup
 from podiumprep.operators.sizing import materialize
@@ -27,7 +27,7 @@ def fill_from_own_entries(entries: DataFrame) -> DataFrame:
     entries = nan_to_null(entries)
     partly_known = [F.count(name).between(1, F.count("*") - 1) for name in MEASURES]
     athletes = entries.groupBy("athlete_id").agg(
-        round_half_even(F.avg(F.col("games_year") - F.col("age"))).alias("_born"),
+        round_mean(F.avg(F.col("games_year") - F.col("age"))).alias("_born"),
         F.avg("height").alias("_height"),
         F.avg("weight").alias("_weight"),
         F.greatest(*partly_known).alias("helps"),

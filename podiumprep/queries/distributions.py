@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podiumprep.functions.columns import as_rows
-from podiumprep.functions.numeric import round_half_even
+from podiumprep.functions.numeric import round_mean
 from podiumprep.operators import density, histograms, pairwise
 from podiumprep.operators.distribution import QUARTILES, Distribution, stack_measures
 from podiumprep.operators.joins import join_lookup, union_labelled
@@ -70,7 +70,7 @@ def kernel_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_mean_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density curves of the sports' rounded mean heights and weights; each sport counts once."""
     by_sport = _fillable_entries(spark, data_dir).groupBy("sex", "sport")
-    means = by_sport.agg(*(round_half_even(F.avg(name)).alias(name) for name in BODY_MEASURES))
+    means = by_sport.agg(*(round_mean(F.avg(name)).alias(name) for name in BODY_MEASURES))
     curves = density.kernel_density(Distribution.of(means, BODY_MEASURES, ["sex"]))
     return _zero_below(curves, "density", LEAST_DENSITY)
 

@@ -58,7 +58,7 @@ def column_mean(spark: SparkSession, data_dir: str) -> DataFrame:
             "scope": scope,
             "observed_count": F.count(value),
             "mean_value": F.avg(value),
-            "rounded_mean": numeric.round_half_even(F.avg(value)),
+            "rounded_mean": numeric.round_mean(F.avg(value)),
         }
 
     summaries = as_rows(summary(measure, scope) for measure in MEASURES for scope in scopes)

@@ -137,3 +137,11 @@ def test_a_constant_predictor_leaves_the_group_fill(spark):
     rows = [entry(height=160.0), entry(height=171.0), entry(height=None)]
     entries = frame(spark, rows, ENTRIES)
     assert_rows(impute_chained(entries, fit_fills(entries)).select("height"), [(166.0,)])
+
+
+def test_floating_point_error_does_not_pass_for_a_varying_predictor(spark):
+    complete = [entry(height=height, weight=60.1) for height in [160.0, 170.0, 183.0] * 1111]
+    entries = frame(spark, [*complete, entry(height=190.0, weight=None)], ENTRIES)
+    entries = entries.unionByName(frame(spark, [entry(height=None, weight=60.1)], ENTRIES))
+    completed = impute_chained(entries, fit_fills(entries)).select("height", "weight")
+    assert_rows(completed, [(190.0, 60.1), (171.0, 60.1)])

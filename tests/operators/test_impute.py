@@ -1,4 +1,5 @@
 import math
+from itertools import permutations
 from statistics import fmean
 
 from hypothesis import given, settings
@@ -29,8 +30,8 @@ WORKED_EXAMPLE = [
 ]
 
 
-def fitted(spark, rows):
-    table = frame(spark, [row[:3] for row in rows], SCHEMA)
+def fitted(spark, rows, partitions=8):
+    table = frame(spark, [row[:3] for row in rows], SCHEMA).coalesce(partitions)
     return table, MeanFills.fit(table, ["height"], "sex", "sport")
 
 
@@ -82,6 +83,13 @@ def test_the_column_mean_is_rounded_to_even_and_an_empty_column_stays_empty(spar
     assert_rows(fill_with_mean(table, ["age", "none"]), [(24.0, None), (25.0, None), (24.0, None)])
 
 
+def test_a_mean_of_exactly_a_half_rounds_the_same_in_any_order_of_summing(spark):
+    orders = list(permutations([70.2, 70.4, 70.9]))
+    assert len({a + b + c for a, b, c in orders}) > 1
+    _, fills = fitted(spark, [("F", str(order), value) for order in orders for value in order], 1)
+    assert_rows(fills.table.frame.select("height_fill").distinct(), [(70.0,)])
+
+
 def test_fill_where_leaves_other_rows_and_present_values_alone(spark):
     table = frame(spark, [("M", "A", None), ("M", "A", 0.0), (None, "A", None)], SCHEMA)
     filled = fill_where(table, "height", 180, F.col("sex") == "M")

@@ -5,7 +5,7 @@ import math
 from podiumprep.plans import questions
 from podiumprep.plans.preparation import Options, Preparation
 from podiumprep.plans.validation import ACCEPTED, QUARANTINE, split_entries
-from tests.support import assert_rows, entry, tables, tally
+from tests.support import assert_rows, entry, frame, tables, tally
 
 REGIONS = [
     ("AAA", "Aland", None),
@@ -73,6 +73,14 @@ def test_the_yearly_ranking_counts_entries_not_medals(spark):
     assert_rows(questions.teams_in_year(preparation.features), [(1, "Aland", 3)])
 
 
+def test_equal_means_rank_by_name_however_many_rows_were_summed(spark):
+    sports = "ABCDEFGHIJKLMNOP"
+    rows = [(sport, 23.1) for size, sport in enumerate(sports, start=1) for _ in range(7 * size)]
+    ranking = questions.sports_by_bmi(frame(spark, rows, "sport string, bmi double"))
+    assert ranking.select("avg_bmi").distinct().count() > 1
+    assert_rows(ranking.drop("avg_bmi"), list(enumerate(sports, start=1)))
+
+
 def test_sports_tied_for_most_named_entries_are_pooled(spark):
     entries = [
         entry(athlete_id=number, sport=sport, athlete_name=name, medal="Gold")
