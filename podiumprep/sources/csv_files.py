@@ -39,7 +39,9 @@ def read_csv(
     Each file is read by one task, except those so large that they would hold up the job. Without
     a schema no file is split, and types are inferred in an extra pass.
     """
-    options = {**_DIALECT, "nullValue": null_token, "emptyValue": null_token, "mode": "FAILFAST"}
+    # Spark knows "NaN" anyway; "nan" is how NumPy and DuckDB write it.
+    gaps = {"nullValue": null_token, "emptyValue": null_token, "nanValue": "nan"}
+    options = {**_DIALECT, **gaps, "mode": "FAILFAST"}
     if schema is None:
         return nan_to_null(_reader(spark, options).csv(path, inferSchema=True))
 

@@ -52,6 +52,11 @@ def test_dialects_and_null_tokens(spark, tmp_path, ending):
     assert_rows(table, expected)
 
 
+def test_nan_is_a_gap_in_a_number_and_a_value_in_a_text(spark, tmp_path):
+    path = saved(tmp_path / "in.csv", "id,name,height\n1,nan,nan\n2,NaN,NaN\n")
+    assert_rows(read_csv(spark, path, SCHEMA), [(1, "nan", None), (2, "NaN", None)])
+
+
 def test_columns_are_found_by_header_or_alias_and_others_follow_as_text(spark, tmp_path):
     path = saved(tmp_path / "in.csv", "Height,bib.no,Athlete,ID\n170,007,Ana,1\n")
     table = read_csv(spark, path, SCHEMA, aliases={"athlete": "name", "bib.no": "id"})
