@@ -85,6 +85,9 @@ def _read_balanced(
             parsed = F.from_csv("record", schema.toDDL(), options).alias("fields")
             split[file] = records.select(parsed).select("fields.*")
 
+    # Spark names a blank header like "_c0", but its header check sees the null token there.
+    headers = [re.sub(r"^_c\d+$", options["nullValue"], name) for name in schema.names]
+    schema = StructType([StructField(name, field.dataType) for name, field in zip(headers, schema)])
     unsplit = _reader(spark, options).csv(path, schema)
     if split:
         files = {str(Location(spark, unquote(uri))) for uri in unsplit.inputFiles()}

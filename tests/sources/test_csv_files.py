@@ -64,6 +64,11 @@ def test_columns_are_found_by_header_or_alias_and_others_follow_as_text(spark, t
     assert_rows(table, [(1, "Ana", 170.0, "007")])
 
 
+def test_a_column_without_a_header_passes_through(spark, tmp_path):
+    table = read_csv(spark, saved(tmp_path / "in.csv", ",id,name,height\n0,1,Ana,2\n"), SCHEMA)
+    assert_rows(table, [(1, "Ana", 2.0, "0")])
+
+
 def test_types_are_inferred_without_a_schema(spark, tmp_path):
     table = read_csv(spark, saved(tmp_path / "in.csv", "id,name,height\n1,Ana,NA\n2,None,1.5\n"))
     assert table.dtypes == [("id", "int"), ("name", "string"), ("height", "double")]
