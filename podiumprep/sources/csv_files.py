@@ -4,6 +4,7 @@ Quotes inside a field are doubled, a backslash is ordinary text, and nothing is
 defaults differ on all three points.
 """
 
+import re
 from collections.abc import Mapping
 from functools import reduce
 from urllib.parse import unquote
