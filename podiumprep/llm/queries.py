@@ -1,7 +1,7 @@
 """Reports on a whole corpus, each a function of a session and a folder of Parquet tables.
 
-They return one row per document. Texts and lists appear as SHA-256 digests, so that two runs or
-two copies of a corpus can be compared without moving text.
+Texts and lists appear as SHA-256 digests, so that two runs or two copies of a corpus can be
+compared without moving text.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,8 +9,19 @@ from pyspark.sql import functions as F
 
 from podiumprep.llm.decontamination import find_contamination
 from podiumprep.llm.documents import text_bytes
+from podiumprep.llm.line_dedup import dedupe_lines
+from podiumprep.llm.mixing import mix_sources, smoothed_weights
 from podiumprep.llm.near_dedup import MinHash, near_duplicate_groups
+from podiumprep.llm.quality import assess_quality
 from podiumprep.llm.repeats import remove_repeats
+from podiumprep.llm.secrets import (
+    BASE_KINDS,
+    GuessModel,
+    SecretScanner,
+    find_secrets,
+    frequent_words,
+)
+from podiumprep.llm.toxicity import fit_toxicity, score_toxicity
 from podiumprep.sources.tables import table_path
 
 
@@ -37,6 +48,53 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, with the corpus's own words counted as easy to guess."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
+
+    def listed(secrets: Column | str) -> Column:
+        spans = F.transform(secrets, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(spans, ",")
+
+    docs = read(spark, data_dir)
+    return find_secrets(docs, SecretScanner(GuessModel(frequent_words(docs)))).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        _digest(listed(of_kind(*BASE_KINDS))).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )
+
+
+def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training order of all pieces of text, when small sources are given more weight."""
+    docs = read(spark, data_dir).select("doc_id", "source", "text")
+    return mix_sources(docs, smoothed_weights(docs)).drop("text")
+
+
+def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when long lines held by five or more stay only in the last."""
+    return dedupe_lines(read(spark, data_dir)).select(
+        "doc_id", "n_lines", "n_dropped", _digest(text_bytes()).alias("kept_sha256")
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned without the quarter of the labels that is held out."""
+    docs, labels = read(spark, data_dir), read(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        "predicted",
+        F.array_join("terms", ",").alias("terms"),
+        F.get("neighbours", 0).doc_id.alias("nearest_example"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document belong to benchmark passages, and of which items."""
     return find_contamination(read(spark, data_dir), read(spark, data_dir, "benchmark")).select(
@@ -49,5 +107,12 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether they are usual for its language and source."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    verdicts = assess_quality(read(spark, data_dir))
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
 def _digest(value: Column | str) -> Column:
     return F.sha2(value, 256)
