@@ -4,101 +4,143 @@ Quotes inside a field are doubled, a backslash is ordinary text, and nothing is
 defaults differ on all three points.
 """
 
-import re
-from collections.abc import Mapping
-from functools import reduce
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType
 
 from podiumprep.functions.columns import named
 from podiumprep.functions.missing import nan_to_null
+from podiumprep.session import concurrently
+from podiumprep.sources.csv_headers import Header, read_header
 from podiumprep.sources.large_csv import oversized_files, read_records
-from podiumprep.sources.storage import Location, require_replaceable
+from podiumprep.sources.storage import Location, replacing
 
 NULL_TOKEN = "NA"
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_STRICT = {**_DIALECT, "mode": "FAILFAST"}
+_HEADER_NOTE = "csv_header"
 
 
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | None = None,
-    null_token: str = NULL_TOKEN,
+    null_tokens: Sequence[str] = (NULL_TOKEN,),
     aliases: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read a file or folder with LF, CRLF or CR endings, with or without a byte order mark.
 
-    Empty fields, ``null_token`` and NaN become null. The columns of ``schema`` are found by their
-    header, in any order and case, or through ``aliases`` from lower-case headers to names. Further
-    columns follow as text. A missing column or a malformed record is an error. Inside a field,
-    the file's own line ending reads as LF.
+    Empty fields, the ``null_tokens`` and NaN in numbers become null; all other text is kept, line
+    breaks included. The columns of ``schema`` are found by their header, in any order and case, or
+    through ``aliases`` from headers to names. Further columns follow as text. A whole number may
+    be written like ``3.0``. A missing column, a malformed record or number, and files with
+    different headers are errors. Without a schema, types are inferred in an extra pass.
 
-    Each file is read by one task, except those so large that they would hold up the job. Without
-    a schema no file is split, and types are inferred in an extra pass.
+    Each file is read by one task, except those so large that they would hold up the job.
     """
-    # Spark knows "NaN" anyway; "nan" is how NumPy and DuckDB write it.
-    gaps = {"nullValue": null_token, "emptyValue": null_token, "nanValue": "nan"}
-    options = {**_DIALECT, **gaps, "mode": "FAILFAST"}
-    if schema is None:
-        return nan_to_null(_reader(spark, options).csv(path, inferSchema=True))
-
-    headers = _reader(spark, options).csv(path).columns
-    names = _column_names(headers, schema, aliases or {})
-    if absent := [name for name in schema.names if name not in names]:
+    headers = _headers_by_file(spark, path)
+    found = next((header.names for header in headers.values()), ())
+    declared = schema.names if schema else []
+    names = _column_names(found, declared, aliases or {})
+    if absent := [name for name in declared if name not in names]:
         raise ValueError(f"{path} lacks the columns {absent}")
-    types = [schema[name].dataType if name in schema.names else StringType() for name in names]
-    rows = _read_balanced(spark, path, StructType(list(map(StructField, headers, types))), options)
-    declared_first = dict.fromkeys([*schema.names, *names])
-    return nan_to_null(rows.toDF(*names).select(*map(named, declared_first)))
+
+    texts = _read_as_text(spark, headers, len(names)).replace(["", *null_tokens], None).toDF(*names)
+    types = {field.name: field.dataType for field in schema} if schema else _inferred_types(texts)
+    parsed = {name: _parsed(name, kind) for name, kind in types.items() if kind != StringType()}
+    notes = {name: {_HEADER_NOTE: header or name} for name, header in zip(names, found)}
+    declared_first = dict.fromkeys([*declared, *names])
+    return nan_to_null(texts.withColumns(parsed)).select(
+        *(named(name).alias(name, metadata=notes[name]) for name in declared_first)
+    )
+
+
+def input_headers(frame: DataFrame) -> dict[str, str]:
+    """The header under which :func:`read_csv` found each column. Parquet keeps this note."""
+    return {field.name: field.metadata.get(_HEADER_NOTE, field.name) for field in frame.schema}
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Export a folder of headed UTF-8 files, with gaps as empty fields.
 
-    An earlier export at ``path`` is replaced. A folder with any other content is refused.
+    An earlier export at ``path`` is replaced once the new one is complete. A folder with any other
+    content is refused.
     """
-    require_replaceable(frame.sparkSession, path)
-    nan_to_null(frame).write.options(**_DIALECT).csv(path, header=True, mode="overwrite")
+    with replacing(frame.sparkSession, path) as draft:
+        nan_to_null(frame).write.options(**_DIALECT).csv(draft, header=True, lineSep="\n")
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what :func:`write_csv` wrote. Only empty fields are gaps; ``NA`` stays text."""
-    return _reader(spark, _DIALECT).csv(path, schema, mode="FAILFAST")
-
-
-def _reader(spark: SparkSession, options: Mapping[str, str]) -> DataFrameReader:
-    """A reader that allows line breaks in fields and checks the header of every file."""
-    return spark.read.options(**options, header=True, multiLine=True, enforceSchema=False)
-
-
-def _read_balanced(
-    spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str]
-) -> DataFrame:
-    """Read oversized files on many tasks where that is possible, and the others on one each."""
-    split = {}
-    for file in oversized_files(spark, path):
-        header_agrees = _reader(spark, options).csv(file).columns == schema.names
-        if header_agrees and (records := read_records(spark, file)) is not None:
-            parsed = F.from_csv("record", schema.toDDL(), options).alias("fields")
-            split[file] = records.select(parsed).select("fields.*")
-
-    # Spark names a blank header like "_c0", but its header check sees the null token there.
-    headers = [re.sub(r"^_c\d+$", options["nullValue"], name) for name in schema.names]
-    schema = StructType([StructField(name, field.dataType) for name, field in zip(headers, schema)])
-    unsplit = _reader(spark, options).csv(path, schema)
-    if split:
-        files = {str(Location(spark, unquote(uri))) for uri in unsplit.inputFiles()}
-        unsplit = _reader(spark, options).csv(sorted(files - set(split)), schema)
-    return reduce(DataFrame.union, split.values(), unsplit)
-
-
-def _column_names(headers: list[str], schema: StructType, aliases: Mapping[str, str]) -> list[str]:
-    """The declared name of each header that has one. An alias yields to the name itself."""
-    declared = {name.lower(): name for name in schema.names}
-    unmatched = declared.keys() - {header.lower() for header in headers}
-    declared |= {alias: name for alias, name in aliases.items() if name.lower() in unmatched}
-    return [declared.get(header.lower(), header) for header in headers]
+    return _reader(spark, "\n").csv(path, schema, enforceSchema=False)
+
+
+def _reader(spark: SparkSession, ending: str) -> DataFrameReader:
+    """Left to detect the ending, Spark would also turn it into LF inside fields."""
+    return spark.read.options(**_STRICT, header=True, multiLine=True, lineSep=ending)
+
+
+def _headers_by_file(spark: SparkSession, path: str) -> dict[Location, Header]:
+    """Only the first bytes of each file are read for this."""
+    folder = Location(spark, path)
+    files = [folder.at(unquote(uri)) for uri in sorted(spark.read.text(path).inputFiles())]
+    found = concurrently(spark, *(partial(read_header, file) for file in files))
+    headers = {file: header for file, header in zip(files, found) if header}
+    if len(kinds := {header.names: str(file) for file, header in headers.items()}) > 1:
+        raise ValueError(f"One file's header does not conform to another's: {kinds}")
+    return headers
+
+
+def _read_as_text(spark: SparkSession, headers: Mapping[Location, Header], width: int) -> DataFrame:
+    """Read oversized files on many tasks where that is possible, and the others by line ending."""
+    schema = StructType([StructField(f"field_{index}", StringType()) for index in range(width)])
+    oversized = oversized_files(spark, list(headers))
+    parts, whole = [], defaultdict(list)
+    for file, header in headers.items():
+        records = read_records(spark, file, header) if file in oversized else None
+        if records is None:
+            whole[header.ending].append(file.as_pattern())
+        else:
+            fields = F.from_csv("record", schema.toDDL(), _STRICT).alias("fields")
+            parts.append(records.select(fields).select("fields.*"))
+    parts += [_reader(spark, ending).csv(files, schema) for ending, files in whole.items()]
+    return reduce(DataFrame.union, parts or [spark.range(0).select()])
+
+
+def _column_names(
+    headers: Sequence[str], declared: Sequence[str], aliases: Mapping[str, str]
+) -> list[str]:
+    """A name for each header. An alias yields to the name itself; blanks and twins get numbers."""
+    times = Counter(header.lower() for header in headers)
+    known = {alias.lower(): name for alias, name in aliases.items() if name in declared}
+    known = {alias: name for alias, name in known.items() if not times[name.lower()]}
+    known |= {name.lower(): name for name in declared}
+    return [
+        known.get(header.lower(), header)
+        if header and times[header.lower()] == 1
+        else f"{header or '_c'}{index}"
+        for index, header in enumerate(headers)
+    ]
+
+
+def _parsed(name: str, data_type: DataType) -> Column:
+    text = plain = named(name)
+    if isinstance(data_type, IntegralType):
+        plain = F.when(text.contains("."), F.regexp_replace(text, r"\.0*$", "")).otherwise(text)
+    message = F.concat(F.lit(f"[MALFORMED_RECORD] {name} is no {data_type.simpleString()}: "), text)
+    return F.coalesce(plain.try_cast(data_type), F.when(text.isNotNull(), F.raise_error(message)))
+
+
+def _inferred_types(texts: DataFrame) -> dict[str, DataType]:
+    """For each column of numbers, the narrowest type that holds all of them."""
+    widest_first = [DataType.fromDDL(name) for name in ("double", "bigint", "int")]
+    trials = [(name, kind) for name in texts.columns for kind in widest_first]
+    counts = [(F.count(named(name).try_cast(kind)), F.count(named(name))) for name, kind in trials]
+    fits = texts.select(*((read == given) & (given > 0) for read, given in counts)).first()
+    return {name: kind for (name, kind), fit in zip(trials, fits or ()) if fit}

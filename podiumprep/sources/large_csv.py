@@ -5,16 +5,18 @@ in the middle cannot tell whether it is inside quotes. Counting quotes tells: a
 a field exactly if an odd number of them precede it.
 """
 
-import re
+import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podiumprep.functions.columns import ascending
 from podiumprep.operators.joins import join_lookup
 from podiumprep.operators.ordering import running_total
-from podiumprep.operators.sizing import materialize
-from podiumprep.session import checkpoint, int_setting
+from podiumprep.operators.sizing import Sized, materialize
+from podiumprep.session import checkpoint, concurrently, int_setting
+from podiumprep.sources.csv_headers import Header
 from podiumprep.sources.storage import Location
 
 LARGE_FILE_SETTING = "spark.podiumprep.largeCsvBytes"
@@ -22,66 +24,94 @@ LARGE_FILE_SETTING = "spark.podiumprep.largeCsvBytes"
 # Splitting a file takes about this many times the work of reading it in one piece.
 _SPLIT_COST = 8
 _LEAST_LARGE_BYTES = 1024**3
-_HEADER_BYTES = 64 * 1024
-_STRICT_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_STRICT_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 # Strictly quoted fields, without the two characters that ``from_csv`` takes for an end of input.
 _STRICT_RECORD = rf"\A(?=[^\x00\uffff]*+\z){_STRICT_FIELD}(?:,{_STRICT_FIELD})*+\z"
 
+logger = logging.getLogger(__name__)
 
-def oversized_files(spark: SparkSession, path: str) -> list[str]:
-    """The ``.csv`` files that one task would read more slowly than all cores could split them.
+
+def oversized_files(spark: SparkSession, files: Sequence[Location]) -> list[Location]:
+    """The files that one task would read more slowly than all cores could split them.
 
     Such a file holds several times one core's share of the data, so there are only a few.
     """
-    files = spark.read.load(path, "binaryFile").select("path", "length").coalesce(1)
-    share = (files.agg(F.sum("length")).first()[0] or 0) // spark.sparkContext.defaultParallelism
+    sizes = concurrently(spark, *(file.size for file in files))
+    share = sum(sizes) // spark.sparkContext.defaultParallelism
     limit = int_setting(spark, LARGE_FILE_SETTING, max(_LEAST_LARGE_BYTES, _SPLIT_COST * share))
-    oversized = files.where(F.col("path").endswith(".csv") & (F.col("length") > limit))
-    return [file.path for file in oversized.collect()]
+    return [file for file, size in zip(files, sizes) if size > limit]
 
 
-def read_records(spark: SparkSession, file: str) -> DataFrame | None:
+def read_records(spark: SparkSession, file: Location, header: Header) -> DataFrame | None:
     """The text of each record after the header, as ``record``.
 
-    Returns ``None`` if the file is not strict CSV: a quote in an unquoted field misleads the count.
+    Returns ``None``, with a warning, if the file is compressed or is not strict CSV, since a quote
+    in an unquoted field misleads the count. Finding that out takes one scan and moves no text.
     """
-    text, continued, unfinished = F.col("text"), F.col("continued"), F.col("unfinished")
-    lines = checkpoint(_marked_lines(spark, file))
-    closed = F.concat_ws("", F.when(continued, '"'), text, F.when(unfinished, '"'))
-    opened_fields = F.count_if(unfinished) - F.count_if(continued)
-    if any(lines.agg(F.count_if(~closed.rlike(_STRICT_RECORD)), opened_fields).first()):
+    if file.is_compressed():
+        logger.warning("%s is compressed, so a single task reads all of it", file)
         return None
-
-    fragments = materialize(lines.where(continued | unfinished))
-    in_file_order = ascending(["block", "serial"])
-    numbered = running_total(fragments, [], in_file_order, (~continued).cast("int"), "number")
-    parts = F.sort_array(F.collect_list(F.struct("block", "serial", text)))["text"]
-    joined = numbered.groupBy("number").agg(F.concat_ws("\n", parts).alias("record"))
-    whole = lines.where(~continued & ~unfinished & (text != "")).select(text.alias("record"))
-    return whole.unionByName(joined.drop("number"))
-
-
-def _marked_lines(spark: SparkSession, file: str) -> DataFrame:
-    """Each line but the first, and whether it begins (``continued``) or ends inside quotes."""
-    ending = re.search(rb"\r\n|\n|\r", Location(spark, file).read_bytes(_HEADER_BYTES) + b"\n")
-    lines = spark.read.text(file, lineSep=ending[0].decode()).select(
+    lines = spark.read.text(file.as_pattern(), lineSep=header.ending).select(
         F.col("value").alias("text"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
         F.regexp_count("value", F.lit('"')).alias("quotes"),
     )
-    quotes = F.col("quotes")
-    blocks = materialize(lines.groupBy("block").agg(F.sum(quotes).alias("quotes")))
-    earlier_blocks = running_total(blocks, [], ascending(["block"]), quotes, "total").select(
-        "block", (F.col("total") - quotes).alias("earlier_quotes")
+    blocks = _blocks(lines)
+    if blocks.frame.where("misquoted").isEmpty():
+        marked = checkpoint(_marked_lines(lines, blocks, header))
+        continued, unfinished = F.col("continued"), F.col("unfinished")
+        faults = F.count_if(~_is_strict(continued, unfinished))
+        open_fields = F.count_if(unfinished) - F.count_if(continued)
+        if not any(marked.agg(faults, open_fields).first()):
+            return _joined(marked, header.ending)
+    logger.warning("%s has stray quotes or line breaks, so a single task reads all of it", file)
+    return None
+
+
+def _is_strict(continued: Column, unfinished: Column) -> Column:
+    closed = F.concat_ws("", F.when(continued, '"'), "text", F.when(unfinished, '"'))
+    return closed.rlike(_STRICT_RECORD)
+
+
+def _blocks(lines: DataFrame) -> Sized:
+    """Each block's quotes and lines, and whether a line is wrong both inside and outside quotes."""
+    flips = F.col("quotes") % 2 == 1
+    possible = _is_strict(F.lit(False), flips) | _is_strict(F.lit(True), ~flips)
+    return materialize(
+        lines.groupBy("block").agg(
+            F.sum("quotes").alias("quotes"),
+            F.count("*").alias("lines"),
+            F.bool_or(~possible).alias("misquoted"),
+        )
     )
 
+
+def _marked_lines(lines: DataFrame, blocks: Sized, header: Header) -> DataFrame:
+    """Each line after the header, and whether it begins (``continued``) or ends inside quotes."""
+    for name in ("quotes", "lines"):
+        totals = running_total(blocks, [], ascending(["block"]), F.col(name), "total")
+        before = (F.col("total") - F.col(name)).alias(f"earlier_{name}")
+        blocks = materialize(totals.select("*", before).drop("total", name))
+
     in_block = Window.partitionBy("block").orderBy("serial")
-    quotes_so_far = F.col("earlier_quotes") + F.sum(quotes).over(in_block)
-    marks = {
-        "continued": (quotes_so_far - quotes) % 2 == 1,
-        "unfinished": quotes_so_far % 2 == 1,
-        "is_header": (F.col("block") == 0) & (F.row_number().over(in_block) == 1),
-    }
-    marked = join_lookup(lines, materialize(earlier_blocks), ["block"]).withColumns(marks)
-    return marked.where(~F.col("is_header")).drop("quotes", "earlier_quotes", "is_header")
+    quotes_so_far = F.col("earlier_quotes") + F.sum("quotes").over(in_block)
+    marked = join_lookup(lines, blocks, ["block"]).select(
+        "block",
+        "serial",
+        "text",
+        ((quotes_so_far - F.col("quotes")) % 2 == 1).alias("continued"),
+        (quotes_so_far % 2 == 1).alias("unfinished"),
+        (F.col("earlier_lines") + F.row_number().over(in_block)).alias("line"),
+    )
+    return marked.where(F.col("line") > header.lines).drop("block", "serial")
+
+
+def _joined(lines: DataFrame, ending: str) -> DataFrame:
+    text, continued, unfinished = F.col("text"), F.col("continued"), F.col("unfinished")
+    fragments = materialize(lines.where(continued | unfinished))
+    numbered = running_total(fragments, [], ascending(["line"]), (~continued).cast("int"), "number")
+    parts = F.sort_array(F.collect_list(F.struct("line", text)))["text"]
+    joined = numbered.groupBy("number").agg(F.concat_ws(ending, parts).alias("record"))
+    whole = lines.where(~continued & ~unfinished & (text != "")).select(text.alias("record"))
+    return whole.unionByName(joined.drop("number"))

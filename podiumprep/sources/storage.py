@@ -1,27 +1,49 @@
 """The few file operations that ``DataFrame`` readers and writers do not offer."""
 
+import copy
 import re
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 # What Spark leaves in an output folder: part files, its markers, and their checksums.
 _EXPORT_FILE = re.compile(r"\.?(part-.*|_SUCCESS|_temporary)(\.crc)?")
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+_PLAIN_SUFFIXES = (".csv", ".json")
 
 
 class Location:
     """A path on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, uri: str):
-        self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(uri))
-        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._new_path = self._hadoop.fs.Path
+        self._path = self._new_path(str(uri))
+        self._files = self._path.getFileSystem(self._settings)
 
     def __str__(self) -> str:
         return self._files.makeQualified(self._path).toString()
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self}/{name}")
+        return self.at(f"{self}/{name}")
+
+    def at(self, uri: str) -> "Location":
+        """Another path on the same file system."""
+        other = copy.copy(self)
+        other._path = self._new_path(uri)
+        return other
+
+    def beside(self, purpose: str) -> "Location":
+        """An unused path in the same folder, with a name that Spark's readers skip."""
+        folder, _, name = str(self).rpartition("/")
+        return self.at(f"{folder}/.{name}.{purpose}-{uuid.uuid4().hex[:12]}")
+
+    def as_pattern(self) -> str:
+        """A glob pattern that matches only this path, since Spark's readers expect patterns."""
+        return _GLOB_CHARACTER.sub(r"\\\g<0>", str(self))
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -45,23 +67,57 @@ class Location:
         matches = self._files.globStatus((self / pattern)._path)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def is_compressed(self) -> bool:
+        return self._codec() is not None
+
     def read_bytes(self, limit: int = 2**30) -> bytes:
+        """The start of a file, unpacked if its name says that it is compressed."""
         stream = self._files.open(self._path)
         try:
+            if (codec := self._codec()) is not None:
+                stream = codec.createInputStream(stream)
             return bytes(stream.readNBytes(limit))
         finally:
             stream.close()
 
     def create_text(self, text: str) -> None:
         """Create a small new file that appears either whole or not at all."""
-        draft = self._path.suffix(".draft")
-        stream = self._files.create(draft)
+        draft = self.at(f"{self}.draft")
+        stream = self._files.create(draft._path)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._files.rename(draft, self._path):
-            raise FileExistsError(str(self))
+        draft.rename(self)
+
+    def rename(self, target: "Location") -> None:
+        """Give this file or folder a path that is not taken."""
+        if target.exists():
+            raise FileExistsError(str(target))
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"{self} could not be renamed to {target}")
+
+    def _codec(self):
+        if self._path.getName().endswith(_PLAIN_SUFFIXES):
+            return None
+        return self._hadoop.io.compress.CompressionCodecFactory(self._settings).getCodec(self._path)
+
+
+@contextmanager
+def replacing(spark: SparkSession, output: str) -> Iterator[str]:
+    """Yield a new path to write to, which takes the place of ``output`` if the block succeeds.
+
+    An earlier export stays readable until then. It is not deleted either, but kept beside the new
+    one as ``.<name>.previous-<id>``.
+    """
+    require_replaceable(spark, output)
+    target = Location(spark, output)
+    draft = target.beside("draft")
+    yield str(draft)
+    if target.exists():
+        target.rename(target.beside("previous"))
+    draft.rename(target)
+    spark.catalog.refreshByPath(output)
 
 
 def require_replaceable(spark: SparkSession, output: str, inputs: Iterable[str] = ()) -> None:

@@ -1,18 +1,20 @@
 """CSV and JSON files. Their content, malformed or not, is made up for the tests."""
 
 import csv
+import gzip
 import math
 import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from podiumprep.session import temporary_settings
 from podiumprep.sources.csv_files import read_csv, read_exported_csv, write_csv
 from podiumprep.sources.json_files import read_json, write_json_checked
-from podiumprep.sources.large_csv import LARGE_FILE_SETTING, oversized_files, read_records
-from tests.support import assert_rows, frame
+from podiumprep.sources.large_csv import LARGE_FILE_SETTING
+from tests.support import assert_rows, frame, physical_plan
 
 SCHEMA = StructType().add("id", "long").add("name", "string").add("height", "double")
 
@@ -29,8 +31,9 @@ def saved(path, text):
     return str(path)
 
 
-def saved_rows(path, rows, ending):
-    with path.open("w", newline="", encoding="utf-8-sig") as file:
+def saved_rows(path, rows, ending, lead="\N{BYTE ORDER MARK}"):
+    with path.open("w", newline="", encoding="utf-8") as file:
+        file.write(lead)
         writer = csv.writer(file, lineterminator=ending, quoting=csv.QUOTE_NONNUMERIC)
         writer.writerows([SCHEMA.names, *rows])
     return str(path)
@@ -117,23 +120,61 @@ def test_an_export_replaces_an_earlier_export_but_nothing_else(spark, tmp_path):
 def test_a_large_file_is_split_even_inside_fields(spark, tmp_path, every_file_is_large, ending):
     rows = [*hostile_rows(150, 'a ,"\\\n\n'), (1, 'one line, "of many"\n' * 100, 1.0)]
     (folder := tmp_path / "two files").mkdir()
-    large = saved_rows(folder / "large.csv", rows, ending)
+    saved_rows(folder / "large.txt", rows, ending)
     saved_rows(folder / "small.csv", [(2, "NA", 2.0)], ending)
 
-    assert [Path(file).name for file in oversized_files(spark, str(folder))] == ["large.csv"]
-    assert read_records(spark, large).count() == len(rows)
-    assert_rows(read_csv(spark, str(folder), SCHEMA), [*rows, (2, None, 2.0)])
-
-
-def test_a_single_large_file_reads_as_it_would_in_one_piece(spark, tmp_path, every_file_is_large):
-    rows = hostile_rows(100)
-    assert_rows(read_csv(spark, saved_rows(tmp_path / "in.csv", rows, "\n"), SCHEMA), rows)
-
-
-def test_a_large_file_with_stray_quotes_is_read_in_one_piece(spark, tmp_path, every_file_is_large):
-    path = saved(tmp_path / "in.csv", "id,name,height\n" + "1,5'11\" tall,180\n" * 50)
-    assert read_records(spark, path) is None
-    assert_rows(read_csv(spark, path, SCHEMA), [(1, "5'11\" tall", 180.0)] * 50)
+    table = read_csv(spark, str(folder), SCHEMA)
+    assert [Path(file).name for file in table.inputFiles()] == ["small.csv"]
+    assert_rows(table, [*rows, (2, None, 2.0)])
+
+
+@pytest.mark.parametrize("split", [False, True], ids=["whole", "split"])
+@pytest.mark.parametrize("mark", ["", "\N{BYTE ORDER MARK}"], ids=["plain", "marked"])
+def test_both_readers_return_the_written_values(spark, tmp_path, request, mark, split):
+    if split:
+        request.getfixturevalue("every_file_is_large")
+    rows = [*hostile_rows(60), (1, "x\r\ny", 1.0), (2, "x\ny", 1.0), (3, "x\r\ry", 1.0)]
+    for index, ending in enumerate(["\n", "\r\n", "\r"]):
+        saved_rows(tmp_path / f"part [{index}] 100%.csv", rows, ending, lead=mark + ending * 600)
+    table = read_csv(spark, str(tmp_path), SCHEMA)
+    assert ("FileScan csv" not in physical_plan(table)) == split
+    assert_rows(table, rows * 3)
+
+
+def test_the_ending_is_found_after_a_long_header_with_breaks_of_its_own(spark, tmp_path):
+    header = "two\nlines" + "-" * 70_000
+    path = saved(tmp_path / "in.csv", f'id,name,height,"{header}"\r1,A,2,x\r')
+    table = read_csv(spark, path, SCHEMA)
+    assert table.columns[-1] == header
+    assert_rows(table, [(1, "A", 2.0, "x")])
+
+
+def test_large_files_that_cannot_be_split_are_read_whole_with_a_warning(
+    spark, tmp_path, every_file_is_large, caplog
+):
+    saved(tmp_path / "stray.csv", "id,name,height\n" + "1,5'11\" tall,180\n" * 50)
+    numbers = "id,name,height\r" + "".join(f"{number},B,3\r" for number in range(200))
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(numbers.encode()))
+    expected = [(1, "5'11\" tall", 180.0)] * 50 + [(number, "B", 3.0) for number in range(200)]
+    assert_rows(read_csv(spark, str(tmp_path), SCHEMA), expected)
+    assert "stray.csv has stray quotes" in caplog.text
+    assert "packed.csv.gz is compressed" in caplog.text
+
+
+def test_gap_spellings_are_an_argument_and_whole_numbers_may_end_in_point_zero(spark, tmp_path):
+    text = f"id,name,height\n{2**63 - 1}.0,N/A,NULL\nN/A,NA,2\n"
+    table = read_csv(spark, saved(tmp_path / "in.csv", text), SCHEMA, ["N/A", "NULL"])
+    assert_rows(table, [(2**63 - 1, None, None), (None, "NA", 2.0)])
+    with pytest.raises(Exception, match="id is no bigint: 2016.5"):
+        read_csv(spark, saved(tmp_path / "bad.csv", "id,name,height\n2016.5,A,1"), SCHEMA).collect()
+
+
+def test_a_failed_export_leaves_the_earlier_one_readable(spark, tmp_path):
+    path, table = str(tmp_path / "out"), frame(spark, [(1, "Ana", 2.0)], SCHEMA)
+    write_csv(table, path)
+    with pytest.raises(Exception, match="bad record"):
+        write_csv(spark.range(1).select(F.raise_error("bad record").cast("long")), path)
+    assert_rows(read_exported_csv(spark, path, SCHEMA), table)
 
 
 def test_json_keeps_types_gaps_and_text(spark, tmp_path):
