@@ -14,19 +14,27 @@ from pyspark.sql.types import StringType, StructType
 
 from podiumprep.functions.columns import computed_once, named
 from podiumprep.functions.text import parse_as
+from podiumprep.session import int_setting
 from podiumprep.sources.csv_files import NULL_TOKEN
 
 WRONG_SHAPE, WRONG_NUMBER = "shape", "number"
-LARGE_FILE_BYTES = 4 * 1024 * 1024
+BYTES_PER_BATCH = 1024**3
+SPREAD_LINES_SETTING = "spark.podiumprep.spreadDeliveredLines"
 
 # CRLF splits twice, which leaves an empty line that is skipped like any other.
 _LINE_END = r"[\r\n]"
 _LINE_COLUMNS = ("file_id", "raw_line", "reason")
 
 
-def read_delivery_folder(spark: SparkSession, path: str, as_stream: bool = False) -> DataFrame:
-    """Read every file below a folder as one delivery, identified by a hash of its path."""
-    reader = spark.readStream if as_stream else spark.read
+def read_delivery_folder(
+    spark: SparkSession, path: str, as_stream: bool = False, batch_bytes: int = BYTES_PER_BATCH
+) -> DataFrame:
+    """Read every file below a folder as one delivery, identified by a hash of its path.
+
+    A stream takes about ``batch_bytes`` per batch, and leaves further files to later batches. A
+    delivery is one value, so it must fit a task's memory; larger files are for ``read_csv``.
+    """
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes) if as_stream else spark.read
     files = reader.text(path, wholetext=True, recursiveFileLookup=True)
     name = F.col("_metadata.file_path")
     return files.select(
@@ -84,15 +92,14 @@ def broken_lines(lines: DataFrame) -> DataFrame:
 
 
 def _lines(files: DataFrame) -> DataFrame:
-    """The lines of ordinary files stay where they were read. Those of large ones are shared out."""
+    """The lines of all files from a single scan, where they were read.
 
-    def lines_of(chosen: Column) -> DataFrame:
-        numbered = F.posexplode(F.split("csv_text", _LINE_END)).alias("index", "raw_line")
-        lines = files.where(chosen).select("file_id", numbered)
-        return lines.where((F.col("index") > 0) & (F.col("raw_line") != ""))
-
-    is_large = F.octet_length("csv_text") > LARGE_FILE_BYTES
-    return lines_of(~is_large).unionByName(lines_of(is_large).repartition("file_id", "index"))
+    Where a few files hold most of the text, the setting has them dealt to that many tasks instead.
+    """
+    numbered = F.posexplode(F.split("csv_text", _LINE_END)).alias("index", "raw_line")
+    lines = files.select("file_id", numbered).where("index > 0 AND raw_line != ''")
+    tasks = int_setting(files.sparkSession, SPREAD_LINES_SETTING, 0)
+    return lines.repartition(tasks, "file_id", "index") if tasks else lines
 
 
 def _field_pattern(null_tokens: Sequence[str]) -> str:

@@ -1,10 +1,12 @@
 """The input tables, stored as ``<name>.parquet`` in one folder."""
 
 from collections.abc import Iterator, Mapping
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podiumprep.functions.columns import named
 from podiumprep.functions.missing import nan_to_null
 from podiumprep.schemas import TABLES
 
@@ -14,8 +16,20 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared columns, and with NaN as null."""
-    return nan_to_null(spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name)))
+    """Read one table, with NaN as null: its declared columns and types first, then any others.
+
+    A declared column that the files lack is an error.
+    """
+    path, declared = table_path(data_dir, name), TABLES[name]
+    stored = spark.read.parquet(path)
+    if stored.schema.simpleString() == declared.simpleString():
+        return nan_to_null(stored)
+    present = {column.lower() for column in stored.columns}
+    if absent := [column for column in declared.names if column not in present]:
+        raise ValueError(f"{path} lacks the columns {absent}")
+    typed = [F.col(field.name).cast(field.dataType).alias(field.name) for field in declared]
+    further = [named(column) for column in stored.columns if column.lower() not in declared.names]
+    return nan_to_null(stored.select(*typed, *further))
 
 
 def read_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,11 +47,10 @@ class TableFolder(Mapping[str, DataFrame]):
     """The tables of a folder by name. A table need not exist until it is asked for."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self._spark = spark
-        self._data_dir = data_dir
+        self._read = cache(partial(read_table, spark, data_dir))
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self._spark, self._data_dir, name)
+        return self._read(name)
 
     def __iter__(self) -> Iterator[str]:
         return iter(TABLES)

@@ -1,63 +1,52 @@
 """Ingesting CSV files as they are delivered."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from podiumprep.operators.joins import union_labelled
-from podiumprep.schemas import DELIVERIES, ENTRIES
-from podiumprep.sources.commits import CommitLog
-from podiumprep.sources.deliveries import broken_lines, parse_lines, valid_records
-from podiumprep.streaming.job import StreamJob
+from podiumprep.schemas import DELIVERIES, ENTRIES, ENTRY_COLUMNS
+from podiumprep.sources.deliveries import parse_lines
+from podiumprep.streaming.job import AppendingJob
 
+_COLUMNS = {
+    "entries": ENTRY_COLUMNS,
+    "quarantine": ("raw_line", "reason"),
+    "receipts": ("file_name",),
+}
 
-class FileIngest(StreamJob):
+
+class FileIngest(AppendingJob):
     """Appends valid lines to ``entries``, broken ones to ``quarantine`` and files to ``receipts``.
 
-    The three tables advance together, in one commit per batch.
+    The three tables share one file sink, so they advance together and each line is
+    parsed once.
     """
 
     input_schema = DELIVERIES
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.log = CommitLog(spark, folder)
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.apply_batch)
-
-    def apply_batch(self, files: DataFrame, batch_id: int) -> None:
-        if self.log.has_batch(batch_id):
-            return
-        lines = parse_lines(files, ENTRIES).persist()
-        try:
-            self.log.commit(_sorted_out(files, lines), batch_id=batch_id)
-        finally:
-            lines.unpersist()
+    def transform(self, stream: DataFrame) -> DataFrame:
+        valid = F.col("reason").isNull()
+        lines = parse_lines(stream, ENTRIES).select(
+            F.when(valid, "entries").otherwise("quarantine").alias("table"),
+            "file_id",
+            *ENTRY_COLUMNS,
+            F.when(~valid, F.col("raw_line")).alias("raw_line"),
+            "reason",
+        )
+        receipts = stream.select(F.lit("receipts").alias("table"), "file_id", "file_name")
+        return lines.unionByName(receipts, allowMissingColumns=True)
 
     def tables(self) -> dict[str, DataFrame]:
         """The three tables by name."""
-        commits = self.log.history()
-        if not commits:
-            return _sorted_out(self._no_input(), parse_lines(self._no_input(), ENTRIES))
-        return {name: self.log.read(name, *commits) for name in commits[-1].schemas}
+        rows = super().result()
+        return {
+            name: rows.where(F.col("table") == name).select("file_id", *columns)
+            for name, columns in _COLUMNS.items()
+        }
 
     def result(self) -> DataFrame:
         """The ``valid_count`` and ``rejected_count`` of every file received."""
-        file_ids = {name: table.select("file_id") for name, table in self.tables().items()}
-        return (
-            union_labelled("origin", file_ids)
-            .groupBy("file_id")
-            .agg(
-                F.count_if(F.col("origin") == "entries").alias("valid_count"),
-                F.count_if(F.col("origin") == "quarantine").alias("rejected_count"),
-            )
+        files = super().result().groupBy("file_id")
+        return files.agg(
+            F.count_if(F.col("table") == "entries").alias("valid_count"),
+            F.count_if(F.col("table") == "quarantine").alias("rejected_count"),
         )
-
-
-def _sorted_out(files: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "entries": valid_records(lines),
-        "quarantine": broken_lines(lines),
-        "receipts": files.select("file_id", "file_name"),
-    }

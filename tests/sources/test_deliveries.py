@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from podiumprep.queries.files import scan_csv, scan_csv_null_tokens
 from podiumprep.schemas import DELIVERIES
+from podiumprep.session import temporary_settings
 from podiumprep.sources import deliveries
 from tests.brute_force import record_lines, split_fields
 from tests.support import assert_rows, frame
@@ -46,10 +47,10 @@ def test_random_lines_split_as_they_would_character_by_character(spark):
     assert_rows(deliveries.split_lines(files(spark, text), SCHEMA.names), expected)
 
 
-def test_the_lines_of_a_large_file_are_shared_among_tasks(spark, monkeypatch, nothing_is_small):
-    monkeypatch.setattr(deliveries, "LARGE_FILE_BYTES", 100)
+def test_the_lines_of_a_large_file_can_be_shared_among_tasks(spark):
     delivered = files(spark, "header\n" + "1,A,2\n" * 1000, "header\n2,B,3")
-    lines = deliveries.parse_lines(delivered, SCHEMA)
+    with temporary_settings(spark, {deliveries.SPREAD_LINES_SETTING: "4"}):
+        lines = deliveries.parse_lines(delivered, SCHEMA)
     loads = [size for _, size in lines.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 1001
     assert max(loads) < 400
