@@ -7,18 +7,15 @@ from pyspark.sql import DataFrame
 
 from podiumprep.functions.columns import named
 
-MAX_CATEGORIES = 10_000
 
+def discover_categories(frame: DataFrame, column: str, max_categories: int | None = None) -> list:
+    """All distinct non-null values of a column, in order. They are collected, to become a schema.
 
-def discover_categories(
-    frame: DataFrame, column: str, max_categories: int = MAX_CATEGORIES
-) -> list:
-    """The distinct non-null values of a column, in order.
-
-    Raises ``ValueError`` if there are too many to become columns; none is ever left out.
+    As a guard against encoding the wrong column, more than ``max_categories`` can be made an error.
     """
-    found = frame.select(column).dropna().distinct().take(max_categories + 1)
-    if len(found) > max_categories:
+    values = frame.select(named(column)).dropna().distinct()
+    found = values.collect() if max_categories is None else values.take(max_categories + 1)
+    if max_categories is not None and len(found) > max_categories:
         raise ValueError(f"{column} has more than {max_categories} categories")
     return sorted(row[0] for row in found)
 

@@ -1,17 +1,21 @@
 """Deciding which athlete ids belong to one person.
 
 One id is taken to be one person, however the name is spelt, and equal names alone prove nothing.
-Two ids are linked if the later career continues the earlier one under the same name, and their
-traits agree more than chance would explain among that many namesakes. The weighing follows
-Fellegi and Sunter, "A Theory for Record Linkage" (1969). Across ids, names may differ in case,
-accents, punctuation and spacing, but not in their letters.
+Two ids are linked if their traits and the timing of their careers agree more than chance would
+explain among that many namesakes. The weighing follows Fellegi and Sunter, "A Theory for Record
+Linkage" (1969). Across ids, names may differ in case, accents, punctuation and spacing. They may
+also differ in one letter, if nothing else does.
 """
 
+import math
+from itertools import compress, product
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from podiumprep.functions.columns import as_rows
+from podiumprep.functions.hashing import hash_of
 from podiumprep.functions.missing import nan_to_null
 from podiumprep.functions.text import fold_name
 from podiumprep.operators.components import label_components
@@ -23,10 +27,16 @@ from podiumprep.plans.cleaning import won_medal
 from podiumprep.schemas import SEXES
 from podiumprep.session import checkpoint, concurrently
 
-MAX_CAREER_BREAK_YEARS = 12
 # The odds, before any evidence, that an id is somebody's second one.
 SECOND_ID_ODDS = 0.005
 
+# A second id usually follows the first within some years. Anything else lowers the odds this much.
+USUAL_BREAK_YEARS = 12
+OVERLAP_FACTOR = 0.02
+LONG_BREAK_FACTOR = 0.02
+UNDATED_FACTOR = 0.2
+MISSPELLING_FACTOR = 0.01
+
 
 class Trait(NamedTuple):
     """How often one person's records differ in a trait, and how often strangers usually agree."""
@@ -35,6 +45,13 @@ class Trait(NamedTuple):
     usual_chance: float
 
 
+class Evidence(NamedTuple):
+    """What the odds are multiplied by if two careers agree in a trait, and if they differ."""
+
+    support: float
+    doubt: float
+
+
 TRAITS = {
     "sex": Trait(0.001, 0.55),
     "birth_year": Trait(0.001, 0.02),
@@ -46,13 +63,7 @@ TRAITS = {
 # The usual chance counts as this many pairs of ids, so it matters only in very small tables.
 _PRIOR_PAIRS = 1000
 
-# Namesakes are compared within each of these blocks, so no single differing trait hides a match.
-# The last and narrowest block keeps the bearers of very common names out of each other's way.
-_BLOCKS = (
-    ("birth_year", "sport"),
-    ("noc", "height", "weight"),
-    ("sex", "birth_year", "sport", "noc", "height", "weight"),
-)
+_BLOCKING_TRAITS = ("birth_year", "sport", "noc", "height", "weight")
 
 
 def resolve_people(entries: DataFrame) -> DataFrame:
@@ -70,7 +81,7 @@ def resolve_people(entries: DataFrame) -> DataFrame:
 
 
 def summarize_careers(entries: DataFrame) -> DataFrame:
-    """One row per id: its folded name, its first and last year, and its tidied traits."""
+    """One row per id: its folded name, its first and last year, and its most frequent traits."""
     sex = F.upper(F.trim("sex"))
     traits = {
         "sex": F.when(sex.isin(*SEXES), sex),
@@ -89,40 +100,42 @@ def summarize_careers(entries: DataFrame) -> DataFrame:
             F.count_if(won_medal()).alias("medal_rows"),
             F.min("games_year").alias("first_year"),
             F.max("games_year").alias("last_year"),
-            *(F.min(trait).alias(name) for name, trait in traits.items()),
+            *(F.mode(trait, deterministic=True).alias(name) for name, trait in traits.items()),
         )
         .withColumn("name_key", fold_name(F.col("athlete_name")))
     )
 
 
 def link_careers(careers: DataFrame) -> DataFrame:
-    """Links from ``earlier_id`` to ``later_id``. Each id has at most one in either direction."""
-    shared_names, chance_rates = concurrently(
+    """For each ``later_id``, its likeliest ``earlier_id`` if that is more likely than not."""
+    named = careers.dropna(subset="name_key")
+    bearers, evidence = concurrently(
         careers.sparkSession,
-        lambda: materialize(_shared_names(careers)),
-        lambda: _chance_rates(careers),
+        lambda: materialize(named.groupBy("name_key").agg(F.count("*").alias("bearers"))),
+        lambda: _weights_of_evidence(careers),
     )
-    dated = careers.where(F.col("first_year").isNotNull())
-    namesakes = join_lookup(dated, shared_names, ["name_key"], "inner")
-    pause = F.col("later.first_year").cast("long") - F.col("earlier.last_year")
+    facts = ("first_year", "athlete_id", "last_year", "name_key", "bearers", *TRAITS)
+    named = join_lookup(named, bearers, ["name_key"]).withColumn("later", F.struct(*facts))
     links = (
-        _successive_careers(namesakes)
-        .where(pause.between(1, MAX_CAREER_BREAK_YEARS))
+        _candidates(_namesake_blocks(named, evidence).union(_misspelling_blocks(named)))
         .select(
             F.col("earlier.athlete_id").alias("earlier_id"),
             F.col("later.athlete_id").alias("later_id"),
-            _odds_of_same_person(chance_rates).alias("odds"),
+            _odds_of_same_person(evidence).alias("odds"),
         )
         .where(F.col("odds") > 1)
     )
-    for own, other in (("later_id", "earlier_id"), ("earlier_id", "later_id")):
-        links = first_per_key(links, [own], [F.desc("odds"), F.asc(other)])
-    return links.withColumn("confidence", F.col("odds") / (1 + F.col("odds"))).drop("odds")
+    best = first_per_key(links, ["later_id"], [F.desc("odds"), F.asc("earlier_id")])
+    return best.withColumn("confidence", F.col("odds") / (1 + F.col("odds"))).drop("odds")
 
 
-def _shared_names(careers: DataFrame) -> DataFrame:
-    names = careers.dropna(subset="name_key").groupBy("name_key")
-    return names.agg(F.count("*").alias("bearers")).where(F.col("bearers") > 1)
+def _weights_of_evidence(careers: DataFrame) -> dict[str, Evidence]:
+    """How each trait moves the odds, from how often two different ids agree in it here."""
+    chances = {name: trait.usual_chance for name, trait in TRAITS.items()} | _chance_rates(careers)
+    return {
+        name: Evidence(max((1 - error) / chances[name], 1), error / max(1 - chances[name], error))
+        for name, (error, _) in TRAITS.items()
+    }
 
 
 def _chance_rates(careers: DataFrame) -> dict[str, float]:
@@ -139,29 +152,74 @@ def _chance_rates(careers: DataFrame) -> dict[str, float]:
     }
 
 
-def _successive_careers(namesakes: DataFrame) -> DataFrame:
-    """Each career as ``later``, beside the one that began last before it in a block as ``earlier``.
+def _namesake_blocks(careers: DataFrame, evidence: dict[str, Evidence]) -> DataFrame:
+    """A ``block`` for a career's name with each set of its traits that could prove a link.
 
-    Careers that begin in the same year cannot be told apart by that block and are left to the
-    others. Hence a window holds one row per year, however many people share a name.
+    A pair worth linking agrees in exactly one such set. The more bearers a name has, the more
+    traits that takes, so common names are split finely and none is left out.
     """
-    career = F.struct("athlete_id", "bearers", "first_year", "last_year", *TRAITS)
-    blocks = F.array(*(F.xxhash64(F.lit(number), *block) for number, block in enumerate(_BLOCKS)))
-    debuts = (
-        namesakes.withColumn("block", F.explode(blocks))
-        .groupBy("name_key", "block", "first_year")
-        .agg(F.min(career).alias("later"), F.count("*").alias("debutants"))
-        .where(F.col("debutants") == 1)
+    choices = as_rows(
+        {
+            **{f"by_{name}": used for name, used in zip(_BLOCKING_TRAITS, uses)},
+            "support": math.prod(
+                evidence[name].support for name in ("sex", *compress(_BLOCKING_TRAITS, uses))
+            ),
+        }
+        for uses in product((False, True), repeat=len(_BLOCKING_TRAITS))
+    )
+    lacking = [F.col(f"by_{name}") & F.col(name).isNull() for name in _BLOCKING_TRAITS]
+    suffices = SECOND_ID_ODDS * F.col("support") > F.col("bearers") - 1
+    return (
+        careers.where("bearers > 1")
+        .select("*", choices)
+        .where(suffices & ~F.greatest(*lacking))
+        .withColumns({name: F.when(F.col(f"by_{name}"), F.col(name)) for name in _BLOCKING_TRAITS})
+        .select(hash_of(["name_key", *_BLOCKING_TRAITS]).alias("block"), "later")
     )
-    by_debut = Window.partitionBy("name_key", "block").orderBy("first_year")
-    return debuts.select(F.lag("later").over(by_debut).alias("earlier"), "later")
 
 
-def _odds_of_same_person(chance_rates: dict[str, float]) -> Column:
-    odds = SECOND_ID_ODDS / (F.col("later.bearers") - 1)
-    for trait, chance in sorted(chance_rates.items()):
-        error = TRAITS[trait].error_rate
-        agree = F.col(f"earlier.{trait}") == F.col(f"later.{trait}")
-        support, doubt = (1 - error) / chance, error / max(1 - chance, error)
+def _misspelling_blocks(careers: DataFrame) -> DataFrame:
+    """A ``block`` for a career's traits with its name, and with that name less any one letter."""
+    careers = careers.withColumn("profile", hash_of(list(TRAITS)))
+    spelling = F.xxhash64("name_key")
+    profiles = careers.groupBy("profile").agg((F.min(spelling) != F.max(spelling)).alias("varies"))
+    suspects = join_lookup(careers, materialize(profiles.where("varies")), ["profile"], "semi")
+    place = F.explode(F.sequence(F.lit(1), F.length("name_key") + 1))
+    shortened = F.overlay("name_key", F.lit(""), F.col("place"), 1)
+    block = F.xxhash64("profile", shortened).alias("block")
+    return suspects.withColumn("place", place).select(block, "later")
+
+
+def _candidates(members: DataFrame) -> DataFrame:
+    """Pair each career, as ``later``, with the ``earlier`` ones of its blocks that could be best.
+
+    Within a block, the odds depend on the partner only through its name, sex, last year and gaps.
+    So the first career of each such kind stands for all of it. That bounds the partners of a career
+    however crowded its block is, and loses no link.
+    """
+    shared = materialize(members.groupBy("block").agg(F.count("*").alias("n")).where("n > 1"))
+    members = checkpoint(join_lookup(members, shared, ["block"], "semi"))
+    later = F.col("later")
+    kind = [later.name_key, later.sex, later.last_year, *(later[name].isNull() for name in TRAITS)]
+    firsts = members.groupBy("block", *kind).agg(F.min(later).alias("earlier"))
+    pairs = join_lookup(members, materialize(firsts.select("block", "earlier")), ["block"])
+    return pairs.where(F.col("earlier") < later)
+
+
+def _odds_of_same_person(evidence: dict[str, Evidence]) -> Column:
+    earlier, later = F.col("earlier"), F.col("later")
+    pause = later.first_year.cast("long") - earlier.last_year
+    timing = (
+        F.when(pause.isNull(), UNDATED_FACTOR)
+        .when(pause < 1, OVERLAP_FACTOR)
+        .when(pause > USUAL_BREAK_YEARS, LONG_BREAK_FACTOR)
+        .otherwise(1.0)
+    )
+    naming = F.when(earlier.name_key == later.name_key, 1 / (later.bearers - 1)).otherwise(
+        MISSPELLING_FACTOR / (earlier.bearers + later.bearers - 1)
+    )
+    odds = SECOND_ID_ODDS * naming * timing
+    for trait, (support, doubt) in evidence.items():
+        agree = earlier[trait] == later[trait]
         odds *= F.when(agree, support).when(~agree, doubt).otherwise(1.0)
     return odds

@@ -1,4 +1,5 @@
 import os
+import re
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,7 @@ from podiumprep.operators.joins import ROWS_PER_SALT_SETTING
 from podiumprep.operators.sizing import MAX_SMALL_BYTES_SETTING
 from podiumprep.session import build_session, temporary_settings
 from tests import awkward_tables
-from tests.support import write_tables
+from tests.support import physical_plan, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -24,16 +25,21 @@ def spark():
     return session
 
 
+class DataFolders(dict):
+    """Only the tests that ask for a sample folder need ``TEST_DATA_DIR``."""
+
+    def __missing__(self, name):
+        scale = {"small": "sf0.001", "medium": "sf0.01"}[name]
+        return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
     """Folders of input tables by name: two sizes of sample data, and two extremes built here."""
-    root = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "small": str(root / "sf0.001"),
-        "medium": str(root / "sf0.01"),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables.build()),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+    return DataFolders(
+        awkward=write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables.build()),
+        empty=write_tables(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture
@@ -50,6 +56,23 @@ def nothing_is_small(spark):
         yield
 
 
+@pytest.fixture
+def checked_plans(spark, monkeypatch):
+    """Fails a test in which a stored or collected table pairs all rows or calls Python."""
+    frame_type = type(spark.range(0))
+
+    def checked(action):
+        def run(frame, *args):
+            assert not re.search("Cartesian|NestedLoop|Python", physical_plan(frame))
+            return action(frame, *args)
+
+        return run
+
+    for name in ("checkpoint", "collect", "toArrow"):
+        monkeypatch.setattr(frame_type, name, checked(getattr(frame_type, name)))
+    monkeypatch.setattr(frame_type, "write", property(checked(frame_type.write.fget)))
+
+
 @pytest.fixture(params=["small tables", "large tables"])
 def at_any_size(request):
     """Runs a test once as usual and once on the paths meant for huge data."""

@@ -1,5 +1,6 @@
 """Countries and people under several names. All people here are made up."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -13,6 +14,8 @@ from podiumprep.sources.tables import read_entries
 from tests.brute_force import components, nearest
 from tests.support import assert_rows, entry, frame, on_all_tables, stored_rows, write_tables
 
+pytestmark = pytest.mark.usefixtures("checked_plans")
+
 
 @on_all_tables
 def test_suggestions_equal_comparing_every_label_with_every_region(spark, data_dirs, data):
@@ -56,12 +59,24 @@ def test_second_ids_are_joined_and_namesakes_stay_apart(spark, data_dirs, others
         traits |= {"games_year": year, "age": float(year - born + kind), **changes}
         return entry(athlete_id=athlete_id, athlete_name=name, **traits)
 
+    stranger = {"sex": "M", "noc": "BBB", "height": 199.0, "weight": 99.0}
     people = {
+        -39: [start(-39, "Gil Gap", 1996), start(-38, "Gil Gap", 2004, height=None)],
+        -37: [start(-37, "Gil Gap", 1996, **stranger)],
+        -36: [start(-36, "Gil Gap", 2000, **stranger | {"noc": "CCC", "height": 150.0})],
+        -35: [start(-35, "Katarina Velde", 2000), start(-34, "Katharina Velde", 2004)],
+        -33: [start(-33, "Hu Mid", 2000), start(-32, "Hu Mid", 2004), start(-33, "Hu Mid", 2008)],
+        -31: [start(-31, "Ida Twice", 2000), start(-30, "Ida Twice", 2000)],
+        -29: [
+            start(-29, "Jo Slip", 1992, born=1900, height=17.0, weight=6.0),
+            *(start(-29, "Jo Slip", year) for year in (1996, 2000)),
+            start(-28, "Jo Slip", 2004),
+        ],
         -19: [start(-19, "Zoë Ek", 2000), start(-18, "ZOE EK ", 2004), start(-17, "Zoe Ek", 2008)],
         -16: [start(-16, "Bo Moved", 2000), start(-15, "Bo Moved", 2004, noc="BBB")],
         -14: [start(-14, "Cy Typo", 2000), start(-14, "Cy Tpyo", 2004), start(-14, None, 2008)],
         -13: [start(-13, "Di Rival", 2000)],
-        -12: [start(-12, "Di Rival", 2000)],
+        -12: [start(-12, "Di Rival", 2000, height=190.0, weight=90.0)],
         -11: [start(-11, "Ed Heir", 1980, born=1960)],
         -10: [start(-10, "Ed Heir", 2008, born=1988)],
         -9: [start(-9, "Flo Other", 2000)],
@@ -91,6 +106,26 @@ def test_careers_cut_in_two_are_put_together_again(spark, data_dirs):
     assert len(right) > 0.99 * len(linked)
 
 
+def test_links_survive_hundreds_of_namesakes_with_the_same_debut(spark):
+    draw = random.Random(0)
+
+    def traits():
+        measures = {"age": (18, 58), "height": (150, 200), "weight": (50, 100)}
+        return {name: float(draw.randrange(*span)) for name, span in measures.items()} | {
+            "sport": f"Sport {draw.randrange(20)}",
+            "noc": f"N{draw.randrange(40)}",
+        }
+
+    firsts = [entry(athlete_id=number, games_year=2000, **traits()) for number in range(500)]
+    seconds = [
+        first | {"athlete_id": 1000 + number, "games_year": 2004, "age": first["age"] + 4}
+        for number, first in enumerate(firsts[:50])
+    ]
+    entries = frame(spark, [*firsts, *(second | {"height": None} for second in seconds)], ENTRIES)
+    linked = resolve_people(entries).where("person_id != athlete_id")
+    assert_rows(linked.select("athlete_id", "person_id"), [(1000 + n, n) for n in range(50)])
+
+
 @on_all_tables
 def test_every_entry_belongs_to_exactly_one_person(spark, data_dirs, data):
     people = matching.resolve_athlete_identities(spark, data_dirs[data])

@@ -3,6 +3,7 @@
 import math
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
@@ -101,6 +102,19 @@ def failing_commits(under="", times=math.inf):
         yield
 
 
+@contextmanager
+def buckets_read(table):
+    """Collects the buckets that are read from a bucketed table."""
+    seen, read = set(), table.read
+
+    def noting_read(buckets=None):
+        seen.update(range(len(table.bucket_versions())) if buckets is None else buckets)
+        return read(buckets)
+
+    with patch.object(table, "read", noting_read):
+        yield seen
+
+
 def ordered(rows):
     """Rows as sorted tuples; floats count last and coarsely, so that noise cannot reorder them."""
 
@@ -129,8 +143,8 @@ def assert_rows(actual, expected):
 def assert_matches_sql(result, sql, data_dir):
     """The DataFrame has the names, types and rows that DuckDB computes from the same tables."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         expected = connection.sql(sql).to_arrow_table()
     actual = result.toArrow()
     assert _columns(actual) == _columns(expected)
