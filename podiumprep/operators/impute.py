@@ -44,6 +44,15 @@ def fill_with_group_median(
     return _filled(join_lookup(frame, per_group, by), values).drop(*medians.values())
 
 
+def group_sums(frame: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Per group, its ``row_count`` and each column's ``<column>_count`` and ``<column>_sum``."""
+    return frame.groupBy(*by).agg(
+        F.count("*").alias("row_count"),
+        *(F.count(without_nan(name)).alias(f"{name}_count") for name in columns),
+        *(F.sum(without_nan(name)).alias(f"{name}_sum") for name in columns),
+    )
+
+
 @dataclass(frozen=True)
 class MeanFills:
     """Rounded means to fill gaps with, learned at three levels in one pass over the data.
@@ -68,12 +77,22 @@ class MeanFills:
     @classmethod
     def fit(cls, frame: DataFrame, columns: Sequence[str], parent: str, child: str) -> "MeanFills":
         """Learn the fill values of ``columns``. Only sums and counts per group are shuffled."""
-        groups = frame.groupBy(parent, child).agg(
-            F.count("*").alias("row_count"),
-            F.col(child).isNotNull().alias("fillable"),
-            *(F.count(without_nan(name)).alias(f"{name}_count") for name in columns),
-            *(F.sum(without_nan(name)).alias(f"{name}_sum") for name in columns),
-        )
+        return cls._from_sums(group_sums(frame, columns, [parent, child]), columns, parent, child)
+
+    @classmethod
+    def from_partial_sums(
+        cls, sums: DataFrame, columns: Sequence[str], parent: str, child: str
+    ) -> "MeanFills":
+        """The fill values of a table, from the :func:`group_sums` of its parts."""
+        names = ["row_count", *(f"{name}_{part}" for name in columns for part in ("count", "sum"))]
+        groups = sums.groupBy(parent, child).agg(*(F.sum(name).alias(name) for name in names))
+        return cls._from_sums(groups, columns, parent, child)
+
+    @classmethod
+    def _from_sums(
+        cls, groups: DataFrame, columns: Sequence[str], parent: str, child: str
+    ) -> "MeanFills":
+        groups = groups.withColumn("fillable", F.col(child).isNotNull())
         level = (
             F.when(F.grouping(parent) == 1, OVERALL)
             .when(F.grouping(child) == 1, PARENT)

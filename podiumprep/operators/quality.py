@@ -111,3 +111,9 @@ def check_rules(frame: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """Add ``failed_rules``: the rules that are false or null for the row, joined by commas."""
     failures = [F.when(~holds.eqNullSafe(True), name) for name, holds in rules.items()]
     return frame.withColumn("failed_rules", F.concat_ws(",", *failures))
+
+
+def checksum(frame: DataFrame) -> str:
+    """A digest of all rows that does not depend on their order."""
+    row_hash = F.xxhash64(F.to_json(F.struct("*")))
+    return str(frame.agg(F.sum(row_hash.cast("decimal(38, 0)"))).first()[0])

@@ -13,18 +13,20 @@ from podiumprep.operators.ranking import first_per_key
 from podiumprep.operators.sizing import Sized, materialize, measure
 from podiumprep.schemas import BODY_MEASURES, MEASURES, NO_MEDAL, SEXES, UNRESOLVED
 
+FILL_GROUPS = ("sex", "sport")
+
 # How a missing region reads after an export that turned it into text.
 _MISSING_AS_TEXT = "nan"
 
 
 def fit_fills(entries: DataFrame) -> MeanFills:
     """Learn the fill values for age, height and weight in one pass."""
-    return MeanFills.fit(entries, MEASURES, parent="sex", child="sport")
+    return MeanFills.fit(entries, MEASURES, *FILL_GROUPS)
 
 
 def load_fills(stored: DataFrame) -> MeanFills:
     """The fill values whose table was stored after :func:`fit_fills`."""
-    return MeanFills(measure(stored), parent="sex", child="sport")
+    return MeanFills(measure(stored), *FILL_GROUPS)
 
 
 def fill_body_measures(entries: DataFrame, fills: MeanFills, fall_back: bool = True) -> DataFrame:
@@ -58,6 +60,11 @@ def encode_categories(entries: DataFrame) -> DataFrame:
     return one_hot(entries.fillna({"medal": NO_MEDAL}), "sex", SEXES)
 
 
+def comparable_form(imputed: DataFrame) -> DataFrame:
+    """Imputed entries, encoded and without their team label: equal if they clean to one row."""
+    return encode_categories(imputed).withColumn("team", F.lit(UNRESOLVED))
+
+
 def clean_entries(
     imputed: DataFrame, labels: Sized, columns: Sequence[str] | None = None
 ) -> DataFrame:
@@ -67,9 +74,8 @@ def clean_entries(
     a gap or in their team label now collapse. The new label follows from the code, so it is added
     after the shuffle.
     """
-    unlabelled = encode_categories(imputed).withColumn("team", F.lit(UNRESOLVED))
     needed = None if columns is None else [*columns, "noc"]
-    cleaned = label_teams(distinct_rows(unlabelled, needed), labels)
+    cleaned = label_teams(distinct_rows(comparable_form(imputed), needed), labels)
     return cleaned if columns is None else cleaned.select(*columns)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from podiumprep.operators.impute import MeanFills
 from podiumprep.operators.sizing import Sized, materialize
-from podiumprep.plans import cleaning, integration, tallies
+from podiumprep.plans import cleaning, integration, recovery, tallies
 from podiumprep.schemas import BODY_MEASURES
 from podiumprep.session import concurrently
 from podiumprep.sources.tables import TableFolder
@@ -27,11 +27,17 @@ class Options:
         region's greatest code is taken, which loses the entries if it is a former one.
     ``drop_incomplete_tallies``
         Ignore summer tallies that still have a gap after their codes are recovered.
+    ``standardize_spellings``
+        First correct the case and padding of sex, season, medal and country code.
+    ``fill_from_own_entries``
+        Fill gaps from the athlete's other entries before any mean is used.
     """
 
     match_seasons: bool = False
     prefer_used_codes: bool = False
     drop_incomplete_tallies: bool = False
+    standardize_spellings: bool = False
+    fill_from_own_entries: bool = False
 
 
 class Preparation:
@@ -57,10 +63,27 @@ class Preparation:
         return Preparation(ChainMap({"athlete_events": entries}, self.tables), self.options)
 
     @cached_property
-    def entries(self) -> DataFrame:
-        """The raw entries."""
+    def raw_entries(self) -> DataFrame:
+        """The entries as they are stored."""
         return self.tables["athlete_events"]
 
+    @cached_property
+    def entries(self) -> DataFrame:
+        """The entries that cleaning starts from: the raw ones, unless options repair them."""
+        return self.repaired(self.raw_entries)
+
+    def repaired(self, raw: DataFrame) -> DataFrame:
+        """Apply the repairs that the options ask for to raw entries."""
+        if self.options.standardize_spellings:
+            raw = recovery.standardize_spellings(raw)
+        if self.options.fill_from_own_entries:
+            raw = recovery.fill_from_own_entries(raw, self._own_values)
+        return raw
+
+    @cached_property
+    def _own_values(self) -> Sized:
+        return recovery.own_values(self.raw_entries)
+
     @cached_property
     def fills(self) -> MeanFills:
         """The fill values for age, height and weight."""
@@ -124,7 +147,7 @@ class Preparation:
     def stages(self, *names: str) -> list:
         """Several stages that do not depend on each other, computed side by side."""
         getters = [partial(getattr, self, name) for name in names]
-        return concurrently(self.entries.sparkSession, *getters)
+        return concurrently(self.raw_entries.sparkSession, *getters)
 
     def _integrated(self, columns: list[str] | None) -> DataFrame:
         """Entries without a tally are dropped first, so that they are not shuffled for nothing."""

@@ -1,97 +1,102 @@
 """Publishing the feature table, and keeping it current without rebuilding it for every feed."""
 
+from collections.abc import Collection
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podiumprep.functions.missing import differs
-from podiumprep.operators.impute import MeanFills
-from podiumprep.operators.joins import join_lookup
+from podiumprep.operators.impute import MeanFills, group_sums
+from podiumprep.operators.quality import checksum
 from podiumprep.operators.sizing import Sized, materialize
-from podiumprep.plans.cleaning import clean_entries, impute_measures, load_fills
+from podiumprep.plans.cleaning import FILL_GROUPS, clean_entries, impute_measures, load_fills
 from podiumprep.plans.integration import enrich
 from podiumprep.plans.preparation import Preparation
 from podiumprep.plans.updates import EntryStore
 from podiumprep.schemas import MEASURES
-from podiumprep.sources.commits import Commit, CommitLog
+from podiumprep.sources.bucketed_table import BucketedTable
 
 
 class PublishedFeatures:
     """The features of the stored entries, prepared with the lookups and options of ``preparation``.
 
-    An athlete's rows depend only on their own entries, the fill values and the lookups. A refresh
-    therefore recomputes just the athletes who were updated or whose fill values moved, and stores
-    them as a patch over the last full version. If they are too many to broadcast, or the lookups
-    have changed, it publishes in full. Readers see the previous version until either is complete.
+    An athlete's rows depend only on their own entries, the fill values and the lookups. So the
+    features share the store's buckets of athletes, and the sums behind the fill values are kept per
+    bucket. A refresh reads the buckets that changed, and any with a gap whose fill value has moved.
+    Changed lookups or options redo them all. Readers see the previous version until it is complete.
     """
 
     def __init__(self, folder: str, store: EntryStore, preparation: Preparation):
-        self.log = CommitLog(store.spark, folder)
+        self.table = BucketedTable(store.spark, folder, store.table.column)
         self.store = store
         self.preparation = preparation
 
-    def publish(self) -> None:
-        """Write a full version, together with the fill values that it used."""
-        self.store.table.compact()
-        current = self.preparation.with_entries(self.store.entries())
-        tables = {"features": current.features, "fills": current.fills.table.frame}
-        self.log.commit(tables, basis=self._basis(current))
-
     def refresh(self, updates: DataFrame) -> None:
         """Merge updates into the stored entries and publish the outcome. Safe to run again."""
         self.store.merge(updates)
-        if not self._patch():
-            self.publish()
+        self.publish()
+
+    def publish(self) -> None:
+        """Bring the published rows in line with the store."""
+        log, versions = self.table.log, self.store.table.bucket_versions()
+        labels, medal_table = self._lookups()
+        lookups = [checksum(labels.frame), checksum(medal_table.frame)]
+        basis = [len(versions), asdict(self.preparation.options), *lookups]
+        stale = self._changed_buckets(versions, basis)
+        if stale == set():
+            return
+
+        sums = materialize(self._sums_after_change(stale, len(versions))).frame
+        fills = MeanFills.from_partial_sums(sums, MEASURES, *FILL_GROUPS)
+        if stale is not None and len(stale) < len(versions):
+            stale |= _buckets_refilled(sums, load_fills(log.read("fills")), fills)
+        cleaned = clean_entries(impute_measures(self._entries(stale), fills), labels)
+        self.table.write(
+            enrich(cleaned, labels, medal_table),
+            len(versions),
+            stale,
+            beside={"sums": sums, "fills": fills.table.frame},
+            basis=basis,
+            sources=versions,
+        )
 
     def read(self) -> DataFrame:
-        latest = self.log.require_latest()
-        rows = self.log.read("features", latest)
-        if "replaced" not in latest.schemas:
-            return rows
-        full = self.log.read("features", self._full_version(latest))
-        kept = join_lookup(full, self.log.read("replaced", latest), ["athlete_id"], "anti")
-        return kept.unionByName(rows)
-
-    def _patch(self) -> bool:
-        """Store what differs from the last full version. Returns false if a patch will not do."""
-        latest, pending = self.log.latest(), self.store.table.pending()
-        if latest is None or pending is None:
-            return False
-        updated = materialize(pending.select("athlete_id").distinct())
-        if not updated.small:
-            return False
-        full = self._full_version(latest)
-        current = self.preparation.with_entries(self.store.entries())
-        imputed, labels, medal_table = current.stages("imputed", "labels", "medal_table")
-        if full.notes["basis"] != self._basis(current):
-            return False
-
-        published_fills = load_fills(self.log.read("fills", full))
-        refilled = _refilled(current.entries, published_fills, current.fills)
-        stale = materialize(updated.frame.union(refilled).distinct())
-        if stale.small:
-            cleaned = clean_entries(join_lookup(imputed, stale, ["athlete_id"], "semi"), labels)
-            tables = {"features": enrich(cleaned, labels, medal_table), "replaced": stale.frame}
-            self.log.commit(tables, patches=full.number)
-        return stale.small
-
-    def _full_version(self, commit: Commit) -> Commit:
-        return self.log.get(commit.notes["patches"]) if "patches" in commit.notes else commit
-
-    def _basis(self, current: Preparation) -> list:
-        """What a patch takes to be unchanged: the store's snapshot, the labels and the tallies."""
-        lookups = [_checksum(current.labels), _checksum(current.medal_table)]
-        return [self.store.table.snapshot_name(), *lookups]
-
-
-def _refilled(entries: DataFrame, old: MeanFills, new: MeanFills) -> DataFrame:
-    """The ``athlete_id`` of every entry that the two sets of fill values complete differently."""
-    measures = F.struct(*MEASURES)
-    as_published = impute_measures(entries.withColumn("given", measures), old).select(
-        "athlete_id", "sex", "sport", measures.alias("published"), "given.*"
-    )
-    moved = impute_measures(as_published, new).where(differs(measures, F.col("published")))
-    return moved.select("athlete_id")
-
-
-def _checksum(table: Sized) -> int | None:
-    return table.frame.agg(F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first()[0]
+        return self.table.read()
+
+    def _lookups(self) -> list[Sized]:
+        """The labels and the tallies. Only codes recovered by participation need the entries."""
+        entries = self.store.entries(None if self.preparation.options.prefer_used_codes else ())
+        return self.preparation.with_entries(entries).stages("labels", "medal_table")
+
+    def _changed_buckets(self, versions: list[str | None], basis: list) -> set[int] | None:
+        """The store's buckets that changed since they were published; ``None`` stands for all."""
+        latest = self.table.log.latest()
+        if latest is None or latest.notes["basis"] != basis:
+            return None
+        return {n for n, source in enumerate(latest.notes["sources"]) if source != versions[n]}
+
+    def _sums_after_change(self, changed: set[int] | None, count: int) -> DataFrame:
+        entries = self._entries(changed).withColumn("bucket", self.table.bucket(count))
+        sums = group_sums(entries, MEASURES, ["bucket", *FILL_GROUPS])
+        if changed is None:
+            return sums
+        unchanged = f"bucket NOT IN ({', '.join(map(str, changed))})"
+        return sums.unionByName(self.table.log.read("sums").where(unchanged))
+
+    def _entries(self, buckets: Collection[int] | None) -> DataFrame:
+        return self.preparation.with_entries(self.store.entries(buckets)).entries
+
+
+def _buckets_refilled(sums: DataFrame, old: MeanFills, new: MeanFills) -> set[int]:
+    """The buckets with a gap that the two sets of fill values complete differently.
+
+    Each row of sums stands in for its entries, with a gap wherever any of them has one.
+    """
+    complete = (F.col(f"{name}_count") == F.col("row_count") for name in MEASURES)
+    gaps = F.struct(*(F.when(full, 0.0).alias(name) for name, full in zip(MEASURES, complete)))
+    keys, measures = ["bucket", *FILL_GROUPS], F.struct(*MEASURES)
+    before = impute_measures(sums.select(*keys, gaps.alias("gaps")).select("*", "gaps.*"), old)
+    after = impute_measures(before.select(*keys, measures.alias("before"), "gaps.*"), new)
+    moved = after.where(differs(measures, F.col("before"))).select("bucket").distinct()
+    return {bucket for (bucket,) in moved.collect()}

@@ -1,41 +1,52 @@
 """Optional repairs of raw entries that recover true values before any are estimated.
 
-The standard preparation matches text exactly and fills gaps with means. To prepare repaired
-entries instead, pass them to ``Preparation.with_entries``.
+The standard preparation matches text exactly and fills gaps with means. Its ``Options`` switch
+these repairs on.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podiumprep.functions.missing import nan_to_null
-from podiumprep.functions.numeric import round_mean
+from podiumprep.functions.numeric import denoised, round_half_even, round_mean
 from podiumprep.functions.text import respelt
 from podiumprep.operators.joins import join_lookup
-from podiumprep.operators.sizing import materialize
-from podiumprep.schemas import MEASURES, MEDALS, SEASONS, SEXES
+from podiumprep.operators.sizing import Sized, materialize
+from podiumprep.schemas import BODY_MEASURES, MEASURES, MEDALS, NO_MEDAL, SEASONS, SEXES
 
 
 def standardize_spellings(entries: DataFrame) -> DataFrame:
     """Correct the case and padding of sex, season, medal and country code."""
-    vocabularies = {"sex": SEXES, "season": SEASONS, "medal": MEDALS}
+    vocabularies = {"sex": SEXES, "season": SEASONS, "medal": (*MEDALS, NO_MEDAL)}
     categories = {name: respelt(F.col(name), words) for name, words in vocabularies.items()}
     return entries.withColumns({**categories, "noc": F.upper(F.trim("noc"))})
 
 
-def fill_from_own_entries(entries: DataFrame) -> DataFrame:
-    """Fill gaps from the athlete's other entries: their mean height and weight, and birth year."""
-    entries = nan_to_null(entries)
-    partly_known = [F.count(name).between(1, F.count("*") - 1) for name in MEASURES]
-    athletes = entries.groupBy("athlete_id").agg(
-        round_mean(F.avg(F.col("games_year") - F.col("age"))).alias("_born"),
-        F.avg("height").alias("_height"),
-        F.avg("weight").alias("_weight"),
-        F.greatest(*partly_known).alias("helps"),
+def own_values(entries: DataFrame) -> Sized:
+    """The mean birth year, height and weight of the athletes with a gap that these can fill.
+
+    Measures at or below zero are impossible, and do not count.
+    """
+    known = {name: F.when(F.col(name) > 0, F.col(name)) for name in MEASURES}
+    helps = [(F.count(known[name]) > 0) & (F.count(name) < F.count("*")) for name in MEASURES]
+    athletes = (
+        nan_to_null(entries)
+        .groupBy("athlete_id")
+        .agg(
+            F.avg(F.col("games_year") - known["age"]).alias("_born"),
+            *(round_mean(F.avg(known[name])).alias(f"_{name}") for name in BODY_MEASURES),
+            F.greatest(*helps).alias("helps"),
+        )
     )
-    known = materialize(athletes.where("helps").drop("helps"))
-    own = {"age": F.col("games_year") - F.col("_born"), "height": "_height", "weight": "_weight"}
+    return materialize(athletes.where("helps").drop("helps"))
+
+
+def fill_from_own_entries(entries: DataFrame, known: Sized | None = None) -> DataFrame:
+    """Fill gaps with whole numbers from the athlete's :func:`own_values`; no age is below 1."""
+    age = denoised(F.col("games_year") - F.col("_born"))
+    own = {"age": F.when(age >= 1, round_half_even(age)), "height": "_height", "weight": "_weight"}
     return (
-        join_lookup(entries, known, ["athlete_id"])
+        join_lookup(nan_to_null(entries), known or own_values(entries), ["athlete_id"])
         .withColumns({name: F.coalesce(name, value) for name, value in own.items()})
         .drop("_born", "_height", "_weight")
     )

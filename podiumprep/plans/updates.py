@@ -1,13 +1,15 @@
 """Keeping the stored entries up to date."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podiumprep.functions.missing import nan_to_null
-from podiumprep.schemas import ENTRY_COLUMNS, ENTRY_KEY, UPDATE_VERSION, UPDATES
+from podiumprep.schemas import ENTRY_KEY, UPDATE_VERSION, UPDATES
 from podiumprep.sources.keyed_table import KeyedTable
 
-_STORED_COLUMNS = (*UPDATE_VERSION, "withdrawn", *ENTRY_COLUMNS)
+_BOOKKEEPING = (*UPDATE_VERSION, "withdrawn")
 
 
 class EntryStore:
@@ -22,15 +24,15 @@ class EntryStore:
         self.table = KeyedTable(spark, folder, ENTRY_KEY, UPDATE_VERSION)
 
     def load(self, entries: DataFrame) -> None:
-        """Start from raw entries, which any update supersedes."""
+        """Start from raw entries, which any update supersedes. Further columns are kept."""
         no_version = {name: F.lit(None).cast(UPDATES[name].dataType) for name in UPDATE_VERSION}
         rows = nan_to_null(entries).withColumns({**no_version, "withdrawn": F.lit(False)})
-        self.table.replace(rows.select(*_STORED_COLUMNS))
+        self.table.replace(rows)
 
     def merge(self, updates: DataFrame) -> None:
         """Insert, replace and withdraw entries. Merging the same updates again changes nothing."""
-        self.table.upsert(nan_to_null(updates).select(*_STORED_COLUMNS))
+        self.table.upsert(nan_to_null(updates).drop("received_at"))
 
-    def entries(self) -> DataFrame:
-        """The entries in force."""
-        return self.table.read().where(~F.col("withdrawn")).select(*ENTRY_COLUMNS)
+    def entries(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The entries in force, in some of the table's buckets or in all."""
+        return self.table.read(buckets).where(~F.col("withdrawn")).drop(*_BOOKKEEPING)

@@ -4,6 +4,7 @@ SELECT * REPLACE (
     CASE lower(trim(season)) WHEN 'summer' THEN 'Summer' WHEN 'winter' THEN 'Winter'
                              ELSE season END AS season,
     CASE lower(trim(medal)) WHEN 'gold' THEN 'Gold' WHEN 'silver' THEN 'Silver'
-                            WHEN 'bronze' THEN 'Bronze' ELSE medal END AS medal,
+                            WHEN 'bronze' THEN 'Bronze' WHEN 'none' THEN 'None'
+                            ELSE medal END AS medal,
     upper(trim(noc)) AS noc)
 FROM entries

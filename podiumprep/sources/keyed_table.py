@@ -1,5 +1,6 @@
-"""A stored Parquet table that takes upserts without being rewritten for each of them."""
+"""A stored Parquet table that takes upserts without being rewritten whole for each of them."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,111 +10,75 @@ from podiumprep.functions.columns import descending
 from podiumprep.functions.hashing import fingerprint
 from podiumprep.operators.joins import join_lookup
 from podiumprep.operators.ranking import first_per_key
-from podiumprep.operators.sizing import Sized, materialize
-from podiumprep.sources.commits import Commit, CommitLog
-from podiumprep.sources.storage import Location
+from podiumprep.operators.sizing import materialize
+from podiumprep.session import int_setting
+from podiumprep.sources.bucketed_table import BucketedTable
 
-_ROWS = "rows"
+ROWS_PER_BUCKET_SETTING = "spark.podiumprep.rowsPerBucket"
+DEFAULT_ROWS_PER_BUCKET = 1_000_000
 
+_LEAST_BUCKETS = 8
 
-class KeyedTable:
+
+class KeyedTable(BucketedTable):
     """Rows identified by ``keys``, of which the one with the greatest ``version`` counts.
 
-    An upsert writes only its own rows, beside the last snapshot, and readers apply them. Once
-    such pending changes outweigh the snapshot, the next upsert writes a new one. The total work
-    thus stays proportional to the changes, not to their number times the table's size.
-    Reading shuffles the snapshot only if the changed keys are too many to broadcast.
+    The table is bucketed by its first key. An upsert merges the buckets that it touches and leaves
+    the others unread, so readers have nothing to merge. When the table has outgrown its buckets
+    twice over, it is dealt into more of them.
 
     A change must have a complete key and version. Rows loaded without a version may repeat a key
     or lack one, and any change to their key replaces them.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        keys: Sequence[str],
-        version: Sequence[str],
-        max_pending: int = 50,
+        self, spark: SparkSession, folder: str, keys: Sequence[str], version: Sequence[str]
     ):
-        self.log = CommitLog(spark, folder)
+        super().__init__(spark, folder, keys[0])
         self.keys = keys
         self.version = version
-        self.max_pending = max_pending
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self.log.commit({_ROWS: rows}, builds_on=[])
+        size = rows.count()
+        self.write(rows, self._buckets_for(size), most_rows=size)
 
     def upsert(self, changes: DataFrame) -> None:
         """Apply changes; ones that are repeated or older than what is stored have no effect."""
-        live = self._live_commits()
-        snapshot, pending = live[:1], live[1:]
-        outweighed = self._size(pending) > self._size(snapshot)
-        if outweighed or len(pending) >= self.max_pending:
-            changes, live = self.log.read(_ROWS, *pending).unionByName(changes), snapshot
-        if outweighed:
-            self.replace(self._applied(self.log.read(_ROWS, *snapshot), changes))
-        else:
-            builds_on = [commit.number for commit in live]
-            self.log.commit({_ROWS: self._latest_versions(changes)}, builds_on=builds_on)
-
-    def compact(self) -> None:
-        """Write the pending changes into a new snapshot, which is the fastest to read."""
-        if self.pending() is not None:
-            self.replace(self.read())
-
-    def read(self) -> DataFrame:
-        """The table's current rows."""
-        snapshot, *pending = self._live_commits() or [self.log.require_latest()]
-        rows = self.log.read(_ROWS, snapshot)
-        return self._applied(rows, self.log.read(_ROWS, *pending)) if pending else rows
-
-    def snapshot_name(self) -> str:
-        """An id that stays the same for as long as :meth:`pending` only grows."""
-        return self._live_commits()[0].name
-
-    def pending(self) -> DataFrame | None:
-        """The changes since the last snapshot, if there are any."""
-        pending = self._live_commits()[1:]
-        return self.log.read(_ROWS, *pending) if pending else None
+        latest = self.log.latest()
+        if latest is None:
+            self.replace(self._latest_versions(changes))
+            return
+        count, most_rows = len(self.bucket_versions()), latest.notes["most_rows"] + changes.count()
+        if self._buckets_for(most_rows) > 2 * count:
+            self.replace(self._merged(self.read(), changes))
+        elif touched := self.buckets_of(changes):
+            merged = self._merged(self.read(touched), changes)
+            self.write(merged, count, touched, most_rows=most_rows)
 
     def lookup(self, wanted: DataFrame) -> DataFrame | None:
-        """The stored versions of the keys in ``wanted``; ``None`` before the first write."""
-        live = self._live_commits()
-        if not live:
+        """The stored rows with the keys in ``wanted``; ``None`` before the first write."""
+        if self.log.latest() is None:
             return None
-        return self._filtered(self.log.read(_ROWS, *live), self._key_set(wanted), "semi")
-
-    def superseded_paths(self) -> list[str]:
-        """Data folders that the current content does not need, for a retention job to expire."""
-        live = self._live_commits()
-        return [self.log.path(_ROWS, old) for old in self.log.history() if old not in live]
+        return self._filtered(self.read(self.buckets_of(wanted)), wanted, "semi")[0]
 
-    def _applied(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+    def _merged(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         """Only the rows of changed keys are ranked; the others pass through."""
-        changed = self._key_set(changes)
-        versioned = rows.where(F.col(self.version[0]).isNotNull())
-        contested = self._filtered(versioned, changed, "semi").unionByName(changes)
-        untouched = self._filtered(rows, changed, "anti")
-        return untouched.unionByName(self._latest_versions(contested))
-
-    def _key_set(self, rows: DataFrame) -> Sized:
-        """The distinct keys as fingerprints, of which a broadcast holds several times as many."""
-        keys = fingerprint(self.keys)
-        return materialize(rows.withColumns(keys).select(*keys).distinct())
+        untouched, contested = self._filtered(rows, changes, "anti", "semi")
+        rivals = contested.where(F.col(self.version[0]).isNotNull())
+        winners = self._latest_versions(rivals.unionByName(changes, allowMissingColumns=True))
+        return untouched.unionByName(winners, allowMissingColumns=True)
 
-    def _filtered(self, rows: DataFrame, key_set: Sized, how: str) -> DataFrame:
+    def _filtered(self, rows: DataFrame, others: DataFrame, *joins: str) -> list[DataFrame]:
+        """Join by the keys' fingerprints, of which a broadcast holds several times as many."""
         keys = fingerprint(self.keys)
-        return join_lookup(rows.withColumns(keys), key_set, list(keys), how).drop(*keys)
+        key_set = materialize(others.withColumns(keys).select(*keys).distinct())
+        marked = rows.withColumns(keys)
+        return [join_lookup(marked, key_set, list(keys), how).drop(*keys) for how in joins]
 
     def _latest_versions(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.keys, descending(self.version))
 
-    def _live_commits(self) -> list[Commit]:
-        latest = self.log.latest()
-        return [*map(self.log.get, latest.notes["builds_on"]), latest] if latest else []
-
-    def _size(self, commits: list[Commit]) -> int:
-        paths = (self.log.path(_ROWS, commit) for commit in commits)
-        return sum(Location(self.log.spark, path).size() for path in paths)
+    def _buckets_for(self, size: int) -> int:
+        each = int_setting(self.log.spark, ROWS_PER_BUCKET_SETTING, DEFAULT_ROWS_PER_BUCKET)
+        return max(math.ceil(size / each), _LEAST_BUCKETS)

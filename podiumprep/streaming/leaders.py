@@ -18,7 +18,7 @@ class MedalLeaders(StreamJob):
     """Publishes the leading teams after each batch, counting every entry by its latest version.
 
     A batch adjusts the medal total of each country code by what its own entries gained or lost, so
-    the stored entries are never counted again.
+    the stored entries are never counted again. Of those, it reads only its own athletes' buckets.
     """
 
     def __init__(self, spark: SparkSession, folder: str, labels: Sized, places: int = PLACES):

@@ -8,6 +8,7 @@ from podiumprep.schemas import ENTRIES, UPDATES
 from podiumprep.session import temporary_settings
 from tests.support import (
     assert_rows,
+    buckets_read,
     entry,
     failing_commits,
     frame,
@@ -52,18 +53,29 @@ def published(spark, tmp_path, store):
 
 def test_an_older_update_in_a_later_merge_neither_wins_nor_revives_an_entry(spark, store):
     store.merge(frame(spark, FEED, UPDATES))
-    store.table.compact()
     late = [update(8, minute=-1, athlete_id=1, height=1.0), update(9, minute=-1, athlete_id=5)]
     store.merge(frame(spark, late, UPDATES))
     expected = [(1, 180.0), (2, None), (3, 150.0), (4, None)]
     assert_rows(store.entries().select("athlete_id", "height"), expected)
 
 
-def test_a_refresh_rewrites_only_updated_athletes_and_those_whose_fill_moved(spark, published):
-    for _ in range(2):
-        published.refresh(frame(spark, FEED, UPDATES))
+def buckets_of(store, *athletes):
+    return set(store.table.buckets_of(frame(store.spark, zip(athletes), "athlete_id bigint")))
+
+
+def test_a_refresh_reads_only_updated_athletes_and_those_whose_fill_moved(spark, store, published):
+    for athletes in ((1, 2, 5), (1, 5)):
+        with buckets_read(store.table) as read:
+            published.refresh(frame(spark, FEED, UPDATES))
+        assert read == buckets_of(store, *athletes)
         assert_rows(heights(published), REFRESHED)
-        assert_rows(published.log.read("replaced"), [(1,), (2,), (5,)])
+
+
+def test_an_update_that_moves_no_fill_value_reads_one_bucket(spark, store, published):
+    with buckets_read(store.table) as read:
+        published.refresh(frame(spark, [update(1, height=160.0, medal="Gold")], UPDATES))
+    assert read == buckets_of(store, 1)
+    assert_rows(published.read().groupBy("medal").count(), [("Gold", 1), ("None", 4)])
 
 
 def test_updates_of_a_stopped_refresh_are_published_by_the_next_one(spark, published):
@@ -80,8 +92,7 @@ def test_changed_lookups_reach_the_athletes_that_no_update_touches(spark, publis
     assert_rows(published.read().select("team_gold_per_year"), [(7,)] * 4)
 
 
-def test_a_feed_too_large_for_a_patch_is_published_in_full(spark, published):
+def test_a_feed_too_large_to_broadcast_gives_the_same_rows(spark, published):
     with temporary_settings(spark, {MAX_SMALL_BYTES_SETTING: "16"}):
         published.refresh(frame(spark, FEED, UPDATES))
-    assert "replaced" not in published.log.latest().schemas
     assert_rows(heights(published), REFRESHED)

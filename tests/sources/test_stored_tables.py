@@ -4,9 +4,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from podiumprep.schemas import ENTRIES, ENTRY_COLUMNS
+from podiumprep.session import temporary_settings
 from podiumprep.sources.commits import CommitLog
-from podiumprep.sources.keyed_table import KeyedTable
-from tests.support import assert_rows, frame
+from podiumprep.sources.keyed_table import ROWS_PER_BUCKET_SETTING, KeyedTable
+from podiumprep.sources.tables import read_entries
+from tests.support import assert_rows, buckets_read, entry, frame, physical_plan
 
 ROWS = "key int, version int, value string"
 
@@ -35,31 +38,38 @@ def test_unversioned_rows_stay_until_their_key_changes(spark, tmp_path, at_any_s
     assert_rows(table.read(), [(1, 2, "new"), (3, 1, "added"), *kept])
 
 
-def test_any_order_of_upserts_and_compactions_leaves_the_latest_versions(spark, tmp_path):
+def test_any_order_of_upserts_leaves_the_latest_versions_as_the_buckets_multiply(spark, tmp_path):
     draw = random.Random(2)
-    table = KeyedTable(spark, str(tmp_path), ["key"], ["version"], max_pending=2)
-    latest = {key: (key, 0, draw.randbytes(40).hex()) for key in range(30)}
-    table.replace(frame(spark, latest.values(), ROWS).coalesce(1))
-    first_snapshot = table.snapshot_name()
+    table = KeyedTable(spark, str(tmp_path), ["key"], ["version"])
+    latest = {}
+    with temporary_settings(spark, {ROWS_PER_BUCKET_SETTING: "2"}):
+        for version in draw.sample(range(1, 9), 8):
+            changes = [(key, version, draw.randbytes(4).hex()) for key in draw.sample(range(50), 6)]
+            table.upsert(frame(spark, changes * 2, ROWS))
+            latest |= {row[0]: max(row, latest.get(row[0], row)) for row in changes}
+            assert_rows(table.read(), list(latest.values()))
+    assert len(table.bucket_versions()) > 8
+    in_use = len(list(filter(None, table.bucket_versions())))
+    assert len(table.superseded_paths()) == len(list(Path(tmp_path).glob("rows/*/*=*"))) - in_use
 
-    for version in draw.sample(range(1, 9), 8):
-        changes = [(key, version, draw.randbytes(40).hex()) for key in draw.sample(range(50), 6)]
-        table.upsert(frame(spark, changes * 2, ROWS))
-        latest |= {row[0]: max(row, latest.get(row[0], row)) for row in changes}
-        assert_rows(table.read(), list(latest.values()))
-    assert table.snapshot_name() != first_snapshot
 
-    table.compact()
-    assert table.pending() is None
-    assert_rows(table.read(), list(latest.values()))
-    assert len(table.superseded_paths()) == len(list(Path(tmp_path, "rows").iterdir())) - 1
+def test_an_upsert_touches_only_its_bucket_and_readers_just_scan(spark, tmp_path, nothing_is_small):
+    table = KeyedTable(spark, str(tmp_path), ["key"], ["version"])
+    table.replace(frame(spark, [(key, 0, str(key)) for key in range(5000)], ROWS))
+    before = table.bucket_versions()
+    with buckets_read(table) as read:
+        table.upsert(frame(spark, [(7, 1, "changed")], ROWS))
+    assert len(read) == sum(old != new for old, new in zip(before, table.bucket_versions())) == 1
+    assert_rows(table.read().groupBy("version").count(), [(0, 4999), (1, 1)])
+    assert "Exchange" not in physical_plan(table.read())
 
 
-def test_small_upserts_are_folded_together_and_leave_the_snapshot_alone(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], ["version"], max_pending=2)
-    table.replace(frame(spark, [(key, 0, str(key)) for key in range(5000)], ROWS))
-    snapshot = table.snapshot_name()
-    for version in (1, 2, 3):
-        table.upsert(frame(spark, [(7, version, "changed")], ROWS))
-    assert table.snapshot_name() == snapshot
-    assert_rows(table.pending(), [(7, 3, "changed")])
+def test_input_tables_need_their_declared_columns_and_keep_further_ones(spark, tmp_path):
+    entries = frame(spark, [entry()], ENTRIES)
+    entries.drop("weight").write.parquet(f"{tmp_path}/narrow/athlete_events.parquet")
+    with pytest.raises(ValueError, match="weight"):
+        read_entries(spark, f"{tmp_path}/narrow")
+    wide = entries.select(F.lit("007").alias("bib.no"), "*").withColumn("age", F.lit(24))
+    wide.write.parquet(f"{tmp_path}/wide/athlete_events.parquet")
+    found = read_entries(spark, f"{tmp_path}/wide")
+    assert found.columns == [*ENTRY_COLUMNS, "bib.no"] and found.dtypes[:-1] == entries.dtypes

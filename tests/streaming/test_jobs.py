@@ -11,12 +11,22 @@ from pyspark.errors import StreamingQueryException
 
 from podiumprep.plans.preparation import Preparation
 from podiumprep.schemas import ENTRY_COLUMNS
+from podiumprep.sources.deliveries import read_delivery_folder
 from podiumprep.streaming.entries import CurrentEntries, DistinctEntries, EnrichedUpdates
 from podiumprep.streaming.ingest import FileIngest
 from podiumprep.streaming.job import read_inbox
 from podiumprep.streaming.leaders import MedalLeaders
 from podiumprep.streaming.monitors import DailyQuality, GroupMeans
-from tests.support import arrow_table, assert_rows, entry, failing_commits, tables, tally, update
+from tests.support import (
+    arrow_table,
+    assert_rows,
+    buckets_read,
+    entry,
+    failing_commits,
+    tables,
+    tally,
+    update,
+)
 
 REGIONS = [("AAA", "Aland", None), ("AAZ", "Aland", None), ("BBB", "Borduria", None)]
 
@@ -131,6 +141,25 @@ def test_a_crash_between_totals_and_versions_counts_nothing_twice(spark, feed, l
     assert_rows(feed.run(job, CORRECTIONS), LEADERS)
 
 
+def test_a_small_batch_reads_one_bucket_of_the_stored_versions(spark, feed, labels):
+    job = MedalLeaders(spark, str(feed.folder), labels)
+    wins = [update(number, athlete_id=number, medal="Gold") for number in range(120)]
+    feed.run(job, *(wins[start::4] for start in range(4)))
+    with buckets_read(job.versions) as read:
+        assert_rows(feed.run(job, [update(500, withdrawn=True)]), [(1, "Aland", 119)])
+    assert len(read) == 1
+
+
+def test_a_folder_of_deliveries_is_taken_in_bounded_batches_and_none_is_dropped(spark, feed):
+    for number in range(3):
+        (feed.inbox / f"{number}.csv").write_text(f"header\n{number},a made-up broken line")
+    job = FileIngest(spark, str(feed.folder))
+    job.catch_up(read_delivery_folder(spark, str(feed.inbox), as_stream=True, batch_bytes=40))
+    assert len(list((feed.folder / "progress" / "commits").glob("[0-9]"))) == 3
+    sizes = {name: table.count() for name, table in job.tables().items()}
+    assert sizes == {"entries": 0, "quarantine": 3, "receipts": 3}
+
+
 def test_every_delivered_line_is_stored_once(spark, feed):
     header, line = ",".join(ENTRY_COLUMNS), "1,Ana,F,20,NA,60,T,AAA,G,2016,Summer,C,S,E,NA"
     text = f'{header}\r{line}\r{line}\r2,"a made-up line, cut off'
