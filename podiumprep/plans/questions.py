@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from podiumprep.functions.numeric import denoised
 from podiumprep.operators.joins import join_lookup, union_labelled
 from podiumprep.operators.ranking import greatest_rows, top_k
-from podiumprep.operators.sizing import materialize
+from podiumprep.operators.sizing import Sized, materialize
 from podiumprep.plans.cleaning import won_medal
-from podiumprep.plans.integration import add_features, attach_medals
+from podiumprep.plans.integration import MATCHED, add_features, match_medals
 from podiumprep.plans.preparation import Preparation
 from podiumprep.plans.tallies import SEASON_TALLY_KEY
 from podiumprep.schemas import BODY_MEASURES
-from podiumprep.session import checkpoint, concurrently
+from podiumprep.session import concurrently
 
 PLACES = 20
 REPORT_YEAR = 2016
@@ -52,22 +52,27 @@ def teams_by_male_entries(cleaned: DataFrame, places: int = PLACES) -> DataFrame
 def answer_all(
     preparation: Preparation, year: int = REPORT_YEAR, places: int = PLACES
 ) -> DataFrame:
-    """All five answers as ``question``, ``place``, ``label`` and ``score``, cleaning only once."""
-    spark = preparation.entries.sparkSession
-    cleaned, medal_table = concurrently(
-        spark,
-        lambda: checkpoint(preparation.select_cleaned(*_ASKED_ABOUT, *SEASON_TALLY_KEY)),
-        lambda: preparation.medal_table,
-    )
-    features = add_features(attach_medals(cleaned, medal_table))
-    answers = concurrently(
-        spark,
-        lambda: teams_in_largest_sport(cleaned, places),
-        lambda: sports_by_bmi(features, places),
-        lambda: athletes_in_largest_sport(cleaned, places),
-        lambda: teams_in_year(features, year, places),
-        lambda: teams_by_male_entries(cleaned, places),
-    )
+    """All five answers as ``question``, ``place``, ``label`` and ``score``.
+
+    The cleaned entries are aggregated once, by sport, team and medallist. Only that is stored.
+    """
+    counts = materialize(_counts_for_all_questions(preparation, year))
+    sums = [F.sum(name).alias(name) for name in counts.frame.columns[3:]]
+    teams = materialize(counts.frame.groupBy("sport", "team").agg(*sums))
+    largest = _largest_sports(teams)
+
+    def leaders(table: Sized, label: str) -> DataFrame:
+        winners = join_lookup(table.frame.where("medals > 0"), largest, ["sport"], "semi")
+        return rank_by(winners, label, F.sum("medals"), "score", places)
+
+    mean_bmi = F.try_divide(F.sum("bmi_sum"), F.sum("bmi_count"))
+    answers = [
+        leaders(teams, "team"),
+        rank_by(teams.frame, "sport", mean_bmi, "score", places),
+        leaders(counts, "winner"),
+        rank_by(teams.frame.where("in_year > 0"), "team", F.sum("with_total"), "score", places),
+        rank_by(teams.frame.where("males > 0"), "team", F.sum("males"), "score", places),
+    ]
     sections = (answer.toDF("place", "label", "score") for answer in answers)
     return union_labelled("question", dict(enumerate(sections, start=1)))
 
@@ -78,18 +83,43 @@ def rank_by(rows: DataFrame, label: str, score: Column, name: str, places: int)
     return top_k(scores, [denoised(F.col(name)).desc(), F.asc(label)], places)
 
 
-def _medal_leaders_in_largest_sport(cleaned: DataFrame, label: str, places: int) -> DataFrame:
-    """Sizes and medals come from one aggregation, in which only winners are told apart.
+def _counts_for_all_questions(preparation: Preparation, year: int) -> DataFrame:
+    cleaned, medal_table = concurrently(
+        preparation.raw_entries.sparkSession,
+        lambda: preparation.select_cleaned(*_ASKED_ABOUT, *SEASON_TALLY_KEY),
+        lambda: preparation.medal_table,
+    )
+    published = F.col(MATCHED)
+    bmi, in_year = F.when(published, F.col("bmi")), published & (F.col("games_year") == year)
+    return (
+        add_features(match_medals(cleaned, medal_table))
+        .groupBy("sport", "team", F.when(won_medal(), F.col("athlete_name")).alias("winner"))
+        .agg(
+            F.count("athlete_name").alias("named"),
+            F.count_if(won_medal()).alias("medals"),
+            F.sum("sex_m").alias("males"),
+            F.sum(bmi).alias("bmi_sum"),
+            F.count(bmi).alias("bmi_count"),
+            F.count_if(in_year).alias("in_year"),
+            F.count(F.when(in_year, F.col("total_medals_per_year"))).alias("with_total"),
+        )
+    )
 
-    The largest sport has most entries with a name. Tied sports are pooled.
-    """
+
+def _largest_sports(counts: Sized) -> Sized:
+    """The sport with most entries that have a name, or all that are tied for it."""
+    size = F.sum("named").alias("size")
+    sizes = counts.reduce(lambda table: table.dropna(subset="sport").groupBy("sport").agg(size))
+    return sizes.reduce(lambda table: greatest_rows(table, "size"))
+
+
+def _medal_leaders_in_largest_sport(cleaned: DataFrame, label: str, places: int) -> DataFrame:
+    """Sizes and medals come from one aggregation, in which only winners are told apart."""
     counts = materialize(
         cleaned.where(F.col("sport").isNotNull())
         .groupBy("sport", F.when(won_medal(), F.col(label)).alias("winner"))
         .agg(F.count("athlete_name").alias("named"), F.count("*").alias("entries"))
     )
-    sizes = counts.reduce(lambda table: table.groupBy("sport").agg(F.sum("named").alias("size")))
-    largest = sizes.reduce(lambda table: greatest_rows(table, "size"))
-    winners = join_lookup(counts.frame, largest, ["sport"], "semi")
+    winners = join_lookup(counts.frame, _largest_sports(counts), ["sport"], "semi")
     ranking = rank_by(winners, "winner", F.sum("entries"), "medal_count", places)
     return ranking.withColumnRenamed("winner", label)

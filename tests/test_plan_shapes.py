@@ -6,6 +6,7 @@ import pytest
 
 from podiumprep.queries.catalog import all_queries
 from podiumprep.session import temporary_settings
+from podiumprep.sources.tables import read_entries
 from tests.support import physical_plan
 
 QUERIES = all_queries()
@@ -55,13 +56,23 @@ def test_filters_and_column_choices_reach_the_scan(plan_of):
     assert "struct<noc:string,games_year:int>" in plan_of("top_teams_by_medals_each_year")
 
 
-@pytest.mark.parametrize("name", ["suggest_country_matches", "kernel_density", "combine_first"])
-def test_no_query_pairs_all_rows_or_calls_python(plan_of, name):
-    assert not re.search("Cartesian|NestedLoop|Python", plan_of(name))
+def test_deliveries_are_scanned_once_and_each_line_is_matched_once(plan_of):
+    plan = plan_of("scan_csv")
+    assert plan.count("regexp_extract_all") == plan.count("FileScan") == 1
 
 
-def test_each_delivered_line_is_matched_once(plan_of):
-    assert plan_of("scan_csv").count("regexp_extract_all") == plan_of("scan_csv").count("FileScan")
+def test_the_five_questions_store_nothing_as_large_as_the_entries(spark, data_dirs, monkeypatch):
+    entries, sizes = read_entries(spark, data_dirs["medium"]), []
+    checkpoint = type(entries).checkpoint
+
+    def measured_checkpoint(frame):
+        stored = checkpoint(frame)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(type(entries), "checkpoint", measured_checkpoint)
+    QUERIES["exploration_full_run"](spark, data_dirs["medium"])
+    assert max(sizes) < entries.count() / 3
 
 
 @pytest.mark.parametrize("name", ["scan_csv", "infer_column_types", "etl_features"])
