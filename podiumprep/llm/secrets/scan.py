@@ -57,7 +57,7 @@ class Secret(NamedTuple):
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """A value is a ``weak`` secret from a cost of ``weak_bits``, ``strong`` from ``strong_bits``."""
+    """A value is ``weak`` from a cost of ``weak_bits`` on, and ``strong`` from ``strong_bits``."""
 
     model: GuessModel = field(default_factory=GuessModel)
     weak_bits: float = 20.0

@@ -21,7 +21,7 @@ _STEM_CHARS = 4
 
 
 def terms_of(text: bytes) -> list[str]:
-    """The words of a text in lower case, then their stems by truncation, which suit any language."""
+    """A text's words in lower case, then their stems by truncation, which suit any language."""
     words = _WORD.findall(text.decode(errors="replace").lower())
     return words + [word[:_STEM_CHARS] for word in words if len(word) > _STEM_CHARS]
 

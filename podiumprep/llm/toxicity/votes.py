@@ -46,7 +46,7 @@ class ToxicityModel:
         return self._vote(others[: self.neighbours])
 
     def calibrated(self, outcomes: Iterable[tuple[float, int]]) -> "ToxicityModel":
-        """Fit the line to pairs of a vote and a label (Platt, 1999), drawn gently to the identity."""
+        """Fit the line to (vote, label) pairs (Platt, 1999), drawn gently toward the identity."""
         votes, labels = np.array(sorted(outcomes), float).reshape(-1, 2).T
         inputs = np.column_stack([votes, np.ones_like(votes)])
         identity = np.array([1.0, 0.0])

@@ -4,17 +4,17 @@ import hashlib
 import re
 import zlib
 
-import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 from podiumprep.llm import queries, sql
-from tests.support import assert_rows
+from tests.support import assert_matches_sql
 
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 BASE_FORMS = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
-    ("access", r"(AKIA[A-Z0-9]+)", 20),
-    ("hex", r"([0-9a-f]+)", 24),
+    ("assign", ASSIGNMENT, 6),
+    ("access", "(AKIA[A-Z0-9]+)", 20),
+    ("hex", "([0-9a-f]+)", 24),
 ]
 
 
@@ -34,14 +34,7 @@ def column(folder, table, name):
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
 def test_query_matches_its_sql(spark, data_dirs, query, statement):
-    folder = data_dirs["small"]
-    with duckdb.connect() as connection:
-        for table in ("documents", "benchmark"):
-            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-        expected = connection.sql(statement).to_arrow_table()
-    actual = query(spark, folder).toArrow()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
-    assert_rows(actual, expected)
+    assert_matches_sql(query(spark, data_dirs["small"]), statement, data_dirs["small"])
 
 
 def test_secret_spans_hold_all_that_the_plain_patterns_find(spark, data_dirs):

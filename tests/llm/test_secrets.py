@@ -37,7 +37,7 @@ def test_costs_by_hand():
     assert MODEL.cheapest("xqkv")[0] == pytest.approx(SEGMENT_BITS + 4 * math.log2(26))
 
 
-@given(st.lists(st.sampled_from(["horse", "4dmin", "1999", "qwe", "ab", "Z", "7", "İ"]), max_size=7))
+@given(st.lists(st.sampled_from("horse 4dmin 1999 qwe ab Z 7 İ".split()), max_size=7))
 @settings(deadline=None)
 def test_no_segmentation_is_cheaper(parts):
     value = "".join(parts)
@@ -93,8 +93,8 @@ def test_whole_texts_are_scanned_and_redacted(spark):
 
 
 def test_words_of_the_corpus_are_no_secrets(spark):
-    docs = documents(spark, [Doc(1, "Erforderlich: zu zu zu"), Doc(2, "erforderlich!"), Doc(3, None)])
-    words = frequent_words(docs)
+    docs = [Doc(1, "Erforderlich: zu zu zu"), Doc(2, "erforderlich!"), Doc(3, None)]
+    words = frequent_words(documents(spark, docs))
     assert words == ["erforderlich", "zu"]
     assert SecretScanner().scan(b"pwd: erforderlich")[0]
     assert not SecretScanner(GuessModel(words)).scan(b"pwd: erforderlich")[0]

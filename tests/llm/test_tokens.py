@@ -48,7 +48,8 @@ def test_very_long_white_space_is_counted_exactly():
 
 @pytest.mark.skipif(FOLDER_VARIABLE not in os.environ, reason="needs the vocabulary files")
 @pytest.mark.parametrize(
-    "name", ["byte_bpe_50k.tiktoken", "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
+    "name",
+    ["byte_bpe_50k.tiktoken", "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"],
 )
 def test_public_vocabularies(name):
     tokenizer = Tokenizer.load(name)

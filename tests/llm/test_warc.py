@@ -96,7 +96,7 @@ def test_validators(spark):
 def test_header_merge_and_odd_records(spark):
     url = "http://x.test/"
     stored = ["Content-Length: 4", "Set-Cookie: a", "Set-Cookie: b", "Server: old", "X-Hop: kept"]
-    update = ["content-length: 0", "SET-COOKIE: c", "Connection: close, X-Hop", "X-Hop: no", "Age: 1"]
+    update = ["content-length: 0", "SET-COOKIE: c", "Connection: TE, X-Hop", "X-Hop: no", "Age: 1"]
     records = [
         response("tie-a", url, 1),
         response("tie-b", url, 1, *stored),
