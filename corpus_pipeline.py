@@ -23,7 +23,7 @@ from podiumprep.session import build_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive, or outliers in their language and source."""
+    """Drop documents that are too short or repetitive, or outliers in their language and source."""
     return drop_low_quality(docs)
 
 
