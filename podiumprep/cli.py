@@ -7,20 +7,20 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podiumprep.plans.batch_job import CsvInputs, extract, run_batch_job, run_delivery_job
+from podiumprep.plans import batch_job
+from podiumprep.plans.batch_job import CsvFormat, CsvInputs
 from podiumprep.plans.preparation import Options, Preparation
 from podiumprep.plans.publishing import PublishedFeatures
-from podiumprep.plans.settings import default_overrides
+from podiumprep.plans.settings import HEADER_ALIASES, default_overrides
 from podiumprep.plans.staged_job import STAGES, StagedJob
 from podiumprep.plans.updates import EntryStore
 from podiumprep.plans.validation import ACCEPTED, QUARANTINE, split_entries
 from podiumprep.queries.catalog import all_queries
 from podiumprep.schemas import TABLES, UPDATES
 from podiumprep.session import build_session
-from podiumprep.sources.csv_files import read_csv, write_csv
-from podiumprep.sources.deliveries import read_delivery_folder
+from podiumprep.sources.csv_files import NULL_TOKEN, read_csv, write_csv
+from podiumprep.sources.deliveries import BYTES_PER_BATCH, read_delivery_folder
 from podiumprep.sources.json_files import write_json
-from podiumprep.sources.tables import table_path
 from podiumprep.streaming.entries import CurrentEntries, DistinctEntries, EnrichedUpdates
 from podiumprep.streaming.ingest import FileIngest
 from podiumprep.streaming.job import StreamJob, read_inbox
@@ -55,12 +55,12 @@ def etl(arguments: argparse.Namespace) -> None:
     if arguments.stage and not arguments.work_dir:
         raise SystemExit("--stage needs --work-dir")
     spark = build_session()
-    inputs, options = _filled(CsvInputs, arguments), _filled(Options, arguments)
-    overrides = _overrides(spark, arguments)
+    inputs = _filled(CsvInputs, arguments)
+    settings = _overrides(spark, arguments), _filled(Options, arguments), _csv_format(arguments)
     if not arguments.work_dir:
-        run_batch_job(spark, inputs, arguments.output, overrides, options)
+        batch_job.run_batch_job(spark, inputs, arguments.output, *settings)
         return
-    job = StagedJob(spark, inputs, arguments.output, arguments.work_dir, overrides, options)
+    job = StagedJob(spark, inputs, arguments.output, arguments.work_dir, *settings)
     if arguments.stage:
         job.run_stage(arguments.stage)
     else:
@@ -71,16 +71,30 @@ def etl(arguments: argparse.Namespace) -> None:
 def convert(arguments: argparse.Namespace) -> None:
     """Store the CSV inputs and the overrides as the folder of tables that other commands read."""
     spark = build_session()
-    tables = extract(spark, _filled(CsvInputs, arguments)) | _overrides(spark, arguments)
-    for name, table in tables.items():
-        table.write.parquet(table_path(arguments.data_dir, name))
+    inputs, overrides = _filled(CsvInputs, arguments), _overrides(spark, arguments)
+    batch_job.import_tables(spark, inputs, arguments.data_dir, overrides, _csv_format(arguments))
+
+
+def export(arguments: argparse.Namespace) -> None:
+    """Run the batch job from a folder of tables to one CSV data set."""
+    folders = arguments.data_dir, arguments.output
+    options = _filled(Options, arguments)
+    batch_job.export_features(build_session(), *folders, options, arguments.keep_headers)
+
+
+def recover(arguments: argparse.Namespace) -> None:
+    """Run the batch job on a folder of tables, marking the entries that the chosen repairs save."""
+    preparation = _preparation(build_session(), arguments)
+    _, saved = batch_job.run_recovery_job(preparation, arguments.output)
+    print(f"Entries saved: {saved}")
 
 
 def deliveries(arguments: argparse.Namespace) -> None:
     """Run the batch job on a folder of delivered CSV files, setting broken lines aside."""
     spark = build_session()
     files = read_delivery_folder(spark, arguments.files)
-    run_delivery_job(files, _preparation(spark, arguments), arguments.output, arguments.quarantine)
+    preparation = _preparation(spark, arguments)
+    batch_job.run_delivery_job(files, preparation, arguments.output, arguments.quarantine)
 
 
 def validate(arguments: argparse.Namespace) -> None:
@@ -97,7 +111,7 @@ def publish(arguments: argparse.Namespace) -> None:
     preparation = _preparation(spark, arguments)
     store = EntryStore(spark, f"{arguments.work_dir}/entries")
     if store.table.log.latest() is None:
-        store.load(preparation.entries)
+        store.load(preparation.raw_entries)
     published = PublishedFeatures(f"{arguments.work_dir}/published", store, preparation)
     if arguments.updates:
         published.refresh(spark.read.schema(UPDATES).parquet(arguments.updates))
@@ -115,7 +129,7 @@ def stream(arguments: argparse.Namespace) -> None:
     inputs = [static_input(_preparation(spark, arguments))] if static_input else []
     job = job_type(spark, arguments.work_dir, *inputs)
     if job_type is FileIngest:
-        arrivals = read_delivery_folder(spark, arguments.inbox, as_stream=True)
+        arrivals = read_delivery_folder(spark, arguments.inbox, True, arguments.batch_bytes)
     else:
         arrivals = read_inbox(spark, arguments.inbox, UPDATES)
     job.start(arrivals, arguments.every).awaitTermination()
@@ -134,13 +148,21 @@ def queries(_: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    csv_inputs, tables, options, result = (
-        argparse.ArgumentParser(add_help=False) for _ in range(4)
+    csv_inputs, csv_output, tables, options, result = (
+        argparse.ArgumentParser(add_help=False) for _ in range(5)
     )
     for field in fields(CsvInputs):
         csv_inputs.add_argument(_flag(field.name), required=True, metavar="CSV")
     for name in ("label_overrides", "code_overrides"):
         csv_inputs.add_argument(_flag(name), metavar="CSV", help="replaces the built-in list")
+    csv_inputs.add_argument(
+        "--null-tokens", nargs="*", default=[NULL_TOKEN], metavar="TEXT", help="spellings of a gap"
+    )
+    csv_inputs.add_argument(
+        "--aliases", nargs="*", default=[], metavar="HEADER=COLUMN", help="further accepted headers"
+    )
+    csv_output.add_argument("--output", required=True, help="folder for the CSV data set")
+    csv_output.add_argument("--keep-headers", action="store_true", help="use the input's headers")
     tables.add_argument("--data-dir", required=True, help="folder of <table>.parquet")
     for field in fields(Options):
         options.add_argument(_flag(field.name), action="store_true")
@@ -156,12 +178,14 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=run)
         return added
 
-    command = add(etl, csv_inputs, options)
-    command.add_argument("--output", required=True, help="folder for the CSV data set")
+    command = add(etl, csv_inputs, csv_output, options)
     command.add_argument("--work-dir", help="store each stage here, and resume from what is stored")
     command.add_argument("--stage", choices=STAGES, help="run only this stage")
 
     add(convert, csv_inputs, tables)
+    add(export, tables, csv_output, options)
+    command = add(recover, tables, options)
+    command.add_argument("--output", required=True, help="folder for the CSV data set")
 
     command = add(deliveries, tables, options)
     command.add_argument("--files", required=True, help="folder of delivered CSV files")
@@ -180,6 +204,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--data-dir", help="folder of tables, for enrich, quality and leaders")
     command.add_argument("--work-dir", required=True, help="folder of its tables and progress")
     command.add_argument("--every", help="keep running, with a batch every e.g. '1 minute'")
+    command.add_argument(
+        "--batch-bytes", type=int, default=BYTES_PER_BATCH, help="CSV to ingest per batch"
+    )
 
     add(query, tables, result).add_argument("name", choices=all_queries(), metavar="NAME")
     add(queries)
@@ -196,6 +223,11 @@ def _filled(record_type: type, arguments: argparse.Namespace):
     return record_type(**{name: value for name, value in vars(arguments).items() if name in names})
 
 
+def _csv_format(arguments: argparse.Namespace) -> CsvFormat:
+    aliases = HEADER_ALIASES | dict(pair.rpartition("=")[::2] for pair in arguments.aliases)
+    return CsvFormat(arguments.null_tokens, aliases, getattr(arguments, "keep_headers", False))
+
+
 def _preparation(spark: SparkSession, arguments: argparse.Namespace) -> Preparation:
     return Preparation.from_folder(spark, arguments.data_dir, _filled(Options, arguments))
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from podiumprep.functions.columns import descending, named
+from podiumprep.functions.columns import as_rows, descending, named
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -46,6 +46,22 @@ def greatest_rows(frame: DataFrame, column: str, groups: Sequence[str] = ()) ->
     return frame.withColumn("_rank", F.rank().over(window)).where("_rank = 1").drop("_rank")
 
 
+def most_frequent(frame: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per key, the most frequent non-null value of some columns of one type; ties go to the least.
+
+    A key with no value in any of them has no row. Unlike ``mode``, this never holds all values of
+    a key at once.
+    """
+    cells = as_rows({"_column": index, "_value": named(name)} for index, name in enumerate(columns))
+    counts = frame.select(*keys, cells).dropna(subset="_value").groupBy(*keys, "_column", "_value")
+    candidate = F.struct(-F.col("_times"), "_value")
+    leaders = (
+        F.min(F.when(F.col("_column") == index, candidate))["_value"].alias(name)
+        for index, name in enumerate(columns)
+    )
+    return counts.agg(F.count("*").alias("_times")).groupBy(*keys).agg(*leaders)
+
+
 def _ranked(
     frame: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int, name: str
 ) -> DataFrame:

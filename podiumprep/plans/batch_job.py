@@ -1,18 +1,29 @@
 """The batch job: CSV files in, one CSV data set of cleaned and enriched entries out."""
 
-from collections.abc import Mapping
-from dataclasses import asdict, astuple, dataclass
+import logging
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, astuple, dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from podiumprep.plans.lineage import features_with_saved
 from podiumprep.plans.preparation import Options, Preparation
 from podiumprep.plans.settings import HEADER_ALIASES, default_overrides
 from podiumprep.schemas import ENTRIES, TABLES
 from podiumprep.session import checkpoint, concurrently
-from podiumprep.sources.csv_files import read_csv, read_exported_csv, write_csv
+from podiumprep.sources.csv_files import (
+    NULL_TOKEN,
+    input_headers,
+    read_csv,
+    read_exported_csv,
+    write_csv,
+)
 from podiumprep.sources.deliveries import broken_lines, parse_lines, valid_records
 from podiumprep.sources.storage import require_replaceable
+from podiumprep.sources.tables import table_path
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -25,11 +36,26 @@ class CsvInputs:
     winter_medals: str
 
 
-def extract(spark: SparkSession, inputs: CsvInputs) -> dict[str, DataFrame]:
+@dataclass(frozen=True)
+class CsvFormat:
+    """How the inputs spell a gap and head their columns.
+
+    ``aliases`` map headers to column names. With ``keep_headers``, the output has the headers of
+    the input's entries instead of those names.
+    """
+
+    null_tokens: Sequence[str] = (NULL_TOKEN,)
+    aliases: Mapping[str, str] = field(default_factory=HEADER_ALIASES.copy)
+    keep_headers: bool = False
+
+
+def extract(
+    spark: SparkSession, inputs: CsvInputs, csv_format: CsvFormat = CsvFormat()
+) -> dict[str, DataFrame]:
     """Open the inputs with their declared types. A missing path or column fails right here."""
     paths = asdict(inputs)
     readers = [
-        partial(read_csv, spark, path, TABLES[name], aliases=HEADER_ALIASES)
+        partial(read_csv, spark, path, TABLES[name], csv_format.null_tokens, csv_format.aliases)
         for name, path in paths.items()
     ]
     return dict(zip(paths, concurrently(spark, *readers)))
@@ -41,6 +67,7 @@ def run_batch_job(
     output: str,
     overrides: Mapping[str, DataFrame] | None = None,
     options: Options = Options(),
+    csv_format: CsvFormat = CsvFormat(),
 ) -> DataFrame:
     """Extract, clean, integrate, derive features and load; return the output, read back.
 
@@ -48,8 +75,54 @@ def run_batch_job(
     beyond the declared ones pass through, and a rerun replaces the earlier output.
     """
     require_replaceable(spark, output, astuple(inputs))
-    tables = {**extract(spark, inputs), **default_overrides(spark), **(overrides or {})}
-    return load(Preparation(tables, options).features, output)
+    tables = extract(spark, inputs, csv_format) | default_overrides(spark) | dict(overrides or {})
+    headers = input_headers(tables["athlete_events"]) if csv_format.keep_headers else {}
+    return load(Preparation(tables, options).features, output, headers)
+
+
+def import_tables(
+    spark: SparkSession,
+    inputs: CsvInputs,
+    data_dir: str,
+    overrides: Mapping[str, DataFrame] | None = None,
+    csv_format: CsvFormat = CsvFormat(),
+) -> None:
+    """Store the inputs and the overrides as a new folder of typed Parquet tables.
+
+    Further columns and the inputs' headers are kept. Nothing is written if a column is missing.
+    """
+    tables = extract(spark, inputs, csv_format) | default_overrides(spark) | dict(overrides or {})
+    writes = [partial(rows.write.parquet, table_path(data_dir, n)) for n, rows in tables.items()]
+    concurrently(spark, *writes)
+
+
+def export_features(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    options: Options = Options(),
+    keep_headers: bool = False,
+) -> DataFrame:
+    """The batch job on a folder of Parquet tables; return the output, read back.
+
+    With ``keep_headers``, the columns are headed as they were in the imported entries.
+    """
+    require_replaceable(spark, output, [data_dir])
+    entries = spark.read.parquet(table_path(data_dir, "athlete_events"))
+    features = Preparation.from_folder(spark, data_dir, options).features
+    return load(features, output, input_headers(entries) if keep_headers else {})
+
+
+def run_recovery_job(preparation: Preparation, output: str) -> tuple[DataFrame, int]:
+    """The batch job with a column ``saved``, true for the rows that only the repairs let through.
+
+    Returns the exported rows and the number of those saved. A rerun replaces the earlier output.
+    """
+    features = checkpoint(features_with_saved(preparation))
+    write_csv(features, output)
+    saved = features.where("saved").count()
+    logger.info("The repairs saved %d of the entries in %s", saved, output)
+    return features, saved
 
 
 def run_delivery_job(
@@ -73,7 +146,8 @@ def run_delivery_job(
     return loaded
 
 
-def load(features: DataFrame, output: str) -> DataFrame:
-    """Export the feature table as CSV and return it read back."""
-    write_csv(features, output)
-    return read_exported_csv(features.sparkSession, output, features.schema)
+def load(features: DataFrame, output: str, headers: Mapping[str, str] | None = None) -> DataFrame:
+    """Export the feature table as CSV, with any other ``headers`` by name, and read it back."""
+    headed = features.toDF(*((headers or {}).get(name, name) for name in features.columns))
+    write_csv(headed, output)
+    return read_exported_csv(features.sparkSession, output, headed.schema)

@@ -3,24 +3,26 @@
 Any scheduler can call one stage at a time; :meth:`StagedJob.run` does whatever is left.
 """
 
+import json
 import logging
 from collections.abc import Mapping
 from dataclasses import asdict, astuple, dataclass, field
 from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from podiumprep.operators.joins import union_labelled
-from podiumprep.operators.quality import control_totals
+from podiumprep.operators.quality import checksum, control_totals
 from podiumprep.operators.sizing import materialize
 from podiumprep.plans import integration
-from podiumprep.plans.batch_job import CsvInputs, extract
+from podiumprep.plans.batch_job import CsvFormat, CsvInputs, extract, load
 from podiumprep.plans.cleaning import country_labels
 from podiumprep.plans.preparation import Options, Preparation
 from podiumprep.plans.settings import default_overrides
 from podiumprep.plans.tallies import combine_tallies
 from podiumprep.sources.commits import CommitLog
-from podiumprep.sources.csv_files import read_exported_csv, write_csv
+from podiumprep.sources.csv_files import input_headers, read_exported_csv
 from podiumprep.sources.storage import require_replaceable
 
 STAGES = ("extract", "clean", "integrate", "features", "load")
@@ -36,7 +38,8 @@ class StagedJob:
 
     A stage is finished once its commit exists and names the current commit of the stage before it.
     So half-written output never counts, and redoing a stage reopens all later ones. Changed paths
-    or options reopen the whole job. For new data under the same paths, take a new ``work_dir``.
+    or options reopen the whole job, and changed overrides reopen it from ``clean``. For new data
+    under the same paths, take a new ``work_dir``.
     """
 
     spark: SparkSession
@@ -45,6 +48,7 @@ class StagedJob:
     work_dir: str
     overrides: Mapping[str, DataFrame] = field(default_factory=dict)
     options: Options = Options()
+    csv_format: CsvFormat = CsvFormat()
     retries: int = 1
     retry_delay_seconds: float = 15
 
@@ -72,13 +76,11 @@ class StagedJob:
     def finished_stages(self) -> list[str]:
         """The stages, from the first on, whose stored output is complete and current."""
         finished = []
-        source = self._settings()
         for stage in STAGES:
             commit = self._log(stage).latest()
-            if commit is None or commit.notes["source"] != source:
+            if commit is None or commit.notes["source"] != self._source(stage):
                 break
             finished.append(stage)
-            source = commit.name
         return finished
 
     def stored(self, stage: str) -> Tables:
@@ -96,25 +98,24 @@ class StagedJob:
         """The loaded data set, read back."""
         if self.finished_stages() != list(STAGES):
             raise RuntimeError(f"The job in {self.work_dir} has not finished")
-        return read_exported_csv(self.spark, self.output, self.stored("features")["entries"].schema)
+        schema = StructType.fromJson(self._log("load").require_latest().notes["schema"])
+        return read_exported_csv(self.spark, self.output, schema)
 
     def _attempt(self, stage: str) -> None:
-        position = STAGES.index(stage)
-        if position == 0:
+        log, source = self._log(stage), self._source(stage)
+        if stage == "extract":
             require_replaceable(self.spark, self.output, [*astuple(self.inputs), self.work_dir])
-            tables = extract(self.spark, self.inputs)
-            self._log(stage).commit(tables, file_format="json", source=self._settings())
+            log.commit(extract(self.spark, self.inputs, self.csv_format), "json", source=source)
             return
-        previous = STAGES[position - 1]
-        source = self._log(previous).require_latest().name
-        tables = {**self.stored(previous), **default_overrides(self.spark), **self.overrides}
-        steps = {
-            "clean": self._clean,
-            "integrate": self._integrate,
-            "features": self._features,
-            "load": self._load,
-        }
-        self._log(stage).commit(steps[stage](tables), source=source)
+        tables = self.stored(STAGES[STAGES.index(stage) - 1]) | self._override_tables()
+        if stage == "load":
+            # An earlier load must stop counting before its output is touched.
+            if log.latest():
+                log.commit({}, source=None)
+            log.commit({}, source=source, schema=self._load(tables).schema.jsonValue())
+            return
+        steps = {"clean": self._clean, "integrate": self._integrate, "features": self._features}
+        log.commit(steps[stage](tables), source=source)
 
     def _clean(self, tables: Tables) -> Tables:
         cleaned, summer = Preparation(tables, self.options).stages("cleaned", "summer_tallies")
@@ -136,12 +137,24 @@ class StagedJob:
     def _features(self, tables: Tables) -> Tables:
         return {"entries": integration.add_features(tables["entries"])}
 
-    def _load(self, tables: Tables) -> Tables:
-        write_csv(tables["entries"], self.output)
-        return {}
-
-    def _settings(self) -> dict:
-        return {"inputs": asdict(self.inputs), "output": self.output, **asdict(self.options)}
+    def _load(self, tables: Tables) -> DataFrame:
+        headers = None
+        if self.csv_format.keep_headers:
+            headers = input_headers(self.stored("extract")["athlete_events"])
+        return load(tables["entries"], self.output, headers)
+
+    def _source(self, stage: str) -> str:
+        """All that a stage's output depends on."""
+        if stage == "extract":
+            settings = map(asdict, (self.inputs, self.options, self.csv_format))
+            return json.dumps([self.output, *settings], sort_keys=True)
+        source = [self._log(STAGES[STAGES.index(stage) - 1]).require_latest().name]
+        if stage == "clean":
+            source += map(checksum, self._override_tables().values())
+        return " ".join(source)
+
+    def _override_tables(self) -> Tables:
+        return default_overrides(self.spark) | dict(self.overrides)
 
     def _log(self, stage: str) -> CommitLog:
         return CommitLog(self.spark, f"{self.work_dir}/{stage}")

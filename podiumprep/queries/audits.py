@@ -12,7 +12,7 @@ from podiumprep.operators.dedupe import conflicting_keys, duplicate_rows
 from podiumprep.operators.joins import union_labelled
 from podiumprep.operators.quality import null_counts
 from podiumprep.operators.sizing import materialize
-from podiumprep.plans import integration, tallies
+from podiumprep.plans import integration, lineage, tallies
 from podiumprep.plans.cleaning import label_teams, won_medal
 from podiumprep.plans.preparation import Options, Preparation
 from podiumprep.plans.validation import QUARANTINE, split_entries
@@ -28,6 +28,20 @@ def validate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_entries(preparation.entries, preparation.labels, folder).read(QUARANTINE)
 
 
+def entry_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores, for every raw entry, where its values came from and if it was merged or published."""
+    path = scratch_path(spark, "lineage")
+    trail = lineage.entry_lineage(Preparation.from_folder(spark, data_dir))
+    trail.write.parquet(path)
+    return spark.read.schema(trail.schema).parquet(path)
+
+
+def cleaned_category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The teams, codes, seasons and medals left after cleaning, to check the repair of labels."""
+    columns = ("team", "noc", "season", "medal")
+    return lineage.category_profile(Preparation.from_folder(spark, data_dir), columns)
+
+
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw entries that occur more than once, with their number of copies."""
     return duplicate_rows(read_entries(spark, data_dir))

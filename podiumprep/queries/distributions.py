@@ -69,12 +69,16 @@ def kernel_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_mean_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density curves of the sports' rounded mean heights and weights; each sport counts once."""
-    by_sport = _fillable_entries(spark, data_dir).groupBy("sex", "sport")
-    means = by_sport.agg(*(round_mean(F.avg(name)).alias(name) for name in BODY_MEASURES))
-    curves = density.kernel_density(Distribution.of(means, BODY_MEASURES, ["sex"]))
+    curves = density.kernel_density(_sport_means(spark, data_dir))
     return _zero_below(curves, "density", LEAST_DENSITY)
 
 
+def group_mean_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histograms of the sports' rounded mean heights and weights, with a total area of one."""
+    bins = histograms.density_histogram(_sport_means(spark, data_dir))
+    return bins.withColumnRenamed("row_count", "sport_count")
+
+
 def outlier_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measured value beyond its box plot's fences, with its entry, for review."""
     entries = read_entries(spark, data_dir)
@@ -132,6 +136,12 @@ def _before_and_after(spark: SparkSession, data_dir: str) -> Distribution:
     return Distribution.of_values(values, ["stage", "measure"], weight="count")
 
 
+def _sport_means(spark: SparkSession, data_dir: str) -> Distribution:
+    by_sport = _fillable_entries(spark, data_dir).groupBy("sex", "sport")
+    means = by_sport.agg(*(round_mean(F.avg(name)).alias(name) for name in BODY_MEASURES))
+    return Distribution.of(means, BODY_MEASURES, ["sex"])
+
+
 def _fillable_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_entries(spark, data_dir).where(has_known_sex() & F.col("sport").isNotNull())
 

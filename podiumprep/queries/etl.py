@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podiumprep.plans.batch_job import run_delivery_job
+from podiumprep.plans.batch_job import run_delivery_job, run_recovery_job
 from podiumprep.plans.preparation import Options, Preparation
 from podiumprep.plans.publishing import PublishedFeatures
 from podiumprep.plans.updates import EntryStore
@@ -46,6 +46,14 @@ def etl_season_aware(spark: SparkSession, data_dir: str) -> DataFrame:
     return Preparation.from_folder(spark, data_dir, corrections).features
 
 
+def etl_with_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final table after spellings and gaps are repaired, marking the entries thus saved."""
+    repairs = Options(standardize_spellings=True, fill_from_own_entries=True)
+    preparation = Preparation.from_folder(spark, data_dir, repairs)
+    exported, _ = run_recovery_job(preparation, scratch_path(spark, "recovered"))
+    return exported
+
+
 def etl_from_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final table of the entries in the delivered files, exported as CSV and read back."""
     folder = scratch_path(spark, "deliveries")

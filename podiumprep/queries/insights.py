@@ -7,6 +7,7 @@ from podiumprep.functions.numeric import band_start
 from podiumprep.operators.distribution import stack_measures
 from podiumprep.operators.joins import join_lookup
 from podiumprep.operators.sizing import materialize
+from podiumprep.plans import records
 from podiumprep.plans.cleaning import decoded_sex, won_medal
 from podiumprep.plans.preparation import Preparation
 from podiumprep.schemas import BODY_MEASURES, MEASURES, SEASONS
@@ -15,6 +16,16 @@ from podiumprep.sources.tables import read_entries
 BAND_WIDTH = 5
 
 
+def athlete_careers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One career record per athlete: main team and sport, years active, starts and medals."""
+    return records.athlete_careers(Preparation.from_folder(spark, data_dir))
+
+
+def host_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each host's share of the medals at home, beside its share at games held elsewhere."""
+    return records.host_advantage(Preparation.from_folder(spark, data_dir))
+
+
 def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year: which measures are missing together, and in what share of the entries."""
     flags = [F.col(name).isNull().alias(f"{name}_missing") for name in MEASURES]

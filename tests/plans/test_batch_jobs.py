@@ -1,17 +1,26 @@
 from dataclasses import replace
 from pathlib import Path
 
+import pandas
 import pytest
 from pyspark.errors import AnalysisException
 
 from podiumprep.plans import staged_job
-from podiumprep.plans.batch_job import run_batch_job, run_delivery_job
+from podiumprep.plans.batch_job import (
+    CsvFormat,
+    export_features,
+    import_tables,
+    run_batch_job,
+    run_delivery_job,
+    run_recovery_job,
+)
 from podiumprep.plans.preparation import Options, Preparation
 from podiumprep.plans.staged_job import STAGES, StagedJob
 from podiumprep.queries.files import csv_quarantine
+from podiumprep.schemas import TABLES
 from podiumprep.sources.csv_files import read_exported_csv
 from tests.sample_files import FEATURES, write_inputs
-from tests.support import assert_rows, failing_commits
+from tests.support import assert_rows, entry, failing_commits, frame, tables, tally
 
 
 @pytest.fixture
@@ -115,3 +124,52 @@ def test_a_record_of_the_wrong_length_fails_the_job_before_it_writes(spark, inpu
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         run_batch_job(spark, inputs, job.output)
     assert not Path(job.output).exists()
+
+
+def test_a_stopped_rerun_of_load_is_redone_and_changed_overrides_reopen_clean(
+    spark, job, monkeypatch
+):
+    job = replace(job, retries=0, csv_format=CsvFormat(keep_headers=True))
+    job.run()
+    with monkeypatch.context() as stopped, pytest.raises(TypeError):
+        stopped.setattr(staged_job, "load", None)
+        job.run_stage("load")
+    assert job.run() == ["load"]
+    assert_rows(job.result(), FEATURES)
+
+    labels = frame(spark, [("SGP", "Lion City", "Straits")], TABLES["label_overrides"])
+    changed = replace(job, overrides={"label_overrides": labels})
+    assert changed.run() == list(STAGES[1:])
+    relabelled = changed.result().where("ID = 2").select("Team", "region_name")
+    assert_rows(relabelled, [("Lion City", "Straits")])
+
+
+def test_files_saved_by_pandas_are_imported_and_exported_under_their_headers(
+    spark, inputs, tmp_path
+):
+    for path in vars(inputs).values():
+        table = pandas.read_csv(path, dtype={"Bib.No": str, "Gold": float, "Year": float})
+        table.to_csv(path, index=False, na_rep="N/A")
+    import_tables(spark, inputs, f"{tmp_path}/tables", csv_format=CsvFormat(null_tokens=["N/A"]))
+    folders = f"{tmp_path}/tables", f"{tmp_path}/output"
+    assert export_features(spark, *folders).columns[:3] == ["athlete_id", "athlete_name", "age"]
+    exported = export_features(spark, *folders, keep_headers=True)
+    assert exported.columns[:3] == ["ID", "Name", "Age"]
+    assert exported.columns[14:16] == ["Bib.No", "sex_f"]
+    assert_rows(exported, FEATURES)
+
+
+def test_repairs_fill_from_the_athletes_own_values_and_report_what_they_save(spark, tmp_path):
+    entries = [
+        entry(noc="aaa ", medal="none", height=None, age=None),
+        entry(games_year=2012, height=170.0, age=21.0),
+        entry(games_year=2012, height=0.0, age=0.0),
+        entry(athlete_id=2, noc="aaa", sex="f", medal="gold "),
+        entry(athlete_id=2, medal="Gold"),
+    ]
+    given = tables(spark, athlete_events=entries, summer_medals=[tally(2016, "Aland", "AAA")])
+    repairs = Options(standardize_spellings=True, fill_from_own_entries=True)
+    exported, saved = run_recovery_job(Preparation(given, repairs), str(tmp_path / "output"))
+    expected = [(1, 25.0, 170.0, "None", True), (2, 24.0, 170.0, "Gold", False)]
+    assert_rows(exported.select("athlete_id", "age", "height", "medal", "saved"), expected)
+    assert saved == 1
