@@ -11,7 +11,7 @@ point, or where most points are equal.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from itertools import combinations_with_replacement, product
@@ -26,6 +26,7 @@ from podiumprep.operators.sizing import Sized, materialize
 _RINGS_PER_DOUBLING = 32
 _QUARTILE_STEP = 1 / 16
 _NORMAL_QUARTILE_RANGE = 1.349
+_REWEIGHTED_SHARE = 0.975
 
 
 @dataclass(frozen=True)
@@ -47,27 +48,33 @@ class Mcd:
         """Per group, the ``center``, the flat inverse covariance ``precision``, and ``log_det``.
 
         Steps begin both at the coordinates' quartiles and at the ordinary moments. The outcome
-        with the lesser determinant wins.
+        with the lesser determinant wins. It is then reweighted: estimated once more from all points
+        that are plausible under it, so that its scale does not depend on the share of outliers.
         """
         points = points.select(*self.groups, "vector")
         ordinary = points.groupBy(*self.groups, F.lit("moments").alias("start")).agg(*self._sums)
-        estimates = materialize(self._from_quartiles(points).union(self._from_sums(ordinary)))
+        trimmed = self._moments(self.support)
+        estimates = materialize(self._from_quartiles(points).union(trimmed(ordinary)))
         for _ in range(self.max_steps):
-            estimates = materialize(self._concentrated(points, estimates))
+            estimates = materialize(trimmed(self._sums_of_closest(points, estimates)))
             change = F.abs(F.col("previous_log_det") - F.col("log_det"))
             if estimates.frame.where(change > self.tolerance).isEmpty():
                 break
         best = F.min(F.struct("log_det", "center", "precision")).alias("best")
-        return estimates.reduce(
+        raw = estimates.reduce(
             lambda frame: frame.groupBy(*self.groups).agg(best).select(*self.groups, "best.*")
         )
+        limit = chi_square_quantile(_REWEIGHTED_SHARE, self.dimensions)
+        plausible = self.with_distance(points, raw).where(F.col("distance") <= limit)
+        reweighted = self._moments(_REWEIGHTED_SHARE)
+        return materialize(reweighted(plausible.groupBy(*self.groups).agg(*self._sums)))
 
     def with_distance(self, points: DataFrame, estimates: Sized) -> DataFrame:
         """Add each point's estimate and its squared Mahalanobis ``distance``, null without one."""
         joined = join_lookup(points, estimates, self.groups, match_nulls=True)
         return joined.withColumn("distance", self._distance)
 
-    def _concentrated(self, points: DataFrame, estimates: Sized) -> DataFrame:
+    def _sums_of_closest(self, points: DataFrame, estimates: Sized) -> DataFrame:
         keys = [*self.groups, "start", "previous_log_det"]
         ring = F.floor(F.log2(F.col("distance") + 1) * _RINGS_PER_DOUBLING).alias("ring")
         rings = (
@@ -83,7 +90,7 @@ class Mcd:
         share = F.least((wanted - inside) / F.col("n"), F.lit(1.0))
         sums = [F.sum(F.col(name) * F.col("share")).alias(name) for name in self._terms]
         inner = rings.withColumn("share", share).where(F.col("share") > 0)
-        return self._from_sums(inner.groupBy(*keys).agg(*sums))
+        return inner.groupBy(*keys).agg(*sums)
 
     def _from_quartiles(self, points: DataFrame) -> DataFrame:
         axis = [*self.groups, "axis"]
@@ -109,15 +116,23 @@ class Mcd:
             F.col("axes")[row].variance + 1 if row == column else F.lit(0.0)
             for row, column in product(range(self.dimensions), repeat=2)
         ]
-        return self._estimate(axes, F.col("axes").median, F.array(*diagonal)).drop("axes")
+        inverse = _inverted(F.array(*diagonal), self.dimensions)
+        return _with_estimate(axes, F.col("axes").median, inverse).drop("axes")
 
-    def _from_sums(self, sums: DataFrame) -> DataFrame:
-        return self._estimate(sums, *self._moments).drop(*self._terms)
+    def _moments(self, share: float) -> Callable[[DataFrame], DataFrame]:
+        """The step from sums over the inner ``share`` of each group to its estimate.
 
-    def _estimate(self, frame: DataFrame, center: Column, covariance: Column) -> DataFrame:
-        inverse = _inverted(covariance, self.dimensions).alias("inverse")
-        estimate = frame.select("*", center.alias("center"), inverse)
-        return estimate.select("*", "inverse.*").drop("inverse")
+        The covariance is scaled up by what such trimming takes from normal data.
+        """
+        edge = chi_square_quantile(share, self.dimensions)
+        consistency = share / chi_square_share(edge, self.dimensions + 2)
+        mean = [F.col(f"sum_{axis}") / F.col("n") for axis in range(self.dimensions)]
+        cells = {}
+        for i, j in self._pairs:
+            covariance = F.col(f"sum_{i}_{j}") / F.col("n") - mean[i] * mean[j]
+            cells[i, j] = cells[j, i] = covariance * consistency + float(i == j)
+        inverse = _inverted(F.array(*(cells[cell] for cell in sorted(cells))), self.dimensions)
+        return lambda sums: _with_estimate(sums, F.array(*mean), inverse).drop(*self._terms)
 
     @cached_property
     def _pairs(self) -> list[tuple[int, int]]:
@@ -134,18 +149,6 @@ class Mcd:
     def _sums(self) -> list[Column]:
         return [F.sum(term).alias(name) for name, term in self._terms.items()]
 
-    @cached_property
-    def _moments(self) -> tuple[Column, Column]:
-        """The mean, and the covariance scaled up by what trimming takes from normal data."""
-        edge = chi_square_quantile(self.support, self.dimensions)
-        consistency = self.support / chi_square_share(edge, self.dimensions + 2)
-        mean = [F.col(f"sum_{axis}") / F.col("n") for axis in range(self.dimensions)]
-        cells = {}
-        for i, j in self._pairs:
-            covariance = F.col(f"sum_{i}_{j}") / F.col("n") - mean[i] * mean[j]
-            cells[i, j] = cells[j, i] = covariance * consistency + float(i == j)
-        return F.array(*mean), F.array(*(cells[cell] for cell in sorted(cells)))
-
     @cached_property
     def _distance(self) -> Column:
         gap = [F.col("vector")[axis] - F.col("center")[axis] for axis in range(self.dimensions)]
@@ -176,6 +179,11 @@ def chi_square_quantile(share: float, degrees: int) -> float:
     return high
 
 
+def _with_estimate(frame: DataFrame, center: Column, inverse: Column) -> DataFrame:
+    estimate = frame.select("*", center.alias("center"), inverse.alias("inverse"))
+    return estimate.select("*", "inverse.*").drop("inverse")
+
+
 def _inverted(matrix: Column, size: int) -> Column:
     """The inverse and log determinant of a flat positive definite matrix, by Gauss-Jordan steps."""
 
