@@ -1,29 +1,24 @@
 """Removing lines that many documents share, batch by batch, with levelled runs of line hashes.
 
-A *run* lists line hashes in sorted order with the last few documents that hold each. That is all
-it takes to know whether a line is common and who keeps it, and it bounds the rows of any line.
-Runs are bucketed alike, so they are merge-joined and compacted without being shuffled.
+Each batch is merge-joined with the runs of all earlier ones to find which of its lines are common,
+is anti-joined with those, and adds a run of its own.
 """
 
-import uuid
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
+from itertools import chain
 
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podiumprep.llm.batches import commit_once
-from podiumprep.llm.documents import KEY, keyed, text_bytes, unused_name, with_facts
+from podiumprep.llm.documents import KEY, keyed, text_bytes, with_facts
 from podiumprep.llm.execution import batched, stored
+from podiumprep.llm.line_runs import HOLDING, LineRuns
 from podiumprep.session import scratch_path
 from podiumprep.sources.commits import Commit, CommitLog
 
-_HOLDING = ("line", *KEY)
-_RUN_SCHEMA = "line binary, doc_rank bigint, text_hash bigint"
-
 
 @dataclass(frozen=True)
 class LineRule:
@@ -95,10 +90,10 @@ class LineIndex:
 
         Replaces ``text``, and adds ``n_lines`` (before dropping) and ``n_dropped``.
         """
-        admitted = _union(batch.admitted for batch in decisions)
-        revoked = _union(batch.revoked for batch in decisions)
+        admitted = reduce(DataFrame.union, (batch.admitted for batch in decisions))
+        revoked = reduce(DataFrame.union, (batch.revoked for batch in decisions))
         staying = (
-            admitted.join(revoked, list(_HOLDING), "anti")
+            admitted.join(revoked, list(HOLDING), "anti")
             .groupBy(*KEY)
             .agg(F.collect_list("line").alias("lines"))
         )
@@ -122,32 +117,34 @@ class LineIndex:
         state = previous.notes if previous else fresh
         if state["rule"] != fresh["rule"]:
             raise ValueError(f"{self._log.folder} was built with the rule {state['rule']}")
-        runs = _Runs(self._spark, f"{self._log.folder}/runs", state["buckets"], self._rule.min_docs)
+        folder = f"{self._log.folder}/runs"
+        runs = LineRuns(self._spark, folder, state["buckets"], self._rule.min_docs)
 
         hashes = batched(self._rule.hashes, "array<binary>")(text_bytes())
-        lines = stored(keyed(batch, F.explode(hashes).alias("line")).select(*_HOLDING), "lines")
-        own_name = runs.write(lines)
-        own = runs.read(own_name)
-        earlier = own.limit(0)
-        for name in sum(state["levels"], []):
-            earlier = earlier.union(runs.read(name).join(own.hint("merge"), "line", "semi"))
-
-        common = stored(_common_lines(earlier, own, self._rule.min_docs), "common-lines")
-        goes = (F.col("line") == F.col("common_line")) & (F.struct(*KEY) != F.col("keeper"))
-        losers = F.inline(F.array_remove("earlier_holders", F.col("keeper")))
+        lines = stored(keyed(batch, F.explode(hashes).alias("line")).select(*HOLDING), "lines")
+        own = runs.write(runs.run_of(lines))
+        holders = F.array_union("holders", "earlier")
+        common = stored(
+            runs.with_earlier_holders(own, chain.from_iterable(state["levels"]))
+            .where(F.size(holders) >= self._rule.min_docs)
+            .select(F.col("line").alias("common"), F.array_max(holders).alias("keeper"), "earlier"),
+            "common-lines",
+        )
+        goes = (F.col("line") == F.col("common")) & (F.struct(*KEY) != F.col("keeper"))
+        losers = F.inline(F.array_remove("earlier", F.col("keeper")))
         tables = {
             "admitted": lines.join(common.hint("merge"), goes, "anti"),
-            "revoked": common.select(F.col("common_line").alias("line"), losers),
+            "revoked": common.select(F.col("common").alias("line"), losers),
         }
-        levels = self._compacted(runs, state["levels"], own_name)
+        levels = self._compacted(runs, state["levels"], own)
         return self._log.commit(tables, **(state | {"levels": levels}))
 
-    def _compacted(self, runs: "_Runs", levels: list[list[str]], name: str) -> list[list[str]]:
+    def _compacted(self, runs: LineRuns, levels: list[list[str]], name: str) -> list[list[str]]:
         """The levels after a run has been added to the lowest."""
         lowest, *higher = levels or [[]]
         if len(lowest) + 1 < self._fan_out:
             return [[*lowest, name], *higher]
-        merged = runs.write(_union(map(runs.read, [*lowest, name])))
+        merged = runs.write(runs.merged([*lowest, name]))
         return [[], *self._compacted(runs, higher, merged)]
 
 
@@ -166,65 +163,3 @@ def dedupe_lines(docs: DataFrame, rule: LineRule = LineRule(), batches: int = 4)
         decisions.append(index.add(rest.where(F.col("doc_id") <= cut), len(decisions) + 1))
         rest = docs.where((F.col("doc_id") > cut) | F.col("doc_id").isNull())
     return index.clean(docs, *decisions, index.add(rest, len(decisions) + 1))
-
-
-@dataclass(frozen=True)
-class _Runs:
-    """Writes and reads runs as bucketed, sorted Parquet."""
-
-    spark: SparkSession
-    folder: str
-    buckets: int
-    holders_per_line: int
-
-    def write(self, holdings: DataFrame) -> str:
-        """Store the last holders of each line as a new run, and return its name."""
-        name = uuid.uuid4().hex
-        # Spark applies this limit before the shuffle too, so a frequent line stays small.
-        place = F.row_number().over(Window.partitionBy("line").orderBy(*map(F.desc, KEY)))
-        last = holdings.distinct().withColumn("place", place)
-        last = last.where(F.col("place") <= self.holders_per_line).select(*_HOLDING)
-        writer = last.repartition(self.buckets, "line").write.format("parquet")
-        with self._catalog_entry() as table:
-            writer = writer.bucketBy(self.buckets, "line").sortBy("line")
-            writer.saveAsTable(table, path=f"{self.folder}/{name}")
-        return name
-
-    def read(self, name: str) -> DataFrame:
-        with self._catalog_entry() as table:
-            self.spark.sql(
-                f"CREATE TABLE {table} ({_RUN_SCHEMA}) USING parquet "
-                f"CLUSTERED BY (line) SORTED BY (line) INTO {self.buckets} BUCKETS "
-                "LOCATION {path}",
-                path=f"{self.folder}/{name}",
-            )
-            return self.spark.table(table)
-
-    @contextmanager
-    def _catalog_entry(self) -> Iterator[str]:
-        """Spark knows of buckets only through its catalog. Dropping the entry leaves the files."""
-        table = f"line_run{unused_name()}"
-        try:
-            yield table
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-
-
-def _common_lines(earlier: DataFrame, own: DataFrame, min_docs: int) -> DataFrame:
-    """The batch's lines that are common now, with their keeper and their holders in other runs."""
-    holder = F.struct(*KEY)
-    return (
-        earlier.withColumn("earlier_holder", holder)
-        .unionByName(own, allowMissingColumns=True)
-        .groupBy(F.col("line").alias("common_line"))
-        .agg(
-            F.collect_set(holder).alias("holders"),
-            F.collect_set("earlier_holder").alias("earlier_holders"),
-        )
-        .where(F.size("holders") >= min_docs)
-        .select("common_line", F.array_max("holders").alias("keeper"), "earlier_holders")
-    )
-
-
-def _union(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, frames)

@@ -5,8 +5,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from podiumprep.llm.line_dedup import LineIndex, LineRule, dedupe_lines
+from podiumprep.llm.line_runs import LineRuns
 from tests.llm.corpus import ODD_DOCS, Doc, assert_extras_untouched, documents, in_corpus_order
-from tests.support import failing_commits
+from tests.support import failing_commits, frame, physical_plan
 
 FOOTER = "All rights are reserved by the made-up publisher."
 FOUR_TIMES = "This line is long enough, but too few documents hold it."
@@ -54,6 +55,19 @@ def test_empty_table(spark):
     assert dedupe_lines(documents(spark, [])).collect() == []
 
 
+def test_runs_keep_few_rows_per_line_and_meet_without_a_shuffle(spark, tmp_path):
+    runs = LineRuns(spark, str(tmp_path), buckets=2, holders_per_line=2)
+    schema = "line binary, doc_rank bigint, text_hash bigint"
+    one, other = (
+        runs.write(runs.run_of(frame(spark, [(b"hot", n, 0) for n in ids], schema)))
+        for ids in (range(0, 1000, 2), range(1, 1000, 2))
+    )
+    merged, joined = runs.merged([one, other]), runs.with_earlier_holders(one, [other, other])
+    assert "Exchange" not in physical_plan(merged) + physical_plan(joined)
+    assert [sorted(row.holders) for row in merged.collect()] == [[(998, 0), (999, 0)]]
+    assert [sorted(row.earlier) for row in joined.collect()] == [[(997, 0), (999, 0)]]
+
+
 def test_index_takes_ids_in_any_order_survives_stops_and_compacts(spark, tmp_path):
     rule = LineRule(min_docs=3)
     batches = [[Doc(5, FOOTER), Doc(6, FOUR_TIMES)], [Doc(9, FOOTER), Doc(5, FOOTER)]]
