@@ -1,4 +1,4 @@
-"""Storing intermediate tables, and calling Python on batches of rows."""
+"""Computing things once, and calling Python on batches of rows."""
 
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
@@ -42,6 +42,11 @@ def batched(function: Callable[..., Any], result_type: str) -> Callable[..., Col
     return F.arrow_udf(apply, data_type)
 
 
+def using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once even if a lambda in the body refers to it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of Arrow batches as tuples of Python values."""
     for batch in batches:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podiumprep.llm.documents import KEY, keyed, once_each, text_bytes, unused_name, with_facts
-from podiumprep.llm.execution import stored
+from podiumprep.llm.execution import stored, using
 from podiumprep.operators.joins import join_lookup
 from podiumprep.operators.ordering import running_total
 from podiumprep.operators.sizing import Sized, materialize
@@ -148,9 +148,7 @@ def _earliest_deadline_first(quotas: Column, period: Column) -> Column:
             streams, order = F.transform(state.streams, count), F.array_append(state.order, chosen)
             return F.struct(streams.alias("streams"), order.alias("order"))
 
-        # Passing the choice through a lambda has it computed once, not once per stream.
-        chosen = F.array_min(F.transform(state.streams, next_block)).index
-        return F.transform(F.array(chosen), advance)[0]
+        return using(F.array_min(F.transform(state.streams, next_block)).index, advance)
 
     unserved = F.transform(quotas, lambda n: F.struct(n.alias("quota"), F.lit(0).alias("served")))
     start = F.struct(unserved.alias("streams"), F.array().cast("array<int>").alias("order"))

@@ -16,7 +16,6 @@ from podiumprep.llm.repeats.run_length_index import WORD_BYTES, words_at
 
 _SCHEMA = "passage long, anchor long, start int, windows int"
 _ROWS_PER_BATCH = 100_000
-_WINDOWS_AT_ONCE = 1 << 15
 _POSITION_BITS = np.uint64(2**32 - 1)
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -24,21 +23,19 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 def anchor_stretches(passages: DataFrame, window_bytes: int, anchor_bytes: int) -> DataFrame:
     """Cut the windows of each (``passage``, ``data``) into stretches that share an ``anchor``.
 
-    A stretch is the ``start`` of its first window and its number of ``windows``.
+    A stretch is the ``start`` of its first window and its number of ``windows``. Every passage must
+    hold at least one.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
         for passage, data in rows_of(batches):
-            for offset in range(0, len(data) - window_bytes + 1, _WINDOWS_AT_ONCE):
-                part = data[offset : offset + _WINDOWS_AT_ONCE + window_bytes - 1]
-                anchors, bounds = _stretches(part, window_bytes, anchor_bytes)
-                owners = np.full(len(anchors), passage)
-                pending.append((owners, anchors, bounds[:-1] + offset, bounds[1:] - bounds[:-1]))
-                size += len(anchors)
-                if size >= _ROWS_PER_BATCH:
-                    yield _batch(pending)
-                    pending, size = [], 0
+            anchors, bounds = _stretches(data, window_bytes, anchor_bytes)
+            pending.append((np.full(len(anchors), passage), anchors, bounds[:-1], np.diff(bounds)))
+            size += len(anchors)
+            if size >= _ROWS_PER_BATCH:
+                yield _batch(pending)
+                pending, size = [], 0
         if pending:
             yield _batch(pending)
 

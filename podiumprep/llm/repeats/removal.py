@@ -24,12 +24,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podiumprep.llm.documents import KEY, keyed, text_bytes, with_facts
-from podiumprep.llm.execution import rows_of, stored
+from podiumprep.llm.execution import rows_of, stored, using
 from podiumprep.llm.repeats.anchors import anchor_stretches
 from podiumprep.llm.repeats.run_length_index import RunLengthIndex
 
 _PLACE = (*KEY, "start")
 _SPANS = "array<struct<start:bigint,end:bigint>>"
+_PASSAGE_WINDOWS = 1 << 15
 _HOME_BYTES = 2048
 _INDEX_BYTES = 1 << 17
 _NOWHERE = np.iinfo(np.int64).max
@@ -48,8 +49,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, crowd_size: int = 128)
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    passages = keyed(docs, F.lit(0).alias("start"), text_bytes().alias("data"))
-    routed, copies = [], []
+    passages, routed, copies = _passages(docs, min_bytes), [], []
     for anchor_bytes in (max(min_bytes // 3 - 1, 1), min_bytes):
         pieces = stored(_route(passages, min_bytes, anchor_bytes, crowd_size), "repeat-pieces")
         routed.append(pieces.where(F.col("home").isNotNull()))
@@ -62,6 +62,17 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, crowd_size: int = 128)
     return with_facts(docs, _merged_spans(marks, KEY), _cut_text)
 
 
+def _passages(docs: DataFrame, min_bytes: int) -> DataFrame:
+    """The texts in parts of bounded size, overlapping so that each window lies in exactly one."""
+    starts = F.sequence(F.lit(0), F.octet_length("data") - min_bytes, F.lit(_PASSAGE_WINDOWS))
+    part = F.substring("data", F.col("start") + 1, _PASSAGE_WINDOWS + min_bytes - 1)
+    return (
+        keyed(docs, text_bytes().alias("data"))
+        .withColumn("start", F.explode(F.when(F.octet_length("data") >= min_bytes, starts)))
+        .withColumn("data", part)
+    )
+
+
 def _route(passages: DataFrame, min_bytes: int, anchor_bytes: int, crowd_size: int) -> DataFrame:
     """The pieces of the passages that may hold repeats, each with its home, or null if crowded."""
     # Passages that share this number are only cut into more pieces than they need to be.
@@ -82,15 +93,17 @@ def _route(passages: DataFrame, min_bytes: int, anchor_bytes: int, crowd_size: i
         "start",
         (F.col("start") + F.col("windows")).alias("end"),
     )
-
-    def piece(span: Column) -> Column:
-        data = F.substring("data", span.start + 1, span.end - span.start + min_bytes - 1)
-        start = F.col("start") + span.start
-        return F.struct(span.home.alias("home"), start.alias("start"), data.alias("data"))
-
     spans = stored(_merged_spans(wanted, ["passage"], ["home", "kept_apart"]), "repeat-spans")
-    return passages.join(spans.hint("shuffle_hash"), "passage").select(
-        *KEY, F.inline(F.transform("spans", piece))
+    span = F.col("span")
+    return (
+        passages.join(spans.hint("shuffle_hash"), "passage")
+        .withColumn("span", F.explode("spans"))
+        .select(
+            *KEY,
+            span.home.alias("home"),
+            (F.col("start") + span.start).alias("start"),
+            F.substr("data", span.start + 1, span.end - span.start + min_bytes - 1).alias("data"),
+        )
     )
 
 
@@ -177,10 +190,13 @@ def _merged_spans(ranges: DataFrame, owner: Iterable[str], kind: Iterable[str] =
 
 def _cut_text(found: Column) -> dict[str, Column]:
     spans = F.coalesce(found.spans, F.array().cast(_SPANS))
-    data = text_bytes()
-    kept = F.zip_with(
-        F.array_prepend(spans.end, 0),
-        F.array_append(spans.start, F.octet_length(data).cast("long")),
-        lambda start, end: F.substring(data, start + 1, end - start).cast("string"),
-    )
-    return {"removed_spans": spans, "kept_bytes": F.array_join(kept, "").cast("binary")}
+
+    def between_spans(data: Column) -> Column:
+        return F.zip_with(
+            F.array_prepend(spans.end, 0),
+            F.array_append(spans.start, F.octet_length(data).cast("long")),
+            lambda start, end: F.substring(data, start + 1, end - start).cast("string"),
+        )
+
+    kept = F.array_join(using(text_bytes(), between_spans), "").cast("binary")
+    return {"removed_spans": spans, "kept_bytes": kept}

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from podiumprep.llm.execution import using
+
 # Headers that concern one connection, and those that describe the stored bytes.
 _NEVER_UPDATED = (
     "connection",
@@ -69,8 +71,7 @@ def merged(stored: Column, update: Column) -> Column:
         kept = F.filter(stored, lambda old: ~F.array_contains(fields["name"], old["name"]))
         return F.concat(kept, fields)
 
-    # Passing a value through a lambda has it computed once, not once per header.
-    return F.transform(F.transform(F.array(listed), permitted), replace)[0]
+    return using(using(listed, permitted), replace)
 
 
 def _named(headers: Column, name: str) -> Column:

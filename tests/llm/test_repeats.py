@@ -113,5 +113,10 @@ def test_removal_equals_brute_force_however_text_is_routed(spark, min_bytes, cro
     assert_extras_untouched(rows)
 
 
+def test_a_megabyte_of_one_word_keeps_that_word(spark):
+    (row,) = remove_repeats(documents(spark, [Doc(1, "word " * 200_000)])).collect()
+    assert (row.removed_spans, row.kept_bytes) == ([(5, 1_000_000)], b"word ")
+
+
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
