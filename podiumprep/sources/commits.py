@@ -67,11 +67,6 @@ class CommitLog:
         name = (self.folder / _RECORDS).last_name("*.json")
         return self.get(int(name.removesuffix(".json"))) if name else None
 
-    def history(self) -> list[Commit]:
-        """All commits, oldest first."""
-        latest = self.latest()
-        return [self.get(number) for number in range(1, latest.number + 1)] if latest else []
-
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream that notes its ``batch_id`` in each commit has committed this batch."""
         latest = self.latest()
@@ -81,15 +76,12 @@ class CommitLog:
     def path(self, table: str, commit: Commit) -> str:
         return f"{self.folder}/{table}/{commit.name}"
 
-    def read(self, table: str, *commits: Commit) -> DataFrame:
-        """The rows that the given commits, by default the latest one, wrote to a table."""
-        commits = commits or (self.require_latest(),)
-        return self.spark.read.load(
-            [self.path(table, commit) for commit in commits],
-            commits[-1].file_format,
-            StructType.fromJson(commits[-1].schemas[table]),
-            mode="FAILFAST",
-        )
+    def read(self, table: str, commit: Commit | None = None) -> DataFrame:
+        """The rows that a commit, by default the latest one, wrote to a table."""
+        commit = commit or self.require_latest()
+        schema = StructType.fromJson(commit.schemas[table])
+        path = self.path(table, commit)
+        return self.spark.read.load(path, commit.file_format, schema, mode="FAILFAST")
 
     def require_latest(self) -> Commit:
         latest = self.latest()

@@ -27,7 +27,7 @@ def test_a_commit_that_fails_half_way_is_never_seen(spark, tmp_path):
 
     log.commit({"a": spark.range(3), "b": spark.range(0)}, batch_id=1)
     assert (log.read("a").count(), log.read("b").count()) == (3, 0)
-    assert log.read("a", *log.history()).count() == 4
+    assert log.read("a", log.get(1)).count() == 1
 
 
 def test_unversioned_rows_stay_until_their_key_changes(spark, tmp_path, at_any_size):
