@@ -70,3 +70,4 @@ def test_discovered_categories_get_distinct_column_names(spark):
 def test_too_many_categories_are_an_error_not_a_truncation(spark):
     with pytest.raises(ValueError, match="more than 5"):
         encode.discover_categories(spark.range(6), "id", max_categories=5)
+    assert encode.discover_categories(spark.range(20_000), "id") == list(range(20_000))

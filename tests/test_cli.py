@@ -54,6 +54,13 @@ def test_the_batch_job_with_overrides_from_a_file(spark, inputs, tmp_path):
     assert_rows(written.select("noc", "team"), [("USA", "Stars"), ("SGP", "None")])
 
 
+def test_exporting_and_recovering_from_converted_tables(data_dir, tmp_path, capsys):
+    run("export", "--keep-headers", data_dir=data_dir, output=tmp_path / "out")
+    assert next((tmp_path / "out").glob("part-*")).read_text().startswith("ID,Name,Age,")
+    run("recover", "--standardize-spellings", data_dir=data_dir, output=tmp_path / "out")
+    assert capsys.readouterr().out == "Entries saved: 0\n"
+
+
 def test_the_batch_job_stage_by_stage(inputs, tmp_path, capsys):
     folders = {"output": tmp_path / "out", "work_dir": tmp_path / "work"}
     run("etl", stage="extract", **folders, **inputs)
