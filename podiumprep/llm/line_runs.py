@@ -35,14 +35,13 @@ class LineRuns:
 
         Spark limits the holders before a shuffle too, so a frequent line is no hot key.
         """
-        place = F.row_number().over(Window.partitionBy("line").orderBy(*map(F.desc, KEY)))
+        place = F.dense_rank().over(Window.partitionBy("line").orderBy(*map(F.desc, KEY)))
         return (
-            holdings.distinct()
-            .withColumn("place", place)
+            holdings.withColumn("place", place)
             .where(F.col("place") <= self.holders_per_line)
             .repartition(self.buckets, "line")
             .groupBy("line")
-            .agg(F.collect_list(F.struct(*KEY)).alias("holders"))
+            .agg(F.collect_set(F.struct(*KEY)).alias("holders"))
         )
 
     def merged(self, names: Iterable[str]) -> DataFrame:
