@@ -76,9 +76,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mixture(
     pieces = _pieces(placed, checkpoint(_one_period(sources.frame, mixture)), mixture)
     per_document = pieces.groupBy(*KEY).agg(F.collect_list(F.struct(*_PIECE)).alias("pieces"))
     name = unused_name()
-    joined = with_facts(
-        once_each(docs), per_document, lambda found: {name: F.explode(found.pieces)}, "inner"
-    )
+    joined = with_facts(docs, per_document, lambda found: {name: found.pieces}, "inner")
+    joined = once_each(joined).withColumn(name, F.explode(name))
     piece = F.col(name)
     text = F.substring(F.col("text"), piece.start + 1, piece["length"])
     return joined.withColumns({"text": text, **{part: piece[part] for part in _PIECE}}).drop(name)

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 
 from podiumprep.llm.mixing import Mixture, mix_sources, smoothed_weights
+from podiumprep.session import checkpoint
 from tests.llm.corpus import ODD_DOCS, Doc, assert_extras_untouched, documents, prose
 from tests.support import frame, physical_plan
 
@@ -71,6 +72,12 @@ def test_odd_rows_pooled_sources_and_the_limit_on_epochs(spark):
     assert {piece.weight for piece in pieces if piece.doc_id in range(5)} == {1 / 11}
 
 
+def test_texts_are_shuffled_once(spark):
+    docs = checkpoint(documents(spark, ODD_DOCS))
+    plan = physical_plan(mix_sources(docs, smoothed_weights(docs), Mixture(resolution=10)))
+    assert "Exchange" not in plan.partition("SortMergeJoin")[0]
+
+
 def test_smoothed_weights_lift_small_sources(spark):
     docs = documents(spark, [Doc(1, "x" * 99), Doc(2, "abc", source=None)])
     assert dict(smoothed_weights(docs, 0.5).collect()) == {"web": 10, None: 2}
