@@ -79,14 +79,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """The distinct texts of at most ``limit`` labelled ids; that bound allows the broadcast."""
-    toxic = F.col("toxic").cast("int")
-    sample = (
-        labels.where(toxic.isin(0, 1) & F.col("doc_id").isNotNull())
-        .groupBy("doc_id")
-        .agg(F.max(toxic).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(limit)
-    )
+    toxic, draw = F.col("toxic").cast("int"), F.xxhash64("doc_id")
+    usable = labels.where(toxic.isin(0, 1) & F.col("doc_id").isNotNull())
+    usable = usable.groupBy("doc_id").agg(F.max(toxic).alias("toxic"))
+    # The least draws are all but certainly in this share, so the others need not reach the sort.
+    share = (2 * limit + 100) / max(usable.count(), 1)
+    sample = usable.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, "doc_id").limit(limit)
     return (
         docs.select("doc_id", text_bytes().cast("string").alias("text"))
         .join(F.broadcast(sample), "doc_id")
