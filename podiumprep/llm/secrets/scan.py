@@ -8,13 +8,14 @@ and everything else is reported as a weak or a strong secret.
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podiumprep.llm.documents import text_bytes, with_result
-from podiumprep.llm.execution import batched
+from podiumprep.llm.execution import batched, stored
 from podiumprep.llm.secrets.guess_cost import GuessModel
 
 BASE_KINDS = ("assign", "access", "hex")
@@ -103,19 +104,20 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner = SecretScanner()) -> D
 
 
 def frequent_words(docs: DataFrame, size: int = 50_000) -> list[str]:
-    """The ``size`` words of 2 to 24 letters that most documents hold, in that order.
+    """Up to ``size`` words of 2 to 24 letters that most documents hold, in that order.
 
     As the dictionary of a ``GuessModel``, they make the corpus's own languages cheap to guess.
+    Words tied at the cut are all left out. The cut is found first, from how many words have each
+    count, because a sort with a limit would gather ``size`` words from every partition.
     """
     words = F.array_distinct(F.split(F.lower(text_bytes().cast("string")), r"\P{L}+"))
-    ranked = (
-        docs.select(F.explode(words).alias("word"))
-        .where(F.length("word").between(2, 24))
-        .groupBy("word")
-        .count()
-        .orderBy(F.desc("count"), "word")
-    )
-    return [row.word for row in ranked.limit(size).collect()]
+    held = docs.select(F.explode(words).alias("word")).where(F.length("word").between(2, 24))
+    counts = stored(held.groupBy("word").agg(F.count("*").alias("docs")), "word-counts")
+    levels = counts.groupBy("docs").count().orderBy(F.desc("docs")).take(size)
+    reached = accumulate(level["count"] for level in levels)
+    fitting = [level.docs for level, total in zip(levels, reached) if total <= size]
+    chosen = counts.where(F.col("docs") >= fitting[-1]).collect() if fitting else []
+    return [row.word for row in sorted(chosen, key=lambda row: (-row.docs, row.word))]
 
 
 def _assignments(text: str) -> Iterator[Secret]:

@@ -96,6 +96,7 @@ def test_words_of_the_corpus_are_no_secrets(spark):
     docs = [Doc(1, "Erforderlich: zu zu zu"), Doc(2, "erforderlich!"), Doc(3, None)]
     words = frequent_words(documents(spark, docs))
     assert words == ["erforderlich", "zu"]
+    assert frequent_words(documents(spark, [*docs, Doc(4, "ab")]), size=2) == ["erforderlich"]
     assert SecretScanner().scan(b"pwd: erforderlich")[0]
     assert not SecretScanner(GuessModel(words)).scan(b"pwd: erforderlich")[0]
 
