@@ -57,8 +57,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, crowd_size: int = 128)
         copies.append(later)
         if passages.isEmpty():
             break
-    matched = _long_matches(reduce(DataFrame.union, routed), min_bytes)
-    marks = stored(reduce(DataFrame.union, copies, matched), "repeat-marks")
+    matched = stored(_long_matches(reduce(DataFrame.union, routed), min_bytes), "repeat-matches")
+    marks = reduce(DataFrame.union, copies, matched)
     return with_facts(docs, _merged_spans(marks, KEY), _cut_text)
 
 
