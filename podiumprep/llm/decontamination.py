@@ -10,15 +10,14 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import ahocorasick
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podiumprep.llm.documents import text_bytes, unused_name
-from podiumprep.llm.execution import batched
-from podiumprep.session import checkpoint
+from podiumprep.llm.documents import KEY, keyed, text_bytes, unused_name, with_facts
+from podiumprep.llm.execution import batched, stored
 
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 _NORMALISED = bytes(byte if _WORD.match(chr(byte)) else 0x20 for byte in range(256)).lower()
@@ -37,7 +36,8 @@ class Overlap:
     document is contaminated if some, and at least ``min_percent``, of its words lie in windows.
 
     An automaton takes about 60 bytes for each of its ``max_states``. A benchmark that needs more
-    is split by item and takes one pass per part, with the same result.
+    is split by item and takes one pass per part, with the same result. Only the hits are stored
+    between passes, never the texts.
     """
 
     window_words: int = 13
@@ -83,11 +83,11 @@ class _Scanner:
     items: list[tuple[str | None, bytes]]
     window_words: int
 
-    def scan(self, text: bytes, earlier: dict | None) -> tuple[int, list[str], list[tuple]]:
+    def scan(self, text: bytes, others: list[dict] | None) -> tuple[int, list[str], list[tuple]]:
         """The hits in a text, together with those that other parts of the benchmark had."""
-        words = _words(text)
-        item_ids = set(earlier["item_ids"]) if earlier else set()
-        runs = [(s["first_word"], s["end_word"]) for s in earlier["spans"]] if earlier else []
+        words, others = _words(text), others or []
+        item_ids = {item_id for hits in others for item_id in hits["item_ids"]}
+        runs = [(span["first_word"], span["end_word"]) for hits in others for span in hits["spans"]]
         line, scanned_to, end_word = _spaced(words), 0, 0
         for space, (size, owners) in self._automaton.iter(line) if len(self._automaton) else ():
             end_word += line.count(" ", scanned_to, space)
@@ -122,14 +122,22 @@ def _scanned(
     states = overlap.window_words * (items.agg(F.sum(F.octet_length("data"))).first()[0] or 0)
     parts = max(math.ceil(states / overlap.max_states), 1)
 
-    hits = unused_name()
-    docs = docs.withColumn(hits, F.lit(None).cast(_HITS))
-    for part in range(parts):
+    def scan(part: int, others: Column) -> Column:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "data"), F.lit(parts)) == part)
         rows = [(item_id, bytes(data)) for item_id, data in chosen.distinct().collect()]
-        scan = batched(_Scanner(rows, overlap.window_words).scan, _HITS)
-        docs = (checkpoint(docs) if part else docs).withColumn(hits, scan(text_bytes(), hits))
-    return docs, hits
+        return batched(_Scanner(rows, overlap.window_words).scan, _HITS)(text_bytes(), others)
+
+    hits, others = unused_name(), F.lit(None).cast(f"array<{_HITS}>")
+    if tables := [_stored_hits(docs, scan(part, others)) for part in range(1, parts)]:
+        by_document = reduce(DataFrame.union, tables).groupBy(*KEY)
+        found = by_document.agg(F.collect_set("hits").alias("hits"))
+        docs, others = with_facts(docs, found, lambda fact: {hits: fact.hits}), F.col(hits)
+    return docs.withColumn(hits, scan(0, others)), hits
+
+
+def _stored_hits(docs: DataFrame, hits: Column) -> DataFrame:
+    """The ``KEY`` and the ``hits`` of those documents that have any."""
+    return stored(keyed(docs, hits.alias("hits")).where(F.size("hits.spans") > 0), "benchmark-hits")
 
 
 def _verdict(hits: Column, overlap: Overlap) -> dict[str, Column]:

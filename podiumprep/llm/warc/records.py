@@ -3,9 +3,11 @@
 import gzip
 import io
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,18 +20,22 @@ _CONTENT_LENGTH = re.compile(rb"\ncontent-length:[ \t]*(\d+)", re.IGNORECASE)
 _BYTES_PER_BATCH = 8 << 20
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, streamed: bool = False) -> DataFrame:
     """Read plain or gzipped WARC files into the columns of ``parse_records``.
 
-    A task holds one file as it is stored, which Spark limits to 2 GB, and unpacks it record by
-    record. A file that is cut short or is no archive fails the read, and is named.
+    A task unpacks a file record by record. By default Spark hands it the file as it is stored,
+    which works on every file system but only up to 2 GB. With ``streamed`` the task opens the file
+    itself and holds a few records at a time, whatever the file's size. That needs a file system
+    that Arrow can reach from the executors.
+
+    A file that is cut short, is damaged or is no archive fails the read, and is named.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
         for batch in batches:
             for name, content in zip(*batch.columns):
-                for record in _split_file(name.as_py(), content.as_buffer()):
+                for record in _file_records(name.as_py(), content.as_buffer()):
                     pending.append(record)
                     size += len(record)
                     if size >= _BYTES_PER_BATCH:
@@ -38,7 +44,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         if pending:
             yield pa.record_batch({"record": pending})
 
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    content = F.lit(None).cast("binary") if streamed else F.col("content")
+    files = spark.read.format("binaryFile").load(path).select("_metadata.file_path", content)
     return parse_records(files.mapInArrow(split, "record binary"))
 
 
@@ -80,10 +87,22 @@ def _head(message: Column) -> Column:
     return F.substring_index(message.cast("string"), BLANK_LINE, 1)
 
 
-def _split_file(name: str, content: pa.Buffer) -> Iterator[bytes]:
-    stream = io.BufferedReader(pa.BufferReader(content))
-    if stream.peek(len(_GZIP_MAGIC)).startswith(_GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream)
+def _file_records(uri: str, content: pa.Buffer | None) -> Iterator[bytes]:
+    """The records of a file, which is opened here unless its content is given."""
+    with io.BufferedReader(_open(uri) if content is None else pa.BufferReader(content)) as stream:
+        packed = stream.peek(len(_GZIP_MAGIC)).startswith(_GZIP_MAGIC)
+        try:
+            yield from _split(uri, gzip.GzipFile(fileobj=stream) if packed else stream)
+        except (EOFError, gzip.BadGzipFile, zlib.error) as error:
+            raise ValueError(f"{uri} cannot be unpacked: {error}") from error
+
+
+def _open(uri: str) -> pa.NativeFile:
+    files, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+    return files.open_input_stream(path, compression=None)
+
+
+def _split(name: str, stream: io.BufferedIOBase) -> Iterator[bytes]:
     lines: list[bytes] = []
     for line in iter(stream.readline, b""):
         if line.strip():

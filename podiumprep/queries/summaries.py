@@ -1,5 +1,7 @@
 """Counts, means and domains of the raw tables."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from podiumprep.operators.joins import union_labelled
 from podiumprep.operators.ranking import greatest_rows
 from podiumprep.plans.questions import PLACES, rank_by
 from podiumprep.schemas import MEASURES, MEDAL_COUNTS, MEDALS, NO_MEDAL, SEXES
-from podiumprep.sources.tables import TableFolder, read_entries
+from podiumprep.session import concurrently
+from podiumprep.sources.tables import read_entries, read_table
 
 INPUT_TABLES = ("athlete_events", "noc_regions", "summer_medals", "winter_medals")
 CATEGORY_COLUMNS = ("sex", "season", "medal", "noc", "team")
@@ -19,9 +22,8 @@ CATEGORY_COLUMNS = ("sex", "season", "medal", "noc", "team")
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type and the number of gaps of every column of the four inputs."""
-    tables = TableFolder(spark, data_dir)
-    profiles = {name: quality.null_counts(tables[name]) for name in INPUT_TABLES}
-    return union_labelled("dataset", profiles)
+    tables = concurrently(spark, *(partial(read_table, spark, data_dir, n) for n in INPUT_TABLES))
+    return union_labelled("dataset", dict(zip(INPUT_TABLES, map(quality.null_counts, tables))))
 
 
 def count_distinct(spark: SparkSession, data_dir: str) -> DataFrame:

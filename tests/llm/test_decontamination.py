@@ -3,6 +3,7 @@ import re
 import pytest
 
 from podiumprep.llm.decontamination import Overlap, drop_contaminated, find_contamination
+from podiumprep.llm.documents import KEY
 from tests.llm.corpus import ODD_DOCS, Doc, assert_extras_untouched, documents, prose
 from tests.support import frame
 
@@ -67,12 +68,22 @@ def test_hits_equal_brute_force_in_one_automaton_or_several(spark, max_states):
     assert_extras_untouched(rows)
 
 
-def test_only_contaminated_documents_are_dropped(spark):
-    kept = scan(spark, drop_contaminated)
+def test_passes_over_a_split_benchmark_store_only_the_hits(spark):
+    result = scan(spark, find_contamination, max_states=1_000)
+    between_passes = spark.read.parquet(*result.inputFiles())
+    assert between_passes.columns == [*KEY, "hits"]
+    with_hits = {doc.doc_id for doc in CORPUS if brute_force(doc.text)[1]}
+    assert set() < {row.doc_rank for row in between_passes.collect()} <= with_hits
+
+
+@pytest.mark.parametrize("max_states", [1_000_000, 1_000])
+def test_only_contaminated_documents_are_dropped(spark, max_states):
+    kept = scan(spark, drop_contaminated, max_states=max_states)
     assert kept.columns == documents(spark, []).columns
     assert {doc.doc_id for doc in CORPUS} - {row.doc_id for row in kept.collect()} == {1, 4, 6, 7}
 
 
 def test_empty_tables(spark):
     assert scan(spark, find_contamination, docs=[]).collect() == []
+    assert scan(spark, find_contamination, docs=[], max_states=2_000).collect() == []
     assert {row.n_hit for row in scan(spark, find_contamination, items=[]).collect()} == {0}

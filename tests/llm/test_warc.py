@@ -52,24 +52,36 @@ def test_canonical_urls(spark):
     assert dict(urls.select("url", canonical_url(F.col("url"))).collect()) == cases
 
 
-def test_files_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("streamed", [False, True])
+def test_files_round_trip(spark, tmp_path, streamed):
     bodies = {"a": b"\xff\xfe\x00\r\n\r\nWARC/1.1\r\n\r\n", "b": b"", "c": "é".encode() * 500_000}
     a, b, c = (
         response(name, "http://x.test/", 3, "X-Long: one", "\ttwo: three", body=body) + b"\r\n\r\n"
         for name, body in bodies.items()
     )
-    (tmp_path / "plain.warc").write_bytes(a + b)
+    (tmp_path / "plain 100%.warc").write_bytes(a + b)
     (tmp_path / "packed.warc.gz").write_bytes(gzip.compress(c) + gzip.compress(a))
-    rows = read_warc(spark, str(tmp_path)).toArrow().to_pylist()
+    rows = read_warc(spark, str(tmp_path), streamed).toArrow().to_pylist()
     assert sorted((row["record_id"], row["payload"]) for row in rows) == [
         (name, bodies[name]) for name in "aabc"
     ]
     assert rows[0]["headers"] == [{"name": "x-long", "value": "one two: three"}]
     assert (rows[0]["status"], rows[0]["warc_date"]) == (200, START + timedelta(minutes=3))
 
+    # Both files are cut short on purpose.
     (tmp_path / "cut.warc").write_bytes(a[:-9])
     with pytest.raises(PythonException, match="cut.warc ends inside a record"):
-        read_warc(spark, str(tmp_path / "cut.warc")).collect()
+        read_warc(spark, str(tmp_path / "cut.warc"), streamed).collect()
+    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(a)[:-20])
+    with pytest.raises(PythonException, match="cut.warc.gz cannot be unpacked"):
+        read_warc(spark, str(tmp_path / "cut.warc.gz"), streamed).collect()
+
+
+def test_a_streamed_file_may_be_larger_than_spark_would_load(spark, tmp_path):
+    records = [response(str(n), "http://x.test/", n) + b"\r\n\r\n" for n in range(50)]
+    (tmp_path / "large.warc").write_bytes(b"".join(records))
+    with temporary_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
+        assert len(read_warc(spark, str(tmp_path), streamed=True).collect()) == len(records)
 
 
 def test_validators(spark):
