@@ -76,13 +76,6 @@ class LineRuns:
             )
             return self.spark.table(table)
 
-    def last_holders(self, holdings: DataFrame) -> DataFrame:
-        """The rows that a run keeps. Spark limits them before a shuffle too, so no line is hot."""
-        place = F.row_number().over(Window.partitionBy("line").orderBy(*map(F.desc, KEY)))
-        ranked = holdings.distinct().withColumn("place", place)
-        last = ranked.where(F.col("place") <= self.holders_per_line).select(*HOLDING)
-        return last.repartition(self.buckets, "line")
-
     @contextmanager
     def _catalog_entry(self) -> Iterator[str]:
         """Spark knows of buckets only through its catalog. Dropping the entry leaves the files."""
