@@ -47,9 +47,16 @@ class Mixture:
             raise ValueError(f"Sizes must be positive: {self}")
 
 
-def smoothed_weights(docs: DataFrame, exponent: float = 0.7) -> DataFrame:
-    """Target weights (``source``, ``weight``) that grow as a power of each source's size."""
-    return docs.groupBy("source").agg(F.pow(F.sum(_chars()), exponent).alias("weight"))
+def smoothed_weights(docs: DataFrame, exponent: float = 0.7, max_lift: float = 3.0) -> DataFrame:
+    """Target weights (``source``, ``weight``) that grow as a power of each source's size.
+
+    No source weighs more per character than ``max_lift`` times the largest. With that below a
+    mixture's ``max_epochs``, a tiny source is not given a weight that it would run dry under.
+    """
+    sizes = checkpoint(docs.groupBy("source").agg(F.sum(_chars()).alias("chars")))
+    largest = sizes.agg(F.max("chars")).first()[0] or 1
+    ceiling = F.col("chars") * (max_lift * largest ** (exponent - 1))
+    return sizes.select("source", F.least(F.pow("chars", exponent), ceiling).alias("weight"))
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:

@@ -80,7 +80,20 @@ def test_texts_are_shuffled_once(spark):
 
 def test_smoothed_weights_lift_small_sources(spark):
     docs = documents(spark, [Doc(1, "x" * 99), Doc(2, "abc", source=None)])
-    assert dict(smoothed_weights(docs, 0.5).collect()) == {"web": 10, None: 2}
+    assert dict(smoothed_weights(docs, 0.5, max_lift=math.inf).collect()) == {"web": 10, None: 2}
+    assert dict(smoothed_weights(docs, 0.5, max_lift=2.5).collect()) == {"web": 10, None: 1}
+
+
+def test_a_tiny_source_keeps_its_smoothed_weight_to_the_last_slot(spark):
+    rows = [*(Doc(n, prose(n, 20)) for n in range(400)), Doc(400, prose(400, 20), source="tiny")]
+    docs = documents(spark, rows)
+    pieces = mix_sources(docs, smoothed_weights(docs), Mixture(block_chars=20))
+    blocks = sorted(pieces.select("slot", "source", "weight").distinct().collect())
+    assert [block.slot for block in blocks] == list(range(len(blocks)))
+    weights, served = {block.source: block.weight for block in blocks}, Counter()
+    for slots, block in enumerate(blocks, start=1):
+        served[block.source] += 1
+        assert all(abs(served[name] - weight * slots) < 1 for name, weight in weights.items())
 
 
 def test_empty_table(spark):
