@@ -6,23 +6,27 @@ The shuffled texts of a source form a *stream*, which is cut into blocks of equa
 number ``t`` of slots, every stream has then had less than one block more or fewer than ``w * t``
 (Baruah, Cohen, Plaxton and Varvel, 1996).
 
-Weights are whole quotas of a period, so the schedule repeats. One period is worked out, and the
-slot of any block follows from it by arithmetic, in whichever task holds that block.
+Every source is a stream of its own, and every block a row with its own release and deadline, so
+this holds for any number of sources and any length of the mixture.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from podiumprep.llm.deadlines import div, earliest_deadline_first
 from podiumprep.llm.documents import KEY, keyed, once_each, text_bytes, unused_name, with_facts
-from podiumprep.llm.execution import stored, using
+from podiumprep.llm.execution import stored
 from podiumprep.operators.joins import join_lookup
 from podiumprep.operators.ordering import running_total
 from podiumprep.operators.sizing import Sized, materialize
 from podiumprep.session import checkpoint
 
 _PIECE = ("slot", "offset", "epoch", "start", "length", "weight", "release", "deadline")
+_QUOTA_BITS = 62
+_BLOCKS_LISTED_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -31,19 +35,15 @@ class Mixture:
 
     A block holds ``block_chars`` characters, counting one separator after each document. The
     mixture lasts until every stream has been used once. Streams that end sooner start again, up
-    to ``max_epochs`` times in all; after that their slots stay empty.
-
-    Weights are rounded to multiples of about ``1 / resolution``. Sources that would get less than
-    one such share are pooled into a single stream, so there are at most ``resolution + 1``.
+    to ``max_epochs`` times in all; after that their share of the slots stays empty.
     """
 
     block_chars: int = 8192
     max_epochs: int = 4
-    resolution: int = 3600
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if min(self.block_chars, self.max_epochs, self.resolution) < 1:
+        if min(self.block_chars, self.max_epochs) < 1:
             raise ValueError(f"Sizes must be positive: {self}")
 
 
@@ -70,17 +70,17 @@ def mix_sources(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mixture(
     Weights need not add up to one, and those of one source are added. Sources without a positive
     weight are left out; every document of the others appears. A null source is a source, null and
     empty texts are a bare separator, and a repeated row is scheduled once. Equal deadlines go by
-    source name.
+    source name. A weight so small that its slots cannot be numbered in 64 bits is an error.
     """
     sizes = keyed(docs, "source", _chars().alias("chars")).groupBy(*KEY, "chars")
     sizes = stored(sizes.agg(F.min("source").alias("source")), "mixture-sizes")
-    sources = materialize(_streams_of_sources(weights, sizes, mixture.resolution))
+    sources = materialize(_streams(weights, sizes, mixture))
     queued = join_lookup(sizes, sources, ["source"], "inner", match_nulls=True)
     shuffled = [F.xxhash64(F.lit(mixture.seed), *KEY), *map(F.col, KEY)]
-    queued = Sized(queued.select("stream", *KEY, "chars"), small=False)
+    queued = Sized(queued.select("stream", "stream_chars", "blocks", *KEY, "chars"), small=False)
     placed = running_total(queued, ["stream"], shuffled, F.col("chars"), "end")
 
-    pieces = _pieces(placed, checkpoint(_one_period(sources.frame, mixture)), mixture)
+    pieces = _pieces(placed, _schedule(sources, mixture), mixture)
     per_document = pieces.groupBy(*KEY).agg(F.collect_list(F.struct(*_PIECE)).alias("pieces"))
     name = unused_name()
     joined = with_facts(docs, per_document, lambda found: {name: found.pieces}, "inner")
@@ -94,113 +94,90 @@ def _chars() -> Column:
     return F.length(text_bytes().cast("string")).cast("long") + 1
 
 
-def _streams_of_sources(weights: DataFrame, sizes: DataFrame, resolution: int) -> DataFrame:
-    """For each weighted source: its ``stream``, its ``shares`` of the resolution, and its size."""
-    weight = F.col("weight").cast("double")
+def _streams(weights: DataFrame, sizes: DataFrame, mixture: Mixture) -> DataFrame:
+    """For each weighted source: its ``stream``, its size, and how many ``blocks`` it may need.
+
+    Its weight is its ``quota`` of the ``total``. These are whole numbers, scaled by a power of two
+    to more bits than a double has, so that the weights add up to exactly one.
+    """
+    weight, chars, size = F.col("weight").cast("double"), F.col("stream_chars"), mixture.block_chars
     stacked = sizes.select("source", "chars").unionByName(
         weights.where((weight > 0) & (weight < float("inf"))).select("source", weight),
         allowMissingColumns=True,
     )
     sources = checkpoint(
         stacked.groupBy("source")
-        .agg(F.sum("weight").alias("weight"), F.sum("chars").alias("source_chars"))
-        .dropna(subset=["weight", "source_chars"])
+        .agg(F.sum("weight").alias("weight"), F.sum("chars").alias("stream_chars"))
+        .dropna(subset=["weight", "stream_chars"])
     )
-    total = sources.agg(F.sum("weight")).first()[0] or 1.0
-    shares = F.round(F.col("weight") / total * resolution, 9)
-    stream = F.when(shares < 1, "pooled").otherwise(F.concat_ws(" ", F.lit("source"), "source"))
-    return sources.select("source", stream.alias("stream"), shares.alias("shares"), "source_chars")
-
-
-def _one_period(sources: DataFrame, mixture: Mixture) -> DataFrame:
-    """One row per slot of the first period, at most about twice the resolution in all.
-
-    It gives the ``stream`` served, which ``turn`` of that stream's ``quota`` this is, the stream's
-    size, the length of the ``period``, and the ``last_slot`` of the whole mixture.
-    """
-    quota = F.greatest(F.round(F.sum("shares")), F.lit(1)).cast("long")
-    streams = sources.groupBy("stream").agg(
-        quota.alias("quota"), F.sum("source_chars").alias("stream_chars")
+    _, exponent = math.frexp(sources.agg(F.sum("weight")).first()[0] or 1.0)
+    quota = F.ceil(weight / 2.0**exponent * 2.0**_QUOTA_BITS)
+    first_epoch = div(chars - 1, size) + 1
+    total, pace = sources.agg(F.sum(quota), F.max(first_epoch / quota)).first()
+    total, pace = total or 1, pace or 0.0
+    if total * pace >= 2 ** (_QUOTA_BITS - 1):
+        raise ValueError("A weight is too small for the slots of its source to be numbered.")
+    blocks = F.least(div(chars * mixture.max_epochs - 1, size), F.ceil(quota * pace)) + 1
+    return sources.select(
+        "source",
+        F.concat_ws(" ", F.lit("source"), "source").alias("stream"),
+        "stream_chars",
+        blocks.alias("blocks"),
+        quota.alias("quota"),
+        F.lit(total).alias("total"),
     )
-    listed = streams.agg(
-        F.sort_array(F.collect_list(F.struct("*"))).alias("streams"), F.sum("quota").alias("period")
-    )
-    order = _earliest_deadline_first(F.col("streams").quota, F.col("period"))
-    turn = F.row_number().over(Window.partitionBy("stream").orderBy("first_slot")) - 1
-    last_block = _div(F.col("stream_chars") - 1, mixture.block_chars)
-    last_slot = F.when(last_block % F.col("quota") == F.col("turn"), _slot(last_block))
-    return (
-        listed.select("*", F.posexplode(order).alias("first_slot", "served"))
-        .select("period", "first_slot", F.col("streams")[F.col("served")].alias("served"))
-        .select("period", "first_slot", "served.*")
-        .withColumn("turn", turn.cast("long"))
-        .withColumn("last_slot", F.max(last_slot).over(Window.partitionBy("period")))
-    )
-
-
-def _earliest_deadline_first(quotas: Column, period: Column) -> Column:
-    """For each slot of one period, the index of the quota that gets it."""
-
-    def serve(state: Column, slot: Column) -> Column:
-        def next_block(stream: Column, index: Column) -> Column:
-            waiting = _release(stream.served, stream.quota, period) > slot
-            deadline = _deadline(stream.served, stream.quota, period)
-            return F.struct(waiting, deadline, index.alias("index"))
 
-        def advance(chosen: Column) -> Column:
-            def count(stream: Column, index: Column) -> Column:
-                return stream.withField("served", stream.served + (index == chosen).cast("int"))
 
-            streams, order = F.transform(state.streams, count), F.array_append(state.order, chosen)
-            return F.struct(streams.alias("streams"), order.alias("order"))
+def _schedule(streams: Sized, mixture: Mixture) -> DataFrame:
+    """Every block with its slot, up to the one that completes the last stream's first epoch."""
+    slots = earliest_deadline_first(_blocks(streams.frame), streams.frame.count())
+    slots = join_lookup(stored(slots, "mixture-slots"), streams, ["stream"], "inner")
+    first_epoch = F.col("block") * mixture.block_chars < F.col("stream_chars")
+    last_slot = slots.where(first_epoch).agg(F.max("slot")).first()[0] or 0
+    weight = (F.col("quota") / F.col("total")).alias("weight")
+    return slots.where(F.col("slot") <= last_slot).select(
+        "stream", "block", "slot", weight, "release", "deadline"
+    )
 
-        return using(F.array_min(F.transform(state.streams, next_block)).index, advance)
 
-    unserved = F.transform(quotas, lambda n: F.struct(n.alias("quota"), F.lit(0).alias("served")))
-    start = F.struct(unserved.alias("streams"), F.array().cast("array<int>").alias("order"))
-    return F.aggregate(F.sequence(F.lit(0), period - 1), start, serve).order
+def _blocks(streams: DataFrame) -> DataFrame:
+    """Every block with its release and deadline. A long stream is listed by many tasks."""
+    first, last, block = F.col("first"), F.col("blocks") - 1, F.col("block")
+    quota, total = F.col("quota"), F.col("total").cast("decimal(19,0)")
+    step = F.lit(_BLOCKS_LISTED_AT_ONCE)
+    return (
+        streams.withColumn("first", F.explode(F.sequence(F.lit(0), last, step)))
+        .repartition("stream", "first")
+        .withColumn("block", F.explode(F.sequence(first, F.least(first + step - 1, last))))
+        .select(
+            "stream",
+            "block",
+            div(block * total, quota).alias("release"),
+            div((block + 1) * total + quota - 1, quota).alias("deadline"),
+        )
+    )
 
 
-def _pieces(placed: DataFrame, turns: DataFrame, mixture: Mixture) -> DataFrame:
+def _pieces(placed: DataFrame, schedule: DataFrame, mixture: Mixture) -> DataFrame:
     """Cut every epoch of the documents, which know their ``end`` in the stream, at block bounds."""
     size = mixture.block_chars
-    streams = turns.select("stream", "quota", "stream_chars").distinct()
     begin, end, block = F.col("begin"), F.col("begin") + F.col("chars"), F.col("block")
-    quota, period = F.col("quota"), F.col("period")
     piece_begin, piece_end = F.greatest(begin, block * size), F.least(end, (block + 1) * size)
     return (
-        placed.join(F.broadcast(streams), "stream")
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(mixture.max_epochs - 1))))
+        placed.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(mixture.max_epochs - 1))))
         .withColumn("begin", F.col("epoch") * F.col("stream_chars") + F.col("end") - F.col("chars"))
-        .withColumn("block", F.explode(F.sequence(_div(begin, size), _div(end - 1, size))))
-        .withColumn("turn", block % quota)
-        .join(F.broadcast(turns.drop("quota", "stream_chars")), ["stream", "turn"])
-        .where(_slot(block) <= F.col("last_slot"))
+        .withColumn("block", F.explode(F.sequence(div(begin, size), div(end - 1, size))))
+        .where(block < F.col("blocks"))
+        .join(schedule, ["stream", "block"])
         .select(
             *KEY,
-            _slot(block).alias("slot"),
+            "slot",
             (piece_begin - block * size).alias("offset"),
             "epoch",
             (piece_begin - begin).alias("start"),
             (piece_end - piece_begin).alias("length"),
-            (quota / period).alias("weight"),
-            _release(block, quota, period).alias("release"),
-            _deadline(block, quota, period).alias("deadline"),
+            "weight",
+            "release",
+            "deadline",
         )
     )
-
-
-def _slot(block: Column) -> Column:
-    return _div(block, F.col("quota")) * F.col("period") + F.col("first_slot")
-
-
-def _release(block: Column, quota: Column, period: Column) -> Column:
-    return _div(block * period, quota)
-
-
-def _deadline(block: Column, quota: Column, period: Column) -> Column:
-    return _div((block + 1) * period + quota - 1, quota)
-
-
-def _div(dividend: Column, divisor: Column | int) -> Column:
-    return F.call_function("div", dividend, F.lit(divisor))

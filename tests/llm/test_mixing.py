@@ -3,6 +3,8 @@ import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 
+import pytest
+
 from podiumprep.llm.mixing import Mixture, mix_sources, smoothed_weights
 from podiumprep.session import checkpoint
 from tests.llm.corpus import ODD_DOCS, Doc, assert_extras_untouched, documents, prose
@@ -41,11 +43,23 @@ def first_epoch_texts(pieces):
     return Counter(sum(texts.values(), []))
 
 
+def assert_within_one_block(pieces, weights):
+    """A source stays within one block of its share exactly if each block lies in its window."""
+    total, served = sum(map(Fraction, weights.values())), Counter()
+    for piece in {(piece.slot, piece.source): piece for piece in pieces}.values():
+        share, block = Fraction(weights[piece.source]) / total, served[piece.source]
+        release, deadline = math.floor(block / share), math.ceil((block + 1) / share)
+        assert release == piece.release <= piece.slot < piece.deadline == deadline
+        assert math.isclose(piece.weight, share, rel_tol=1e-12)
+        served[piece.source] += 1
+    assert served.keys() == weights.keys()
+
+
 def test_schedule_equals_the_simulation_and_its_blocks_are_full(spark):
     sizes = {**dict.fromkeys(WEIGHTS, 4), "big": 70, "c": 1}
     sources = [source for source, size in sizes.items() for _ in range(size)]
     docs = [Doc(n, prose(n, 5 + n % 50), source=source) for n, source in enumerate(sources)]
-    pieces = mixed(spark, docs, WEIGHTS, block_chars=100, max_epochs=100, resolution=40)
+    pieces = mixed(spark, docs, WEIGHTS, block_chars=100, max_epochs=100)
 
     blocks = defaultdict(list)
     for piece in pieces:
@@ -61,20 +75,39 @@ def test_schedule_equals_the_simulation_and_its_blocks_are_full(spark):
     assert_extras_untouched(pieces, but=("start", "weight"))
 
 
-def test_odd_rows_pooled_sources_and_the_limit_on_epochs(spark):
+def test_odd_rows_rare_sources_and_the_limit_on_epochs(spark):
     rare = [Doc(n, prose(n), source=f"rare {n}") for n in range(5)]
     unwanted = [Doc(50, "left out", source="zero"), Doc(51, "left out", source="unlisted")]
     weights = {"web": 50, None: 50, "zero": 0, "absent": 9, **{doc.source: 0.1 for doc in rare}}
-    pieces = mixed(spark, [*ODD_DOCS, *rare, *unwanted], weights, max_epochs=2, resolution=10)
+    pieces = mixed(spark, [*ODD_DOCS, *rare, *unwanted], weights, max_epochs=2)
     wanted = {(doc.doc_id, doc.text or "") for doc in [*ODD_DOCS, *rare]}
     assert first_epoch_texts(pieces) == Counter(wanted)
     assert {piece.epoch for piece in pieces} == {0, 1}
-    assert {piece.weight for piece in pieces if piece.doc_id in range(5)} == {1 / 11}
+    found = {piece.source: piece.weight for piece in pieces if piece.doc_id in range(5)}
+    assert found == pytest.approx({doc.source: 0.1 / 100.5 for doc in rare}, rel=1e-12)
+
+
+def test_each_of_thousands_of_sources_follows_its_own_weight(spark):
+    weights = {"hot": 3000, **{f"tail {n}": 1 + n % 2 for n in range(4000)}}
+    docs = [Doc(n, "x" * (8 * weights[name] - 1), source=name) for n, name in enumerate(weights)]
+    pieces = mixed(spark, docs, weights, block_chars=4)
+    assert [piece.slot for piece in pieces] == list(range(18_000))
+    assert_within_one_block(pieces, weights)
+
+
+def test_a_minute_weight_costs_no_work_for_its_empty_slots(spark):
+    weights = {"web": 1, "minute": 2**-40}
+    docs = [Doc(1, prose(1)), Doc(2, prose(2), source="minute")]
+    pieces = mixed(spark, docs, weights, block_chars=50)
+    assert first_epoch_texts(pieces) == Counter(doc[:2] for doc in docs)
+    assert_within_one_block(pieces, weights)
+    with pytest.raises(ValueError, match="too small"):
+        mixed(spark, docs, {"web": 1, "minute": 1e-30})
 
 
 def test_texts_are_shuffled_once(spark):
     docs = checkpoint(documents(spark, ODD_DOCS))
-    plan = physical_plan(mix_sources(docs, smoothed_weights(docs), Mixture(resolution=10)))
+    plan = physical_plan(mix_sources(docs, smoothed_weights(docs)))
     assert "Exchange" not in plan.partition("SortMergeJoin")[0]
 
 
