@@ -95,6 +95,15 @@ def test_each_of_thousands_of_sources_follows_its_own_weight(spark):
     assert_within_one_block(pieces, weights)
 
 
+def test_shares_do_not_drift_from_the_given_weights(spark):
+    weights = {"a": math.pi, "b": math.e, "c": math.sqrt(2), "d": 0.003}
+    docs = [Doc(n, "x" * int(5000 * weights[s]), source=s) for n, s in enumerate(weights)]
+    pieces = mixed(spark, docs, weights, block_chars=2)
+    assert {piece.slot for piece in pieces} == set(range(pieces[-1].slot + 1))
+    assert pieces[-1].slot > 18_000
+    assert_within_one_block(pieces, weights)
+
+
 def test_a_minute_weight_costs_no_work_for_its_empty_slots(spark):
     weights = {"web": 1, "minute": 2**-40}
     docs = [Doc(1, prose(1)), Doc(2, prose(2), source="minute")]
