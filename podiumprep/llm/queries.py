@@ -70,7 +70,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training order of all pieces of text, when small sources are given more weight."""
     docs = read(spark, data_dir).select("doc_id", "source", "text")
-    return mix_sources(docs, smoothed_weights(docs)).drop("text")
+    pieces = mix_sources(docs, smoothed_weights(docs))
+    return pieces.withColumn("text_sha256", _digest(text_bytes())).drop("text")
 
 
 def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:

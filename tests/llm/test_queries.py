@@ -54,6 +54,15 @@ def test_secret_spans_hold_all_that_the_plain_patterns_find(spark, data_dirs):
         assert set(spans) <= set(row.spans.split(","))
 
 
+def test_source_schedule_has_the_digest_of_each_piece(spark, data_dirs):
+    texts = column(data_dirs["small"], "documents", "text")
+    rows = queries.source_schedule(spark, data_dirs["small"]).collect()
+    assert {row.doc_id for row in rows} == set(texts) and any(row.start for row in rows)
+    for row in rows:
+        piece = (texts[row.doc_id] or "")[row.start : row.start + row.length]
+        assert row.text_sha256 == hashlib.sha256(piece.encode()).hexdigest()
+
+
 def test_toxicity_on_held_out_labels(spark, data_dirs):
     labels = column(data_dirs["medium"], "labels", "toxic")
     rows = queries.toxicity_scores(spark, data_dirs["medium"]).collect()
