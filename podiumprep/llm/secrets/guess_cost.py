@@ -18,6 +18,12 @@ COMMON_PASSWORDS = """
     football baseball sunshine princess shadow superman hello love summer winter spring autumn
 """.split()
 
+# The words that name a password or its absence instead of being one.
+PLACEHOLDERS = """
+    password passwd passphrase pass pwd secret token key api changeme example your here none null
+    true false todo dummy sample placeholder redacted hidden required optional string value foo bar
+""".split()
+
 # Choosing the pattern of one more segment.
 SEGMENT_BITS = 2.0
 

@@ -2,7 +2,8 @@
 
 Three patterns find secrets by their form alone. Beyond them, any value that stands where a
 credential would is judged by its guess cost: ordinary words and placeholders are cheap and pass,
-and everything else is reported as a weak or a strong secret.
+and everything else is reported as a weak or a strong secret. Where nothing but a password can
+stand, only placeholders pass, however cheap another value is.
 """
 
 import re
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from podiumprep.llm.documents import text_bytes, with_result
 from podiumprep.llm.execution import batched, stored
-from podiumprep.llm.secrets.guess_cost import GuessModel
+from podiumprep.llm.secrets.guess_cost import PLACEHOLDERS, GuessModel
 
 BASE_KINDS = ("assign", "access", "hex")
 REDACTION = "[SECRET]"
@@ -28,16 +29,23 @@ _ASSIGNMENT = re.compile(
     re.ASCII | re.IGNORECASE,
 )
 _BY_FORM = {"access": re.compile("AKIA[A-Z0-9]{16,}"), "hex": re.compile("[0-9a-f]{24,}")}
+# Spark reads this pattern too, and Java's verbose mode skips plain spaces even inside brackets.
 _CREDENTIAL_CONTEXT = re.compile(
     r"""
       (?:pass(?:word|wd|phrase)|pwd|secret|token|credentials?|(?:api|access|private|secret)[_-]?key)
-      ["']? (?:[ \t]*+(?:=>|:=|[:=])|[ ]is[ ]) [ \t]*+
+      ["']? (?:[\x20\t]*+(?:=>|:=|[:=])|\x20is\x20) [\x20\t]*+
       (?:"([^"\n]+)" | '([^'\n]+)' | ["']?([^\s"',;]*[^\s"',;.]))
-    | bearer[ ]([\w.~+/=-]+)
+    | bearer\x20([\w.~+/=-]+)
     | ://[^\s:/@]++:([^\s/@]++)@
     """,
     re.ASCII | re.IGNORECASE | re.VERBOSE,
 )
+# The contexts that cannot be prose: a password that is assigned or quoted, and a URL's user info.
+_CERTAIN_CONTEXT = re.compile(
+    r"""(?:pass(?:word|wd|phrase)|pwd)["']?[ \t]*+(?::?=(?!=)|(?::|is)[ \t]*+["'])|://""",
+    re.ASCII | re.IGNORECASE,
+)
+_WORD = re.compile(r"[^\W_]+")
 # Every assignment and context holds one of these, which are far quicker to look for.
 _CUES = (b"pass", b"pwd", b"secret", b"token", b"credential", b"key", b"bearer", b"://")
 _SCAN = """struct<
@@ -58,7 +66,10 @@ class Secret(NamedTuple):
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """A value is ``weak`` from a cost of ``weak_bits`` on, and ``strong`` from ``strong_bits``."""
+    """A value is ``weak`` from a cost of ``weak_bits`` on, and ``strong`` from ``strong_bits``.
+
+    A cheaper one is ``weak`` too if it is certain to be a password and is no placeholder.
+    """
 
     model: GuessModel = field(default_factory=GuessModel)
     weak_bits: float = 20.0
@@ -73,14 +84,16 @@ class SecretScanner:
             for match in form.finditer(text)
         ]
         if any(cue in lowered for cue in _CUES):
-            found += [*_assignments(text), *self._costly_values(text)]
+            found += [*_assignments(text), *self._judged_values(text)]
         found.sort(key=lambda secret: (secret.start, _KINDS.index(secret.kind)))
         return found, _redacted(text, found) if found else None
 
-    def _costly_values(self, text: str) -> Iterator[Secret]:
+    def _judged_values(self, text: str) -> Iterator[Secret]:
         for match in _CREDENTIAL_CONTEXT.finditer(text):
-            bits, segments = self.model.cheapest(match[match.lastindex])
-            if bits >= self.weak_bits:
+            value = match[match.lastindex]
+            bits, segments = self.model.cheapest(value)
+            certain = _CERTAIN_CONTEXT.match(match[0]) and not _is_placeholder(value)
+            if certain or bits >= self.weak_bits:
                 kind = "strong" if bits >= self.strong_bits else "weak"
                 patterns = "+".join(segment.pattern for segment in segments)
                 yield Secret(kind, *match.span(match.lastindex), bits, patterns)
@@ -107,10 +120,14 @@ def frequent_words(docs: DataFrame, size: int = 50_000) -> list[str]:
     """Up to ``size`` words of 2 to 24 letters that most documents hold, in that order.
 
     As the dictionary of a ``GuessModel``, they make the corpus's own languages cheap to guess.
+    A document does not count for the words of its own credential values, wherever it repeats them,
+    so no number of copies makes a password an ordinary word.
+
     Words tied at the cut are all left out. The cut is found first, from how many words have each
     count, because a sort with a limit would gather ``size`` words from every partition.
     """
-    words = F.array_distinct(F.split(F.lower(text_bytes().cast("string")), r"\P{L}+"))
+    text = text_bytes().cast("string")
+    words = F.array_except(_letter_runs(text), _letter_runs(_credential_values(text)))
     held = docs.select(F.explode(words).alias("word")).where(F.length("word").between(2, 24))
     counts = stored(held.groupBy("word").agg(F.count("*").alias("docs")), "word-counts")
     levels = counts.groupBy("docs").count().orderBy(F.desc("docs")).take(size)
@@ -120,6 +137,23 @@ def frequent_words(docs: DataFrame, size: int = 50_000) -> list[str]:
     return [row.word for row in sorted(chosen, key=lambda row: (-row.docs, row.word))]
 
 
+def _letter_runs(text: Column) -> Column:
+    return F.split(F.lower(text), r"\P{L}+")
+
+
+def _credential_values(text: Column) -> Column:
+    """All values of a text that stand where a credential would, with spaces between them."""
+    context = F.lit(f"(?ix){_CREDENTIAL_CONTEXT.pattern}")
+    value = "".join(f"${group + 1}" for group in range(_CREDENTIAL_CONTEXT.groups))
+    matches = F.regexp_extract_all(text, context, 0)
+    return F.array_join(F.transform(matches, lambda m: F.regexp_replace(m, context, value)), " ")
+
+
+def _is_placeholder(value: str) -> bool:
+    """Whether a value has only listed stand-ins, punctuation and masks of the letter x."""
+    return all(word in PLACEHOLDERS or not word.strip("x") for word in _WORD.findall(value.lower()))
+
+
 def _assignments(text: str) -> Iterator[Secret]:
     for match in _ASSIGNMENT.finditer(text):
         if len(match[2]) >= _MIN_ASSIGNED_CHARS:

@@ -101,6 +101,29 @@ def test_words_of_the_corpus_are_no_secrets(spark):
     assert not SecretScanner(GuessModel(words)).scan(b"pwd: erforderlich")[0]
 
 
+@pytest.mark.parametrize("copies", [1, 500])
+def test_copies_do_not_make_a_password_an_ordinary_word(spark, copies):
+    forms = ["pwd: {0}", "db://me:{0}@host", "Bearer {0}", "Type {0}, as the TOKEN is {0}."]
+    rows = [Doc(n, form.format("xkqjvzmwplrt")) for n, form in enumerate(forms * copies)]
+    docs = documents(spark, rows)
+    words = frequent_words(docs)
+    assert set(words) == set("pwd db me host bearer type as the token is".split())
+    for row in find_secrets(docs, SecretScanner(GuessModel(words))).collect():
+        found = [(secret.kind, row.text[secret.start : secret.end]) for secret in row.secrets]
+        assert found == [("strong", "xkqjvzmwplrt")]
+
+
+@pytest.mark.parametrize("form", ["pwd={}", "db://me:{}@host", '"pwd": "{}"', "passphrase => {}"])
+def test_a_cheap_value_that_must_be_a_password_is_weak(form):
+    scanner = SecretScanner(MODEL)
+    for value in ("horse", "letmein", "123456", "password1"):
+        secrets, redacted = scanner.scan(form.format(value).encode())
+        assert [secret.kind for secret in secrets] == ["weak"]
+        assert redacted == form.format("[SECRET]")
+    for placeholder in ("changeme", "PASSWORD", "********", "xxxx"):
+        assert scanner.scan(form.format(placeholder).encode()) == ([], None)
+
+
 def test_empty_table(spark):
     assert find_secrets(documents(spark, [])).collect() == []
     assert frequent_words(documents(spark, [])) == []
