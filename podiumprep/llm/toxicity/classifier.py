@@ -18,13 +18,12 @@ _CALIBRATION_FOLDS = 5
 class ToxicityOptions:
     """The bounds of a model, and how many ``neighbours`` vote.
 
-    Of more than ``max_examples`` labelled rows, a uniform sample of that size is used. With
-    ``max_terms``, it bounds the index that every task holds, whatever the size of the corpus.
+    Of more than ``max_examples`` labelled rows, a uniform sample of that size is used. It bounds
+    the vocabulary and the index that every task holds, whatever the size of the corpus.
     """
 
     neighbours: int = 15
     max_examples: int = 20_000
-    max_terms: int = 1_000
 
 
 def fit_toxicity(
@@ -40,7 +39,7 @@ def fit_toxicity(
     """
     examples = stored(_examples(docs, labels, options.max_examples), "toxicity-examples")
     calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
-    weighting = TfIdf.fit(docs, telling_terms(examples.where(~calibrates), options.max_terms))
+    weighting = TfIdf.fit(docs, telling_terms(examples.where(~calibrates)))
 
     vector = batched(weighting.vector, "map<string,double>")(text_bytes())
     rows = examples.select("doc_id", "toxic", vector.alias("vector")).collect()

@@ -26,8 +26,8 @@ def terms_of(text: bytes) -> list[str]:
     return words + [word[:_STEM_CHARS] for word in words if len(word) > _STEM_CHARS]
 
 
-def telling_terms(examples: DataFrame, max_terms: int) -> set[str]:
-    """The terms of texts whose presence says most about the 0/1 column ``toxic``.
+def telling_terms(examples: DataFrame) -> set[str]:
+    """All terms of texts whose presence says something about the 0/1 column ``toxic``.
 
     A term's likelihood-ratio statistic must exceed twice the logarithm of the number of terms,
     which is about the most that chance gives to any of them.
@@ -44,7 +44,7 @@ def telling_terms(examples: DataFrame, max_terms: int) -> set[str]:
     without_term = _log_likelihood(toxic - F.col("toxic"), texts - F.col("texts"))
     statistic = 2 * (with_term + without_term - _log_likelihood(toxic, texts))
     chosen = counts.where(statistic > 2 * math.log(counts.count() + 1))
-    return {row.term for row in chosen.orderBy(statistic.desc(), "term").limit(max_terms).collect()}
+    return {row.term for row in chosen.select("term").collect()}
 
 
 @dataclass(frozen=True)

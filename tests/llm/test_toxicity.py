@@ -89,6 +89,17 @@ def test_calibration_recovers_the_true_chances(model):
     assert (fitted.slope, fitted.intercept) == pytest.approx((0.4, -1), abs=0.08)
 
 
+def test_a_rarer_insult_counts_beside_over_a_thousand_stronger_terms(spark):
+    # Insults made up for the test.
+    tirade = " ".join(f"{n:04}" for n in range(1200))
+    insults = [tirade] * 60 + ["snarkwit"] * 30 + [""] * 210
+    docs = documents(spark, [Doc(n, f"{prose(n, 10)} {said}") for n, said in enumerate(insults)])
+    labels = frame(spark, [(n, int(bool(said))) for n, said in enumerate(insults)], LABELS)
+    unseen = documents(spark, [Doc(1000, f"{prose('unseen')} snarkwit")])
+    row = score_toxicity(unseen, fit_toxicity(docs, labels)).first()
+    assert "snarkwit" in row.terms and row.predicted
+
+
 def test_empty_tables(spark):
     untrained = fit_toxicity(documents(spark, []), frame(spark, [], LABELS))
     assert score_toxicity(documents(spark, []), untrained).collect() == []
