@@ -4,6 +4,7 @@ Each batch is merge-joined with the runs of all earlier ones to find which of it
 is anti-joined with those, and adds a run of its own.
 """
 
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 from itertools import chain
@@ -16,9 +17,11 @@ from podiumprep.llm.batches import commit_once
 from podiumprep.llm.documents import KEY, keyed, text_bytes, with_facts
 from podiumprep.llm.execution import batched, stored
 from podiumprep.llm.line_runs import HOLDING, LineRuns
-from podiumprep.session import scratch_path
+from podiumprep.session import scratch_path, temporary_settings
 from podiumprep.sources.commits import Commit, CommitLog
 
+_LINES_PER_BUCKET = 500_000
+
 
 @dataclass(frozen=True)
 class LineRule:
@@ -36,6 +39,14 @@ class LineRule:
         """The distinct 128-bit hashes of the keys in a text that are long enough."""
         return sorted(set(map(self._hash, text.split(b"\n"))) - {None})
 
+    def holdings(self, docs: DataFrame) -> DataFrame:
+        """A row for each of a document's ``hashes``, as ``line``, with the document's ``KEY``."""
+        hashes = batched(self.hashes, "array<binary>")(text_bytes())
+        # The key is taken first, or the whole text would be hashed again for each of its lines.
+        # An inner explode would make Spark call Python once more, to filter out empty arrays.
+        hashed = keyed(docs, hashes.alias("lines"))
+        return hashed.select(F.explode_outer("lines").alias("line"), *KEY).dropna(subset="line")
+
     def rewrite(self, text: bytes, staying: list[bytes] | None) -> tuple[bytes | None, int, int]:
         """The text without its other long lines (null if unchanged), its lines, and those gone."""
         allowed = {None, *(staying or ())}
@@ -82,8 +93,11 @@ class LineIndex:
 
     def add(self, batch: DataFrame, number: int) -> Decisions:
         """Judge a batch against the runs and add its own. A replay returns the same decisions."""
-        commit = commit_once(self._log, number, partial(self._commit, batch))
-        return Decisions(self._log.read("admitted", commit), self._log.read("revoked", commit))
+        return self._add(lambda: stored(self._rule.holdings(batch), "lines"), number)
+
+    def add_holdings(self, holdings: DataFrame, number: int) -> Decisions:
+        """Like ``add``, for a batch whose ``LineRule.holdings`` are stored already."""
+        return self._add(lambda: holdings, number)
 
     def clean(self, docs: DataFrame, *decisions: Decisions) -> DataFrame:
         """Rewrite added documents by the decisions of their batches and of any later ones.
@@ -111,7 +125,11 @@ class LineIndex:
         latest = self._log.latest()
         return latest.notes["levels"] if latest else []
 
-    def _commit(self, batch: DataFrame, previous: Commit | None) -> Commit:
+    def _add(self, holdings: Callable[[], DataFrame], number: int) -> Decisions:
+        commit = commit_once(self._log, number, partial(self._commit, holdings))
+        return Decisions(self._log.read("admitted", commit), self._log.read("revoked", commit))
+
+    def _commit(self, holdings: Callable[[], DataFrame], previous: Commit | None) -> Commit:
         buckets = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
         fresh = {"rule": asdict(self._rule), "buckets": buckets, "levels": []}
         state = previous.notes if previous else fresh
@@ -120,8 +138,7 @@ class LineIndex:
         folder = f"{self._log.folder}/runs"
         runs = LineRuns(self._spark, folder, state["buckets"], self._rule.min_docs)
 
-        hashes = batched(self._rule.hashes, "array<binary>")(text_bytes())
-        lines = stored(keyed(batch, F.explode(hashes).alias("line")).select(*HOLDING), "lines")
+        lines = holdings()
         own = runs.write(runs.run_of(lines))
         holders = F.array_union("holders", "earlier")
         common = stored(
@@ -158,8 +175,14 @@ def dedupe_lines(docs: DataFrame, rule: LineRule = LineRule(), batches: int = 4)
     spark = docs.sparkSession
     index = LineIndex(spark, scratch_path(spark, "line-index"), rule)
     cuts = docs.approxQuantile("doc_id", [part / batches for part in range(batches)], 0.01)[1:]
-    rest, decisions = docs, []
-    for cut in map(int, cuts):
-        decisions.append(index.add(rest.where(F.col("doc_id") <= cut), len(decisions) + 1))
-        rest = docs.where((F.col("doc_id") > cut) | F.col("doc_id").isNull())
-    return index.clean(docs, *decisions, index.add(rest, len(decisions) + 1))
+    holdings = stored(rule.holdings(docs), "lines")
+    # Each bucket costs a task and a file in every step, so their number follows the hashes. The
+    # session's partitions are meant for the texts, which are many times as large.
+    buckets = max(holdings.count() // _LINES_PER_BUCKET, spark.sparkContext.defaultParallelism)
+    rest, decisions, rank = holdings, [], F.col("doc_rank")
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(buckets)}):
+        for cut in map(int, cuts):
+            decisions.append(index.add_holdings(rest.where(rank <= cut), len(decisions) + 1))
+            rest = holdings.where(rank > cut)
+        decisions.append(index.add_holdings(rest, len(decisions) + 1))
+    return index.clean(docs, *decisions)

@@ -1,10 +1,11 @@
 """The Spark session, its shared working folder, and running independent jobs side by side."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -23,6 +24,10 @@ _SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+# For each session and setting: its original value, then those of the blocks that are still open.
+_open_settings: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_settings_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -39,18 +44,31 @@ def int_setting(spark: SparkSession, name: str, default: int) -> int:
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for as long as the block lasts."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
+    """Apply settings for as long as the block lasts. Blocks of several threads may overlap."""
+    with ExitStack() as blocks:
         for name, value in settings.items():
-            spark.conf.set(name, value)
+            blocks.enter_context(_temporary_setting(spark, name, value))
+        yield
+
+
+@contextmanager
+def _temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    block = object()
+    with _settings_lock:
+        values = _open_settings.setdefault((spark, name), {None: spark.conf.get(name, None)})
+        values[block] = value
+    try:
+        spark.conf.set(name, value)
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
+        with _settings_lock:
+            del values[block]
+            if len(values) == 1:
+                del _open_settings[spark, name]
+            if (remaining := next(reversed(values.values()))) is None:
                 spark.conf.unset(name)
             else:
-                spark.conf.set(name, value)
+                spark.conf.set(name, remaining)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,11 +1,14 @@
 from collections import defaultdict
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
+from podiumprep.llm import line_dedup
 from podiumprep.llm.line_dedup import LineIndex, LineRule, dedupe_lines
 from podiumprep.llm.line_runs import LineRuns
+from podiumprep.session import temporary_settings
 from tests.llm.corpus import ODD_DOCS, Doc, assert_extras_untouched, documents, in_corpus_order
 from tests.support import failing_commits, frame, physical_plan
 
@@ -97,3 +100,17 @@ def test_index_takes_ids_in_any_order_survives_stops_and_compacts(spark, tmp_pat
         reopened().add(documents(spark, []), 6)
     with pytest.raises(ValueError, match="rule"):
         LineIndex(spark, str(tmp_path)).add(documents(spark, []), 4)
+
+
+def test_texts_are_hashed_once_and_the_index_is_sized_by_its_lines(spark):
+    with (
+        temporary_settings(spark, {"spark.sql.shuffle.partitions": "601"}),
+        patch.object(line_dedup, "stored", wraps=line_dedup.stored) as stored,
+        patch.object(line_dedup, "LineRuns", wraps=LineRuns) as runs,
+    ):
+        dedupe_lines(documents(spark, CORPUS), batches=2)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "601"
+    plans = [physical_plan(call.args[0]) for call in stored.call_args_list]
+    assert "".join(plans).count("EvalPython") == 1
+    assert "xxhash64" not in plans[0].partition("Generate")[0]
+    assert {call.args[2] for call in runs.call_args_list} == {spark.sparkContext.defaultParallelism}

@@ -2,7 +2,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from podiumprep.session import concurrently, scratch_path, shared_folder
+from podiumprep.session import concurrently, scratch_path, shared_folder, temporary_settings
 
 
 def session_on(master, folder):
@@ -34,3 +34,13 @@ def test_concurrent_actions_keep_their_order_and_raise_their_errors(spark):
     assert concurrently(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, spark.range(3).count, lambda: 1 / 0)
+
+
+def test_overlapping_temporary_settings_leave_nothing_behind(spark):
+    name = "spark.podiumprep.example"
+    first, second = (temporary_settings(spark, {name: value}) for value in "12")
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(name) == "2"
+    assert spark.conf.get(name, None) is None
