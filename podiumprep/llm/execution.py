@@ -4,32 +4,19 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from podiumprep.session import scratch_path, temporary_settings
+from podiumprep.session import stored
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+__all__ = ["batched", "rows_of", "stored", "using"]
 
 # Python objects take several times the memory of Arrow values, so few exist at a time.
 _ROWS_CONVERTED_AT_ONCE = 128
 
 
-def stored(frame: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``frame`` once into a Parquet table in the shared folder, and read it from there.
-
-    Unlike a checkpoint, the table is compact and its readers skip the columns they do not need.
-    The shuffle files that led to it are freed at once, as nothing will read them again.
-    """
-    spark = frame.sparkSession
-    path = scratch_path(spark, purpose)
-    with temporary_settings(spark, _FREE_SHUFFLE_FILES):
-        frame.write.parquet(path, compression="zstd")
-    return spark.read.schema(frame.schema).parquet(path)
-
-
 def batched(function: Callable[..., Any], result_type: str) -> Callable[..., Column]:
     """Turn a function of Python values into one of columns, which travel as Arrow batches."""
     data_type = DataType.fromDDL(result_type)

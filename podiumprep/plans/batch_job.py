@@ -41,12 +41,13 @@ class CsvFormat:
     """How the inputs spell a gap and head their columns.
 
     ``aliases`` map headers to column names. With ``keep_headers``, the output has the headers of
-    the input's entries instead of those names.
+    the input's entries instead of those names. With ``compress``, its files are packed with gzip.
     """
 
     null_tokens: Sequence[str] = (NULL_TOKEN,)
     aliases: Mapping[str, str] = field(default_factory=HEADER_ALIASES.copy)
     keep_headers: bool = False
+    compress: bool = False
 
 
 def extract(
@@ -146,8 +147,13 @@ def run_delivery_job(
     return loaded
 
 
-def load(features: DataFrame, output: str, headers: Mapping[str, str] | None = None) -> DataFrame:
+def load(
+    features: DataFrame,
+    output: str,
+    headers: Mapping[str, str] | None = None,
+    compress: bool = False,
+) -> DataFrame:
     """Export the feature table as CSV, with any other ``headers`` by name, and read it back."""
     headed = features.toDF(*((headers or {}).get(name, name) for name in features.columns))
-    write_csv(headed, output)
+    write_csv(headed, output, compress)
     return read_exported_csv(features.sparkSession, output, headed.schema)

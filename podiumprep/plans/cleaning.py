@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from podiumprep.operators.dedupe import distinct_rows
 from podiumprep.operators.encode import one_hot
+from podiumprep.operators.grouping import gathered
 from podiumprep.operators.impute import MeanFills
 from podiumprep.operators.lookups import lookup_replace
 from podiumprep.operators.ranking import first_per_key
@@ -19,6 +20,11 @@ FILL_GROUPS = ("sex", "sport")
 _MISSING_AS_TEXT = "nan"
 
 
+def by_athlete(entries: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Entries :func:`gathered` by athlete. An athlete's rows are alike, so they compress well."""
+    return gathered(entries, ["athlete_id"], like)
+
+
 def fit_fills(entries: DataFrame) -> MeanFills:
     """Learn the fill values for age, height and weight in one pass."""
     return MeanFills.fit(entries, MEASURES, *FILL_GROUPS)

@@ -118,7 +118,8 @@ class Preparation:
     @cached_property
     def cleaned(self) -> DataFrame:
         """The imputed entries with categories encoded, teams relabelled and repeats dropped."""
-        return cleaning.clean_entries(*self.stages("imputed", "labels"))
+        imputed, labels = self.stages("imputed", "labels")
+        return cleaning.clean_entries(cleaning.by_athlete(imputed, self.raw_entries), labels)
 
     @cached_property
     def with_regions(self) -> DataFrame:
@@ -152,8 +153,10 @@ class Preparation:
     def _integrated(self, columns: list[str] | None) -> DataFrame:
         """Entries without a tally are dropped first, so that they are not shuffled for nothing."""
         imputed, labels, medal_table = self.stages("imputed", "labels", "medal_table")
-        if columns is not None:
-            columns = sorted({*columns, *integration.tally_key(medal_table)})
         tallied = integration.having_tally(imputed, medal_table)
+        if columns is None:
+            tallied = cleaning.by_athlete(tallied, self.raw_entries)
+        else:
+            columns = sorted({*columns, *integration.tally_key(medal_table)})
         cleaned = cleaning.clean_entries(tallied, labels, columns)
         return integration.attach_medals(integration.attach_regions(cleaned, labels), medal_table)

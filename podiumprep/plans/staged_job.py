@@ -141,7 +141,7 @@ class StagedJob:
         headers = None
         if self.csv_format.keep_headers:
             headers = input_headers(self.stored("extract")["athlete_events"])
-        return load(tables["entries"], self.output, headers)
+        return load(tables["entries"], self.output, headers, self.csv_format.compress)
 
     def _source(self, stage: str) -> str:
         """All that a stage's output depends on."""

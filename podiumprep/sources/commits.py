@@ -15,11 +15,12 @@ from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from podiumprep.session import concurrently
 from podiumprep.sources.storage import Location
+from podiumprep.sources.text_files import text_writer
 
 _RECORDS = "_commits"
 
@@ -52,7 +53,7 @@ class CommitLog:
         name = f"{number:010d}-{uuid.uuid4().hex[:12]}"
         commit = Commit(number, name, file_format, schemas, notes)
         writes = [
-            partial(frame.write.save, self.path(table, commit), file_format)
+            partial(_writer(frame, file_format).save, self.path(table, commit), file_format)
             for table, frame in tables.items()
         ]
         concurrently(self.spark, *writes)
@@ -91,3 +92,9 @@ class CommitLog:
 
     def _record(self, number: int) -> Location:
         return self.folder / f"{_RECORDS}/{number:010d}.json"
+
+
+def _writer(frame: DataFrame, file_format: str) -> DataFrameWriter:
+    if file_format in ("parquet", "orc"):
+        return frame.write.option("compression", "zstd")
+    return text_writer(frame, compress=file_format == "json")

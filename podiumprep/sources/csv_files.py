@@ -19,6 +19,7 @@ from podiumprep.session import concurrently
 from podiumprep.sources.csv_headers import Header, read_header
 from podiumprep.sources.large_csv import oversized_files, read_records
 from podiumprep.sources.storage import Location, replacing
+from podiumprep.sources.text_files import text_writer
 
 NULL_TOKEN = "NA"
 
@@ -66,14 +67,15 @@ def input_headers(frame: DataFrame) -> dict[str, str]:
     return {field.name: field.metadata.get(_HEADER_NOTE, field.name) for field in frame.schema}
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
+def write_csv(frame: DataFrame, path: str, compress: bool = False) -> None:
     """Export a folder of headed UTF-8 files, with gaps as empty fields.
 
     An earlier export at ``path`` is replaced once the new one is complete. A folder with any other
-    content is refused.
+    content is refused. With ``compress``, the files are packed with gzip.
     """
     with replacing(frame.sparkSession, path) as draft:
-        nan_to_null(frame).write.options(**_DIALECT).csv(draft, header=True, lineSep="\n")
+        writer = text_writer(nan_to_null(frame), compress)
+        writer.options(**_DIALECT).csv(draft, header=True, lineSep="\n")
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

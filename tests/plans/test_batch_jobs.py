@@ -173,3 +173,15 @@ def test_repairs_fill_from_the_athletes_own_values_and_report_what_they_save(spa
     expected = [(1, 25.0, 170.0, "None", True), (2, 24.0, 170.0, "Gold", False)]
     assert_rows(exported.select("athlete_id", "age", "height", "medal", "saved"), expected)
     assert saved == 1
+
+
+def file_kinds(folder):
+    return {"".join(file.suffixes[-2:]) for file in Path(folder).rglob("part-*")}
+
+
+def test_hand_offs_are_packed_and_so_is_the_output_on_request(job):
+    job = replace(job, csv_format=CsvFormat(compress=True))
+    job.run()
+    assert file_kinds(job.work_dir) == {".json.gz", ".zstd.parquet"}
+    assert file_kinds(job.output) == {".csv.gz"}
+    assert_rows(job.result(), FEATURES)
