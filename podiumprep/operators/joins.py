@@ -88,7 +88,7 @@ def _salted_join(
     Unlike a random salt, the partition number is the same when a task is retried. Unlike a hash
     of the row, it also separates exact copies.
     """
-    heavy = F.broadcast(checkpoint(_heavy_keys(rows, keys)))
+    heavy = F.broadcast(checkpoint(heavy_keys(rows, keys)))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
@@ -104,7 +104,7 @@ def _salted_join(
     ).drop("_salt")
 
 
-def _heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with more rows than one task should take, and into how many parts to split them.
 
     Their sizes are estimated from a sample. That only decides which task joins a row.

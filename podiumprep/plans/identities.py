@@ -8,10 +8,11 @@ also differ in one letter, if nothing else does.
 """
 
 import math
+from collections.abc import Callable
 from itertools import compress, product
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podiumprep.functions.columns import as_rows
@@ -19,13 +20,14 @@ from podiumprep.functions.hashing import hash_of
 from podiumprep.functions.missing import nan_to_null
 from podiumprep.functions.text import fold_name
 from podiumprep.operators.components import label_components
-from podiumprep.operators.joins import join_lookup
+from podiumprep.operators.grouping import tasks_for
+from podiumprep.operators.joins import heavy_keys, join_lookup
 from podiumprep.operators.quality import category_counts
 from podiumprep.operators.ranking import first_per_key
 from podiumprep.operators.sizing import materialize
-from podiumprep.plans.cleaning import won_medal
+from podiumprep.plans.cleaning import by_athlete, won_medal
 from podiumprep.schemas import SEXES
-from podiumprep.session import checkpoint, concurrently
+from podiumprep.session import concurrently, stored
 
 # The odds, before any evidence, that an id is somebody's second one.
 SECOND_ID_ODDS = 0.005
@@ -65,6 +67,9 @@ _PRIOR_PAIRS = 1000
 
 _BLOCKING_TRAITS = ("birth_year", "sport", "noc", "height", "weight")
 
+# The blocks of a career take about as much memory as this many entries.
+_ENTRIES_PER_CAREER = 3
+
 
 def resolve_people(entries: DataFrame) -> DataFrame:
     """One row per ``athlete_id`` with its ``person_id``, the least id of the same person.
@@ -72,7 +77,7 @@ def resolve_people(entries: DataFrame) -> DataFrame:
     For review, ``earlier_id`` tells whose career the id continues, if any, and ``confidence`` how
     likely that is. ``athlete_name``, ``entry_count`` and ``medal_rows`` describe the id's own rows.
     """
-    careers = checkpoint(summarize_careers(entries))
+    careers = stored(summarize_careers(by_athlete(entries)), "careers")
     links = materialize(link_careers(careers).withColumnRenamed("later_id", "athlete_id"))
     pairs = links.frame.select("athlete_id", "earlier_id")
     people = label_components(careers, "athlete_id", pairs, "person_id")
@@ -109,13 +114,15 @@ def summarize_careers(entries: DataFrame) -> DataFrame:
 def link_careers(careers: DataFrame) -> DataFrame:
     """For each ``later_id``, its likeliest ``earlier_id`` if that is more likely than not."""
     named = careers.dropna(subset="name_key")
+    names = named.groupBy("name_key").agg(F.count("*").alias("bearers"))
     bearers, evidence = concurrently(
         careers.sparkSession,
-        lambda: materialize(named.groupBy("name_key").agg(F.count("*").alias("bearers"))),
+        lambda: materialize(names.where("bearers > 1")),
         lambda: _weights_of_evidence(careers),
     )
     facts = ("first_year", "athlete_id", "last_year", "name_key", "bearers", *TRAITS)
-    named = join_lookup(named, bearers, ["name_key"]).withColumn("later", F.struct(*facts))
+    named = join_lookup(named, bearers, ["name_key"]).fillna({"bearers": 1}).select(*facts)
+    named = stored(named, "named-careers").withColumn("later", F.struct(*facts))
     links = (
         _candidates(_namesake_blocks(named, evidence).union(_misspelling_blocks(named)))
         .select(
@@ -169,25 +176,52 @@ def _namesake_blocks(careers: DataFrame, evidence: dict[str, Evidence]) -> DataF
     )
     lacking = [F.col(f"by_{name}") & F.col(name).isNull() for name in _BLOCKING_TRAITS]
     suffices = SECOND_ID_ODDS * F.col("support") > F.col("bearers") - 1
-    return (
-        careers.where("bearers > 1")
-        .select("*", choices)
-        .where(suffices & ~F.greatest(*lacking))
-        .withColumns({name: F.when(F.col(f"by_{name}"), F.col(name)) for name in _BLOCKING_TRAITS})
-        .select(hash_of(["name_key", *_BLOCKING_TRAITS]).alias("block"), "later")
-    )
+    used = {name: F.when(F.col(f"by_{name}"), F.col(name)) for name in _BLOCKING_TRAITS}
+
+    def blocks_of(namesakes: DataFrame) -> DataFrame:
+        sets = namesakes.select("*", choices).where(suffices & ~F.greatest(*lacking))
+        return sets.withColumns(used).withColumn("block", hash_of(["name_key", *_BLOCKING_TRAITS]))
+
+    roles = {"group": F.xxhash64("name_key"), "mark": hash_of(["athlete_id"])}
+    namesakes = careers.where("bearers > 1").withColumns(roles)
+    return _mixed_blocks(namesakes, blocks_of).select("block", "later")
 
 
 def _misspelling_blocks(careers: DataFrame) -> DataFrame:
-    """A ``block`` for a career's traits with its name, and with that name less any one letter."""
-    careers = careers.withColumn("profile", hash_of(list(TRAITS)))
-    spelling = F.xxhash64("name_key")
-    profiles = careers.groupBy("profile").agg((F.min(spelling) != F.max(spelling)).alias("varies"))
-    suspects = join_lookup(careers, materialize(profiles.where("varies")), ["profile"], "semi")
+    """A ``block`` for a career's traits with its name, and with that name less any one letter.
+
+    Blocks with a single spelling are not needed, since namesakes meet in their own.
+    """
     place = F.explode(F.sequence(F.lit(1), F.length("name_key") + 1))
     shortened = F.overlay("name_key", F.lit(""), F.col("place"), 1)
-    block = F.xxhash64("profile", shortened).alias("block")
-    return suspects.withColumn("place", place).select(block, "later")
+
+    def blocks_of(names: DataFrame) -> DataFrame:
+        return names.withColumn("place", place).withColumn("block", F.xxhash64("group", shortened))
+
+    roles = {"group": hash_of(list(TRAITS)), "mark": F.xxhash64("name_key")}
+    blocks = _mixed_blocks(careers.withColumns(roles), blocks_of).select("athlete_id", "block")
+    members = join_lookup(careers, materialize(blocks), ["athlete_id"], "inner", match_nulls=True)
+    return members.select("block", "later")
+
+
+def _mixed_blocks(careers: DataFrame, blocks_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``blocks_of(careers)``, less blocks in which everybody has the same ``mark``.
+
+    A career has dozens of blocks and is alone in nearly all of them. No block spans two values of
+    ``group``, so blocks are made and dropped in their group's task, without being shuffled. A
+    group too large for one task stays spread out and keeps all its blocks.
+    """
+
+    def mixed(rows: DataFrame, *keys: str) -> DataFrame:
+        window = Window.partitionBy(*keys)
+        varies = F.min("mark").over(window) != F.max("mark").over(window)
+        return rows.withColumn("varies", varies).where("varies").drop("varies")
+
+    crowded = F.broadcast(materialize(heavy_keys(careers, ["group"])).frame)
+    tasks = tasks_for(careers.sparkSession, _ENTRIES_PER_CAREER * careers.count())
+    together = careers.join(crowded, "group", "anti").repartition(tasks, "group")
+    kept = mixed(blocks_of(mixed(together, "group")), "block", "group")
+    return kept.unionByName(blocks_of(careers.join(crowded, "group", "semi")))
 
 
 def _candidates(members: DataFrame) -> DataFrame:
@@ -197,8 +231,9 @@ def _candidates(members: DataFrame) -> DataFrame:
     So the first career of each such kind stands for all of it. That bounds the partners of a career
     however crowded its block is, and loses no link.
     """
+    members = stored(members, "blocks")
     shared = materialize(members.groupBy("block").agg(F.count("*").alias("n")).where("n > 1"))
-    members = checkpoint(join_lookup(members, shared, ["block"], "semi"))
+    members = stored(join_lookup(members, shared, ["block"], "semi"), "shared-blocks")
     later = F.col("later")
     kind = [later.name_key, later.sex, later.last_year, *(later[name].isNull() for name in TRAITS)]
     firsts = members.groupBy("block", *kind).agg(F.min(later).alias("earlier"))

@@ -4,6 +4,7 @@ import math
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 from unittest.mock import patch
 
 import duckdb
@@ -115,6 +116,25 @@ def buckets_read(table):
         yield seen
 
 
+@contextmanager
+def computed_tables(spark):
+    """Collects the tables that are ``written`` and those that are ``checkpointed``."""
+    frame_type, seen = type(spark.range(0)), SimpleNamespace(written=[], checkpointed=[])
+
+    def noting(action, frames):
+        def run(table):
+            frames.append(table.select("*"))
+            return action(table)
+
+        return run
+
+    with (
+        patch.object(frame_type, "checkpoint", noting(frame_type.checkpoint, seen.checkpointed)),
+        patch.object(frame_type, "write", property(noting(frame_type.write.fget, seen.written))),
+    ):
+        yield seen
+
+
 def ordered(rows):
     """Rows as sorted tuples; floats count last and coarsely, so that noise cannot reorder them."""
 
