@@ -1,8 +1,9 @@
 from podiumprep.operators.joins import ROWS_PER_SALT_SETTING
 from podiumprep.plans.identities import resolve_people
+from podiumprep.queries.rankings import top_people_by_medals
 from podiumprep.schemas import ENTRIES
 from podiumprep.session import temporary_settings
-from tests.support import assert_rows, computed_tables, entry, frame, physical_plan
+from tests.support import assert_rows, computed_tables, entry, frame, physical_plan, write_tables
 
 # Made-up athletes with equal traits, of whom only the last two have similar names.
 LOOKALIKES = [
@@ -28,3 +29,11 @@ def test_shortened_names_are_compared_without_being_shuffled(spark):
 def test_a_group_too_large_for_one_task_loses_no_link(spark):
     with temporary_settings(spark, {ROWS_PER_SALT_SETTING: "3"}):
         assert_only_the_similar_names_are_linked(spark)
+
+
+def test_ranking_people_checkpoints_no_table_of_all_careers(spark, tmp_path):
+    with computed_tables(spark) as seen:
+        ranking = top_people_by_medals(spark, write_tables(tmp_path, athlete_events=LOOKALIKES))
+    assert_rows(ranking, [(1, 8, "Katharina Velde", 1)])
+    of_names = [table for table in seen.checkpointed if "name_key" in table.columns]
+    assert all(table.isEmpty() for table in of_names)
