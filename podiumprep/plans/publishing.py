@@ -11,12 +11,15 @@ from podiumprep.operators.impute import MeanFills, group_sums
 from podiumprep.operators.quality import checksum
 from podiumprep.operators.sizing import Sized, materialize
 from podiumprep.plans.cleaning import FILL_GROUPS, clean_entries, impute_measures, load_fills
-from podiumprep.plans.integration import enrich
+from podiumprep.plans.integration import enrich, having_tally
 from podiumprep.plans.preparation import Preparation
 from podiumprep.plans.updates import EntryStore
 from podiumprep.schemas import MEASURES
 from podiumprep.sources.bucketed_table import BucketedTable
 
+# Rows that were dealt into buckets by another hash are all published again.
+_BUCKET_HASH = "murmur3"
+
 
 class PublishedFeatures:
     """The features of the stored entries, prepared with the lookups and options of ``preparation``.
@@ -42,7 +45,7 @@ class PublishedFeatures:
         log, versions = self.table.log, self.store.table.bucket_versions()
         labels, medal_table = self._lookups()
         lookups = [checksum(labels.frame), checksum(medal_table.frame)]
-        basis = [len(versions), asdict(self.preparation.options), *lookups]
+        basis = [_BUCKET_HASH, len(versions), asdict(self.preparation.options), *lookups]
         stale = self._changed_buckets(versions, basis)
         if stale == set():
             return
@@ -51,12 +54,15 @@ class PublishedFeatures:
         fills = MeanFills.from_partial_sums(sums, MEASURES, *FILL_GROUPS)
         if stale is not None and len(stale) < len(versions):
             stale |= _buckets_refilled(sums, load_fills(log.read("fills")), fills)
-        cleaned = clean_entries(impute_measures(self._entries(stale), fills), labels)
+        entries = self._entries(range(len(versions)) if stale is None else stale)
+        cleaned = clean_entries(having_tally(impute_measures(entries, fills), medal_table), labels)
+        features, in_place = enrich(cleaned, labels, medal_table), self.store.table.is_even()
         self.table.write(
-            enrich(cleaned, labels, medal_table),
+            self.store.table.in_buckets(features) if in_place else features,
             len(versions),
             stale,
             beside={"sums": sums, "fills": fills.table.frame},
+            in_place=in_place,
             basis=basis,
             sources=versions,
         )

@@ -1,7 +1,8 @@
 """A stored Parquet table cut into hash buckets, so that a change rewrites only those it touches."""
 
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,15 +10,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from podiumprep.functions.columns import named
+from podiumprep.session import temporary_settings
 from podiumprep.sources.commits import CommitLog
 
 _BUCKET = "_bucket"
 
+# A bucket is oversized if it exceeds both this size and this multiple of the mean.
+_LARGE_BUCKET_BYTES = 64 * 1024**2
+_SKEW_FACTOR = 4
+
+_WRITE_SETTINGS = {
+    # Lets a join on the bucketing column and further ones leave the buckets where they are.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # A task holds few buckets, so it need not sort its rows to write them.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+
 
 class BucketedTable:
     """Rows in buckets by the hash of ``column``. A commit names the write that holds each.
 
-    Reading is a plain scan of the buckets asked for.
+    These are Spark's own buckets, so a job that reads some, groups or joins them by ``column`` and
+    writes them back shuffles none of their rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str, column: str):
@@ -32,18 +46,41 @@ class BucketedTable:
 
     def bucket(self, count: int) -> Column:
         """Which of ``count`` buckets a row belongs to."""
-        return F.pmod(F.xxhash64(named(self.column)), F.lit(count))
+        return F.pmod(F.hash(named(self.column)), F.lit(count))
 
     def buckets_of(self, rows: DataFrame) -> list[int]:
-        """The buckets that these rows belong to."""
+        """The buckets that these rows belong to; all if they were dealt by an earlier hash."""
+        if not self._sizes():
+            return list(range(len(self.bucket_versions())))
         buckets = rows.select(self.bucket(len(self.bucket_versions()))).distinct()
         return [bucket for (bucket,) in buckets.collect()]
 
+    def in_buckets(self, rows: DataFrame) -> DataFrame:
+        """The rows with each bucket as a partition. Spark shuffles them only if they are not."""
+        return rows.repartition(len(self.bucket_versions()), named(self.column))
+
+    def is_even(self) -> bool:
+        """Whether a task can take any one bucket. If not, buckets are read as plain files."""
+        if not (sizes := self._sizes()):
+            return False
+        return max(sizes) <= max(_LARGE_BUCKET_BYTES, _SKEW_FACTOR * sum(sizes) / len(sizes))
+
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
-        """The current rows of some buckets, by default of all."""
-        notes = self.log.require_latest().notes
-        paths = self._paths(notes["buckets"], buckets)
-        return self.log.spark.read.schema(StructType.fromJson(notes["schema"])).parquet(*paths)
+        """The current rows of some buckets, each as a partition; by default a plain scan of all."""
+        spark, notes = self.log.spark, self.log.require_latest().notes
+        schema, paths = StructType.fromJson(notes["schema"]), self._paths(notes["buckets"], buckets)
+        if buckets is None or not paths or not self.is_even():
+            return spark.read.schema(schema).parquet(*paths)
+        root = f"{self._rows}/"
+        pattern = root + "{" + ",".join(path.removeprefix(root) for path in paths) + "}"
+        location = pattern.replace("\\", "\\\\").replace("'", "\\'")
+        with _catalog_entry(spark) as table:
+            spark.sql(
+                f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet "
+                f"CLUSTERED BY (`{self.column.replace('`', '``')}`) "
+                f"INTO {len(notes['buckets'])} BUCKETS LOCATION '{location}'"
+            )
+            return spark.table(table)
 
     def write(
         self,
@@ -51,21 +88,32 @@ class BucketedTable:
         count: int,
         buckets: Collection[int] | None = None,
         beside: Mapping[str, DataFrame] | None = None,
+        in_place: bool = False,
         **notes: Any,
     ) -> None:
         """Make ``rows`` the content of the given buckets, or else of all ``count``, in one commit.
 
-        The tables ``beside`` and the ``notes`` become part of that commit. Spark spreads an
-        oversized bucket over several tasks.
+        The tables ``beside`` and the ``notes`` become part of that commit. ``in_place`` is for rows
+        that are :meth:`in_buckets` already. Others are shuffled, and Spark spreads an oversized
+        bucket over several tasks.
         """
-        name = uuid.uuid4().hex[:12]
-        dealt = rows.withColumn(_BUCKET, self.bucket(count)).hint("rebalance", _BUCKET)
-        dealt.write.partitionBy(_BUCKET).parquet(str(self._rows / name))
-        filled = set((self._rows / name).names())
+        name, spark = uuid.uuid4().hex[:12], rows.sparkSession
+        folder, dealt = self._rows / name, rows.withColumn(_BUCKET, self.bucket(count))
+        if not in_place:
+            dealt = dealt.hint("rebalance", _BUCKET)
+        with temporary_settings(spark, _WRITE_SETTINGS), _catalog_entry(spark) as table:
+            writer = dealt.write.partitionBy(_BUCKET).bucketBy(count, self.column)
+            writer.saveAsTable(table, "parquet", path=str(folder), compression="zstd")
+
+        filled = set(folder.names())
         versions = [None] * count if buckets is None else self.bucket_versions()
+        sizes = [0] * count if buckets is None else self._sizes() or [0] * count
         for bucket in range(count) if buckets is None else buckets:
-            versions[bucket] = name if f"{_BUCKET}={bucket}" in filled else None
-        self.log.commit(beside or {}, buckets=versions, schema=rows.schema.jsonValue(), **notes)
+            part = f"{_BUCKET}={bucket}"
+            versions[bucket] = name if part in filled else None
+            sizes[bucket] = (folder / part).size() if part in filled else 0
+        layout = {"buckets": versions, "sizes": sizes, "schema": rows.schema.jsonValue()}
+        self.log.commit(beside or {}, **layout, **notes)
 
     def superseded_paths(self) -> list[str]:
         """Data folders that the current content does not need, for a retention job to expire."""
@@ -73,6 +121,20 @@ class BucketedTable:
         stored = {f"{write}/{name}" for write in writes for name in write.names() if "=" in name}
         return sorted(stored - set(self._paths(self.bucket_versions(), None)))
 
+    def _sizes(self) -> list[int]:
+        latest = self.log.latest()
+        return latest.notes.get("sizes", []) if latest else []
+
     def _paths(self, versions: list[str | None], buckets: Collection[int] | None) -> list[str]:
         folder, wanted = str(self._rows), range(len(versions)) if buckets is None else buckets
         return [f"{folder}/{versions[n]}/{_BUCKET}={n}" for n in sorted(wanted) if versions[n]]
+
+
+@contextmanager
+def _catalog_entry(spark: SparkSession) -> Iterator[str]:
+    """Spark knows of buckets only through its catalog. Dropping the entry leaves the files."""
+    table = f"buckets_{uuid.uuid4().hex}"
+    try:
+        yield table
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")

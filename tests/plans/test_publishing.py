@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from podiumprep.operators.sizing import MAX_SMALL_BYTES_SETTING
 from podiumprep.plans.preparation import Preparation
@@ -12,6 +13,7 @@ from tests.support import (
     entry,
     failing_commits,
     frame,
+    physical_plan,
     tables,
     tally,
     update,
@@ -96,3 +98,46 @@ def test_a_feed_too_large_to_broadcast_gives_the_same_rows(spark, published):
     with temporary_settings(spark, {MAX_SMALL_BYTES_SETTING: "16"}):
         published.refresh(frame(spark, FEED, UPDATES))
     assert_rows(heights(published), REFRESHED)
+
+
+@pytest.fixture
+def bucket_writes(spark, monkeypatch):
+    """The plans by which buckets are written."""
+    frame_type, plans = type(spark.range(0)), []
+    write = frame_type.write.fget
+
+    def noting_write(rows):
+        if "_bucket" in rows.columns:
+            plans.append(physical_plan(rows.select(*reversed(rows.columns)).coalesce(10**6)))
+        return write(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(noting_write))
+    return plans
+
+
+def test_publishing_shuffles_no_entries(spark, published, bucket_writes):
+    published.refresh(frame(spark, FEED, UPDATES))
+    assert "Exchange hashpartitioning" not in bucket_writes[-1]
+    assert_rows(heights(published), REFRESHED)
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_oversized_buckets_are_spread_over_tasks(spark, published, bucket_writes, monkeypatch):
+    for limit in ("_LARGE_BUCKET_BYTES", "_SKEW_FACTOR"):
+        monkeypatch.setattr(f"podiumprep.sources.bucketed_table.{limit}", 0)
+    published.refresh(frame(spark, FEED, UPDATES))
+    assert ["REBALANCE" in plan for plan in bucket_writes] == [True, True]
+    assert_rows(heights(published), REFRESHED)
+
+
+def test_a_store_dealt_by_an_earlier_hash_is_rewritten_by_its_next_merge(spark, store, monkeypatch):
+    with monkeypatch.context() as earlier:
+        earlier.setattr(store.table, "bucket", lambda n: F.pmod(F.xxhash64("athlete_id"), n))
+        store.load(frame(spark, ENTERED, ENTRIES))
+    notes = store.table.log.latest().notes
+    del notes["sizes"]
+    store.table.log.commit({}, **notes)
+    for change in FEED:
+        store.merge(frame(spark, [change], UPDATES))
+    expected = [(1, 180.0), (2, None), (3, 150.0), (4, None)]
+    assert_rows(store.entries().select("athlete_id", "height"), expected)
