@@ -68,7 +68,7 @@ def input_headers(frame: DataFrame) -> dict[str, str]:
 
 
 def write_csv(frame: DataFrame, path: str, compress: bool = False) -> None:
-    """Export a folder of headed UTF-8 files, with gaps as empty fields.
+    """Export a folder of headed UTF-8 files of bounded length, with gaps as empty fields.
 
     An earlier export at ``path`` is replaced once the new one is complete. A folder with any other
     content is refused. With ``compress``, the files are packed with gzip.
