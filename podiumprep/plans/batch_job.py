@@ -103,15 +103,17 @@ def export_features(
     output: str,
     options: Options = Options(),
     keep_headers: bool = False,
+    compress: bool = False,
 ) -> DataFrame:
     """The batch job on a folder of Parquet tables; return the output, read back.
 
-    With ``keep_headers``, the columns are headed as they were in the imported entries.
+    With ``keep_headers``, the columns are headed as they were in the imported entries. With
+    ``compress``, the files are packed with gzip.
     """
     require_replaceable(spark, output, [data_dir])
     entries = spark.read.parquet(table_path(data_dir, "athlete_events"))
     features = Preparation.from_folder(spark, data_dir, options).features
-    return load(features, output, input_headers(entries) if keep_headers else {})
+    return load(features, output, input_headers(entries) if keep_headers else {}, compress)
 
 
 def run_recovery_job(preparation: Preparation, output: str) -> tuple[DataFrame, int]:

@@ -18,7 +18,9 @@ from podiumprep.plans.preparation import Options, Preparation
 from podiumprep.plans.staged_job import STAGES, StagedJob
 from podiumprep.queries.files import csv_quarantine
 from podiumprep.schemas import TABLES
+from podiumprep.session import temporary_settings
 from podiumprep.sources.csv_files import read_exported_csv
+from podiumprep.sources.text_files import ROWS_PER_FILE_SETTING
 from tests.sample_files import FEATURES, write_inputs
 from tests.support import assert_rows, entry, failing_commits, frame, tables, tally
 
@@ -185,3 +187,16 @@ def test_hand_offs_are_packed_and_so_is_the_output_on_request(job):
     assert file_kinds(job.work_dir) == {".json.gz", ".zstd.parquet"}
     assert file_kinds(job.output) == {".csv.gz"}
     assert_rows(job.result(), FEATURES)
+
+
+def assert_one_packed_file_per_row(output):
+    lengths = [len(pandas.read_csv(file)) for file in Path(output).glob("part-*.csv.gz")]
+    assert (max(lengths), sum(lengths)) == (1, len(FEATURES))
+
+
+def test_imported_tables_are_exported_in_bounded_packed_files(spark, inputs, tmp_path):
+    folder, output = f"{tmp_path}/tables", f"{tmp_path}/output"
+    import_tables(spark, inputs, folder)
+    with temporary_settings(spark, {ROWS_PER_FILE_SETTING: "1"}):
+        assert_rows(export_features(spark, folder, output, compress=True), FEATURES)
+    assert_one_packed_file_per_row(output)
