@@ -6,11 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podiumprep.functions.columns import descending
+from podiumprep.functions.columns import descending, named
 from podiumprep.functions.hashing import fingerprint
 from podiumprep.operators.joins import join_lookup
 from podiumprep.operators.ranking import first_per_key
-from podiumprep.operators.sizing import materialize
+from podiumprep.operators.sizing import Sized, materialize
 from podiumprep.session import int_setting
 from podiumprep.sources.bucketed_table import BucketedTable
 
@@ -53,8 +53,9 @@ class KeyedTable(BucketedTable):
         if self._buckets_for(most_rows) > 2 * count:
             self.replace(self._merged(self.read(), changes))
         elif touched := self.buckets_of(changes):
-            merged = self._merged(self.read(touched), changes)
-            self.write(merged, count, touched, most_rows=most_rows)
+            in_place = self.is_even()
+            merged = self._merged(self.read(touched), changes, in_place)
+            self.write(merged, count, touched, in_place=in_place, most_rows=most_rows)
 
     def lookup(self, wanted: DataFrame) -> DataFrame | None:
         """The stored rows with the keys in ``wanted``; ``None`` before the first write."""
@@ -62,19 +63,33 @@ class KeyedTable(BucketedTable):
             return None
         return self._filtered(self.read(self.buckets_of(wanted)), wanted, "semi")[0]
 
-    def _merged(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        """Only the rows of changed keys are ranked; the others pass through."""
-        untouched, contested = self._filtered(rows, changes, "anti", "semi")
+    def _merged(self, rows: DataFrame, changes: DataFrame, in_place: bool = False) -> DataFrame:
+        """Only the rows of changed keys are ranked; the others pass through.
+
+        With ``in_place``, those stay in their buckets and the changes are brought to them.
+        """
+        untouched, contested = self._filtered(rows, changes, "anti", "semi", in_place=in_place)
         rivals = contested.where(F.col(self.version[0]).isNotNull())
         winners = self._latest_versions(rivals.unionByName(changes, allowMissingColumns=True))
+        if in_place:
+            untouched, winners = self.in_buckets(untouched), self.in_buckets(winners)
         return untouched.unionByName(winners, allowMissingColumns=True)
 
-    def _filtered(self, rows: DataFrame, others: DataFrame, *joins: str) -> list[DataFrame]:
+    def _filtered(
+        self, rows: DataFrame, others: DataFrame, *joins: str, in_place: bool = False
+    ) -> list[DataFrame]:
         """Join by the keys' fingerprints, of which a broadcast holds several times as many."""
-        keys = fingerprint(self.keys)
-        key_set = materialize(others.withColumns(keys).select(*keys).distinct())
+        keys, first = fingerprint(self.keys), named(self.column)
+        key_set = materialize(others.withColumns(keys).select(first, *keys).distinct())
         marked = rows.withColumns(keys)
-        return [join_lookup(marked, key_set, list(keys), how).drop(*keys) for how in joins]
+        # A join by bucket compares the first key itself, in which a gap would match nothing.
+        if in_place and not key_set.small and key_set.frame.where(first.isNull()).isEmpty():
+            dealt = self.in_buckets(key_set.frame).hint("shuffle_hash")
+            joined = [marked.join(dealt, [self.column, *keys], how) for how in joins]
+        else:
+            prints = Sized(key_set.frame.select(*keys), key_set.small)
+            joined = [join_lookup(marked, prints, list(keys), how) for how in joins]
+        return [table.select(*map(named, rows.columns)) for table in joined]
 
     def _latest_versions(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.keys, descending(self.version))

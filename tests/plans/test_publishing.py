@@ -141,3 +141,12 @@ def test_a_store_dealt_by_an_earlier_hash_is_rewritten_by_its_next_merge(spark,
         store.merge(frame(spark, [change], UPDATES))
     expected = [(1, 180.0), (2, None), (3, 150.0), (4, None)]
     assert_rows(store.entries().select("athlete_id", "height"), expected)
+
+
+@pytest.mark.parametrize("small_bytes", ["0", "1000000"])
+def test_a_merge_leaves_untouched_entries_in_their_bucket(spark, store, bucket_writes, small_bytes):
+    with temporary_settings(spark, {MAX_SMALL_BYTES_SETTING: small_bytes}):
+        store.merge(frame(spark, FEED, UPDATES))
+    assert "Exchange" not in bucket_writes[-1].partition("FileScan")[0]
+    expected = [(1, 180.0), (2, None), (3, 150.0), (4, None)]
+    assert_rows(store.entries().select("athlete_id", "height"), expected)
