@@ -11,7 +11,7 @@ from podiumprep.plans.lineage import features_with_saved
 from podiumprep.plans.preparation import Options, Preparation
 from podiumprep.plans.settings import HEADER_ALIASES, default_overrides
 from podiumprep.schemas import ENTRIES, TABLES
-from podiumprep.session import checkpoint, concurrently
+from podiumprep.session import checkpoint, concurrently, stored
 from podiumprep.sources.csv_files import (
     NULL_TOKEN,
     input_headers,
@@ -78,7 +78,9 @@ def run_batch_job(
     require_replaceable(spark, output, astuple(inputs))
     tables = extract(spark, inputs, csv_format) | default_overrides(spark) | dict(overrides or {})
     headers = input_headers(tables["athlete_events"]) if csv_format.keep_headers else {}
-    return load(Preparation(tables, options).features, output, headers)
+    # The preparation reads the entries several times, and parsing them is the costliest step.
+    tables["athlete_events"] = stored(tables["athlete_events"], "entries")
+    return load(Preparation(tables, options).features, output, headers, csv_format.compress)
 
 
 def import_tables(

@@ -22,7 +22,7 @@ from podiumprep.session import temporary_settings
 from podiumprep.sources.csv_files import read_exported_csv
 from podiumprep.sources.text_files import ROWS_PER_FILE_SETTING
 from tests.sample_files import FEATURES, write_inputs
-from tests.support import assert_rows, entry, failing_commits, frame, tables, tally
+from tests.support import assert_rows, computed_tables, entry, failing_commits, frame, tables, tally
 
 
 @pytest.fixture
@@ -200,3 +200,12 @@ def test_imported_tables_are_exported_in_bounded_packed_files(spark, inputs, tmp
     with temporary_settings(spark, {ROWS_PER_FILE_SETTING: "1"}):
         assert_rows(export_features(spark, folder, output, compress=True), FEATURES)
     assert_one_packed_file_per_row(output)
+
+
+def test_the_job_parses_its_entries_once_and_writes_bounded_files(spark, inputs, tmp_path):
+    output, packed = f"{tmp_path}/output", CsvFormat(compress=True)
+    with temporary_settings(spark, {ROWS_PER_FILE_SETTING: "1"}), computed_tables(spark) as seen:
+        assert_rows(run_batch_job(spark, inputs, output, csv_format=packed), FEATURES)
+    assert_one_packed_file_per_row(output)
+    read = [file for table in seen.written + seen.checkpointed for file in table.inputFiles()]
+    assert sum(file.endswith(Path(inputs.athlete_events).name) for file in read) == 1
