@@ -209,3 +209,10 @@ def test_the_job_parses_its_entries_once_and_writes_bounded_files(spark, inputs,
     assert_one_packed_file_per_row(output)
     read = [file for table in seen.written + seen.checkpointed for file in table.inputFiles()]
     assert sum(file.endswith(Path(inputs.athlete_events).name) for file in read) == 1
+
+
+def test_extracted_records_are_stored_in_bounded_files(spark, job):
+    with temporary_settings(spark, {ROWS_PER_FILE_SETTING: "1"}):
+        job.run_stage("extract")
+    entries = job.stored("extract")["athlete_events"]
+    assert len(entries.inputFiles()) == entries.count() > 1
