@@ -7,7 +7,7 @@ from podiumprep.functions.missing import differs
 from podiumprep.operators.joins import join_lookup, union_labelled
 from podiumprep.operators.ranking import most_frequent
 from podiumprep.operators.sizing import materialize
-from podiumprep.plans.cleaning import label_teams, won_medal
+from podiumprep.plans.cleaning import by_athlete, clean_entries, label_teams, won_medal
 from podiumprep.plans.preparation import Preparation
 from podiumprep.schemas import ENTRY_KEY, MEDAL_COUNTS, MEDALS
 
@@ -20,7 +20,9 @@ def athlete_careers(preparation: Preparation) -> DataFrame:
     A start is a pair of games and event, and counts once however many ways it is recorded.
     """
     usual = ("athlete_name", "team", "sport")
-    cleaned = preparation.select_cleaned(*ENTRY_KEY, *usual, "games_year", "medal")
+    imputed, labels = preparation.stages("imputed", "labels")
+    needed = [*ENTRY_KEY, *usual, "games_year", "medal"]
+    cleaned = clean_entries(by_athlete(imputed, preparation.raw_entries), labels, needed)
     medal, year = F.col("medal"), F.col("games_year")
     starts = cleaned.groupBy(*ENTRY_KEY).agg(
         F.min(year).alias("first_year"),

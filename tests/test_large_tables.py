@@ -48,3 +48,8 @@ def test_the_number_of_tasks_follows_the_rows(spark):
 @pytest.mark.parametrize("name", ["etl_clean_athletes", "etl_features"])
 def test_cleaning(checked, name):
     assert_shuffles_first_and_once(physical_plan(checked(name)))
+
+
+def test_careers_are_summed_up_where_their_entries_were_gathered(checked):
+    shuffles = re.findall("Exchange hashpartitioning.*", physical_plan(checked("athlete_careers")))
+    assert ["REPARTITION_BY_NUM" in shuffle for shuffle in shuffles] == [True, True]
