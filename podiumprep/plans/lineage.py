@@ -1,6 +1,6 @@
 """Tracing raw entries through the preparation: what fills them, merges them and lets them pass."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podiumprep.functions.columns import as_rows, named
@@ -10,7 +10,6 @@ from podiumprep.operators.sizing import materialize
 from podiumprep.plans import cleaning, integration
 from podiumprep.plans.preparation import Preparation
 from podiumprep.schemas import BODY_MEASURES
-from podiumprep.session import checkpoint
 
 
 def entry_lineage(preparation: Preparation) -> DataFrame:
@@ -19,7 +18,7 @@ def entry_lineage(preparation: Preparation) -> DataFrame:
     The ``_source`` columns tell where its measures and team come from. ``merged_rows`` counts the
     entries that become the same cleaned row, and ``published`` whether that row has a tally.
     """
-    entries = preparation.entries
+    entries = cleaning.by_athlete(preparation.entries, preparation.raw_entries)
     fills, medal_table = preparation.stages("fills", "medal_table")
     distinct = entries.groupBy(*map(named, entries.columns)).agg(F.count("*").alias("copies"))
     given = distinct.withColumn("_given", F.struct(*map(named, entries.columns)))
@@ -28,22 +27,20 @@ def entry_lineage(preparation: Preparation) -> DataFrame:
 
     comparable = cleaning.comparable_form(cleaning.impute_measures(by_group, fills))
     row_key = fingerprint(comparable.drop("copies", "_given", "_group").columns)
-    traced = checkpoint(
-        integration.match_medals(comparable, medal_table).select(
-            "_given.*",
-            "copies",
-            _source("age", {"overall_mean": "age"}),
-            *(_source(n, {"group_mean": f"_group.{n}", "sex_mean": n}) for n in BODY_MEASURES),
-            F.col(integration.MATCHED).isNotNull().alias("published"),
-            *(value.alias(name) for name, value in row_key.items()),
-        )
+    same_row = Window.partitionBy("athlete_id", *row_key.values())
+    counted = comparable.withColumn("_rows", F.sum("copies").over(same_row))
+    traced = integration.match_medals(counted, medal_table).select(
+        "_given.*",
+        "copies",
+        _source("age", {"overall_mean": "age"}),
+        *(_source(n, {"group_mean": f"_group.{n}", "sex_mean": n}) for n in BODY_MEASURES),
+        F.col(integration.MATCHED).isNotNull().alias("published"),
+        "_rows",
     )
-    merges = traced.groupBy(*row_key).agg(F.sum("copies").alias("_rows"), F.count("*").alias("n"))
-    counted = join_lookup(traced, materialize(merges.where("n > 1").drop("n")), list(row_key))
-    return join_lookup(counted, materialize(_team_sources(preparation)), ["noc"]).select(
-        *map(named, traced.drop("published", *row_key).columns),
+    return join_lookup(traced, materialize(_team_sources(preparation)), ["noc"]).select(
+        *map(named, traced.drop("published", "_rows").columns),
         F.coalesce("_team_source", F.lit("unknown")).alias("team_source"),
-        F.coalesce("_rows", "copies").alias("merged_rows"),
+        F.col("_rows").alias("merged_rows"),
         "published",
     )
 

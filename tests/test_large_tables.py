@@ -7,7 +7,7 @@ import pytest
 from podiumprep.operators.grouping import ROWS_PER_TASK_SETTING, gathered
 from podiumprep.queries.catalog import all_queries, load_sql
 from podiumprep.session import temporary_settings
-from tests.support import assert_matches_sql, equal_rows, physical_plan
+from tests.support import assert_matches_sql, computed_tables, equal_rows, physical_plan
 
 QUERIES = all_queries()
 
@@ -53,3 +53,10 @@ def test_cleaning(checked, name):
 def test_careers_are_summed_up_where_their_entries_were_gathered(checked):
     shuffles = re.findall("Exchange hashpartitioning.*", physical_plan(checked("athlete_careers")))
     assert ["REPARTITION_BY_NUM" in shuffle for shuffle in shuffles] == [True, True]
+
+
+def test_the_audit_trail(spark, checked):
+    with computed_tables(spark) as seen:
+        checked("entry_lineage")
+    assert_shuffles_first_and_once(physical_plan(seen.written[-1]))
+    assert not any("athlete_name" in table.columns for table in seen.checkpointed)
