@@ -89,6 +89,9 @@ def _salted_join(
     of the row, it also separates exact copies.
     """
     heavy = F.broadcast(checkpoint(heavy_keys(rows, keys)))
+    if heavy.isEmpty():
+        # Without a salt, rows that are already dealt by these keys stay where they are.
+        return _equi_join(rows, lookup, keys, how, match_nulls)
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:

@@ -118,13 +118,16 @@ def export_features(
     return load(features, output, input_headers(entries) if keep_headers else {}, compress)
 
 
-def run_recovery_job(preparation: Preparation, output: str) -> tuple[DataFrame, int]:
+def run_recovery_job(
+    preparation: Preparation, output: str, compress: bool = False
+) -> tuple[DataFrame, int]:
     """The batch job with a column ``saved``, true for the rows that only the repairs let through.
 
     Returns the exported rows and the number of those saved. A rerun replaces the earlier output.
+    With ``compress``, the files are packed with gzip.
     """
-    features = checkpoint(features_with_saved(preparation))
-    write_csv(features, output)
+    features = stored(features_with_saved(preparation), "features")
+    write_csv(features, output, compress)
     saved = features.where("saved").count()
     logger.info("The repairs saved %d of the entries in %s", saved, output)
     return features, saved

@@ -49,7 +49,8 @@ def features_with_saved(preparation: Preparation) -> DataFrame:
     """The feature table, marking as ``saved`` the rows that had no tally before the repairs."""
     fills, labels, medal_table = preparation.stages("fills", "labels", "medal_table")
     marked = integration.match_medals(preparation.raw_entries, medal_table)
-    repaired = preparation.repaired(marked.drop(*integration.YEARLY_COUNTS.values()))
+    marked = marked.drop(*integration.YEARLY_COUNTS.values())
+    repaired = preparation.repaired(cleaning.by_athlete(marked, preparation.raw_entries))
     tallied = integration.having_tally(cleaning.impute_measures(repaired, fills), medal_table)
     comparable = cleaning.comparable_form(tallied)
     columns = comparable.drop(integration.MATCHED).columns

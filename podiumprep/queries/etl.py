@@ -50,7 +50,7 @@ def etl_with_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final table after spellings and gaps are repaired, marking the entries thus saved."""
     repairs = Options(standardize_spellings=True, fill_from_own_entries=True)
     preparation = Preparation.from_folder(spark, data_dir, repairs)
-    exported, _ = run_recovery_job(preparation, scratch_path(spark, "recovered"))
+    exported, _ = run_recovery_job(preparation, scratch_path(spark, "recovered"), compress=True)
     return exported
 
 

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from podiumprep.operators.grouping import ROWS_PER_TASK_SETTING, gathered
+from podiumprep.operators.sizing import Sized
+from podiumprep.plans import recovery
 from podiumprep.queries.catalog import all_queries, load_sql
 from podiumprep.session import temporary_settings
 from tests.support import assert_matches_sql, computed_tables, equal_rows, physical_plan
@@ -60,3 +62,13 @@ def test_the_audit_trail(spark, checked):
         checked("entry_lineage")
     assert_shuffles_first_and_once(physical_plan(seen.written[-1]))
     assert not any("athlete_name" in table.columns for table in seen.checkpointed)
+
+
+def test_repairs_from_a_lookup_too_large_to_broadcast(spark, checked, monkeypatch):
+    own_values = recovery.own_values
+    monkeypatch.setattr(recovery, "own_values", lambda rows: Sized(own_values(rows).frame, False))
+    with computed_tables(spark) as seen:
+        checked("etl_with_recovery")
+    keys = re.findall(r"Exchange hashpartitioning\((.*)\)", physical_plan(seen.written[0]))
+    assert len(keys) == 2 and all(key.count(",") == 1 for key in keys)
+    assert not any("athlete_name" in table.columns for table in seen.checkpointed)
