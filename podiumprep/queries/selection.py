@@ -8,6 +8,7 @@ from podiumprep.functions.missing import differs
 from podiumprep.operators.joins import join_lookup
 from podiumprep.operators.ordering import number_rows
 from podiumprep.operators.ranking import first_per_key, top_k
+from podiumprep.plans.cleaning import by_athlete
 from podiumprep.plans.questions import REPORT_YEAR
 from podiumprep.plans.tallies import TALLY_KEY
 from podiumprep.schemas import BODY_MEASURES, ENTRY_COLUMNS, MEDAL_COUNTS, NO_MEDAL
@@ -69,7 +70,7 @@ def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each athlete's earliest entry; ties are settled by the other columns in table order."""
     others = [name for name in ENTRY_COLUMNS if name not in ("athlete_id", "games_year")]
     order = ascending(["games_year", *others])
-    return first_per_key(read_entries(spark, data_dir), ["athlete_id"], order)
+    return first_per_key(by_athlete(read_entries(spark, data_dir)), ["athlete_id"], order)
 
 
 def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,3 +72,7 @@ def test_repairs_from_a_lookup_too_large_to_broadcast(spark, checked, monkeypatc
     keys = re.findall(r"Exchange hashpartitioning\((.*)\)", physical_plan(seen.written[0]))
     assert len(keys) == 2 and all(key.count(",") == 1 for key in keys)
     assert not any("athlete_name" in table.columns for table in seen.checkpointed)
+
+
+def test_the_first_entry_of_each_athlete(checked):
+    assert_shuffles_first_and_once(physical_plan(checked("dedup_by_key")))
