@@ -6,11 +6,12 @@ from pyspark.sql.types import StructType
 from podiumprep.functions.missing import nan_to_null
 from podiumprep.operators.quality import null_counts
 from podiumprep.session import concurrently
+from podiumprep.sources.text_files import text_writer
 
 
 def write_json(frame: DataFrame, path: str) -> None:
-    """Write one record per line to a new folder. Gaps are left out of their record."""
-    nan_to_null(frame).write.json(path)
+    """Write one record per line to a new folder of gzip files. Gaps are left out of records."""
+    text_writer(nan_to_null(frame), compress=True).json(path)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
