@@ -63,7 +63,7 @@ def drop_missing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries without exact repeats."""
-    return read_entries(spark, data_dir).distinct()
+    return by_athlete(read_entries(spark, data_dir)).distinct()
 
 
 def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,3 +76,7 @@ def test_repairs_from_a_lookup_too_large_to_broadcast(spark, checked, monkeypatc
 
 def test_the_first_entry_of_each_athlete(checked):
     assert_shuffles_first_and_once(physical_plan(checked("dedup_by_key")))
+
+
+def test_dropping_repeats(checked):
+    assert_shuffles_first_and_once(physical_plan(checked("dedup_rows")))
