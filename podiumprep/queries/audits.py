@@ -13,7 +13,7 @@ from podiumprep.operators.joins import union_labelled
 from podiumprep.operators.quality import null_counts
 from podiumprep.operators.sizing import materialize
 from podiumprep.plans import integration, lineage, tallies
-from podiumprep.plans.cleaning import label_teams, won_medal
+from podiumprep.plans.cleaning import by_athlete, label_teams, won_medal
 from podiumprep.plans.preparation import Options, Preparation
 from podiumprep.plans.validation import QUARANTINE, split_entries
 from podiumprep.schemas import ENTRY_KEY, MEDAL_COUNTS, MEDALS, SEASONS
@@ -49,7 +49,7 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflicting_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The starts recorded in several ways, which may survive cleaning more than once."""
-    conflicts = conflicting_keys(read_entries(spark, data_dir), ENTRY_KEY)
+    conflicts = conflicting_keys(by_athlete(read_entries(spark, data_dir)), ENTRY_KEY)
     return conflicts.withColumnRenamed("row_count", "entry_count")
 
 

@@ -80,3 +80,7 @@ def test_the_first_entry_of_each_athlete(checked):
 
 def test_dropping_repeats(checked):
     assert_shuffles_first_and_once(physical_plan(checked("dedup_rows")))
+
+
+def test_finding_conflicts(checked):
+    assert_shuffles_first_and_once(physical_plan(checked("conflicting_entries")))
