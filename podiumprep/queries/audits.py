@@ -44,7 +44,7 @@ def cleaned_category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw entries that occur more than once, with their number of copies."""
-    return duplicate_rows(read_entries(spark, data_dir))
+    return duplicate_rows(by_athlete(read_entries(spark, data_dir)))
 
 
 def conflicting_entries(spark: SparkSession, data_dir: str) -> DataFrame:

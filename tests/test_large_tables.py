@@ -84,3 +84,7 @@ def test_dropping_repeats(checked):
 
 def test_finding_conflicts(checked):
     assert_shuffles_first_and_once(physical_plan(checked("conflicting_entries")))
+
+
+def test_counting_repeats(checked):
+    assert_shuffles_first_and_once(physical_plan(checked("duplicate_report")))
