@@ -5,19 +5,26 @@ that holds a whole split in memory and spills it, only to shuffle it all the sam
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podiumprep.functions.columns import named
-from podiumprep.session import int_setting
+from podiumprep.functions.hashing import hash_of
+from podiumprep.session import int_setting, stored
 
 ROWS_PER_TASK_SETTING = "spark.podiumprep.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
+ROWS_PER_PART_SETTING = "spark.podiumprep.rowsPerPart"
+DEFAULT_ROWS_PER_PART = 10_000_000
 
 _SAMPLED_ROWS_PER_TASK = 100
 
+# Every part scans the table again, so a bound on their number keeps the work linear.
+_MAX_PARTS = 4
+
 
 def gathered(frame: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> DataFrame:
     """The same rows, dealt by ``keys`` into tasks of bounded size.
@@ -39,6 +46,22 @@ def gathered(frame: DataFrame, keys: Sequence[str], like: DataFrame | None = Non
     return frame.repartition(tasks_for(frame.sparkSession, total), *columns)
 
 
+def stored_in_parts(
+    frame: DataFrame, keys: Sequence[str], step: Callable[[DataFrame], DataFrame], purpose: str
+) -> DataFrame:
+    """Store ``step(frame)``, for a step that never relates rows with different ``keys``.
+
+    Shuffle files take several times the space of the same rows in Parquet. So a large table is
+    taken in parts, and each frees its shuffle files before the next begins. ``frame`` is read
+    again for every part and should be cheap to read.
+    """
+    each = int_setting(frame.sparkSession, ROWS_PER_PART_SETTING, DEFAULT_ROWS_PER_PART)
+    count = min(math.ceil(frame.count() / each), _MAX_PARTS)
+    number = F.pmod(hash_of(keys), F.lit(count))
+    parts = [frame.where(number == n) for n in range(count)] if count > 1 else [frame]
+    return reduce(DataFrame.union, [stored(step(part), purpose) for part in parts])
+
+
 def tasks_for(spark: SparkSession, rows: float) -> int:
     """Enough tasks to hold so many rows in memory, and at least one for each core."""
     return max(math.ceil(rows / _rows_per_task(spark)), spark.sparkContext.defaultParallelism)

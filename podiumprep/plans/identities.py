@@ -9,6 +9,7 @@ also differ in one letter, if nothing else does.
 
 import math
 from collections.abc import Callable
+from functools import partial
 from itertools import compress, product
 from typing import NamedTuple
 
@@ -20,11 +21,11 @@ from podiumprep.functions.hashing import hash_of
 from podiumprep.functions.missing import nan_to_null
 from podiumprep.functions.text import fold_name
 from podiumprep.operators.components import label_components
-from podiumprep.operators.grouping import tasks_for
+from podiumprep.operators.grouping import stored_in_parts, tasks_for
 from podiumprep.operators.joins import heavy_keys, join_lookup
 from podiumprep.operators.quality import category_counts
 from podiumprep.operators.ranking import first_per_key
-from podiumprep.operators.sizing import materialize
+from podiumprep.operators.sizing import Sized, materialize, measure
 from podiumprep.plans.cleaning import by_athlete, won_medal
 from podiumprep.schemas import SEXES
 from podiumprep.session import concurrently, stored
@@ -67,6 +68,9 @@ _PRIOR_PAIRS = 1000
 
 _BLOCKING_TRAITS = ("birth_year", "sport", "noc", "height", "weight")
 
+# What is compared of two careers. The leading facts decide which of them is the earlier.
+_FACTS = ("first_year", "athlete_id", "last_year", "name_key", "bearers", *TRAITS)
+
 # The blocks of a career take about as much memory as this many entries.
 _ENTRIES_PER_CAREER = 3
 
@@ -77,7 +81,9 @@ def resolve_people(entries: DataFrame) -> DataFrame:
     For review, ``earlier_id`` tells whose career the id continues, if any, and ``confidence`` how
     likely that is. ``athlete_name``, ``entry_count`` and ``medal_rows`` describe the id's own rows.
     """
-    careers = stored(summarize_careers(by_athlete(entries)), "careers")
+    careers = stored_in_parts(
+        entries, ["athlete_id"], lambda part: summarize_careers(by_athlete(part)), "careers"
+    )
     links = materialize(link_careers(careers).withColumnRenamed("later_id", "athlete_id"))
     pairs = links.frame.select("athlete_id", "earlier_id")
     people = label_components(careers, "athlete_id", pairs, "person_id")
@@ -114,28 +120,26 @@ def summarize_careers(entries: DataFrame) -> DataFrame:
 def link_careers(careers: DataFrame) -> DataFrame:
     """For each ``later_id``, its likeliest ``earlier_id`` if that is more likely than not."""
     named = careers.dropna(subset="name_key")
-    names = named.groupBy("name_key").agg(F.count("*").alias("bearers"))
     bearers, evidence = concurrently(
         careers.sparkSession,
-        lambda: materialize(names.where("bearers > 1")),
+        lambda: measure(stored_in_parts(named, ["name_key"], _shared_names, "shared-names")),
         lambda: _weights_of_evidence(careers),
     )
-    facts = ("first_year", "athlete_id", "last_year", "name_key", "bearers", *TRAITS)
-    named = join_lookup(named, bearers, ["name_key"]).fillna({"bearers": 1}).select(*facts)
-    named = stored(named, "named-careers").withColumn("later", F.struct(*facts))
-    links = (
-        _candidates(_namesake_blocks(named, evidence).union(_misspelling_blocks(named)))
-        .select(
-            F.col("earlier.athlete_id").alias("earlier_id"),
-            F.col("later.athlete_id").alias("later_id"),
-            _odds_of_same_person(evidence).alias("odds"),
-        )
-        .where(F.col("odds") > 1)
+    by_name = partial(_namesake_blocks, bearers=bearers, evidence=evidence)
+    by_traits = partial(_misspelling_blocks, bearers=bearers)
+    members = stored_in_parts(named, ["name_key"], by_name, "blocks").union(
+        stored_in_parts(named, list(TRAITS), by_traits, "blocks")
     )
+    links = stored_in_parts(members, ["block"], partial(_likely_links, evidence=evidence), "links")
     best = first_per_key(links, ["later_id"], [F.desc("odds"), F.asc("earlier_id")])
     return best.withColumn("confidence", F.col("odds") / (1 + F.col("odds"))).drop("odds")
 
 
+def _shared_names(careers: DataFrame) -> DataFrame:
+    """The names with several ``bearers``."""
+    return careers.groupBy("name_key").agg(F.count("*").alias("bearers")).where("bearers > 1")
+
+
 def _weights_of_evidence(careers: DataFrame) -> dict[str, Evidence]:
     """How each trait moves the odds, from how often two different ids agree in it here."""
     chances = {name: trait.usual_chance for name, trait in TRAITS.items()} | _chance_rates(careers)
@@ -159,7 +163,9 @@ def _chance_rates(careers: DataFrame) -> dict[str, float]:
     }
 
 
-def _namesake_blocks(careers: DataFrame, evidence: dict[str, Evidence]) -> DataFrame:
+def _namesake_blocks(
+    careers: DataFrame, bearers: Sized, evidence: dict[str, Evidence]
+) -> DataFrame:
     """A ``block`` for a career's name with each set of its traits that could prove a link.
 
     A pair worth linking agrees in exactly one such set. The more bearers a name has, the more
@@ -176,18 +182,19 @@ def _namesake_blocks(careers: DataFrame, evidence: dict[str, Evidence]) -> DataF
     )
     lacking = [F.col(f"by_{name}") & F.col(name).isNull() for name in _BLOCKING_TRAITS]
     suffices = SECOND_ID_ODDS * F.col("support") > F.col("bearers") - 1
-    used = {name: F.when(F.col(f"by_{name}"), F.col(name)) for name in _BLOCKING_TRAITS}
+    used = {f"used_{name}": F.when(F.col(f"by_{name}"), F.col(name)) for name in _BLOCKING_TRAITS}
 
     def blocks_of(namesakes: DataFrame) -> DataFrame:
         sets = namesakes.select("*", choices).where(suffices & ~F.greatest(*lacking))
-        return sets.withColumns(used).withColumn("block", hash_of(["name_key", *_BLOCKING_TRAITS]))
+        return sets.withColumns(used).withColumn("block", hash_of(["name_key", *used]))
 
     roles = {"group": F.xxhash64("name_key"), "mark": hash_of(["athlete_id"])}
-    namesakes = careers.where("bearers > 1").withColumns(roles)
-    return _mixed_blocks(namesakes, blocks_of).select("block", "later")
+    namesakes = join_lookup(careers, bearers, ["name_key"], "inner").select(*_FACTS)
+    namesakes = stored(namesakes, "namesakes").withColumns(roles)
+    return _mixed_blocks(namesakes, blocks_of).select("block", F.struct(*_FACTS).alias("later"))
 
 
-def _misspelling_blocks(careers: DataFrame) -> DataFrame:
+def _misspelling_blocks(careers: DataFrame, bearers: Sized) -> DataFrame:
     """A ``block`` for a career's traits with its name, and with that name less any one letter.
 
     Blocks with a single spelling are not needed, since namesakes meet in their own.
@@ -200,8 +207,10 @@ def _misspelling_blocks(careers: DataFrame) -> DataFrame:
 
     roles = {"group": hash_of(list(TRAITS)), "mark": F.xxhash64("name_key")}
     blocks = _mixed_blocks(careers.withColumns(roles), blocks_of).select("athlete_id", "block")
-    members = join_lookup(careers, materialize(blocks), ["athlete_id"], "inner", match_nulls=True)
-    return members.select("block", "later")
+    blocks = measure(stored(blocks, "similar-names"))
+    members = join_lookup(careers, blocks, ["athlete_id"], "inner", match_nulls=True)
+    members = join_lookup(members, bearers, ["name_key"]).fillna({"bearers": 1})
+    return members.select("block", F.struct(*_FACTS).alias("later"))
 
 
 def _mixed_blocks(careers: DataFrame, blocks_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -224,6 +233,16 @@ def _mixed_blocks(careers: DataFrame, blocks_of: Callable[[DataFrame], DataFrame
     return kept.unionByName(blocks_of(careers.join(crowded, "group", "semi")))
 
 
+def _likely_links(members: DataFrame, evidence: dict[str, Evidence]) -> DataFrame:
+    """The candidates that are more likely than not one person, with their ``odds``."""
+    pairs = _candidates(members).select(
+        F.col("earlier.athlete_id").alias("earlier_id"),
+        F.col("later.athlete_id").alias("later_id"),
+        _odds_of_same_person(evidence).alias("odds"),
+    )
+    return pairs.where(F.col("odds") > 1)
+
+
 def _candidates(members: DataFrame) -> DataFrame:
     """Pair each career, as ``later``, with the ``earlier`` ones of its blocks that could be best.
 
@@ -231,14 +250,14 @@ def _candidates(members: DataFrame) -> DataFrame:
     So the first career of each such kind stands for all of it. That bounds the partners of a career
     however crowded its block is, and loses no link.
     """
-    members = stored(members, "blocks")
-    shared = materialize(members.groupBy("block").agg(F.count("*").alias("n")).where("n > 1"))
+    sizes = members.groupBy("block").agg(F.count("*").alias("n"))
+    shared = measure(stored(sizes.where("n > 1"), "block-sizes"))
     members = stored(join_lookup(members, shared, ["block"], "semi"), "shared-blocks")
     later = F.col("later")
     kind = [later.name_key, later.sex, later.last_year, *(later[name].isNull() for name in TRAITS)]
     firsts = members.groupBy("block", *kind).agg(F.min(later).alias("earlier"))
-    pairs = join_lookup(members, materialize(firsts.select("block", "earlier")), ["block"])
-    return pairs.where(F.col("earlier") < later)
+    firsts = measure(stored(firsts.select("block", "earlier"), "first-careers"))
+    return join_lookup(members, firsts, ["block"]).where(F.col("earlier") < later)
 
 
 def _odds_of_same_person(evidence: dict[str, Evidence]) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from podiumprep.functions.numeric import row_total
 from podiumprep.operators.joins import join_lookup
 from podiumprep.operators.ranking import top_k, top_k_per_group
+from podiumprep.operators.sizing import materialize
 from podiumprep.plans import questions
 from podiumprep.plans.cleaning import decoded_sex, label_teams, won_medal
 from podiumprep.plans.identities import resolve_people
@@ -13,6 +14,7 @@ from podiumprep.plans.preparation import Options, Preparation
 from podiumprep.plans.questions import PLACES, REPORT_YEAR
 from podiumprep.plans.tallies import TALLY_KEY
 from podiumprep.schemas import ENTRY_KEY, MEDAL_COUNTS
+from podiumprep.session import stored
 from podiumprep.sources.tables import read_entries
 
 
@@ -110,12 +112,16 @@ def top_people_by_medals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people with most medals, adding up all their ids and counting each event once."""
     entries = read_entries(spark, data_dir)
     medals = entries.where(won_medal()).select(*ENTRY_KEY).distinct().groupBy("athlete_id").count()
-    people = (
-        medals.join(resolve_people(entries), "athlete_id")
-        .groupBy("person_id")
-        .agg(F.max("athlete_name").alias("athlete_name"), F.sum("count").alias("medal_count"))
-    )
-    return top_k(people, [F.desc("medal_count"), F.asc("person_id")], PLACES)
+    medals, people = stored(medals, "medal-counts"), resolve_people(entries)
+    owners = people.select("athlete_id", "person_id")
+    winners = stored(medals.join(owners, "athlete_id"), "medal-winners")
+    total, order = F.sum("count").alias("medal_count"), [F.desc("medal_count"), F.asc("person_id")]
+    leaders = materialize(top_k(winners.groupBy("person_id").agg(total), order, PLACES))
+    # Names would be most of what is shuffled, so they are looked up for the leaders alone.
+    their_ids = materialize(join_lookup(winners, leaders, ["person_id"], "semi"))
+    names = people.select("athlete_id", "athlete_name")
+    named = join_lookup(names, their_ids, ["athlete_id"], "inner").groupBy("person_id")
+    return top_k(named.agg(F.max("athlete_name").alias("athlete_name"), total), order, PLACES)
 
 
 def _cleaned(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

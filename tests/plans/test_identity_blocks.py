@@ -1,3 +1,4 @@
+from podiumprep.operators.grouping import ROWS_PER_PART_SETTING
 from podiumprep.operators.joins import ROWS_PER_SALT_SETTING
 from podiumprep.plans.identities import resolve_people
 from podiumprep.queries.rankings import top_people_by_medals
@@ -37,3 +38,28 @@ def test_ranking_people_checkpoints_no_table_of_all_careers(spark, tmp_path):
     assert_rows(ranking, [(1, 8, "Katharina Velde", 1)])
     of_names = [table for table in seen.checkpointed if "name_key" in table.columns]
     assert all(table.isEmpty() for table in of_names)
+
+
+def test_a_large_table_is_matched_in_parts_with_the_same_result(spark):
+    # Made-up athletes with two ids each. Every other second id has a letter added to the name.
+    def starts(n):
+        traits = {"sport": f"Sport {n}", "noc": f"N{n}", "height": 150.0 + n, "weight": 50.0 + n}
+        yield entry(athlete_id=n, athlete_name=f"Runner {n}", games_year=2012, age=20.0, **traits)
+        yield entry(athlete_id=-n, athlete_name=f"Runner {n}" + "x" * (n % 2), **traits)
+
+    numbers = range(1, 41)
+    entries = frame(spark, [row for n in numbers for row in starts(n)], ENTRIES)
+    with temporary_settings(spark, {ROWS_PER_PART_SETTING: "40"}), computed_tables(spark) as seen:
+        people = resolve_people(entries)
+    of_careers = [table for table in seen.written if "first_year" in table.columns]
+    assert max(table.count() for table in of_careers) < 0.75 * entries.count()
+    assert_rows(people.dropna().select("athlete_id", "earlier_id"), [(-n, n) for n in numbers])
+    assert_rows(people, resolve_people(entries))
+
+
+def test_ranking_people_checkpoints_no_candidates_and_names_only_winning_ids(spark, tmp_path):
+    rows = [row | {"medal": "Gold" if row["athlete_id"] == 8 else None} for row in LOOKALIKES]
+    with computed_tables(spark) as seen:
+        ranking = top_people_by_medals(spark, write_tables(tmp_path, athlete_events=rows))
+    assert_rows(ranking, [(1, 8, "Katarina Velde", 1)])
+    assert not [table.columns for table in seen.checkpointed if "block" in table.columns]
