@@ -22,7 +22,6 @@ from podiumprep.llm.execution import stored
 from podiumprep.operators.joins import join_lookup
 from podiumprep.operators.ordering import running_total
 from podiumprep.operators.sizing import Sized, materialize
-from podiumprep.session import checkpoint
 
 _PIECE = ("slot", "offset", "epoch", "start", "length", "weight", "release", "deadline")
 _QUOTA_BITS = 62
@@ -53,7 +52,7 @@ def smoothed_weights(docs: DataFrame, exponent: float = 0.7, max_lift: float = 3
     No source weighs more per character than ``max_lift`` times the largest. With that below a
     mixture's ``max_epochs``, a tiny source is not given a weight that it would run dry under.
     """
-    sizes = checkpoint(docs.groupBy("source").agg(F.sum(_chars()).alias("chars")))
+    sizes = materialize(docs.groupBy("source").agg(F.sum(_chars()).alias("chars"))).frame
     largest = sizes.agg(F.max("chars")).first()[0] or 1
     ceiling = F.col("chars") * (max_lift * largest ** (exponent - 1))
     return sizes.select("source", F.least(F.pow("chars", exponent), ceiling).alias("weight"))
@@ -105,11 +104,11 @@ def _streams(weights: DataFrame, sizes: DataFrame, mixture: Mixture) -> DataFram
         weights.where((weight > 0) & (weight < float("inf"))).select("source", weight),
         allowMissingColumns=True,
     )
-    sources = checkpoint(
+    sources = materialize(
         stacked.groupBy("source")
         .agg(F.sum("weight").alias("weight"), F.sum("chars").alias("stream_chars"))
         .dropna(subset=["weight", "stream_chars"])
-    )
+    ).frame
     _, exponent = math.frexp(sources.agg(F.sum("weight")).first()[0] or 1.0)
     quota = F.ceil(weight / 2.0**exponent * 2.0**_QUOTA_BITS)
     first_epoch = div(chars - 1, size) + 1
@@ -135,9 +134,11 @@ def _schedule(streams: Sized, mixture: Mixture) -> DataFrame:
     first_epoch = F.col("block") * mixture.block_chars < F.col("stream_chars")
     last_slot = slots.where(first_epoch).agg(F.max("slot")).first()[0] or 0
     weight = (F.col("quota") / F.col("total")).alias("weight")
-    return slots.where(F.col("slot") <= last_slot).select(
+    schedule = slots.where(F.col("slot") <= last_slot).select(
         "stream", "block", "slot", weight, "release", "deadline"
     )
+    # Joined with its filter, the schedule would get a Bloom filter that every stream passes.
+    return stored(schedule, "mixture-schedule")
 
 
 def _blocks(streams: DataFrame) -> DataFrame:

@@ -1,31 +1,58 @@
 """Connected components by alternating large-star and small-star (Kiveris and others, 2014)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podiumprep.operators.joins import join_lookup
-from podiumprep.operators.sizing import Sized, materialize
-from podiumprep.session import checkpoint
+from podiumprep.operators.sizing import Sized, materialize, measure
+from podiumprep.session import checkpoint, stored
 
 
 def star_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the edges (``node``, ``other``) the least one it reaches as ``label``.
 
     The steps repeat until every component is a star around its least node; there is no limit on
-    their number. Neighbours are only ever aggregated, never listed, so a hub costs no more than
-    its edges. Loops and edges with a null end are ignored.
+    their number. In a large graph, neighbours are only ever aggregated, never listed, so a hub
+    costs no more than its edges. Loops and edges with a null end are ignored.
     """
     high, low = F.greatest("node", "other"), F.least("node", "other")
     edges = edges.where(high != low).select(high.alias("node"), low.alias("other"))
     while True:
-        edges = checkpoint(edges.distinct())
-        neighbours = _least_neighbours(edges.union(edges.select("other", "node")))
-        outside_a_star = (F.col("label") < F.col("node")) & (F.col("degree") > 1)
-        if neighbours.frame.where(outside_a_star).isEmpty():
+        # A checkpoint would hand on Spark's size estimate, whose digits double with every join.
+        graph = measure(stored(edges.distinct(), "star-edges"))
+        edges = graph.frame
+        if graph.small:
+            return _components_of_small_graph(edges)
+        neighbours = _least_neighbours(_both_ways(edges))
+        if _only_stars(neighbours.frame):
             return neighbours.frame.select("node", "label")
         edges = _small_star(_large_star(edges, neighbours))
 
 
+def _components_of_small_graph(edges: DataFrame) -> DataFrame:
+    """The same steps as windows over one partition, which takes no shuffle and no broadcast.
+
+    No step adds edges, so a graph that was measured as small stays small.
+    """
+    node, other, around = F.col("node"), F.col("other"), Window.partitionBy("node")
+    least, degree = F.least(node, F.min(other).over(around)), F.count("*").over(around)
+    while True:
+        ends = _both_ways(edges.coalesce(1)).withColumns({"label": least, "degree": degree})
+        if _only_stars(ends):
+            return ends.select("node", "label").distinct()
+        large_star = ends.where(other > node).select("other", "label").toDF("node", "other")
+        edges = checkpoint(_linked_to_label(large_star.withColumn("label", least)).distinct())
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    backward = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
+    return edges.select(F.inline(F.array(F.struct("node", "other"), backward)))
+
+
+def _only_stars(nodes: DataFrame) -> bool:
+    return nodes.where((F.col("label") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
+
+
 def _least_neighbours(edges: DataFrame) -> Sized:
     least = F.least("node", F.min("other")).alias("label")
     return materialize(edges.groupBy("node").agg(least, F.count("*").alias("degree")))
@@ -40,6 +67,9 @@ def _large_star(edges: DataFrame, neighbours: Sized) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its lesser neighbours to the least of them."""
-    moved = join_lookup(edges, _least_neighbours(edges), ["node"], "inner")
+    return _linked_to_label(join_lookup(edges, _least_neighbours(edges), ["node"], "inner"))
+
+
+def _linked_to_label(edges: DataFrame) -> DataFrame:
     end = F.when(F.col("other") == F.col("label"), F.col("node")).otherwise(F.col("other"))
-    return moved.select(end.alias("node"), F.col("label").alias("other"))
+    return edges.select(end.alias("node"), F.col("label").alias("other"))

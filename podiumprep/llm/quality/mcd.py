@@ -61,8 +61,10 @@ class Mcd:
             if estimates.frame.where(change > self.tolerance).isEmpty():
                 break
         best = F.min(F.struct("log_det", "center", "precision")).alias("best")
-        raw = estimates.reduce(
-            lambda frame: frame.groupBy(*self.groups).agg(best).select(*self.groups, "best.*")
+        # Spark's guess at the estimates' size multiplies with each step. Joined as an aggregate,
+        # they would get Bloom filters, which add megabytes to every task that is sent out.
+        raw = materialize(
+            estimates.frame.groupBy(*self.groups).agg(best).select(*self.groups, "best.*")
         )
         limit = chi_square_quantile(_REWEIGHTED_SHARE, self.dimensions)
         plausible = self.with_distance(points, raw).where(F.col("distance") <= limit)
@@ -75,13 +77,13 @@ class Mcd:
         return joined.withColumn("distance", self._distance)
 
     def _sums_of_closest(self, points: DataFrame, estimates: Sized) -> DataFrame:
-        keys = [*self.groups, "start", "previous_log_det"]
+        # The log determinant is constant per key. As a floating-point key it would cost a shuffle.
+        keys = [*self.groups, "start"]
         ring = F.floor(F.log2(F.col("distance") + 1) * _RINGS_PER_DOUBLING).alias("ring")
         rings = (
             self.with_distance(points, estimates)
-            .withColumn("previous_log_det", F.col("log_det"))
             .groupBy(*keys, ring)
-            .agg(*self._sums)
+            .agg(F.max("log_det").alias("log_det"), *self._sums)
         )
         size = F.sum("n").over(Window.partitionBy(*keys))
         inside = F.sum("n").over(Window.partitionBy(*keys).orderBy("ring")) - F.col("n")
@@ -90,7 +92,7 @@ class Mcd:
         share = F.least((wanted - inside) / F.col("n"), F.lit(1.0))
         sums = [F.sum(F.col(name) * F.col("share")).alias(name) for name in self._terms]
         inner = rings.withColumn("share", share).where(F.col("share") > 0)
-        return inner.groupBy(*keys).agg(*sums)
+        return inner.groupBy(*keys).agg(F.max("log_det").alias("previous_log_det"), *sums)
 
     def _from_quartiles(self, points: DataFrame) -> DataFrame:
         axis = [*self.groups, "axis"]

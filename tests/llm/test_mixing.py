@@ -6,7 +6,7 @@ from fractions import Fraction
 import pytest
 
 from podiumprep.llm.mixing import Mixture, mix_sources, smoothed_weights
-from podiumprep.session import checkpoint
+from podiumprep.session import checkpoint, temporary_settings
 from tests.llm.corpus import ODD_DOCS, Doc, assert_extras_untouched, documents, prose
 from tests.support import frame, physical_plan
 
@@ -120,6 +120,16 @@ def test_texts_are_shuffled_once(spark):
     assert "Exchange" not in plan.partition("SortMergeJoin")[0]
 
 
+def test_few_sources_take_one_partition_and_no_bloom_filter(spark):
+    docs = documents(spark, [Doc(n, prose(n), source=f"site{n % 3}") for n in range(30)])
+    weights = smoothed_weights(docs)
+    # Scales down the size from which Spark considers Bloom filters to that of this corpus.
+    threshold = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
+    with temporary_settings(spark, {threshold: "100kb"}):
+        assert "might_contain" not in physical_plan(mix_sources(docs, weights))
+    assert weights.rdd.getNumPartitions() == 1
+
+
 def test_smoothed_weights_lift_small_sources(spark):
     docs = documents(spark, [Doc(1, "x" * 99), Doc(2, "abc", source=None)])
     assert dict(smoothed_weights(docs, 0.5, max_lift=math.inf).collect()) == {"web": 10, None: 2}

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from podiumprep.llm.near_dedup import MinHash, near_duplicate_groups
 from podiumprep.llm.near_dedup.components import star_components
 from podiumprep.llm.near_dedup.tiles import remaining_tiles
+from podiumprep.operators.sizing import MAX_SMALL_BYTES_SETTING
+from podiumprep.session import temporary_settings
 from tests.llm.corpus import ODD_DOCS, Doc, documents, in_corpus_order, prose
 from tests.support import frame
 
@@ -103,6 +105,33 @@ def test_components_of_a_long_path_a_hub_and_a_random_graph(spark):
     assert dict(star_components(noisy).collect()) == expected
 
 
+def test_a_small_graph_is_shuffled_once_however_many_steps_it_takes(spark):
+    path = spark.range(63, numPartitions=2).selectExpr("id AS node", "id + 1 AS other")
+    context, partitions = spark.sparkContext, 50
+    context.setLocalProperty("spark.jobGroup.id", "small graph")
+    try:
+        with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            assert dict(star_components(path).collect()) == dict.fromkeys(range(64), 0)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("small graph"))
+    stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    assert partitions < sum(stage.numCompletedTasks for stage in stages if stage) < 2 * partitions
+
+
+@pytest.mark.parametrize("small_bytes", [0, 1000], ids=["stays large", "becomes small"])
+def test_components_of_a_large_graph_keep_a_plausible_size_estimate(spark, small_bytes):
+    edges = [*zip(range(8), range(1, 9)), *combinations(range(20, 32), 2)]
+    edges += [(50, leaf) for leaf in range(40, 45)]
+    expected = least_reachable({node for edge in edges for node in edge}, edges)
+    noisy = frame(spark, [*edges, *edges[:5], (7, 7), (None, 3)], "node bigint, other bigint")
+    with temporary_settings(spark, {MAX_SMALL_BYTES_SETTING: str(small_bytes)}):
+        labels = star_components(noisy)
+    assert sorted(labels.collect()) == sorted(expected.items())
+    assert labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**20
+
+
 def test_a_huge_connected_bucket_is_tiled_in_linear_work(spark):
     members = spark.range(5000).select(
         F.lit(1).alias("bucket"),

@@ -64,6 +64,24 @@ def test_estimates_ignore_a_fifth_of_outliers_and_survive_degenerate_groups(spar
     assert dict(far.collect()) == {"spoilt": 1000}
 
 
+def test_fitting_builds_no_bloom_filters_and_shuffles_twice_a_step(spark, tmp_path, monkeypatch):
+    draw = np.random.default_rng(2)
+    rows = [(n % 3, draw.normal(0, 20, 2).tolist()) for n in range(300)]
+    frame(spark, rows, "name int, vector array<double>").write.parquet(f"{tmp_path}/points")
+    points = spark.read.parquet(f"{tmp_path}/points").where("name > 0")
+    plans, checkpoint = [], type(points).checkpoint
+
+    def recorded(table):
+        plans.append(physical_plan(table))
+        return checkpoint(table)
+
+    monkeypatch.setattr(type(points), "checkpoint", recorded)
+    assert Mcd(["name"], 2, tolerance=0, max_steps=4).fit(points).frame.count() == 2
+    assert not any("might_contain" in plan for plan in plans)
+    steps = [plan for plan in plans if "LOG2" in plan]
+    assert [plan.count("Exchange hashpartitioning") for plan in steps] == [2] * 4
+
+
 def test_junk_is_rejected_only_where_it_is_unusual(spark):
     def table(seed):
         return prose(seed).replace(" ", " | ")
